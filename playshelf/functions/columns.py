@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form that survives dots and backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -36,8 +36,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """`value` as a column that later filters read instead of computing it again.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    repeats costly parsing. It does not push a filter below the generator that feeds it.
+    Spark pushes a filter below a projection by copying the projected expression into it. That
+    repeats costly parsing, and a filter on many columns can make the optimizer derive a constraint
+    for every subset of them. Spark does not push a filter below the generator that feeds it.
     """
     return F.explode(F.array(value))
 

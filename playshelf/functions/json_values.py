@@ -1,17 +1,20 @@
-"""Strict reading of loosely typed JSON, on top of Spark's VARIANT type.
+"""Strict reading of loosely typed JSON.
 
-A fixed `from_json` schema cannot tell a missing key from a null one, or 7 from "7", and it
-accepts text after the document. The cleaning and loading rules depend on all three.
+The cleaning and loading rules tell a missing key from a null one and 7 from "7", and they reject
+text that follows the document. Reading each key as a VARIANT keeps the first two differences.
+For the third, the text is parsed as the array `[text, seal]`, whose second item is the seal only
+if nothing came in between. The seal is the text's own hash, which the text cannot imitate.
 """
 
 from collections.abc import Iterable
-from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from playshelf.functions.columns import bind
 from playshelf.functions.text import SPACE
+from playshelf.schemas import TEXT, VARIANT, schema_of
 
 INTEGER_TEXT = rf"\A[{SPACE}]*([+-]?[0-9]+)[{SPACE}]*\z"
 DECIMAL_TEXT = (
@@ -19,36 +22,55 @@ DECIMAL_TEXT = (
 )
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+STANDARD_JSON_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
-def parse_document(text: Column) -> Column:
-    """`text` as a variant, or null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as
-    the array `[text, seal]`, whose second item is the seal only if nothing came in between.
-    The seal is the text's own hash, which the text cannot imitate.
-    """
+def variant_keys(keys: Iterable[str]) -> StructType:
+    """A schema under which each of these keys keeps its JSON type."""
+    return schema_of(**dict.fromkeys(keys, VARIANT))
+
+
+def parse_object(text: Column, keys: StructType) -> Column:
+    """These keys of `text` as a struct, or null unless the text is exactly one JSON object."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    items = ArrayType(StructType([*keys, StructField("_seal", TEXT)]))
+
+    def first_item(parsed: Column) -> Column:
+        is_whole = parsed["broken"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
+        return F.when(is_whole, parsed["items"][0])
+
+    parsed = F.from_json(sealed, schema_of(items=items, broken=TEXT), STANDARD_JSON_ONLY)
+    return bind(parsed, first_item)
+
+
+def parse_value(text: Column) -> Column:
+    """All of `text` as a variant, or null unless it is exactly one JSON value of any type."""
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return bind(
-        F.try_parse_json(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
 
+    def first_item(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return bind(F.try_parse_json(sealed), first_item)
 
-def members_of(value: Column) -> Column:
-    """A variant object as a map from key to variant; null for anything but an object."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+
+def members_of(text: Column | str) -> Column:
+    """The text of a valid JSON object as a map from key to variant."""
+    return F.from_json(text, "map<string,variant>")
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null', for a variant."""
-    first = F.substring(F.to_json(value), 1, 1)
-    names = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
-    by_first_character = F.create_map([F.lit(part) for pair in names.items() for part in pair])
-    return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
+    names = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
+    by_prefix = F.create_map([F.lit(part) for pair in names.items() for part in pair])
+    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 
 
 def integer_from_text(text: Column) -> Column:
@@ -56,86 +78,78 @@ def integer_from_text(text: Column) -> Column:
     return F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("bigint")
 
 
-def describe(value: Column) -> Column:
-    """A variant's type name and text, as the struct that `JsonField` reads."""
-    return F.struct(
-        F.coalesce(F.schema_of_variant(value), F.lit("MISSING")).alias("kind"),
-        F.try_variant_get(value, "$", "string").alias("text"),
-    )
-
-
-def describe_members(members: Column, keys: Iterable[str]) -> dict[str, Column]:
-    """Columns for `withColumns` that decode each key once; read them with `JsonField.of`."""
-    return {f"json_{key}": describe(members[key]) for key in keys}
+def _sql_property(template: str) -> property:
+    return property(lambda field: F.expr(template.format(kind=field.kind_sql, text=field.text_sql)))
 
 
 class JsonField:
-    """Tests and conversions on a described JSON value. The tests are never null."""
-
-    def __init__(self, described: Column):
-        self.kind = described["kind"]
-        self.text = described["text"]
-
-    @classmethod
-    def of(cls, key: str) -> "JsonField":
-        return cls(F.col(f"json_{key}"))
-
-    @cached_property
-    def is_missing(self) -> Column:
-        return self.kind == "MISSING"
+    """Tests and conversions on one JSON value, given by SQL for its type name and its text.
 
-    @cached_property
-    def is_absent(self) -> Column:
-        """Missing or null."""
-        return self.text.isNull()
+    The tests are never null. The conversions are null for a value of another type.
+    """
 
-    @cached_property
-    def is_string(self) -> Column:
-        return self.kind == "STRING"
+    text = _sql_property("{text}")
 
-    @cached_property
-    def is_boolean(self) -> Column:
-        return self.kind == "BOOLEAN"
+    is_missing = _sql_property("{kind} = 'MISSING'")
+    # Missing or null.
+    is_absent = _sql_property("{kind} IN ('MISSING', 'VOID')")
+    # Missing, null, false, 0, "", [] or {}.
+    is_falsy = _sql_property(
+        "{text} IS NULL OR IF({kind} = 'STRING', {text} = '',"
+        " {text} IN ('false', '0', '0.0', '-0.0', '[]', '{{}}'))"
+    )
+    is_string = _sql_property("{kind} = 'STRING'")
+    is_boolean = _sql_property("{kind} = 'BOOLEAN'")
+    # A number without fraction or exponent that fits 64 bits.
+    is_integer = _sql_property("{kind} = 'BIGINT'")
+    is_number = _sql_property("{kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL')")
 
-    @cached_property
-    def is_integer(self) -> Column:
-        """A number without fraction or exponent that fits 64 bits."""
-        return self.kind == "BIGINT"
+    integer = _sql_property("IF({kind} = 'BIGINT', try_cast({text} AS bigint), NULL)")
 
-    @cached_property
-    def is_number(self) -> Column:
-        return self.is_integer | (self.kind == "DOUBLE") | self.kind.startswith("DECIMAL")
+    def __init__(self, kind_sql: str, text_sql: str):
+        self.kind_sql = kind_sql
+        self.text_sql = text_sql
 
-    @cached_property
-    def is_falsy(self) -> Column:
-        """Missing, null, false, 0, "", [] or {}."""
-        empty = F.when(self.is_string, self.text == "")
-        return self.is_absent | empty.otherwise(self.text.rlike(r"\A(false|-?0(\.0)?|\[]|\{})\z"))
+    @classmethod
+    def of_variant(cls, column: str) -> "JsonField":
+        """The value in a variant column. Every use decodes it again."""
+        kind = f"coalesce(schema_of_variant({column}), 'MISSING')"
+        return cls(kind, f"try_cast({column} AS string)")
 
-    @cached_property
-    def integer(self) -> Column:
-        return F.when(self.is_integer, self.text.try_cast("bigint"))
+    @classmethod
+    def of(cls, key: str) -> "JsonField":
+        """The value of a key that `with_decoded_keys` has decoded."""
+        return cls(f"{key}_kind", f"{key}_text")
 
-    @cached_property
+    @property
     def number(self) -> Column:
         return F.when(self.is_number, self.text.try_cast("double"))
 
-    @cached_property
+    @property
     def numeric(self) -> Column:
-        """A number, or a string that spells a decimal number, as a double; else null."""
-        digits = F.regexp_extract(self.text, DECIMAL_TEXT, 1)
-        return F.nullif(digits, F.lit("")).try_cast("double")
+        """A number, or a string that spells a decimal number, as a double."""
+        return F.regexp_extract(self.text, DECIMAL_TEXT, 1).try_cast("double")
 
-    @cached_property
+    @property
     def date(self) -> Column:
-        """A real YYYY-MM-DD date; else null."""
+        """A string that spells a real YYYY-MM-DD date."""
         return F.when(self.text.rlike(DATE_TEXT), self.text.try_cast("date"))
 
-    def as_text(self, document: Column, path: str) -> Column:
+    def as_text(self, document: str, path: str) -> Column:
         """A string as it is, and any other value as its JSON text.
 
         A variant drops the zero of 1.0 and reorders keys, so those rare values are read again
-        from `path` in the `document` text.
+        from `path` in the text column `document`.
         """
-        faithful = self.is_string | self.is_integer | self.is_absent
-        return F.when(faithful, self.text).otherwise(F.get_json_object(document, path))
+        faithful = f"{self.kind_sql} IN ('STRING', 'BIGINT', 'MISSING', 'VOID')"
+        return F.expr(f"IF({faithful}, {self.text_sql}, get_json_object({document}, '{path}'))")
+
+
+def with_decoded_keys(rows: DataFrame, struct: str, keys: Iterable[str]) -> DataFrame:
+    """Decode these keys of a struct of variants once, for `JsonField.of` to read."""
+    decoded = []
+    for key in keys:
+        source, target = JsonField.of_variant(f"{struct}.{key}"), JsonField.of(key)
+        decoded.append(f"{source.kind_sql} AS {target.kind_sql}")
+        decoded.append(f"{source.text_sql} AS {target.text_sql}")
+    return rows.selectExpr("*", *decoded)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playshelf.functions.json_values import JsonField, integer_from_text, members_of
+from playshelf.functions.json_values import JsonField, integer_from_text
 from playshelf.functions.text import comma_list
 from playshelf.schemas import TEXT_DEFAULTS
 
@@ -31,23 +31,26 @@ SCALAR_KEYS = (
     *PRICE_KEYS,
 )
 
-# The service's wording for a price of zero, and the pattern between the bounds of `owners`.
+# The service's wording for a price of zero, and its text between the bounds of `owners`.
 FREE_PRICE = "Free to Play"
-OWNERS_SEPARATOR = r" \.\. "
+OWNERS_SEPARATOR = " .. "
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """The attributes made from one payload key, and when that key counts as malformed."""
+    """The attributes made from one payload key, and when that key counts as malformed.
+
+    `malformed` may read those attributes by name.
+    """
 
     attributes: dict[str, Column]
     malformed: Column | None = None
 
 
-def conversions(members: Column, document: Column, root: str) -> dict[str, Conversion]:
-    """The rule of every payload key, for rows on which `SCALAR_KEYS` have been described.
+def conversions(document: str, root: str) -> dict[str, Conversion]:
+    """The rule of every key of the struct `payload`, once its `SCALAR_KEYS` are decoded.
 
-    `members` is the payload as a map; it lies at the JSON path `root` of the text `document`.
+    The payload's text lies at the JSON path `root` of the column `document`.
     """
 
     def text_of(key: str) -> Column:
@@ -57,7 +60,7 @@ def conversions(members: Column, document: Column, root: str) -> dict[str, Conve
         "name": Conversion({"name": text_of("name")}),
         "genre": _list("genre", keep_empty_items=True),
         "languages": _list("languages", keep_empty_items=False),
-        "tags": _tags(members["tags"]),
+        "tags": _tags(),
         "owners": _owners(),
         "discount": _discount(),
         **{key: _text_or_default(key, text_of(key)) for key in TEXT_DEFAULTS},
@@ -74,20 +77,19 @@ def _count(key: str) -> Conversion:
     """A missing count is 0, but an explicit null stays unknown."""
     field = JsonField.of(key)
     value = F.when(field.is_missing, 0).otherwise(field.integer)
-    return Conversion({key: value}, ~(field.is_absent | field.is_integer))
+    return Conversion({key: value}, ~(field.is_integer | field.is_absent))
 
 
 def _dollars(key: str) -> Conversion:
     field = JsonField.of(key)
     free = field.is_absent | (field.text == FREE_PRICE)
-    value = F.when(free, 0.0).otherwise(field.numeric / 100)
-    return Conversion({key: value}, value.isNull())
+    return Conversion({key: F.when(free, 0.0).otherwise(field.numeric / 100)}, F.isnull(key))
 
 
 def _discount() -> Conversion:
     field = JsonField.of("discount")
     value = F.when(field.is_falsy, 0.0).otherwise(field.numeric)
-    return Conversion({"discount": value}, value.isNull())
+    return Conversion({"discount": value}, F.isnull("discount"))
 
 
 def _list(key: str, keep_empty_items: bool) -> Conversion:
@@ -99,9 +101,10 @@ def _list(key: str, keep_empty_items: bool) -> Conversion:
     return Conversion({key: value}, ~(field.is_string | field.is_falsy))
 
 
-def _tags(votes_by_tag: Column) -> Conversion:
+def _tags() -> Conversion:
     """Tags are sorted, so that the same set never looks like a change."""
-    tags = F.transform(F.map_keys(members_of(votes_by_tag)), lambda tag: F.lower(tag))
+    votes_by_tag = F.col("payload.tags").try_cast("map<string,variant>")
+    tags = F.transform(F.map_keys(votes_by_tag), lambda tag: F.lower(tag))
     return Conversion({"tags": F.coalesce(F.sort_array(F.array_distinct(tags)), F.array())})
 
 
@@ -109,8 +112,11 @@ def _owners() -> Conversion:
     """'20,000 .. 50,000' gives both bounds; a single number is its own upper bound."""
     field = JsonField.of("owners")
     spelled = F.when(field.is_missing, "0").when(field.is_string, field.text)
-    pieces = F.split(F.replace(spelled, F.lit(",")), OWNERS_SEPARATOR)
-    low = integer_from_text(F.get(pieces, 0))
-    high = integer_from_text(F.coalesce(F.get(pieces, 1), F.get(pieces, 0)))
-    attributes = {"owners": field.text, "min_owners": low, "max_owners": high}
-    return Conversion(attributes, low.isNull() | high.isNull())
+    digits, separator = F.replace(spelled, F.lit(",")), F.lit(OWNERS_SEPARATOR)
+    upper_piece = F.when(digits.contains(separator), 2).otherwise(1)
+    attributes = {
+        "owners": field.text,
+        "min_owners": integer_from_text(F.split_part(digits, separator, F.lit(1))),
+        "max_owners": integer_from_text(F.split_part(digits, separator, upper_piece)),
+    }
+    return Conversion(attributes, F.isnull("min_owners") | F.isnull("max_owners"))

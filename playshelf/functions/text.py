@@ -9,24 +9,21 @@ SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 WORD = r"\p{L}\p{N}_"
 
 
-def strip(text: Column) -> Column:
-    """`text` without the white space around it."""
-    return F.regexp_replace(text, rf"\A[{SPACE}]+|(?<![{SPACE}])[{SPACE}]+\z", "")
-
-
 def is_blank(text: Column) -> Column:
     return ~text.rlike(f"[^{SPACE}]")
 
 
 def comma_list(text: Column) -> Column:
     """The stripped items of comma-separated text, empty ones included."""
-    return F.split(strip(text), f"(?:(?<![{SPACE}])[{SPACE}]+)?,[{SPACE}]*")
+    leading, trailing = f"(?<![^,])[{SPACE}]+", f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]*+(?![^,])"
+    return F.split(F.regexp_replace(text, f"{leading}|{trailing}", ""), ",")
 
 
 def feature_text(genre: Column, tags: Column) -> Column:
     """Genres and tags as one lower-case text without punctuation: 'Co-op' becomes 'coop'."""
     joined = F.concat_ws(" ", F.array_join(genre, " "), F.array_join(tags, " "))
-    return F.regexp_replace(F.lower(joined), f"[^{WORD}{SPACE}]+", "")
+    # The first class lets plain letters pass without the slow Unicode tests.
+    return F.regexp_replace(F.lower(joined), f"[[^a-z]&&[^{WORD}{SPACE}]]", "")
 
 
 def words(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import once
-from playshelf.functions.json_values import JsonField, describe, parse_document
+from playshelf.functions.json_values import JsonField, parse_value
 from playshelf.operators.relational import Numbered, number_sorted
 
 
@@ -15,11 +15,16 @@ def _entries(document: Column) -> Column:
     return F.try_variant_get(document, "$.applist.apps", "array<struct<appid:variant>>")
 
 
+def usable_ids(pages: DataFrame) -> DataFrame:
+    """The non-zero integer appids of the pages, repeats included, in the order of the rows."""
+    entries = pages.select(F.inline(_entries(parse_value(F.col("body")))))
+    ids = entries.select(once(JsonField.of_variant("appid").integer).alias("appid"))
+    return ids.where(F.col("appid") != 0)
+
+
 def listed_ids(pages: DataFrame) -> Numbered:
-    """The non-zero integer appids of the pages, numbered by `pos` in list order; repeats stay."""
-    entries = pages.orderBy("page_id").select(F.inline(_entries(parse_document(F.col("body")))))
-    ids = entries.select(JsonField(describe(F.col("appid"))).integer.alias("appid"))
-    numbered = number_sorted(ids.where(F.col("appid") != 0), "pos")
+    """The usable appids of the pages, numbered by `pos` in list order."""
+    numbered = number_sorted(usable_ids(pages.orderBy("page_id")), "pos")
     return Numbered(numbered.rows.select("pos", "appid"), numbered.total)
 
 
@@ -31,7 +36,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
         .when(_entries(F.col("document")).isNull(), "no_list")
     )
     return (
-        pages.withColumn("document", parse_document(F.col("body")))
+        pages.withColumn("document", parse_value(F.col("body")))
         .select("page_id", once(problem).alias("problem"), "body")
         .where(F.isnotnull("problem"))
     )

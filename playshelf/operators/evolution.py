@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
-from playshelf.functions.columns import named
-from playshelf.functions.json_values import JsonField, describe
+from playshelf.functions.columns import quoted
+from playshelf.functions.json_values import JsonField, members_of
 from playshelf.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RECORD, TEXT, schema_of
 
 # More distinct keys than this means that the producer is broken, not that its schema has grown.
@@ -16,22 +16,22 @@ COLUMN_FACTS = schema_of(
 )
 
 
-def keep_unknown_members(parsed: DataFrame) -> DataFrame:
-    """Reduce each line's `members` to those that have a value and name no staging column."""
+def with_unknown_members(parsed: DataFrame) -> DataFrame:
+    """Add the `members` of each accepted line that have a value and name no staging column."""
 
     def is_unknown(key: Column, value: Column) -> Column:
         return ~F.lower(key).isin(RECORD.names) & ~F.is_variant_null(value)
 
-    return parsed.withColumn("members", F.map_filter("members", is_unknown))
+    members = members_of(F.when(F.isnull("problem"), F.col("line")))
+    return parsed.withColumn("members", F.map_filter(members, is_unknown))
 
 
 def extra_columns(records: DataFrame) -> list[StructField]:
     """A column for each lower-cased key of the unknown `members`, of the narrowest fitting type."""
-    value = JsonField(F.col("value"))
+    value = JsonField.of_variant("value")
     keys = (
         records.select(F.explode("members"))
-        .select(F.lower("key").alias("name"), describe(F.col("value")).alias("value"))
-        .groupBy("name")
+        .groupBy(F.lower("key").alias("name"))
         .agg(F.every(value.is_integer), F.every(value.is_number), F.every(value.is_boolean))
         .orderBy("name")
         .take(MAX_EXTRA_COLUMNS + 1)
@@ -59,7 +59,7 @@ def describe_columns(rows: DataFrame, columns: list[StructField]) -> DataFrame:
     """For each of these columns, its type, how many rows fill it, and since which load date."""
 
     def facts(column: StructField) -> Column:
-        value = named(column.name)
+        value = F.col(quoted(column.name))
         return F.struct(
             F.lit(column.name),
             F.lit(column.dataType.simpleString()),

@@ -8,15 +8,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from playshelf.functions.columns import once
-from playshelf.functions.json_values import JsonField, describe_members, members_of, parse_document
+from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
 from playshelf.functions.text import is_blank
-from playshelf.operators.payloads import payload_verdict, with_attributes
-from playshelf.schemas import BIGINT, DATE, DOUBLE, RECORD, TEXT_LIST
+from playshelf.operators.payloads import PAYLOAD_KEYS, payload_verdict, with_attributes
+from playshelf.schemas import BIGINT, DATE, DOUBLE, RECORD, TEXT_LIST, VARIANT, schema_of
 
 REQUIRED_KEYS = ("appid", "load_date")
+ENVELOPE_KEYS = schema_of(appid=VARIANT, load_date=VARIANT, data=variant_keys(PAYLOAD_KEYS))
 EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -27,7 +28,8 @@ def finished_files(lines: DataFrame, prefix: str) -> DataFrame:
 
 def cleaned_files(lines: DataFrame, run_date: date | None = None) -> DataFrame:
     """The lines of the finished files of cleaned records, of one run date or of all."""
-    return finished_files(lines, f"processed/games_cleaned_{run_date}" if run_date else "processed/")
+    stem = f"games_cleaned_{run_date}" if run_date else ""
+    return finished_files(lines, f"processed/{stem}")
 
 
 def record_line(*extra_keys: str) -> Column:
@@ -36,17 +38,20 @@ def record_line(*extra_keys: str) -> Column:
 
 
 def envelope_line() -> Column:
-    """A valid response as one line of JSON that holds its body verbatim under `data`.
+    """A valid response and its `name` as one line of JSON, with the body verbatim under `data`.
 
     In valid JSON a line break can only stand between tokens, so a space can take its place.
     """
-    name = F.try_variant_get(F.try_parse_json("body"), "$.name", "variant")
-    return F.format_string(
-        '{"appid":%s,"name":%s,"data":%s,"load_date":"%s"}',
-        "appid",
-        F.coalesce(F.to_json(name), F.lit("null")),
+    return F.concat(
+        F.lit('{"appid":'),
+        F.col("appid").cast("string"),
+        F.lit(',"name":'),
+        F.coalesce(F.to_json(F.col("name").cast("variant")), F.lit("null")),
+        F.lit(',"data":'),
         F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")),
+        F.lit(',"load_date":"'),
         F.col("load_date").cast("string"),
+        F.lit('"}'),
     )
 
 
@@ -63,47 +68,42 @@ def read_envelopes(lines: DataFrame) -> DataFrame:
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Add the staging columns, read strictly by their declared types, and the line's `members`.
+    """Add the staging columns, read strictly by their declared types. Unknown keys are ignored.
 
-    The `problem` of a line is 'not_object' or 'bad_<column>'. Unknown keys are ignored.
+    The `problem` of a line is 'not_object' or 'bad_<column>'.
     """
-    members = F.col("members")
-    values, problem = [], F.when(members.isNull(), "not_object")
+    values, problem = {}, F.when(F.isnull("parsed"), "not_object")
     for column in RECORD:
-        value, fits = _typed(column, members)
-        values.append(value.alias(column.name))
+        values[column.name], fits = _typed(column)
         problem = problem.when(~fits, f"bad_{column.name}")
     scalars = [column.name for column in RECORD if column.dataType != TEXT_LIST]
-    described = _with_members(lines).withColumns(describe_members(members, scalars))
-    return described.select(*lines.columns, *values, "members", once(problem).alias("problem"))
+    return (
+        with_decoded_keys(_parsed(lines, variant_keys(RECORD.names)), "parsed", scalars)
+        .withColumns(values)
+        .select(*lines.columns, *RECORD.names, once(problem).alias("problem"))
+    )
 
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Add the staging columns, made afresh from the payload inside each raw envelope."""
-    appid, load_date = JsonField.of("appid").integer, JsonField.of("load_date").date
-    payload = members_of(F.col("members")["data"])
     envelope_problem = (
-        F.when(F.isnull("members"), "not_object")
-        .when(appid.isNull(), "bad_appid")
-        .when(load_date.isNull(), "bad_load_date")
+        F.when(F.isnull("payload"), "not_envelope")
+        .when(F.isnull("appid"), "bad_appid")
+        .when(F.isnull("load_date"), "bad_load_date")
+        .when(F.col("verdict") != "valid", F.concat(F.lit("data_"), "verdict"))
     )
     envelopes = (
-        _with_members(lines)
-        .withColumns(describe_members(F.col("members"), REQUIRED_KEYS))
+        with_decoded_keys(_parsed(lines, ENVELOPE_KEYS), "parsed", REQUIRED_KEYS)
         .select(
             *lines.columns,
-            appid.alias("appid"),
-            load_date.alias("load_date"),
-            payload.alias("members"),
-            once(envelope_problem).alias("problem"),
+            JsonField.of("appid").integer.alias("appid"),
+            JsonField.of("load_date").date.alias("load_date"),
+            F.col("parsed.data").alias("payload"),
         )
-        .withColumn("verdict", once(payload_verdict(F.col("members"))))
-    )
-    problem = F.coalesce(
-        "problem",
-        F.when(F.col("verdict") != "valid", F.concat(F.lit("data_"), "verdict")),
-        F.concat(F.lit("bad_"), F.get("malformed", 0)),
+        .withColumn("verdict", payload_verdict("line", "$.data"))
+        .withColumn("problem", once(envelope_problem))
     )
+    problem = F.coalesce("problem", F.concat(F.lit("bad_"), F.get("malformed", 0)))
     return with_attributes(envelopes, "line", "$.data").select(
         *lines.columns, *RECORD.names, problem.alias("problem")
     )
@@ -117,30 +117,31 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("problem")).select("line_id", "file_name", "problem", "line")
 
 
-def _with_members(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, keys: StructType) -> DataFrame:
     line = F.col("line")
-    return lines.where(~is_blank(line)).withColumn("members", members_of(parse_document(line)))
+    return lines.where(~is_blank(line)).withColumn("parsed", parse_object(line, keys))
 
 
-def _typed(column: StructField, members: Column) -> tuple[Column, Column]:
-    """A key's value as its column's type, and whether the key fits that column."""
+def _typed(column: StructField) -> tuple[Column, Column]:
+    """A key's value as its column's type, and a test, on that column, of whether the key fits."""
     if column.dataType == TEXT_LIST:
-        return _text_list(members[column.name])
+        return _text_list(column.name)
     field = JsonField.of(column.name)
     if column.dataType == BIGINT:
-        value, fits = field.integer, field.is_integer
+        value = field.integer
     elif column.dataType == DOUBLE:
-        value, fits = field.number, field.is_number
+        value = field.number
     elif column.dataType == DATE:
-        value, fits = field.date, field.date.isNotNull()
+        value = field.date
     else:
-        value = field.as_text(F.col("line"), f"$.{column.name}")
-        fits = field.is_string | field.is_number
-    return value, fits if column.name in REQUIRED_KEYS else fits | field.is_absent
+        value = F.when(field.is_string | field.is_number, field.as_text("line", f"$.{column.name}"))
+    converted = F.isnotnull(column.name)
+    return value, converted if column.name in REQUIRED_KEYS else converted | field.is_absent
 
 
-def _text_list(member: Column) -> tuple[Column, Column]:
-    items = F.coalesce(F.try_variant_get(member, "$", "array<string>"), F.array())
+def _text_list(name: str) -> tuple[Column, Column]:
+    member = F.col(f"parsed.{name}")
     kind = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
     # Null items do not show in the array's type.
-    return items, kind.isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>") & ~F.exists(items, F.isnull)
+    fits = kind.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") & ~F.exists(name, F.isnull)
+    return F.coalesce(member.try_cast("array<string>"), F.array()), fits

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.changes import changed_columns, comparable_state, differs
-from playshelf.functions.columns import any_of, bind
+from playshelf.functions.columns import any_of, bind, once
 from playshelf.operators.relational import latest, lookup_join
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION, TEXT_LIST, VERSION
 from playshelf.sources.scratch import materialize
@@ -68,8 +68,8 @@ def classify(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
 def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
     """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
     opens = F.isnull("current") | differs(F.col("current"), comparable_state())
-    judged = with_stored_state(snapshots, versions).where(F.col("is_late") | opens)
-    kept = materialize(with_version_ids(judged.drop("current"), versions))
+    judged = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
+    kept = materialize(with_version_ids(judged.where("is_late or opens").drop("current"), versions))
     openings = as_open_versions(kept.where(~F.col("is_late")))
     closings = openings.select("appid", F.col("valid_from").alias("closed_on"))
     return Changes(closings, openings, _late(kept))

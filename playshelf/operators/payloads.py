@@ -1,77 +1,82 @@
 """Judge the detail service's responses and flatten their payloads into typed records."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import names_where, once
 from playshelf.functions.json_values import (
     JsonField,
-    describe,
-    describe_members,
-    json_type,
-    members_of,
-    parse_document,
+    parse_object,
+    parse_value,
+    variant_keys,
+    with_decoded_keys,
 )
 from playshelf.functions.payload_rules import SCALAR_KEYS, conversions
 from playshelf.schemas import ATTRIBUTES
-from playshelf.sources.scratch import materialize
 
 # The appid with which the service answers for ids that are not games.
 PLACEHOLDER_APPID = 999999
 FIRST_HTTP_ERROR = 400
 
+PAYLOAD_KEYS = ("appid", "tags", *SCALAR_KEYS)
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Drop redelivered copies of a response."""
     return responses.dropDuplicates(["response_id"])
 
 
-def payload_verdict(members: Column) -> Column:
-    """'not_object', 'empty', 'placeholder' or 'valid', for a payload given as a map."""
-    appid = JsonField(describe(members["appid"]))
-    return (
-        F.when(members.isNull(), "not_object")
-        .when(F.size(members) == 0, "empty")
-        .when(appid.number == PLACEHOLDER_APPID, "placeholder")
-        .otherwise("valid")
-    )
+def payload_verdict(document: str, root: str) -> Column:
+    """'empty', 'placeholder' or 'valid', for the object that was parsed into the struct `payload`.
+
+    Its text lies at the JSON path `root` of the column `document`.
+    """
+    has_no_keys = F.isnull("payload.appid") & (F.get_json_object(document, root) == "{}")
+    is_placeholder = JsonField.of_variant("payload.appid").number == PLACEHOLDER_APPID
+    return F.when(has_no_keys, "empty").when(is_placeholder, "placeholder").otherwise("valid")
 
 
-def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add each response's `verdict`, and its payload as the map `members`."""
+def with_verdict(responses: DataFrame, keys: Iterable[str] = ("appid",)) -> DataFrame:
+    """Add each response's `verdict`, and these keys of its body as the struct `payload`.
+
+    A body is parsed once. Only one that is no object is looked at again, to say what it is.
+    """
+    body, succeeded = F.col("body"), F.col("http_status") < FIRST_HTTP_ERROR
     verdict = (
-        F.when(F.isnull("http_status") | (F.col("http_status") >= FIRST_HTTP_ERROR), "http_error")
-        .when(F.isnull("document"), "unparseable")
-        .otherwise(payload_verdict(F.col("members")))
-    )
-    return (
-        responses.withColumn("document", parse_document(F.col("body")))
-        .withColumn("members", members_of(F.col("document")))
-        .withColumn("verdict", once(verdict))
-        .drop("document")
+        F.when(F.isnotnull("payload"), payload_verdict("body", "$"))
+        .when(succeeded.isNull() | ~succeeded, "http_error")
+        .when(parse_value(body).isNull(), "unparseable")
+        .otherwise("not_object")
     )
+    payload = parse_object(F.when(succeeded, body), variant_keys(keys))
+    return responses.withColumn("payload", payload).withColumn("verdict", once(verdict))
 
 
 def with_attributes(payloads: DataFrame, document: str = "body", root: str = "$") -> DataFrame:
-    """Replace `members` by the game's attributes and by `malformed`, its unconvertible keys.
-
-    The payload's text lies at the JSON path `root` of the column `document`.
-    """
-    members = F.col("members")
-    rules = conversions(members, F.col(document), root)
+    """Replace `payload` by the game's attributes and by `malformed`, its unconvertible keys."""
+    rules = conversions(document, root)
     values = {name: value for rule in rules.values() for name, value in rule.attributes.items()}
     faults = {key: rule.malformed for key, rule in rules.items() if rule.malformed is not None}
-    return payloads.withColumns(describe_members(members, SCALAR_KEYS)).select(
-        *[name for name in payloads.columns if name != "members"],
-        *[values[name].alias(name) for name in ATTRIBUTES],
-        once(names_where(faults)).alias("malformed"),
+    kept = [name for name in payloads.columns if name != "payload"]
+    return (
+        with_decoded_keys(payloads, "payload", SCALAR_KEYS)
+        .withColumns(values)
+        .select(*kept, *ATTRIBUTES, once(names_where(faults)).alias("malformed"))
     )
 
 
 def flatten(responses: DataFrame) -> DataFrame:
     """Add `verdict`, the attributes, `malformed` and `is_clean` to every response, in one pass."""
     is_clean = (F.col("verdict") == "valid") & (F.size("malformed") == 0)
-    return with_attributes(with_verdict(responses)).withColumn("is_clean", is_clean)
+    return with_attributes(with_verdict(responses, PAYLOAD_KEYS)).withColumn("is_clean", is_clean)
+
+
+def named_valid_payloads(responses: DataFrame) -> DataFrame:
+    """The responses that hold a valid payload, malformed fields or not, with its `name`."""
+    valid = with_verdict(responses, ("appid", "name")).where(F.col("verdict") == "valid")
+    return valid.withColumn("name", JsonField.of_variant("payload.name").as_text("body", "$.name"))
 
 
 def rejected_payloads(flattened: DataFrame) -> DataFrame:
@@ -80,53 +85,3 @@ def rejected_payloads(flattened: DataFrame) -> DataFrame:
     return flattened.where(~F.col("is_clean")).select(
         "response_id", "appid", "load_date", "verdict", malformed.alias("malformed"), "body"
     )
-
-
-def key_profile(responses: DataFrame) -> DataFrame:
-    """Count valid payloads per top-level key and JSON type, 'missing' being one of the types."""
-    types = F.transform_values("members", lambda _, value: json_type(value))
-    valid = with_verdict(responses).where(F.col("verdict") == "valid")
-    shapes = materialize(
-        valid.groupBy("appid", "load_date", F.map_entries(types).alias("shape")).count()
-    )
-    keys = shapes.select("*", F.inline("shape").alias("payload_key", "json_type"))
-    present = keys.groupBy("payload_key", "json_type").agg(
-        F.sum("count").alias("n_responses"),
-        F.count_distinct("appid").alias("n_apps"),
-        F.min("load_date").alias("first_date"),
-    )
-    return present.unionByName(_missing_keys(shapes, keys))
-
-
-def _missing_keys(shapes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Profile the payloads that lack a key by subtraction, without pairing them with all keys."""
-
-    def always_present(unit: str) -> DataFrame:
-        with_key = keys.groupBy("payload_key", unit).agg(F.sum("count").alias("count"))
-        in_all = shapes.groupBy(unit).agg(F.sum("count").alias("count"))
-        return with_key.join(in_all, [unit, "count"], "left_semi")
-
-    overall = shapes.select(
-        F.struct(
-            F.sum("count").alias("responses"),
-            F.count_distinct("appid").alias("apps"),
-            F.collect_set("load_date").alias("days"),
-        )
-    ).scalar()
-    evidence = (
-        keys.select("payload_key", "count")
-        .unionByName(always_present("appid").drop("count"), allowMissingColumns=True)
-        .unionByName(always_present("load_date").drop("count"), allowMissingColumns=True)
-    )
-    covered = evidence.groupBy("payload_key").agg(
-        F.sum("count").alias("responses"),
-        F.count("appid").alias("apps"),
-        F.collect_set("load_date").alias("days"),
-    )
-    return covered.select(
-        "payload_key",
-        F.lit("missing").alias("json_type"),
-        (overall["responses"] - F.col("responses")).alias("n_responses"),
-        (overall["apps"] - F.col("apps")).alias("n_apps"),
-        F.array_min(F.array_except(overall["days"], "days")).alias("first_date"),
-    ).where("n_responses > 0")

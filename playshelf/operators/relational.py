@@ -7,11 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.settings import HOT_KEY_ROWS
-from playshelf.sources.scratch import materialize
+from playshelf.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from playshelf.sources.scratch import estimated_bytes, materialize
 
 # Keys beyond the hottest thousand hold under a thousandth of the rows each, and join unsalted.
 MAX_HOT_KEYS = 1000
+# The most tasks over which one key is spread, and so the most copies of its lookup rows.
+MAX_SALTS = 10_000
+# Hot keys are found in a sample that holds about this many rows per task that a key needs.
+SAMPLED_ROWS_PER_TASK = 50
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
@@ -42,22 +46,18 @@ def lookup_join(
     """Join `rows` to a `lookup` that has few rows per key, salting the hot keys of `rows`.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate. So the keys
-    of `rows` are counted first, which scans them once more. A hot key's rows are dealt out to
-    several tasks by the column `spread_by`, and its lookup rows are copied to each of those.
+    of `rows` are sampled first. A hot key's rows are dealt out to several tasks by the column
+    `spread_by`, and its lookup rows are copied to each of those.
     """
-    spark = rows.sparkSession
     key_hash = F.xxhash64(*keys)
-    tasks = F.ceil(F.count("*") / HOT_KEY_ROWS.get(spark))
-    counted = rows.groupBy(key_hash.alias("hot_key")).agg(tasks.alias("n_tasks"))
-    hot = counted.where("n_tasks > 1").orderBy(F.desc("n_tasks")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    hot = _hot_keys(rows, key_hash)
+    if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    hot_keys = F.broadcast(spark.createDataFrame(hot, counted.schema))
     n_tasks = F.coalesce("n_tasks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("hot_key"), "left")
+        marked = side.join(F.broadcast(hot), key_hash == F.col("hot_key"), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "n_tasks")
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_tasks))
@@ -87,3 +87,18 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """At most `MAX_HOT_KEYS` rows of a `hot_key` and the `n_tasks` it needs; None if none is hot."""
+    spark = rows.sparkSession
+    if estimated_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
+        return None
+    rows_per_task = HOT_KEY_ROWS.get(spark)
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
+    n_tasks = F.least(F.ceil(F.count("*") / fraction / rows_per_task), F.lit(MAX_SALTS))
+    sample = rows.select(key_hash.alias("hot_key")).sample(fraction, seed=0)
+    counted = sample.groupBy("hot_key").agg(n_tasks.alias("n_tasks"))
+    # Collected, so that both sides of the join are sure to see the same salts.
+    hot = counted.where("n_tasks > 1").orderBy(F.desc("n_tasks")).limit(MAX_HOT_KEYS).toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None

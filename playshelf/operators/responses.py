@@ -13,17 +13,18 @@ MAX_REQUEST_RETRIES = 5
 ARRIVAL_ORDER = ("fetched_at", "response_id")
 
 
-def final_responses(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    """The last response of every appid in `ids` that has one.
+def final_responses(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The last response of every appid that has one, or only of those in `ids`.
 
     Reducing before the join keeps a much-requested id out of the join's shuffle. When `ids` is
     small enough to broadcast, Spark moves the join in front of the aggregate by itself.
     """
-    return latest(responses, ["appid"], ARRIVAL_ORDER).join(ids.select("appid"), "appid", "semi")
+    last = latest(responses, ["appid"], ARRIVAL_ORDER)
+    return last if ids is None else last.join(ids.select("appid").distinct(), "appid", "semi")
 
 
-def valid_ids(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    """The distinct appids of `ids` whose last response holds a valid payload."""
+def valid_ids(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The distinct appids, among `ids` if given, whose last response holds a valid payload."""
     judged = with_verdict(final_responses(responses, ids))
     return judged.where(F.col("verdict") == "valid").select("appid")
 

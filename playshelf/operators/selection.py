@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import row_count
-from playshelf.functions.json_values import JsonField, describe_members, members_of, parse_document
+from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
 from playshelf.operators.relational import Numbered, lookup_join, number_sorted
 from playshelf.operators.responses import valid_ids
 from playshelf.sources.scratch import materialize
@@ -29,10 +29,12 @@ def batch_of(position: str) -> Column:
 
 def head_success_rate(listed: Numbered, responses: DataFrame) -> Fraction:
     """The share of valid ids among the first entries of the list; 0 for an empty list."""
-    size = min(HEAD_SAMPLE_SIZE, listed.total)
-    head = listed.rows.where(F.col("pos") <= size)
-    valid = F.broadcast(valid_ids(responses, F.broadcast(head)))
-    return Fraction(head.join(valid, "appid", "semi").count(), size or 1)
+    first_entries = listed.rows.where(F.col("pos") <= HEAD_SAMPLE_SIZE)
+    head = [entry.appid for entry in first_entries.collect()]
+    # As a filter, the few ids reach the scan of the responses.
+    probed = valid_ids(responses.where(F.col("appid").isin(head)))
+    valid = {row.appid for row in probed.collect()}
+    return Fraction(sum(appid in valid for appid in head), len(head) or 1)
 
 
 def validated_prefix(listed: Numbered, success_rate: Fraction) -> Numbered:
@@ -111,13 +113,13 @@ def sampled_validity(listed: DataFrame, responses: DataFrame, sample_size: int)
 
 def run_options(configs: DataFrame) -> DataFrame:
     """Read each run's JSON `conf` into `mode` and `max_apps`; a bad one gets the mode 'invalid'."""
-    members = members_of(parse_document(F.coalesce("conf", F.lit("{}"))))
-    initial, cap = JsonField.of("is_initial_load"), JsonField.of("max_apps")
-    usable = F.isnotnull("members") & (cap.is_falsy | (cap.integer > 0))
+    keys = ("is_initial_load", "max_apps")
+    initial, cap = map(JsonField.of, keys)
+    options = parse_object(F.coalesce("conf", F.lit("{}")), variant_keys(keys))
+    usable = F.isnotnull("options") & (cap.is_falsy | (cap.integer > 0))
     mode = F.when(initial.is_falsy, INCREMENTAL).otherwise(INITIAL)
     return (
-        configs.withColumn("members", members)
-        .withColumns(describe_members(F.col("members"), ["is_initial_load", "max_apps"]))
+        with_decoded_keys(configs.withColumn("options", options), "options", keys)
         .select(
             "run_id",
             "run_date",

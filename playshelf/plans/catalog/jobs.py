@@ -20,12 +20,13 @@ def catalog_ids(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 def unreadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the catalog pages whose ids no run sees, because they hold no readable list."""
-    return catalog.unreadable_pages(read_input(spark, data_dir, "catalog_pages"))
+    return catalog.unreadable_pages(_pages(spark, data_dir))
 
 
 def last_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how fetching each listed id ended, once all its retries are in."""
-    return responses.fetch_outcomes(_responses(spark, data_dir), _listed(spark, data_dir).rows)
+    ids = catalog.usable_ids(_pages(spark, data_dir))
+    return responses.fetch_outcomes(_responses(spark, data_dir), ids)
 
 
 def validated_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +67,8 @@ def catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validity_estimate(spark: SparkSession, data_dir: str, sample_size: int = 2500) -> DataFrame:
     """Estimate the share of valid ids from a uniform sample, as the list's head is biased."""
-    listed = _listed(spark, data_dir).rows
-    return selection.sampled_validity(listed, _responses(spark, data_dir), sample_size)
+    ids = catalog.usable_ids(_pages(spark, data_dir))
+    return selection.sampled_validity(ids, _responses(spark, data_dir), sample_size)
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +82,16 @@ def refresh_staleness(spark: SparkSession, data_dir: str, today: date = RUN_DATE
     return catalog.staleness(versions, read_input(spark, data_dir, "staged_games"), today)
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "catalog_pages")
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "detail_responses")
 
 
 def _listed(spark: SparkSession, data_dir: str) -> Numbered:
-    return catalog.listed_ids(read_input(spark, data_dir, "catalog_pages"))
+    return catalog.listed_ids(_pages(spark, data_dir))
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> Numbered:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.operators import lines, payloads
+from playshelf.operators import drift, lines, payloads
 from playshelf.operators.relational import use_all_cores
 from playshelf.plans.staging.loading import set_rejects_aside
 from playshelf.schemas import RECORD
@@ -36,13 +36,12 @@ def parse_rejects(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and JSON types that valid payloads really hold, to spot schema drift."""
-    return payloads.key_profile(_distinct_responses(spark, data_dir))
+    return drift.key_profile(_distinct_responses(spark, data_dir))
 
 
 def raw_archive_write(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Archive every valid payload verbatim under raw/, by load date, and read the archive back."""
-    judged = payloads.with_verdict(_distinct_responses(spark, data_dir))
-    valid = judged.where(F.col("verdict") == "valid")
+    valid = payloads.named_valid_payloads(_distinct_responses(spark, data_dir))
     archive = Warehouse(spark, store).raw()
     archive.replace_partitions(valid.withColumn("line", lines.envelope_line()))
     return lines.read_envelopes(archive.read())

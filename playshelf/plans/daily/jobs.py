@@ -12,6 +12,7 @@ from playshelf.operators.selection import INCREMENTAL, INITIAL
 from playshelf.plans.daily.run import DailyRun, RunSpec, land_payloads, select_ids
 from playshelf.plans.dates import RUN_DATE
 from playshelf.plans.staging.loading import import_staged
+from playshelf.plans.versions.publishing import stored_versions
 from playshelf.schemas import BIGINT, RECORD, VERSION
 from playshelf.sources.inputs import read_input
 from playshelf.sources.warehouse import Warehouse
@@ -119,7 +120,7 @@ def _fetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def _with_history(spark: SparkSession, data_dir: str, store: str | None) -> Warehouse:
     """The warehouse, with the input's versions imported if it has no versioned table yet."""
     warehouse = Warehouse(spark, store)
-    warehouse.versions().create(read_input(spark, data_dir, "game_versions"))
+    stored_versions(warehouse, data_dir)
     return warehouse
 
 

@@ -18,7 +18,7 @@ from playshelf.operators.relational import lookup_join
 from playshelf.operators.responses import final_responses
 from playshelf.operators.selection import INCREMENTAL, INITIAL
 from playshelf.plans.staging.loading import load_records
-from playshelf.plans.versions.publishing import publish_changes
+from playshelf.plans.versions.publishing import draft_merge
 from playshelf.sources.folder import Folder
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse, numbered_lines
@@ -157,8 +157,9 @@ class DailyRun:
         else:
             snapshots = merge.daily_snapshots(self._of_run_date(staged))
             changes, report = merge.changes_of_day(snapshots, table.read()), "late_snapshots"
-        self._warehouse.save(f"reports/{report}/{self._spec.run_id}", changes.report)
-        publish_changes(table, changes, before_publishing=lambda: self._on_written("merge"))
+        draft = draft_merge(self._warehouse, table, changes, f"{report}/{self._spec.run_id}")
+        self._on_written("merge")
+        table.publish(draft)
 
     def _of_run_date(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("load_date") == self._spec.run_date)

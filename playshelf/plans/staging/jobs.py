@@ -36,7 +36,7 @@ def staging_reload_date(
     staging = _staging(warehouse, data_dir)
     parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir, run_date)))
     problem = F.coalesce("problem", F.when(F.col("load_date") != run_date, "other_date"))
-    judged = parsed.drop("members").withColumn("problem", problem)
+    judged = parsed.withColumn("problem", problem)
     staging.replace_partitions(set_rejects_aside(warehouse, judged, str(run_date)), [run_date])
     return (
         staging.read()
@@ -56,7 +56,7 @@ def staging_schema_evolution(
     warehouse = Warehouse(spark, store)
     staging = _staging(warehouse, data_dir)
     parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir)))
-    records = set_rejects_aside(warehouse, evolution.keep_unknown_members(parsed), "all")
+    records = set_rejects_aside(warehouse, evolution.with_unknown_members(parsed), "all")
     found = evolution.extra_columns(records)
     staging.add_columns([column for column in found if column.name not in staging.schema.names])
     extras = [column for column in staging.schema if column.name not in RECORD.names]
@@ -67,7 +67,7 @@ def staging_schema_evolution(
 def load_quality_gate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stage the cleaned lines that pass every check, and quarantine the rest with their reasons."""
     warehouse = Warehouse(spark, store)
-    parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir))).drop("members")
+    parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir)))
     failing_line = F.when(~F.col("loaded"), F.col("line"))
     checked = materialize(quality.with_failed_checks(parsed).withColumn("line", failing_line))
     failing = checked.where(~F.col("loaded"))

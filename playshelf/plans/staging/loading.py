@@ -33,5 +33,5 @@ def set_rejects_aside(warehouse: Warehouse, parsed: DataFrame, load_name: str) -
 
 def load_records(warehouse: Warehouse, landed: DataFrame, load_name: str) -> DataFrame:
     """The staging rows that `landed` lines hold, with `line_id` as their `row_id`."""
-    parsed = lines.parse_records(use_all_cores(landed)).drop("members")
+    parsed = lines.parse_records(use_all_cores(landed))
     return set_rejects_aside(warehouse, parsed, load_name).withColumnRenamed("line_id", "row_id")

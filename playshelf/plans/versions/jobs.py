@@ -10,7 +10,7 @@ from playshelf.operators.lines import cleaned_files
 from playshelf.operators.quality import distinct_rows
 from playshelf.plans.dates import LOAD_DATE, MERGE_DATE
 from playshelf.plans.staging.loading import import_staged, load_records
-from playshelf.plans.versions.publishing import publish_changes, replace_games
+from playshelf.plans.versions.publishing import draft_merge, replace_games, stored_versions
 from playshelf.schemas import ATTRIBUTES, RECORD, VERSION
 from playshelf.sources.inputs import read_input
 from playshelf.sources.scratch import materialize
@@ -37,8 +37,8 @@ def versions_partitioned_write(
 ) -> DataFrame:
     """Store the versioned table by start day, clustered by game, and sum up each stored day."""
     return (
-        _stored_versions(Warehouse(spark, store), data_dir)
-        .read()
+        Warehouse(spark, store)
+        .save_versions("versions", read_input(spark, data_dir, "game_versions"))
         .groupBy("valid_from")
         .agg(
             F.count("*").alias("n_rows"),
@@ -73,7 +73,7 @@ def load_and_merge(
 def scd_merge_backlog(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Catch up after missed runs, as if every staged day were merged in date order."""
     warehouse = Warehouse(spark, store)
-    table = _stored_versions(warehouse, data_dir)
+    table = stored_versions(warehouse, data_dir)
     snapshots = merge.daily_snapshots(read_input(spark, data_dir, "staged_games"))
     changes = merge.changes_of_backlog(snapshots, table.read())
     return _publish(warehouse, table, changes, "late_snapshots/backlog")
@@ -82,7 +82,7 @@ def scd_merge_backlog(spark: SparkSession, data_dir: str, store: str | None = No
 def scd_merge_close_only(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge all of staging the legacy way: changed rows close, and only unseen games are added."""
     warehouse = Warehouse(spark, store)
-    table = _stored_versions(warehouse, data_dir)
+    table = stored_versions(warehouse, data_dir)
     staged = distinct_rows(read_input(spark, data_dir, "staged_games"))
     changes = close_only_merge.close_only_changes(staged, table.read())
     return _publish(warehouse, table, changes, "merge_conflicts/all")
@@ -112,7 +112,7 @@ def scd_history_build(spark: SparkSession, data_dir: str, store: str | None = No
 
 def scd_late_arrivals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the stored histories of games with late snapshots, and return those histories."""
-    table = _stored_versions(Warehouse(spark, store), data_dir)
+    table = stored_versions(Warehouse(spark, store), data_dir)
     versions = table.read()
     rebuilt = merge.rebuild_late_games(read_input(spark, data_dir, "staged_games"), versions)
     histories = materialize(merge.with_version_ids(rebuilt, versions))
@@ -137,20 +137,15 @@ def scd_compact(spark: SparkSession, data_dir: str, store: str | None = None) ->
     return Warehouse(spark, store).save_versions("versions_compacted", compacted)
 
 
-def _stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
-    return warehouse.versions().create(read_input(warehouse.spark, data_dir, "game_versions"))
-
-
 def _merge_day(warehouse: Warehouse, data_dir: str, staged: DataFrame, day: date) -> DataFrame:
-    table = _stored_versions(warehouse, data_dir)
+    table = stored_versions(warehouse, data_dir)
     snapshots = merge.daily_snapshots(staged.where(F.col("load_date") == day))
     changes = merge.changes_of_day(snapshots, table.read())
     return _publish(warehouse, table, changes, f"late_snapshots/{day}")
 
 
 def _publish(warehouse: Warehouse, table: Table, changes: merge.Changes, report: str) -> DataFrame:
-    warehouse.save(f"reports/{report}", changes.report)
-    publish_changes(table, changes)
+    table.publish(draft_merge(warehouse, table, changes, report))
     return merge.without_version_id(table.read())
 
 

@@ -1,37 +1,48 @@
 """Change the stored versioned table in place, rewriting only the days that a change touches."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.operators.merge import Changes, apply_changes, rows_to_close
 from playshelf.operators.relational import lookup_join
-from playshelf.sources.table import Table, partition_values
+from playshelf.sources.inputs import input_path
+from playshelf.sources.table import Revision, Table
+from playshelf.sources.warehouse import Warehouse
+
+
+def stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
+    """The versioned table. A warehouse that has none starts from the input's versions."""
+    return warehouse.versions().adopt(input_path(data_dir, "game_versions"))
 
 
-def publish_changes(
-    table: Table, changes: Changes, before_publishing: Callable[[], None] = lambda: None
-) -> None:
-    """Apply a merge's closes and inserts as one revision of the table.
+def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: str) -> Revision:
+    """Write a merge's report, and its closes and inserts as one unpublished revision.
 
     Closing a row does not move it to another day. So only the days that hold a closing row are
     rewritten, and new rows simply add files to theirs.
     """
-    versions = table.read()
-    days = partition_values(rows_to_close(versions, changes), "valid_from")
-    written = table.write(apply_changes(versions.where(F.col("valid_from").isin(days)), changes))
-    before_publishing()
-    table.publish(written, days)
+
+    def write_versions() -> Revision:
+        return table.draft_rewrite(
+            touched=lambda rows: rows_to_close(rows, changes),
+            change=lambda rows: apply_changes(rows, changes),
+        )
+
+    def write_report() -> None:
+        warehouse.save(f"reports/{report}", changes.report)
+
+    return together(warehouse.spark, write_versions, write_report)[0]
 
 
 def replace_games(table: Table, histories: DataFrame) -> None:
     """Put the materialized `histories` in place of all stored rows of their games."""
-    versions, appids = table.read(), histories.select("appid").distinct()
+    appids = histories.select("appid").distinct()
 
     def stored_rows(rows: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, appids, ["appid"], how, spread_by="version_id")
 
-    days = partition_values(stored_rows(versions, "semi"), "valid_from")
-    others = stored_rows(versions.where(F.col("valid_from").isin(days)), "anti")
-    table.replace_partitions(others.unionByName(histories), days)
+    draft = table.draft_rewrite(
+        touched=lambda rows: stored_rows(rows, "semi"),
+        change=lambda rows: stored_rows(rows, "anti").unionByName(histories),
+    )
+    table.publish(draft)

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 BIGINT = LongType()
@@ -22,6 +23,7 @@ INT = IntegerType()
 TEXT = StringType()
 TEXT_LIST = ArrayType(TEXT)
 TIMESTAMP = TimestampType()
+VARIANT = VariantType()
 
 
 def schema_of(**columns: DataType) -> StructType:

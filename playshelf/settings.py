@@ -19,6 +19,9 @@ class Setting:
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.playshelf.hotKeyRows", 100_000)
 
+# Rows whose estimated size stays under this many bytes are joined without looking for hot keys.
+SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
+
 # Similarity queries are broadcast while their vectors hold at most this many entries (12 B each).
 BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 250_000)
 
@@ -33,3 +36,6 @@ DIRECT_COMPARISONS = Setting("spark.playshelf.directComparisons", 16)
 
 # Width of the version_id ranges into which compaction cuts one game's rows of one day.
 COMPACTION_SLICE = Setting("spark.playshelf.compactionSlice", 100_000)
+
+# Input files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = Setting("spark.playshelf.filesPerBatch", 1_000)

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.schemas import INPUTS
+from playshelf.settings import FILES_PER_BATCH
+
+
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of `<data_dir>/<name>.parquet` as a stream, as they arrive."""
-    reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUTS[name])
+    reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
     # A file stream accepts a single file only if the path is a glob; this one fits both layouts.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(input_path(data_dir, f"{{{name}}}"))

@@ -28,3 +28,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`. It comes from file sizes, and runs no job."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -8,29 +8,32 @@ a table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from playshelf.functions.columns import named
+from playshelf.functions.columns import quoted
 from playshelf.sources.folder import Folder
 
 WRITE_ID = "write_id"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Revision:
     """The content of one pointer file."""
 
     schema: dict
-    partition_by: str | None
-    cluster_by: str | None
-    file_format: str
+    partition_by: str | None = None
+    cluster_by: str | None = None
+    file_format: str = "parquet"
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    adopted: str | None = None
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -45,28 +48,18 @@ class Table:
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "Table | None":
         """The table at `path`, or None if none has been published there."""
-        pointers = _pointers(spark, path)
-        names = pointers.names()
-        return cls(spark, path, Revision(**json.loads(pointers.read(names[-1])))) if names else None
+        names = _pointers(spark, path).names()
+        return cls(spark, path, _read_pointer(spark, path, names[-1])) if names else None
 
     @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: str | None = None,
-        cluster_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> "Table":
+    def open(cls, spark: SparkSession, path: str, schema: StructType, **layout: str) -> "Table":
         """The table at `path`, or an empty one of this layout that its first write will create."""
-        empty = Revision(schema.jsonValue(), partition_by, cluster_by, file_format)
-        return cls.find(spark, path) or cls(spark, path, empty)
+        return cls.find(spark, path) or cls(spark, path, Revision(schema.jsonValue(), **layout))
 
     def at(self, number: int) -> "Table":
         """The table as an earlier revision left it."""
-        pointer = _pointers(self.spark, self.path).read(_pointer_name(number))
-        return Table(self.spark, self.path, Revision(**json.loads(pointer)))
+        revision = _read_pointer(self.spark, self.path, _pointer_name(number))
+        return Table(self.spark, self.path, revision)
 
     @property
     def exists(self) -> bool:
@@ -78,68 +71,96 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Filters on the partition column skip whole folders."""
-        schema = self.schema
-        if not self.revision.folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in self.revision.folders]
-        rows = self.spark.read.load(paths, self.revision.file_format, schema, basePath=self.path)
-        return rows.select([named(name) for name in schema.names])
+        schema, revision = self.schema, self.revision
+        if revision.adopted:
+            return self.spark.read.load(revision.adopted, revision.file_format, schema)
+        if not revision.folders:
+            return self.spark.range(1).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in revision.folders]
+        rows = self.spark.read.load(paths, revision.file_format, schema, basePath=self.path)
+        return self._in_column_order(rows)
 
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or with `rows`, unless it exists."""
         if not self.exists:
-            self.publish([] if rows is None else self.write(rows))
+            self.publish(self.revision if rows is None else self._draft(rows))
+        return self
+
+    def adopt(self, files: str) -> "Table":
+        """Create the table from `files` without copying them, unless it exists.
+
+        The files are only ever read. The first change moves their rows into the table's layout.
+        """
+        if not self.exists:
+            self.publish(replace(self.revision, adopted=files))
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(folders=self.write(rows))
+        self.publish(self._draft(rows))
 
     def append(self, rows: DataFrame) -> None:
-        self.publish(self.write(rows))
+        self.publish(self._draft_replacing([], rows))
 
     def append_once(self, rows: DataFrame, writer: str, batch: int = 0) -> None:
         """Append one of a writer's numbered batches; do nothing if a retry offers it again."""
-        if batch > self.revision.last_batches.get(writer, -1):
-            self._commit(
-                folders=self.revision.folders + self.write(rows),
-                last_batches=self.revision.last_batches | {writer: batch},
-            )
+        done = self.revision.last_batches
+        if batch > done.get(writer, -1):
+            draft = self._draft_replacing([], rows)
+            self.publish(replace(draft, last_batches=done | {writer: batch}))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, values: list | None = None) -> None:
         """Put `rows` in place of these partitions, by default of those in which the rows lie."""
-        written = self.write(rows)
-        own_values = (folder.rpartition("=")[2] for folder in written)
-        self.publish(written, own_values if values is None else values)
+        self.publish(self._draft_replacing(values, rows))
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Add nullable columns. Stored rows read them as null and are not rewritten."""
-        self._commit(schema=StructType([*self.schema, *columns]).jsonValue())
+        schema = StructType([*self.schema, *columns])
+        self.publish(replace(self.revision, schema=schema.jsonValue()))
+
+    def draft_rewrite(self, touched: Transform, change: Transform) -> Revision:
+        """Write `change(rows)` for the partitions that hold `touched(rows)`, and no others.
+
+        Readers see nothing of it until the returned revision is published.
+        """
+        rows, column = self.read(), self.revision.partition_by
+        if not self.revision.folders:
+            return self._draft(change(rows))
+        values = partition_values(touched(rows), column)
+        return self._draft_replacing(values, change(rows.where(F.col(column).isin(values))))
+
+    def publish(self, draft: Revision) -> None:
+        """Make `draft` the table's next revision; fail if another writer has made one since."""
+        revision = replace(draft, number=draft.number + 1)
+        pointer = json.dumps(asdict(revision))
+        _pointers(self.spark, self.path).create(_pointer_name(revision.number), pointer)
+        self.revision = revision
+
+    def _draft_replacing(self, values: list | None, rows: DataFrame) -> Revision:
+        if self.revision.adopted:
+            self.overwrite(self.read())
+        draft = self._draft(rows)
+        if values is None:
+            values = [folder.rpartition("=")[2] for folder in draft.folders]
+        retired = tuple(f"/{draft.partition_by}={value}" for value in values)
+        kept = [folder for folder in self.revision.folders if not folder.endswith(retired)]
+        return replace(draft, folders=kept + draft.folders)
 
-    def write(self, rows: DataFrame) -> list[str]:
-        """Write `rows` to new folders, which stay invisible until they are published."""
+    def _draft(self, rows: DataFrame) -> Revision:
+        """Write `rows` to new folders, and return the revision that holds nothing else."""
         partition_by, cluster_by = self.revision.partition_by, self.revision.cluster_by
-        rows = rows.select([named(name) for name in self.schema.names])
+        rows = self._in_column_order(rows)
         if cluster_by:
             rows = _clustered(rows, [key for key in (partition_by, cluster_by) if key])
         folder = f"{WRITE_ID}=r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{folder}"
         rows.write.save(path, self.revision.file_format, partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
+        return replace(self.revision, folders=folders, adopted=None)
 
-    def publish(self, written: list[str], replaced_partitions: Iterable = ()) -> None:
-        """Add written folders and retire the replaced partitions, in one step."""
-        retired = tuple(f"/{self.revision.partition_by}={value}" for value in replaced_partitions)
-        kept = [folder for folder in self.revision.folders if not folder.endswith(retired)]
-        self._commit(folders=kept + written)
-
-    def _commit(self, **changes) -> None:
-        revision = replace(self.revision, number=self.revision.number + 1, **changes)
-        pointer = json.dumps(asdict(revision))
-        _pointers(self.spark, self.path).create(_pointer_name(revision.number), pointer)
-        self.revision = revision
+    def _in_column_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr([quoted(name) for name in self.schema.names])
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -155,10 +176,14 @@ def _pointer_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _read_pointer(spark: SparkSession, path: str, name: str) -> Revision:
+    return Revision(**json.loads(_pointers(spark, path).read(name)))
+
+
 def _clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Give each file its own sorted key range.
 
-    The table's first column, its row id, breaks ties, so that one huge key spans several files.
+    A hash of the whole row breaks ties, so that one huge key is cut over several tasks and files.
     """
-    order = list(dict.fromkeys([*keys, rows.columns[0]]))
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tiebreak = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
+    return rows.repartitionByRange(*keys, tiebreak).sortWithinPartitions(*keys)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf.operators import lines, merge
 from playshelf.operators.relational import lookup_join, use_all_cores
 from playshelf.plans.staging.loading import settle
-from playshelf.plans.versions.publishing import replace_games
+from playshelf.plans.versions.publishing import replace_games, stored_versions
 from playshelf.schemas import NUMBERED_RECORD
-from playshelf.sources.inputs import read_input, stream_input
+from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse
 from playshelf.streaming.batches import drain
@@ -25,7 +25,7 @@ def stream_staging_ingest(spark: SparkSession, data_dir: str, store: str | None
 
 
 def ingest_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    parsed = settle(lines.parse_records(use_all_cores(batch)).drop("members"))
+    parsed = settle(lines.parse_records(use_all_cores(batch)))
     rejects = lines.rejected(parsed)
     warehouse.table(f"rejected/lines/{INGEST}", rejects.schema).append_once(rejects, INGEST, number)
     records = lines.accepted(parsed).withColumnRenamed("line_id", "row_id")
@@ -35,7 +35,7 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 def stream_scd_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the versioned table up to date from staged rows that arrive in any order."""
     warehouse = Warehouse(spark, store)
-    warehouse.versions().create(read_input(spark, data_dir, "game_versions"))
+    stored_versions(warehouse, data_dir)
     drain(warehouse, MERGE, stream_input(spark, data_dir, "staged_games"), merge_batch)
     return merge.without_version_id(warehouse.versions().read())
 
