@@ -36,8 +36,3 @@ def changed_columns(old: Column, new: Column) -> Column:
 def without_negative_zero(name: str, value: Column) -> Column:
     """An attribute's value, ready for a digest: -0.0 equals 0.0 but is spelled differently."""
     return value + 0.0 if ATTRIBUTES[name].typeName() == "double" else value
-
-
-def digest(*values: Column | str) -> Column:
-    """A 32-byte stand-in for `values`, to group or join on them without shuffling them."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -51,3 +51,13 @@ def total(value: Column | str) -> Column:
 def row_count(rows: DataFrame) -> Column:
     """The number of `rows`, as a scalar subquery."""
     return rows.select(F.count("*")).scalar()
+
+
+def digest(*values: Column | str) -> Column:
+    """A 20-byte stand-in for `values`, to group or join on them without shuffling them."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, 20)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. As a last sort key, it lets one huge key span several partitions."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")

@@ -19,25 +19,33 @@ TICKS_PER_UNIT = 1e9
 # Bounds are loosened by this much, so that they keep every score that rounds to the same tick.
 SLACK = 2 / TICKS_PER_UNIT
 
-# The shape of one score matrix, chosen to stay in a core's cache.
-QUERY_BLOCK_ROWS = 128
-CANDIDATE_BLOCK_ROWS = 1024
+# Vectors in a block, and cells in a score matrix, which should stay in a core's cache.
+BLOCK_ROWS = 1024
+MATRIX_CELLS = 100_000
 # A term that more than this share of a block has is cheaper to multiply as a dense column.
-DENSE_SHARE = 0.06
-# Up to this many matches per query are picked one by one; for more, the row is sorted.
-MAX_PICKS = 64
+DENSE_SHARE = 0.1
 
 Limits = Mapping[str, Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 class Vectors:
-    """A block of vectors as three parallel arrays of entries, ordered by row."""
+    """A block of vectors as parallel arrays of entries, ordered by row."""
 
-    def __init__(self, block: pa.Table | pa.RecordBatch):
-        self.count = block.num_rows
-        self.rows = np.repeat(np.arange(self.count), pc.list_value_length(block["terms"]))
-        self.terms = np.asarray(pc.list_flatten(block["terms"]))
-        self.weights = np.asarray(pc.list_flatten(block["weights"]))
+    def __init__(self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self.count = len(sizes)
+        self.rows = np.repeat(np.arange(self.count), sizes)
+        self.terms, self.weights = terms, weights
+        self._sizes, self._ends = sizes, np.cumsum(sizes)
+
+    @classmethod
+    def of(cls, block: pa.Table | pa.RecordBatch) -> "Vectors":
+        terms, weights = block["terms"], block["weights"]
+        columns = pc.list_value_length(terms), pc.list_flatten(terms), pc.list_flatten(weights)
+        return cls(*map(np.asarray, columns))
+
+    def take(self, rows: np.ndarray) -> "Vectors":
+        entries = _spans(self._ends[rows], self._sizes[rows])
+        return Vectors(self._sizes[rows], self.terms[entries], self.weights[entries])
 
     def norms(self) -> np.ndarray:
         return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
@@ -48,9 +56,7 @@ class Vectors:
 
     def transposed_times(self, matrix: np.ndarray, n_terms: int) -> np.ndarray:
         """The product of the block's transpose with a matrix that has a row per vector."""
-        order = np.argsort(self.terms, kind="stable")
-        products = self.weights[order, None] * matrix[self.rows[order]]
-        return _sum_by(self.terms[order], products, n_terms)
+        return _sum_by(self.terms, self.weights[:, None] * matrix[self.rows], n_terms)
 
 
 class Scorer:
@@ -62,20 +68,19 @@ class Scorer:
         self._is_common = uses > DENSE_SHARE * candidates.count
         self._column = np.cumsum(self._is_common) - 1
         self._dense = self._dense_part(candidates, candidates.terms).T
-        order = np.argsort(candidates.terms, kind="stable")
+        order = np.argsort(candidates.terms)
         self._rows, self._weights = candidates.rows[order], candidates.weights[order]
         self._ends = np.cumsum(uses)
-        self._lengths = np.where(self._is_common, 0, uses)
+        self._sizes = np.where(self._is_common, 0, uses)
 
     def scores(self, queries: Vectors) -> np.ndarray:
         """The dot products, with a row per query and a column per candidate."""
         terms = np.minimum(queries.terms, len(self._ends) - 1)
         scores = self._dense_part(queries, terms) @ self._dense
-        lengths = self._lengths[terms]
-        postings = np.repeat(self._ends[terms] - np.cumsum(lengths), lengths)
-        postings += np.arange(len(postings))
-        cells = np.repeat(queries.rows * scores.shape[1], lengths) + self._rows[postings]
-        products = np.repeat(queries.weights, lengths) * self._weights[postings]
+        sizes = self._sizes[terms]
+        postings = _spans(self._ends[terms], sizes)
+        cells = np.repeat(queries.rows * scores.shape[1], sizes) + self._rows[postings]
+        products = np.repeat(queries.weights, sizes) * self._weights[postings]
         np.add.at(scores.reshape(-1), cells, products)
         return scores
 
@@ -87,20 +92,21 @@ class Scorer:
 
 
 def ticks(scores: np.ndarray) -> np.ndarray:
-    return np.floor(scores * TICKS_PER_UNIT + 0.5)
+    return np.rint(scores * TICKS_PER_UNIT)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, CANDIDATE_BLOCK_ROWS):
-            yield batch.slice(start, CANDIDATE_BLOCK_ROWS)
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            yield batch.slice(start, BLOCK_ROWS)
 
 
 def split_tile(tile: pa.Table) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
     """A tile's queries, and its candidates in blocks with the longest vectors first."""
-    candidates = tile.filter(pc.invert(tile["is_query"]))
-    longest_first = candidates.take(np.argsort(-Vectors(candidates).norms(), kind="stable"))
-    return tile.filter(tile["is_query"]).combine_chunks(), in_blocks(longest_first.to_batches())
+    candidates = tile.filter(tile["id"].is_valid())
+    if candidates.num_rows > BLOCK_ROWS:
+        candidates = candidates.take(np.argsort(-Vectors.of(candidates).norms()))
+    return tile.filter(tile["floor"].is_valid()), in_blocks(candidates.to_batches())
 
 
 def best_matches(
@@ -111,16 +117,17 @@ def best_matches(
     The result has the query's `echo` columns, and the candidate's `id` and `score`. Ties go to
     the smaller id. A query's floor rises as its list fills, which prunes the later blocks.
     """
+    vectors = Vectors.of(queries)
     keep, floors = np.asarray(queries["keep"]), np.asarray(queries["floor"]).copy()
     best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     for unordered in blocks:
-        block = unordered.sort_by("id")
+        block = unordered.select(["id", "terms", "weights", *limits]).sort_by("id")
         block_ids, found = np.asarray(block["id"]), [best]
-        for chunk, scores in _reachable_scores(queries, block, floors):
+        for chunk, scores in _reachable_scores(vectors, Vectors.of(block), floors):
             for name, passes in limits.items():
-                scores[~_within_limit(queries[name].take(chunk), block[name], passes)] = -1
-            rows, columns = _top_cells(scores, keep[chunk], floors[chunk] - SLACK)
-            found.append((chunk[rows], block_ids[columns], scores[rows, columns]))
+                scores[~_within_limit(queries[name].take(chunk), block[name], passes)] = -np.inf
+            for rows, columns in _top_cells(scores, keep[chunk], floors[chunk] - SLACK):
+                found.append((chunk[rows], block_ids[columns], scores[rows, columns]))
         owners, ids, values = map(np.concatenate, zip(*found))
         order = np.lexsort((ids, -ticks(values), owners))
         owners, ids, values = owners[order], ids[order], values[order]
@@ -133,14 +140,15 @@ def best_matches(
 
 
 def spanning_links(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> pa.Table:
-    """At most one edge per id, which together connect all pairs that reach the query's `floor`."""
-    query_ids, floors = np.asarray(queries["id"]), np.asarray(queries["floor"])
+    """At most one edge per id, which together connect each `key` with all that reach its `floor`."""
+    vectors = Vectors.of(queries)
+    keys, floors = np.asarray(queries["key"]), np.asarray(queries["floor"])
     members = roots = np.empty(0, np.int64)
     for block in blocks:
-        for chunk, scores in _reachable_scores(queries, block, floors):
+        for chunk, scores in _reachable_scores(vectors, Vectors.of(block), floors):
             rows, columns = np.nonzero(scores >= floors[chunk, None] - 0.5 / TICKS_PER_UNIT)
             members, roots = smallest_connected(
-                np.append(members, query_ids[chunk[rows]]),
+                np.append(members, keys[chunk[rows]]),
                 np.append(roots, np.asarray(block["id"])[columns]),
             )
     return pa.table({"a": members, "b": roots})
@@ -164,35 +172,32 @@ def nearest_center(scores: np.ndarray) -> np.ndarray:
 
 
 def _reachable_scores(
-    queries: pa.Table, block: pa.RecordBatch, floors: np.ndarray
+    queries: Vectors, candidates: Vectors, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Score the block against the queries that are long enough to reach their floor in it."""
-    candidates, vectors = Vectors(block), queries.select(["terms", "weights"])
-    scorer = Scorer(candidates)
-    ceilings = np.asarray(queries["length"]) * candidates.norms().max()
-    hopeful = np.flatnonzero(ceilings >= floors - SLACK)
-    for start in range(0, len(hopeful), QUERY_BLOCK_ROWS):
-        chunk = hopeful[start : start + QUERY_BLOCK_ROWS]
-        yield chunk, scorer.scores(Vectors(vectors.take(chunk)))
+    """Score the candidates against the queries that are long enough to reach their floor there."""
+    hopeful = np.flatnonzero(queries.norms() * candidates.norms().max() >= floors - SLACK)
+    if hopeful.size:
+        scorer, height = Scorer(candidates), MATRIX_CELLS // candidates.count
+        for chunk in np.split(hopeful, range(height, hopeful.size, height)):
+            yield chunk, scorer.scores(queries.take(chunk))
 
 
 def _top_cells(
     scores: np.ndarray, keep: np.ndarray, floors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each row's `keep` greatest scores at or above its floor, leftmost first."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pick each row's greatest score, leftmost first, `keep` times or until it is under the floor."""
     rows = np.flatnonzero(scores.max(axis=1) >= floors)
-    ranked = ticks(scores[rows])
-    depth = min(keep[rows].max(initial=0), scores.shape[1])
-    if depth > MAX_PICKS:
-        columns = np.argsort(-ranked, kind="stable")[:, :depth]
-    else:
-        columns = np.empty((len(rows), depth), np.int64)
-        for place in range(depth):
-            columns[:, place] = ranked.argmax(axis=1)
-            ranked[np.arange(len(rows)), columns[:, place]] = -np.inf
-    wanted = np.arange(depth) < keep[rows, None]
-    wanted &= scores[rows[:, None], columns] >= floors[rows, None]
-    return rows[np.nonzero(wanted)[0]], columns[wanted]
+    remaining, n_picked = ticks(scores[rows]), 0
+    while rows.size:
+        columns = remaining.argmax(axis=1)
+        picks = np.arange(rows.size), columns
+        reached = np.isfinite(remaining[picks]) & (scores[rows, columns] >= floors[rows])
+        remaining[picks] = -np.inf
+        yield rows[reached], columns[reached]
+        n_picked += 1
+        unfinished = reached & (np.minimum(keep[rows], scores.shape[1]) > n_picked)
+        if not unfinished.all():
+            rows, remaining = rows[unfinished], remaining[unfinished]
 
 
 def _within_limit(limits: pa.ChunkedArray, values: pa.Array, passes: Callable) -> np.ndarray:
@@ -201,8 +206,12 @@ def _within_limit(limits: pa.ChunkedArray, values: pa.Array, passes: Callable) -
     return np.asarray(limits.is_null())[:, None] | (passing & np.asarray(values.is_valid()))
 
 
-def _sum_by(sorted_groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    sums = np.zeros((n_groups, values.shape[1]))
-    groups, starts = np.unique(sorted_groups, return_index=True)
-    sums[groups] = np.add.reduceat(values, starts)
-    return sums
+def _spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions inside the spans of these sizes that stop before these ends."""
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    width = values.shape[1]
+    cells = (groups * width)[:, None] + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), n_groups * width).reshape(n_groups, width)

@@ -10,7 +10,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import comparable_state, differs, digest, without_negative_zero
+from playshelf.functions.changes import comparable_state, differs, without_negative_zero
+from playshelf.functions.columns import digest
 from playshelf.operators.merge import Changes, as_open_versions, with_version_ids
 from playshelf.operators.relational import lookup_join
 from playshelf.schemas import ATTRIBUTES

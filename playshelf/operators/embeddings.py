@@ -41,7 +41,7 @@ def embed(vectors: DataFrame, term_vectors: np.ndarray) -> DataFrame:
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
-            dense = Vectors(batch).times(term_vectors)
+            dense = Vectors.of(batch).times(term_vectors)
             offsets = np.arange(len(dense) + 1) * dense.shape[1]
             lists = pa.ListArray.from_arrays(offsets, dense.ravel())
             yield pa.record_batch([batch["id"], lists], ["id", "embedding"])

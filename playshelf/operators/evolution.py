@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from playshelf.functions.columns import quoted
 from playshelf.functions.json_values import JsonField, members_of
@@ -26,37 +26,33 @@ def with_unknown_members(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("members", F.map_filter(members, is_unknown))
 
 
-def extra_columns(records: DataFrame) -> list[StructField]:
-    """A column for each lower-cased key of the unknown `members`, of the narrowest fitting type."""
-    value = JsonField.of_variant("value")
-    keys = (
-        records.select(F.explode("members"))
-        .groupBy(F.lower("key").alias("name"))
-        .agg(F.every(value.is_integer), F.every(value.is_number), F.every(value.is_boolean))
-        .orderBy("name")
-        .take(MAX_EXTRA_COLUMNS + 1)
-    )
-    if len(keys) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the lines hold more than {MAX_EXTRA_COLUMNS} unknown keys")
-    return [
-        StructField(name, BIGINT if integers else DOUBLE if numbers else BOOLEAN if flags else TEXT)
-        for name, integers, numbers, flags in keys
-    ]
+def evolved_schema(schema: StructType, records: DataFrame) -> StructType:
+    """`schema` and, for each new lower-cased key of `members`, a column of the narrowest type.
 
+    A column that an earlier load added keeps its type, and the new values must fit it.
+    """
+    stored = {column.name: column.dataType for column in schema}
+    found = _columns_of_members(records)
+    for column in found:
+        kind = stored.get(column.name, column.dataType)
+        if kind not in (column.dataType, TEXT) and (kind, column.dataType) != (DOUBLE, BIGINT):
+            raise ValueError(f"the values of {column.name!r} no longer fit {kind.simpleString()}")
+    return StructType([*schema, *(column for column in found if column.name not in stored)])
 
-def with_extra_columns(records: DataFrame, columns: list[StructField]) -> DataFrame:
-    """The staging columns of `records`, followed by the values of the extra `columns`."""
 
-    def value_of(column: StructField) -> Column:
-        spellings = F.map_filter("members", lambda key, _: F.lower(key) == column.name)
-        first = F.get(F.map_values(spellings), 0)
-        return F.variant_get(first, "$", column.dataType.simpleString()).alias(column.name)
+def added_columns(schema: StructType) -> list[StructField]:
+    """The columns of a staging table that stand behind the declared ones."""
+    return schema.fields[schema.names.index(RECORD.names[-1]) + 1 :]
 
-    return records.select(*RECORD.names, *[value_of(column) for column in columns])
 
+def member_value(column: StructField) -> Column:
+    """The value that a line's unknown `members` hold for an added column."""
+    spellings = F.map_filter("members", lambda key, _: F.lower(key) == column.name)
+    return F.get(F.map_values(spellings), 0)
 
-def describe_columns(rows: DataFrame, columns: list[StructField]) -> DataFrame:
-    """For each of these columns, its type, how many rows fill it, and since which load date."""
+
+def describe_added_columns(rows: DataFrame) -> DataFrame:
+    """For each added column, its type, how many rows fill it, and since which load date."""
 
     def facts(column: StructField) -> Column:
         value = F.col(quoted(column.name))
@@ -68,5 +64,23 @@ def describe_columns(rows: DataFrame, columns: list[StructField]) -> DataFrame:
             F.min(F.when(value.isNotNull(), F.col("load_date"))),
         )
 
-    listed = F.array([facts(column).cast(COLUMN_FACTS) for column in columns])
-    return rows.select(listed.cast(ArrayType(COLUMN_FACTS)).alias("facts")).select(F.inline("facts"))
+    listed = F.array([facts(column).cast(COLUMN_FACTS) for column in added_columns(rows.schema)])
+    summary = rows.select(listed.cast(ArrayType(COLUMN_FACTS)).alias("facts"))
+    return summary.select(F.inline("facts"))
+
+
+def _columns_of_members(records: DataFrame) -> list[StructField]:
+    value = JsonField.of_variant("value")
+    keys = (
+        records.select(F.explode("members"))
+        .groupBy(F.lower("key").alias("name"))
+        .agg(F.every(value.is_integer), F.every(value.is_number), F.every(value.is_boolean))
+        .orderBy("name")
+        .take(MAX_EXTRA_COLUMNS + 1)
+    )
+    if len(keys) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the lines hold more than {MAX_EXTRA_COLUMNS} unknown keys")
+    return [
+        StructField(name, BIGINT if integers else DOUBLE if numbers else BOOLEAN if flags else TEXT)
+        for name, integers, numbers, flags in keys
+    ]

@@ -5,13 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import digest
+from playshelf.functions.columns import digest
 from playshelf.functions.vector_kernels import smallest_connected, spanning_links, split_tile
 from playshelf.operators.relational import lookup_join
 from playshelf.operators.tiles import term_tiles
 from playshelf.settings import TASK_EDGES
 from playshelf.sources.scratch import materialize
 
+# Games are linked from this cosine on.
+FAMILY_THRESHOLD = 0.9
+
 
 def families(vectors: DataFrame, threshold: float) -> DataFrame:
     """Every vector's `family_id`, the smallest id in its family, and its `family_size`.
@@ -48,7 +51,8 @@ def links(vectors: DataFrame, threshold: float) -> DataFrame:
 
     A tile reports a spanning forest instead of its pairs, so a dense family gives few edges.
     """
-    tiles = term_tiles(vectors.withColumn("floor", F.lit(threshold)), vectors, threshold)
+    as_queries = {"key": F.col("id"), "floor": F.lit(threshold), "lot": F.xxhash64("id")}
+    tiles = term_tiles(vectors.withColumns(as_queries), threshold)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return spanning_links(*split_tile(tile))

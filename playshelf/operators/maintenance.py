@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import digest, without_negative_zero
-from playshelf.functions.columns import all_of
+from playshelf.functions.changes import without_negative_zero
+from playshelf.functions.columns import all_of, digest
 from playshelf.operators.temporal import by_start_date, one_version_per_day
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION
 from playshelf.settings import COMPACTION_SLICE

@@ -9,14 +9,14 @@ Results are rows of `key`, `rank`, `id` and `score`. They are ordered by the sco
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playshelf.functions.changes import digest
-from playshelf.functions.columns import total
+from playshelf.functions.columns import digest, total
 from playshelf.functions.vector_kernels import (
     SLACK,
     TICKS_PER_UNIT,
@@ -32,15 +32,15 @@ from playshelf.settings import BROADCAST_ENTRIES
 from playshelf.sources.scratch import materialize
 
 # Signature orderings spent on finding good floors before an exact join.
-FLOOR_ORDERINGS = 2
-# The approximate search adds orderings in these steps, and checks its recall on this many games.
-ORDERING_STEPS = (range(0, 6), range(6, 12), range(12, 24), range(24, 48), range(48, 96))
+FLOOR_ORDERINGS = range(2)
+# The approximate search adds orderings in these steps, and checks its recall on this many queries.
+ORDERING_STEPS = (range(0, 10), range(10, 16), range(16, 28), range(28, 52), range(52, 100))
 RECALL_SAMPLE_SIZE = 1000
 
 
 def score_ticks(score: str = "score") -> Column:
     """A score rounded to 9 decimals, as an integer."""
-    return F.floor(F.col(score) * TICKS_PER_UNIT + 0.5)
+    return F.rint(F.col(score) * TICKS_PER_UNIT).cast("bigint")
 
 
 def as_queries(vectors: DataFrame, depth: int) -> DataFrame:
@@ -61,101 +61,138 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
     `limits` maps a column that both sides have to the test that a candidate's value must pass
     against the query's, such as `{"price": numpy.less_equal}`.
 
-    Few queries are broadcast to one scan of the candidates. Many go through a pruned join.
+    Few queries are broadcast to one scan of the candidates. Many go through a pruned join, after
+    a cheap first pass has shown which score each of them can count on.
     """
-    limits = dict(limits or {})
-    asked = materialize(_prepared(queries, limits))
-    candidates = candidates.select("id", "terms", "weights", *limits)
-    (n_entries,) = asked.agg(total(F.size("terms") + 1)).first()
-    if n_entries <= BROADCAST_ENTRIES.get(asked.sparkSession):
-        return _results(_scan(asked, candidates, limits))
+    search = _Search(queries, candidates, dict(limits or {}))
+    if search.fits_broadcast:
+        return search.scan()
+    likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
+    return search.results(search.exact_matches(likely))
 
-    join = _TileJoin(asked, candidates, limits)
-    if "floor" in queries.columns:
-        return join.results(join.exact_matches(join.queries))
-    likely = join.likely_matches(range(FLOOR_ORDERINGS))
-    return join.results(join.exact_matches(join.with_floors(likely)))
 
-
-def approximate_nearest(vectors: DataFrame, depth: int, recall: float) -> DataFrame:
-    """Near-best neighbors, with true scores, of all non-empty `vectors` among `vectors`.
+def approximate_nearest(queries: DataFrame, candidates: DataFrame, recall: float) -> DataFrame:
+    """Near-best candidates, with true scores. For few queries, the exact scan is the cheapest way.
 
     Every signature ordering costs linear time. Orderings are added until a fixed sample, whose
     exact answers are known, gets the share `recall` of results as good as those. Should that
     never happen, the exact join finishes the work.
     """
-    queries = as_queries(vectors.where(F.size("terms") > 0), depth)
+    search = _Search(queries, candidates, {})
+    if search.fits_broadcast:
+        return search.scan()
     sample = queries.orderBy(F.xxhash64("key"), "key").limit(RECALL_SAMPLE_SIZE)
-    standard = nearest(sample, vectors).groupBy("key").agg(
+    exact = nearest(sample, candidates).groupBy("key").agg(
         F.count("*").alias("n_wanted"), (F.min("score") - SLACK).alias("good_enough")
     )
-    standard = F.broadcast(materialize(standard))
+    standard = F.broadcast(materialize(exact))
     (n_wanted,) = standard.agg(total("n_wanted")).first()
 
-    join = _TileJoin(_prepared(queries, {}), vectors.select("id", "terms", "weights"), {})
     matches = None
     for orderings in ORDERING_STEPS:
-        matches = materialize(join.likely_matches(orderings, matches))
-        results = join.results(matches)
-        if results.join(standard, "key").where("score >= good_enough").count() >= recall * n_wanted:
-            return results
-    return join.results(join.exact_matches(join.with_floors(matches)))
+        matches = materialize(search.likely_matches(orderings, matches))
+        sampled = search.results(matches, only=standard).join(standard, "key")
+        if sampled.where("score >= good_enough").count() >= recall * n_wanted:
+            return search.results(matches)
+    return search.results(search.exact_matches(matches))
 
 
-class _TileJoin:
-    """A search through tiles, in which copies of a vector are handled once.
+class _Search:
+    """The steps of one search. In tiles, copies of a vector are handled once.
 
-    Queries with the same vector and limits share one search. Of candidates that are copies,
-    only as many as the deepest query keeps can be chosen, those with the smallest ids.
+    Queries with the same vector and limits share one point, whose `key` is their digest. Of
+    candidates that are copies, only as many as the deepest query keeps can ever be chosen: those
+    with the smallest ids.
     """
 
-    def __init__(self, asked: DataFrame, candidates: DataFrame, limits: Limits):
+    def __init__(self, queries: DataFrame, candidates: DataFrame, limits: Limits):
         self._limits = limits
-        self._asked = asked.withColumn("shared_key", self._vector_digest())
-        self.queries = materialize(
-            self._asked.groupBy(F.col("shared_key").alias("key")).agg(
-                *[F.first(name).alias(name) for name in ("terms", "weights", "length", *limits)],
-                F.max("keep").alias("keep"),
-                F.min("floor").alias("floor"),
-            )
-        )
-        (self._deepest,) = self.queries.agg(F.max("keep")).first()
-        self._candidates = materialize(self._first_copies(candidates))
+        self._vector = ("terms", "weights", *limits)
+        self._candidates = candidates.select("id", *self._vector)
+        self._asked = materialize(self._with_defaults(queries))
+        n_entries, self._deepest = self._asked.agg(total(F.size("terms") + 1), F.max("keep")).first()
+        self.fits_broadcast = n_entries <= BROADCAST_ENTRIES.get(queries.sparkSession)
+
+    def scan(self) -> DataFrame:
+        """The results, from the best matches within each partition of the unshuffled candidates."""
+        context = self._asked.sparkSession.sparkContext
+        shared = context.broadcast(self._asked.toArrow().combine_chunks())
+        limits, echo = self._limits, ["key", "own_id", "depth"]
+
+        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from best_matches(shared.value, in_blocks(batches), limits, echo).to_batches()
+
+        candidates = use_all_cores(self._candidates)
+        return _results(candidates.mapInArrow(search_partition, _match_schema(self._asked, echo)))
 
     def likely_matches(self, orderings: Sequence[int], known: DataFrame | None = None) -> DataFrame:
         """The best among the `known` matches and those that these signature orderings find."""
-        found = self._search(signature_tiles(self.queries, self._candidates, orderings))
-        return self._best(found if known is None else found.unionByName(known.drop("rank")))
+        if known is None:
+            return _best(self._search_tiles(signature_tiles(self._points, orderings)))
+        found = self._search_tiles(signature_tiles(self._with_floors(known), orderings))
+        return _best(found.unionByName(known.drop("rank")))
 
-    def with_floors(self, matches: DataFrame) -> DataFrame:
-        """The queries, each with the last score of its full list of `matches` as its floor."""
-        floors = matches.where("rank = keep").select("key", F.col("score").alias("floor"))
-        return materialize(self.queries.drop("floor").join(floors, "key", "left").fillna(0, "floor"))
-
-    def exact_matches(self, queries: DataFrame) -> DataFrame:
-        """Search all that can reach each query's floor.
+    def exact_matches(self, known: DataFrame | None) -> DataFrame:
+        """Search all that can reach each query's floor, as raised by its `known` matches.
 
         Without a floor, a query may have to fill its list with candidates that share no term
         with it. For that, it also meets the smallest ids as one empty vector among others.
         """
-        queries = queries.unionByName(_emptied(queries.where(F.col("floor") <= SLACK)))
-        fillers = self._first_copies(_emptied(self._candidates))
-        return self._best(self._search(term_tiles(queries, self._candidates.unionByName(fillers))))
+        points = self._points if known is None else materialize(self._with_floors(known))
+        no_entries = {name: F.slice(name, 1, 0) for name in ("terms", "weights")}
+        emptied = points.where(F.size("terms") > 0).withColumns(no_entries)
+        unfilled = emptied.where(F.col("floor") <= SLACK).drop("id")
+        fillers = self._first_copies(emptied.where(F.isnotnull("id")).drop("floor"), self._limits)
+        for extra in (unfilled, fillers.drop("copy")):
+            points = points.unionByName(extra, allowMissingColumns=True)
+        return _best(self._search_tiles(term_tiles(points)))
+
+    def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """Hand each point's matches back to its queries, or only to those whose key is in `only`."""
+        askers = self._asked.select("key", "own_id", "depth", digest(*self._vector).alias("point"))
+        if only is not None:
+            askers = askers.join(only, "key", "semi")
+        lists = matches.select(F.col("key").alias("point"), "id", "score")
+        return _results(lookup_join(askers, lists, ["point"], "inner", spread_by="key").drop("point"))
+
+    def _with_defaults(self, queries: DataFrame) -> DataFrame:
+        """Fill in the optional columns. A query keeps one match more if it may find itself."""
+        defaults = {"own_id": F.lit(None).cast("bigint"), "floor": F.lit(0.0)}
+        missing = {name: value for name, value in defaults.items() if name not in queries.columns}
+        keep = F.col("depth") + F.isnotnull("own_id").cast("bigint")
+        return queries.withColumns(missing).select(
+            "key", "depth", "own_id", "floor", keep.alias("keep"), *self._vector
+        )
 
-    def results(self, matches: DataFrame) -> DataFrame:
-        """Hand each shared search's matches back to the queries that share it."""
-        askers = self._asked.select("key", "own_id", "depth", "shared_key")
-        lists = matches.select(F.col("key").alias("shared_key"), "id", "score")
-        return _results(lookup_join(askers, lists, ["shared_key"], "inner", spread_by="key"))
+    @cached_property
+    def _points(self) -> DataFrame:
+        """The distinct queries and the useful candidates. A query rides on its vector's first copy."""
+        key = digest(*self._vector)
+        candidates = self._first_copies(self._candidates.withColumn("key", key), ["key"])
+        queries = self._asked.withColumns({"key": key, "copy": F.lit(1)})
+        points = candidates.unionByName(queries, allowMissingColumns=True).groupBy("key", "copy")
+        return materialize(
+            points.agg(
+                *[F.first(name).alias(name) for name in self._vector],
+                F.max("id").alias("id"),
+                F.max("keep").alias("keep"),
+                F.min("floor").alias("floor"),
+                F.xxhash64("key", "copy").alias("lot"),
+            ).drop("copy")
+        )
 
-    def _vector_digest(self) -> Column:
-        return digest("terms", "weights", *self._limits)
+    def _with_floors(self, matches: DataFrame) -> DataFrame:
+        """The points, each query with the last score of its full list of `matches` as its floor."""
+        full = matches.where("rank = keep").select("key", "score")
+        raised = F.when(F.isnotnull("floor"), F.greatest("floor", "score"))
+        return self._points.join(full, "key", "left").withColumn("floor", raised).drop("score")
 
-    def _first_copies(self, candidates: DataFrame) -> DataFrame:
-        copy = F.row_number().over(Window.partitionBy(self._vector_digest()).orderBy("id"))
-        return candidates.withColumn("copy", copy).where(F.col("copy") <= self._deepest).drop("copy")
+    def _first_copies(self, candidates: DataFrame, same: Sequence[str]) -> DataFrame:
+        """Spark applies the limit before the shuffle too, so a vector with many copies is not hot."""
+        copy = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
+        return candidates.withColumn("copy", copy).where(F.col("copy") <= self._deepest)
 
-    def _search(self, tiles: DataFrame) -> DataFrame:
+    def _search_tiles(self, tiles: DataFrame) -> DataFrame:
         limits, echo = self._limits, ["key", "keep"]
 
         def search_tile(tile: pa.Table) -> pa.Table:
@@ -163,45 +200,16 @@ class _TileJoin:
 
         return tiles.groupBy("tile").applyInArrow(search_tile, _match_schema(tiles, echo))
 
-    @staticmethod
-    def _best(matches: DataFrame) -> DataFrame:
-        pairs = matches.repartition("key").groupBy("key", "keep", "id")
-        return ranked(pairs.agg(F.max("score").alias("score")), F.col("keep"))
-
-
-def _prepared(queries: DataFrame, limits: Limits) -> DataFrame:
-    """Fill in the optional columns. A query keeps one match more if it may find itself."""
-    defaults = {"own_id": F.lit(None).cast("bigint"), "floor": F.lit(0.0)}
-    missing = {name: value for name, value in defaults.items() if name not in queries.columns}
-    keep = F.col("depth") + F.isnotnull("own_id").cast("bigint")
-    length = (F.size("terms") > 0).cast("double")
-    return queries.withColumns(missing).select(
-        *("key", "terms", "weights", "depth", "own_id", "floor", *limits),
-        keep.alias("keep"),
-        length.alias("length"),
-    )
-
-
-def _scan(asked: DataFrame, candidates: DataFrame, limits: Limits) -> DataFrame:
-    """The best matches within each partition of the candidates, which are not shuffled."""
-    shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow().combine_chunks())
-    echo = ["key", "own_id", "depth"]
-
-    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from best_matches(shared.value, in_blocks(batches), limits, echo).to_batches()
-
-    return use_all_cores(candidates).mapInArrow(search_partition, _match_schema(asked, echo))
-
 
 def _match_schema(queries: DataFrame, echo: list[str]) -> StructType:
     echoed = {name: queries.schema[name].dataType for name in echo}
     return schema_of(**echoed, id=BIGINT, score=DOUBLE)
 
 
-def _emptied(vectors: DataFrame) -> DataFrame:
-    """Copies of the non-empty `vectors` that have lost all their terms."""
-    no_entries = {name: F.slice(name, 1, 0) for name in ("terms", "weights")}
-    return vectors.where(F.size("terms") > 0).withColumns(no_entries)
+def _best(matches: DataFrame) -> DataFrame:
+    """Each point's best matches over all tiles. A tile has already cut its own down to `keep`."""
+    pairs = matches.repartition("key").groupBy("key", "keep", "id")
+    return ranked(pairs.agg(F.max("score").alias("score")), F.col("keep"))
 
 
 def _results(matches: DataFrame) -> DataFrame:

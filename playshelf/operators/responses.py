@@ -1,18 +1,20 @@
 """What the landed responses say about each fetched id, once all retries are in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.operators.payloads import with_verdict
 from playshelf.operators.relational import latest, lookup_join
-
-# Statuses after which a request is tried again (as it is after a timeout), and how often.
-RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
-MAX_REQUEST_RETRIES = 5
+from playshelf.sources.http import MAX_REQUEST_RETRIES, RETRYABLE_STATUSES
 
 ARRIVAL_ORDER = ("fetched_at", "response_id")
 
 
+def is_retryable() -> Column:
+    """Whether a response is a timeout, or a failure that may pass."""
+    return F.isnull("http_status") | F.col("http_status").isin(*RETRYABLE_STATUSES)
+
+
 def final_responses(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The last response of every appid that has one, or only of those in `ids`.
 
@@ -44,8 +46,7 @@ def fetch_outcomes(responses: DataFrame, ids: DataFrame) -> DataFrame:
 
 def pending_retries(responses: DataFrame) -> DataFrame:
     """The ids whose responses end in an unbroken run of retryable failures."""
-    retryable = F.isnull("http_status") | F.col("http_status").isin(*RETRYABLE_STATUSES)
-    arrival = F.struct(*ARRIVAL_ORDER)
+    retryable, arrival = is_retryable(), F.struct(*ARRIVAL_ORDER)
     attempts = responses.select("appid", "http_status", *ARRIVAL_ORDER)
     answered = attempts.where(~retryable).groupBy("appid").agg(F.max(arrival).alias("answered"))
     failures = attempts.where(retryable).distinct()

@@ -51,7 +51,7 @@ def assign_segments(vectors: DataFrame, segments: Segments) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
-            block = Vectors(batch)
+            block = Vectors.of(batch)
             homes = nearest_center(block.times(anchors))
             scores = block.times(centers)[np.arange(block.count), homes]
             columns = [batch["id"], homes.astype(np.int32), np.minimum(scores, 1.0)]
@@ -85,7 +85,7 @@ def _distinct_sample(vectors: DataFrame) -> Vectors:
     rounded = F.transform("weights", lambda weight: F.rint(weight * 1e12) / 1e12)
     distinct = vectors.select("terms", rounded.alias("weights")).distinct()
     by_lot = distinct.orderBy(F.xxhash64("terms", "weights"), "terms", "weights")
-    return Vectors(by_lot.limit(SEED_SAMPLE_SIZE).toArrow())
+    return Vectors.of(by_lot.limit(SEED_SAMPLE_SIZE).toArrow())
 
 
 def _seed(sample: Vectors, n_terms: int, count: int) -> np.ndarray:

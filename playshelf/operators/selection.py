@@ -27,10 +27,14 @@ def batch_of(position: str) -> Column:
     return F.expr(f"({position} + {BATCH_SIZE - 1}) div {BATCH_SIZE}")
 
 
+def head_of(listed: Numbered) -> DataFrame:
+    """The first entries of the list, which a run probes before it chooses its ids."""
+    return listed.rows.where(F.col("pos") <= HEAD_SAMPLE_SIZE)
+
+
 def head_success_rate(listed: Numbered, responses: DataFrame) -> Fraction:
     """The share of valid ids among the first entries of the list; 0 for an empty list."""
-    first_entries = listed.rows.where(F.col("pos") <= HEAD_SAMPLE_SIZE)
-    head = [entry.appid for entry in first_entries.collect()]
+    head = [entry.appid for entry in head_of(listed).collect()]
     # As a filter, the few ids reach the scan of the responses.
     probed = valid_ids(responses.where(F.col("appid").isin(head)))
     valid = {row.appid for row in probed.collect()}

@@ -25,7 +25,7 @@ def sum_over_vectors(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape, dtype)
         for block in in_blocks(batches):
-            partial += contribution(Vectors(block))
+            partial += contribution(Vectors.of(block))
         rows = np.flatnonzero(partial.any(axis=1))
         yield pa.record_batch([rows, *partial[rows].T], ["row", *names])
 

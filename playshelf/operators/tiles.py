@@ -1,27 +1,29 @@
-"""Two ways to bring similar vectors together in groups of bounded size.
+"""Two ways to bring similar vectors together in groups of bounded size, named by `tile`.
 
-Both take queries and candidates with `terms` and `weights`, and return them in one DataFrame,
-told apart by `is_query` and grouped by `tile`.
+Both take points: vectors (`terms`, `weights`) with a repeatable random number, `lot`. A point
+with a `floor` is a query, one with an `id` is a candidate, and one row can be both.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions.columns import bind
 from playshelf.functions.vector_kernels import SLACK
 from playshelf.operators.relational import number_sorted
-from playshelf.operators.tfidf import length_of
-from playshelf.settings import TILE_ROWS
+from playshelf.settings import RUN_ROWS, TILE_ROWS
+from playshelf.sources.scratch import materialize
 
 # The term under which empty vectors meet.
 NO_TERM = -1
-# Terms in a signature, and queries plus candidates in a run of neighboring signatures.
-SIGNATURE_TERMS = 6
-RUN_ROWS = 2048
+# A signature is one integer that holds this many terms, of this many bits each.
+SIGNATURE_TERMS = 4
+TERM_BITS = 13
 
 
-def term_tiles(queries: DataFrame, candidates: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
+def term_tiles(points: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
     """Tiles in which every query meets all candidates whose score can reach its `floor`.
 
     This is prefix filtering with L2 bounds (Anastasiu and Karypis, ICDE 2014). A pair's whole
@@ -31,81 +33,94 @@ def term_tiles(queries: DataFrame, candidates: DataFrame, lowest_floor: float =
     may also meet under a later term, where its score is partial; the greatest one is exact.
 
     A term with many vectors is cut into a grid of tiles, so that no task holds a whole term.
+    A query visits one row of the grid, and a candidate one column.
     """
-    probes = _parts(queries).where(F.col("length") >= F.col("floor") - SLACK)
-    postings = _parts(candidates)
-    if lowest_floor > 0:
-        postings = postings.where(F.col("length") >= lowest_floor - SLACK)
-    parts = _together(probes, postings.drop("length"))
-
-    is_query, size = F.col("is_query"), TILE_ROWS.get(queries.sparkSession)
+    parts = _parts(points, lowest_floor)
+    size = TILE_ROWS.get(points.sparkSession)
     grids = parts.groupBy("term").agg(
-        F.ceil(F.count_if(is_query) / size).alias("n_rows"),
-        F.ceil(F.count_if(~is_query) / size).alias("n_columns"),
+        F.ceil(F.count("floor") / size).alias("height"), F.ceil(F.count("id") / size).alias("width")
     )
-
-    def lanes(count: str, takes_one: Column) -> Column:
-        own = F.array(F.pmod("spread", F.col(count)))
-        return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
+    height, width, cell = F.col("height"), F.col("width"), F.col("cell")
+    row_start, column = F.pmod("lot", height) * width, F.pmod("lot", width)
+    row_end, nowhere = row_start + width - 1, F.array().cast("array<bigint>")
+    visited = F.array_union(
+        F.when(F.isnull("floor"), nowhere).otherwise(F.sequence(row_start, row_end)),
+        F.when(F.isnull("id"), nowhere).otherwise(F.sequence(column, height * width - 1, width)),
+    )
+    placed = {
+        "tile": F.shiftleft(F.col("term").cast("bigint"), 40) + cell,
+        "floor": F.when(cell.between(row_start, row_end), F.col("floor")),
+        "id": F.when(cell % width == column, F.col("id")),
+        "terms": F.slice("terms", 1, "size"),
+        "weights": F.slice("weights", 1, "size"),
+    }
     # There is at most one grid per vocabulary term.
     return (
-        parts.join(F.broadcast(grids.where("n_rows > 0 and n_columns > 0")), "term")
-        .withColumn("row", lanes("n_rows", is_query))
-        .withColumn("column", lanes("n_columns", ~is_query))
-        .withColumn("tile", F.concat_ws("/", "term", "row", "column"))
-        .drop("term", "row", "column", "spread", "n_rows", "n_columns")
+        parts.join(F.broadcast(grids.where("height > 0 and width > 0")), "term")
+        .withColumn("cell", F.explode(visited))
+        .withColumns(placed)
+        .select("tile", *points.drop("lot").columns)
     )
 
 
-def signature_tiles(
-    queries: DataFrame, candidates: DataFrame, orderings: Sequence[int]
-) -> DataFrame:
+def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
     """Tiles in which a query is likely to meet its most similar candidates, at linear cost.
 
     Each ordering draws a few terms from every vector by weighted min-hash and sorts the vectors
     by them, as an LSH forest does (Bawa, Condie and Ganesan, WWW 2005). Similar vectors tend to
     draw the same terms. The sorted list is cut into equal runs, so no signature can be hot.
     """
-    rows = (
-        _together(queries, candidates)
-        .withColumn("ordering", F.explode(F.lit(list(orderings))))
-        .withColumn("signature", _signature(F.col("ordering")))
-    )
-    lined_up = number_sorted(rows.orderBy("ordering", "signature", "id", "key"), "place").rows
-    tile = F.expr(f"(place - 1) div {RUN_ROWS}")
-    return lined_up.withColumn("tile", tile).drop("ordering", "signature", "place")
-
-
-def _together(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    return queries.withColumn("is_query", F.lit(True)).unionByName(
-        candidates.withColumn("is_query", F.lit(False)), allowMissingColumns=True
-    )
+    signatures = F.transform(F.lit(list(orderings)), _signature)
+    signed = materialize(points.withColumn("signature", signatures))
+    copies = signed.withColumn("signature", F.explode("signature"))
+    lined_up = number_sorted(copies.orderBy("signature", "lot").drop("signature", "lot"), "place")
+    tile = F.expr(f"(place - 1) div {RUN_ROWS.get(points.sparkSession)}")
+    return lined_up.rows.withColumn("tile", tile).drop("place")
 
 
-def _parts(vectors: DataFrame) -> DataFrame:
-    """A row per vector and `term`, cut to that term and the more common ones."""
+def _parts(points: DataFrame, lowest_floor: float) -> DataFrame:
+    """A row per point and `term`, with the `size` of its part and the roles that the part keeps."""
     size = F.coalesce(F.col("place") + 1, F.lit(0))
-    spread = F.xxhash64("key" if "key" in vectors.columns else "id")
+    idle_as_candidate = _too_short(F.lit(lowest_floor)) if lowest_floor > 0 else F.lit(-1)
     return (
-        vectors.select("*", spread.alias("spread"), F.posexplode_outer("terms").alias("place", "term"))
+        points.withColumns({"idle_query": _too_short(F.col("floor")), "idle_id": idle_as_candidate})
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
         .withColumns(
             {
                 "term": F.coalesce("term", F.lit(NO_TERM)),
-                "terms": F.slice("terms", 1, size),
-                "weights": F.slice("weights", 1, size),
+                "size": size,
+                "floor": F.when(size > F.col("idle_query"), F.col("floor")),
+                "id": F.when(size > F.col("idle_id"), F.col("id")),
             }
         )
-        .withColumn("length", length_of("weights"))
-        .drop("place")
     )
 
 
+def _too_short(floor: Column) -> Column:
+    """The size of a vector's longest leading part that is shorter than `floor`; -1 if none is."""
+
+    def extend(so_far: Column, weight: Column) -> Column:
+        squares = so_far["squares"] + weight * weight
+        return part(squares, so_far["size"])
+
+    def part(squares: Column, size: Column) -> Column:
+        is_short = F.sqrt(squares) < floor - SLACK
+        return F.struct(squares.alias("squares"), (size + is_short.cast("int")).alias("size"))
+
+    return F.aggregate("weights", part(F.lit(0.0), F.lit(-1)), extend)["size"]
+
+
 def _signature(ordering: Column) -> Column:
-    """The first terms to finish a race in which each runs at the speed of its squared weight."""
+    """The ordering, then the first terms to finish a race at the speed of their squared weights."""
+    base = 2**TERM_BITS
 
     def finish(term: Column, weight: Column) -> Column:
-        uniform = (F.pmod(F.xxhash64(term, ordering), 2**32) + 1) / 2**32
-        return F.struct((-F.ln(uniform) / (weight * weight)).alias("time"), term.alias("term"))
+        uniform = (F.pmod(F.xxhash64(term, ordering), 2**32) + 0.5) / 2**32
+        return F.floor(F.ln(-F.ln(uniform) / (weight * weight)) * 2**20) * base + term % base
+
+    def packed(finishes: Column) -> Column:
+        places = (F.get(finishes, place) for place in range(SIGNATURE_TERMS))
+        terms = (F.coalesce(F.pmod(entry, base), F.lit(0)) for entry in places)
+        return reduce(lambda high, term: high * base + term, terms, ordering.cast("bigint"))
 
-    return F.slice(F.sort_array(F.zip_with("terms", "weights", finish)), 1, SIGNATURE_TERMS)["term"]
+    return bind(F.sort_array(F.zip_with("terms", "weights", finish)), packed)

@@ -6,6 +6,7 @@ Only start dates matter here, so these series are also right for games with dama
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions.changes import changed_columns, comparable_state
 from playshelf.operators.temporal import by_start_date, one_version_per_day
 
 
@@ -95,3 +96,26 @@ def discount_periods(versions: DataFrame) -> DataFrame:
         )
         .drop("sale")
     )
+
+
+def attribute_churn(versions: DataFrame) -> DataFrame:
+    """Per attribute: the versions that changed it, those that changed nothing else, and their games.
+
+    Versions that do not differ from the one before count under the attribute 'nothing'.
+    """
+    steps = (
+        _series(versions.withColumn("state", comparable_state()), "state")
+        .withColumn("old_state", _previous("state"))
+        .where(F.isnotnull("old_state"))
+        .select("appid", changed_columns(F.col("old_state"), F.col("state")).alias("changed"))
+    )
+    by_game = (
+        steps.withColumn("attribute", F.explode_outer("changed"))
+        .groupBy("appid", F.coalesce("attribute", F.lit("nothing")).alias("attribute"))
+        .agg(F.count("*").alias("n_versions"), F.count_if(F.size("changed") <= 1).alias("n_alone"))
+    )
+    return by_game.groupBy("attribute").agg(
+        F.sum("n_versions").alias("n_versions"),
+        F.sum("n_alone").alias("n_sole_cause"),
+        F.count("*").alias("n_games"),
+    )

@@ -1,28 +1,3 @@
--- uses: select_incremental, run_records, history_ends, current_games
-WITH snapshots AS (
-    SELECT * FROM run_records SEMI JOIN select_incremental USING (appid)
-), opened AS (
-    SELECT s.*
-    FROM snapshots AS s
-    LEFT JOIN history_ends USING (appid)
-    LEFT JOIN current_games AS v USING (appid)
-    WHERE s.load_date >= coalesce(first_free_day, s.load_date) AND (v.appid IS NULL OR
-        s.name <> v.name OR array_to_string(s.genre, ',') <> array_to_string(v.genre, ',')
-        OR array_to_string(list_sort(s.tags), ',') <> array_to_string(list_sort(v.tags), ',')
-        OR s.positive <> v.positive OR s.negative <> v.negative OR s.developer <> v.developer
-        OR s.publisher <> v.publisher OR s.score_rank <> v.score_rank OR s.owners <> v.owners
-        OR s.min_owners <> v.min_owners OR s.max_owners <> v.max_owners
-        OR s.average_forever <> v.average_forever OR s.average_2weeks <> v.average_2weeks
-        OR s.median_forever <> v.median_forever OR s.median_2weeks <> v.median_2weeks
-        OR s.ccu <> v.ccu OR s.price <> v.price OR s.initialprice <> v.initialprice
-        OR s.discount <> v.discount
-        OR array_to_string(s.languages, ',') <> array_to_string(v.languages, ','))
-)
-SELECT v.* EXCLUDE (version_id) REPLACE (
-    coalesce(opened.load_date, valid_to) AS valid_to,
-    is_active AND opened.appid IS NULL AS is_active
-)
-FROM game_versions AS v
-LEFT JOIN opened ON opened.appid = v.appid AND is_active
-UNION ALL
-SELECT *, NULL, true FROM opened
+-- uses: select_incremental, run_records
+WITH snapshots AS (SELECT * FROM run_records SEMI JOIN select_incremental USING (appid))
+SELECT * FROM (${merged_snapshots})

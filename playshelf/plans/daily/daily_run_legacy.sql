@@ -11,27 +11,5 @@ WITH sources AS (
     SELECT *
     FROM run_records
     WHERE appid IN (SELECT appid FROM select_incremental JOIN batches USING (batch) WHERE written)
-), closings AS (
-    SELECT version_id, min(load_date) AS closed_on
-    FROM game_versions AS v
-    JOIN sources AS s USING (appid)
-    WHERE is_active AND (
-        s.name <> v.name OR array_to_string(s.genre, ',') <> array_to_string(v.genre, ',')
-        OR array_to_string(s.tags, ',') <> array_to_string(v.tags, ',') OR s.positive <> v.positive
-        OR s.negative <> v.negative OR s.developer <> v.developer OR s.publisher <> v.publisher
-        OR s.score_rank <> v.score_rank OR s.owners <> v.owners OR s.min_owners <> v.min_owners
-        OR s.max_owners <> v.max_owners OR s.average_forever <> v.average_forever
-        OR s.average_2weeks <> v.average_2weeks OR s.median_forever <> v.median_forever
-        OR s.median_2weeks <> v.median_2weeks OR s.ccu <> v.ccu OR s.price <> v.price
-        OR s.initialprice <> v.initialprice OR s.discount <> v.discount
-        OR array_to_string(s.languages, ',') <> array_to_string(v.languages, ','))
-    GROUP BY version_id
 )
-SELECT v.* EXCLUDE (version_id) REPLACE (
-    coalesce(closed_on, valid_to) AS valid_to,
-    is_active AND closed_on IS NULL AS is_active
-)
-FROM game_versions AS v
-LEFT JOIN closings USING (version_id)
-UNION ALL
-SELECT *, NULL, true FROM sources ANTI JOIN game_versions USING (appid)
+SELECT * FROM (${merged_sources})

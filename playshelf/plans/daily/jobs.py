@@ -1,21 +1,25 @@
-"""The daily run in its modes, and its extraction task alone."""
+"""The daily run in its modes, and its fetching and extraction tasks alone."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playshelf.operators.catalog import usable_ids
 from playshelf.operators.merge import without_version_id
 from playshelf.operators.relational import lookup_join
+from playshelf.operators.responses import fetch_outcomes
 from playshelf.operators.selection import INCREMENTAL, INITIAL
+from playshelf.plans.daily.feeds import Feed, LandedFeed, LiveFeed
 from playshelf.plans.daily.run import DailyRun, RunSpec, land_payloads, select_ids
 from playshelf.plans.dates import RUN_DATE
 from playshelf.plans.staging.loading import import_staged
 from playshelf.plans.versions.publishing import stored_versions
 from playshelf.schemas import BIGINT, RECORD, VERSION
-from playshelf.sources.inputs import read_input
 from playshelf.sources.warehouse import Warehouse
+from playshelf.sources.web import WebService
 
 BATCHED_RECORD = StructType([StructField("batch", BIGINT), *RECORD])
 
@@ -24,6 +28,31 @@ class DrillStop(Exception):
     """The recovery drill has stopped a run on purpose."""
 
 
+def daily_run_live(
+    spark: SparkSession,
+    service: WebService,
+    store: str,
+    run_date: date,
+    mode: str = INCREMENTAL,
+    max_apps: int | None = None,
+    strict: bool = False,
+    label: str = RunSpec.label,
+) -> DataFrame:
+    """Run the daily job against the web services, fetching only the ids that it selects."""
+    warehouse = Warehouse(spark, store)
+    spec = RunSpec(run_date, mode, max_apps, strict=strict, label=label)
+    return _run(warehouse, spec, LiveFeed(warehouse, run_date, service))
+
+
+def fetch_catalog_details(
+    spark: SparkSession, service: WebService, run_date: date = RUN_DATE, store: str | None = None
+) -> DataFrame:
+    """Fetch the catalog list and every listed id's details, land them, and tell how each id ended."""
+    feed = LiveFeed(Warehouse(spark, store), run_date, service)
+    ids = usable_ids(feed.pages())
+    return fetch_outcomes(feed.responses(ids), ids)
+
+
 def extract_and_land(
     spark: SparkSession,
     data_dir: str,
@@ -34,10 +63,9 @@ def extract_and_land(
 ) -> DataFrame:
     """Land a run's raw and cleaned JSON lines, and return the cleaned ones as read back."""
     warehouse = Warehouse(spark, store)
-    pages, responses = _fetched(spark, data_dir)
-    spec = RunSpec(run_date, mode, max_apps)
-    chosen = select_ids(spec, pages, responses, warehouse.versions().read())
-    land_payloads(warehouse, run_date, chosen, responses)
+    spec, feed = RunSpec(run_date, mode, max_apps), LandedFeed(spark, data_dir)
+    versions = stored_versions(warehouse, data_dir) if mode == INCREMENTAL else warehouse.versions()
+    land_payloads(warehouse, spec, feed, select_ids(spec, feed, versions.read()))
     landed = warehouse.processed().read().where(F.col("load_date") == run_date)
     return landed.select(F.inline(F.array(F.from_json("line", BATCHED_RECORD))))
 
@@ -48,10 +76,13 @@ def daily_run_initial(
     run_date: date = RUN_DATE,
     mode: str = INITIAL,
     max_apps: int | None = None,
+    strict: bool = False,
+    label: str = RunSpec.label,
     store: str | None = None,
 ) -> DataFrame:
     """Run the daily job over the whole validated catalog, and return the new versioned table."""
-    return _run(Warehouse(spark, store), data_dir, RunSpec(run_date, mode, max_apps))
+    spec = RunSpec(run_date, mode, max_apps, strict=strict, label=label)
+    return _run(Warehouse(spark, store), spec, LandedFeed(spark, data_dir))
 
 
 def daily_run_incremental(
@@ -60,10 +91,13 @@ def daily_run_incremental(
     run_date: date = RUN_DATE,
     mode: str = INCREMENTAL,
     max_apps: int | None = None,
+    strict: bool = False,
+    label: str = RunSpec.label,
     store: str | None = None,
 ) -> DataFrame:
     """Run the daily job on new ids and a refresh sample, and return the merged versioned table."""
-    return _run(_with_history(spark, data_dir, store), data_dir, RunSpec(run_date, mode, max_apps))
+    spec = RunSpec(run_date, mode, max_apps, strict=strict, label=label)
+    return _run(_with_history(spark, data_dir, store), spec, LandedFeed(spark, data_dir))
 
 
 def daily_run_legacy(
@@ -72,12 +106,15 @@ def daily_run_legacy(
     run_date: date = RUN_DATE,
     mode: str = INCREMENTAL,
     max_apps: int | None = None,
+    strict: bool = False,
+    label: str = RunSpec.label,
     store: str | None = None,
 ) -> DataFrame:
     """Run the daily job the legacy way: early stop, ever-growing staging, close-only merge."""
     warehouse = _with_history(spark, data_dir, store)
-    import_staged(warehouse.staging(), read_input(spark, data_dir, "staged_games"))
-    return _run(warehouse, data_dir, RunSpec(run_date, mode, max_apps, legacy=True))
+    import_staged(warehouse.staging(), data_dir)
+    spec = RunSpec(run_date, mode, max_apps, legacy=True, strict=strict, label=label)
+    return _run(warehouse, spec, LandedFeed(spark, data_dir))
 
 
 def daily_run_restart(
@@ -96,15 +133,13 @@ def daily_run_restart(
             pending_stops.remove(task)
             raise DrillStop(task)
 
-    def start() -> bool:
-        try:
-            DailyRun(warehouse, RunSpec(run_date), *_fetched(spark, data_dir), stop_once).run()
-        except DrillStop:
-            return False
-        return True
+    def start() -> None:
+        DailyRun(warehouse, RunSpec(run_date), LandedFeed(spark, data_dir), stop_once).run()
 
-    while not start():
-        continue
+    for _ in range(len(pending_stops)):
+        with suppress(DrillStop):
+            start()
+    start()
     start()
     staged = warehouse.staging().read().groupBy("appid").agg(F.count("*").alias("staged_rows"))
     versions = warehouse.versions().read()
@@ -112,18 +147,12 @@ def daily_run_restart(
     return counted.select(*VERSION.names, "staged_rows").fillna(0, "staged_rows")
 
 
-def _fetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    pages = read_input(spark, data_dir, "catalog_pages")
-    return pages, read_input(spark, data_dir, "detail_responses")
-
-
 def _with_history(spark: SparkSession, data_dir: str, store: str | None) -> Warehouse:
-    """The warehouse, with the input's versions imported if it has no versioned table yet."""
     warehouse = Warehouse(spark, store)
     stored_versions(warehouse, data_dir)
     return warehouse
 
 
-def _run(warehouse: Warehouse, data_dir: str, spec: RunSpec) -> DataFrame:
-    DailyRun(warehouse, spec, *_fetched(warehouse.spark, data_dir)).run()
+def _run(warehouse: Warehouse, spec: RunSpec, feed: Feed) -> DataFrame:
+    DailyRun(warehouse, spec, feed).run()
     return without_version_id(warehouse.versions().read())

@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.operators import catalog, lines, merge, payloads, selection
 from playshelf.operators.close_only_merge import close_only_changes
 from playshelf.operators.relational import lookup_join
 from playshelf.operators.responses import final_responses
 from playshelf.operators.selection import INCREMENTAL, INITIAL
-from playshelf.plans.staging.loading import load_records
+from playshelf.plans.daily.feeds import Feed
+from playshelf.plans.staging.loading import as_staging_rows, load_records
 from playshelf.plans.versions.publishing import draft_merge
 from playshelf.sources.folder import Folder
 from playshelf.sources.scratch import materialize
@@ -32,18 +34,24 @@ class RetriesExhausted(RuntimeError):
     """A task has failed too often; the run needs a look before it is repeated under a new label."""
 
 
+class BadData(ValueError):
+    """A strict run has met data that a lenient one would set aside or report."""
+
+
 @dataclass(frozen=True)
 class RunSpec:
-    """What a run is asked to do. Equal specs are the same run; a new `label` makes a rerun.
+    """What a run is asked to do. Equal `run_id`s are the same run; a new `label` makes a rerun.
 
     A `legacy` run stops extracting at the first batch without a valid payload, and merges all
-    of staging with the close-only merge.
+    of staging with the close-only merge. A `strict` run fails, and leaves the versioned table
+    as it is, on a malformed payload, a late snapshot or a merge conflict.
     """
 
     run_date: date
     mode: str = INCREMENTAL
     max_apps: int | None = None
     legacy: bool = False
+    strict: bool = False
     label: str = "scheduled"
 
     def __post_init__(self):
@@ -58,29 +66,36 @@ class RunSpec:
         return "_".join(str(part) for part in parts if part)
 
 
-def select_ids(spec: RunSpec, pages: DataFrame, responses: DataFrame, versions: DataFrame) -> DataFrame:
+def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> DataFrame:
     """The ids that the run processes, with their `seq` and `batch`."""
-    candidates = selection.candidate_ids(catalog.listed_ids(pages), responses)
+    listed = catalog.listed_ids(feed.pages())
+    candidates = selection.candidate_ids(listed, feed.responses(selection.head_of(listed)))
     if spec.mode == INITIAL:
         chosen = selection.initial_selection(candidates).rows
     else:
         chosen = selection.incremental_selection(candidates, versions).rows
     if spec.max_apps:
         chosen = chosen.where(F.col("seq") <= spec.max_apps)
-    return selection.until_empty_batch(chosen, responses) if spec.legacy else chosen
+    return selection.until_empty_batch(chosen, feed.responses(chosen)) if spec.legacy else chosen
 
 
-def land_payloads(warehouse: Warehouse, run_date: date, chosen: DataFrame, responses: DataFrame) -> None:
+def land_payloads(warehouse: Warehouse, spec: RunSpec, feed: Feed, chosen: DataFrame) -> None:
     """Replace the run date's raw and cleaned files by those of the chosen ids' last responses."""
-    last = final_responses(responses, chosen).withColumn("load_date", F.lit(run_date))
+    day = spec.run_date
+    last = final_responses(feed.responses(chosen), chosen).withColumn("load_date", F.lit(day))
     flattened = materialize(payloads.flatten(last))
-    warehouse.save(f"rejected/run_payloads/{run_date}", payloads.rejected_payloads(flattened))
+    rejects = payloads.rejected_payloads(flattened)
+    if spec.strict:
+        _refuse(rejects.where(F.col("verdict") == "valid").drop("body"), "malformed payloads")
     clean = lookup_join(chosen, flattened.where("is_clean"), ["appid"], "inner", spread_by="seq")
-    for table, line in (
-        (warehouse.raw(), lines.envelope_line()),
-        (warehouse.processed(), lines.record_line("batch")),
-    ):
-        table.replace_partitions(clean.withColumn("line", line), [run_date])
+    envelopes = clean.withColumn("line", lines.envelope_line())
+    records = clean.withColumn("line", lines.record_line("batch"))
+    together(
+        warehouse.spark,
+        lambda: warehouse.save(f"rejected/run_payloads/{day}", rejects),
+        lambda: warehouse.raw().replace_partitions(envelopes, [day]),
+        lambda: warehouse.processed().replace_partitions(records, [day]),
+    )
 
 
 class DailyRun:
@@ -94,14 +109,12 @@ class DailyRun:
         self,
         warehouse: Warehouse,
         spec: RunSpec,
-        pages: DataFrame,
-        responses: DataFrame,
+        feed: Feed,
         on_written: Callable[[str], None] = lambda task: None,
     ):
         self._warehouse = warehouse
         self._spec = spec
-        self._pages = pages
-        self._responses = responses
+        self._feed = feed
         self._on_written = on_written
         self._selection_table = f"runs/{spec.run_id}/selection"
         self._journal = Folder(warehouse.spark, f"{warehouse.root}/runs/{spec.run_id}/journal")
@@ -132,34 +145,43 @@ class DailyRun:
         self._warehouse.versions().create()
 
     def _select(self) -> None:
-        """The selection is stored because it depends on the table that the run goes on to change."""
-        versions = self._warehouse.versions().read()
-        chosen = select_ids(self._spec, self._pages, self._responses, versions)
+        """The selection is stored, because it depends on a table that the run goes on to change."""
+        chosen = select_ids(self._spec, self._feed, self._warehouse.versions().read())
         self._warehouse.save(self._selection_table, chosen)
 
     def _extract(self) -> None:
         chosen = self._warehouse.find(self._selection_table).read()
-        land_payloads(self._warehouse, self._spec.run_date, chosen, self._responses)
+        land_payloads(self._warehouse, self._spec, self._feed, chosen)
         self._on_written("extract")
 
     def _load(self) -> None:
-        staging = self._warehouse.staging()
-        (last_row_id,) = staging.read().agg(F.max("row_id")).first()
-        landed = numbered_lines(self._of_run_date(self._warehouse.processed().read()), (last_row_id or 0) + 1)
-        run_id = self._spec.run_id
-        staging.append_once(load_records(self._warehouse, landed, run_id), writer=run_id)
+        staging, run_id = self._warehouse.staging(), self._spec.run_id
+        if not staging.revision.holds(run_id):
+            landed = numbered_lines(self._of_run_date(self._warehouse.processed().read()))
+            records = load_records(self._warehouse, landed, run_id)
+            staging.append_once(as_staging_rows(records, staging), run_id)
         self._on_written("load")
 
     def _merge(self) -> None:
-        table, staged = self._warehouse.versions(), self._warehouse.staging().read()
+        table, run_id = self._warehouse.versions(), self._spec.run_id
+        if table.revision.holds(run_id):
+            return
+        staged = self._warehouse.staging().read()
         if self._spec.legacy:
             changes, report = close_only_changes(staged, table.read()), "merge_conflicts"
         else:
             snapshots = merge.daily_snapshots(self._of_run_date(staged))
             changes, report = merge.changes_of_day(snapshots, table.read()), "late_snapshots"
-        draft = draft_merge(self._warehouse, table, changes, f"{report}/{self._spec.run_id}")
+        if self._spec.strict:
+            _refuse(changes.report, report.replace("_", " "))
+        draft = draft_merge(self._warehouse, table, changes, f"{report}/{run_id}")
         self._on_written("merge")
-        table.publish(draft)
+        table.publish(draft.holding(run_id))
 
     def _of_run_date(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("load_date") == self._spec.run_date)
+
+
+def _refuse(faults: DataFrame, what: str) -> None:
+    if example := faults.first():
+        raise BadData(f"the run met {what}, such as {example.asDict()}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.text import feature_text
 from playshelf.operators import embeddings, segments, tfidf
-from playshelf.operators.families import families
+from playshelf.operators.families import FAMILY_THRESHOLD, families
 from playshelf.operators.tfidf import VOCABULARY_SIZE
 from playshelf.plans.features.model import corpus, fit_and_save, game_vectors, games, materialized_model
 from playshelf.sources.warehouse import Warehouse
@@ -38,7 +38,9 @@ def tfidf_weights(
     return tfidf.weights_by_term(model).withColumnRenamed("id", "appid")
 
 
-def game_families(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+def game_families(
+    spark: SparkSession, data_dir: str, threshold: float = FAMILY_THRESHOLD
+) -> DataFrame:
     """Group games with nearly the same features, such as sequels, that crowd each other's lists."""
     return families(game_vectors(spark, data_dir), threshold).withColumnRenamed("id", "appid")
 

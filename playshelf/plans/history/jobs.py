@@ -76,6 +76,11 @@ def discount_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.discount_periods(_versions(spark, data_dir))
 
 
+def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which attributes cause new versions, and so make the versioned table grow."""
+    return trends.attribute_churn(_versions(spark, data_dir))
+
+
 def sorted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all names in code-point order, for the list from which a user picks a game."""
     # version_id breaks ties, so that a very common name can span several range partitions.

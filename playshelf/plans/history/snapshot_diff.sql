@@ -1,34 +1,11 @@
 -- uses: daily_states
 SELECT
     appid,
-    CASE WHEN a.appid IS NULL THEN 'added' WHEN b.appid IS NULL THEN 'removed' ELSE 'changed' END
+    CASE WHEN v.appid IS NULL THEN 'added' WHEN s.appid IS NULL THEN 'removed' ELSE 'changed' END
         AS change,
-    list_filter([
-        CASE WHEN a.average_2weeks <> b.average_2weeks THEN 'average_2weeks' END,
-        CASE WHEN a.average_forever <> b.average_forever THEN 'average_forever' END,
-        CASE WHEN a.ccu <> b.ccu THEN 'ccu' END,
-        CASE WHEN a.developer <> b.developer THEN 'developer' END,
-        CASE WHEN a.discount <> b.discount THEN 'discount' END,
-        CASE WHEN array_to_string(a.genre, ',') <> array_to_string(b.genre, ',') THEN 'genre' END,
-        CASE WHEN a.initialprice <> b.initialprice THEN 'initialprice' END,
-        CASE WHEN array_to_string(a.languages, ',') <> array_to_string(b.languages, ',')
-            THEN 'languages' END,
-        CASE WHEN a.max_owners <> b.max_owners THEN 'max_owners' END,
-        CASE WHEN a.median_2weeks <> b.median_2weeks THEN 'median_2weeks' END,
-        CASE WHEN a.median_forever <> b.median_forever THEN 'median_forever' END,
-        CASE WHEN a.min_owners <> b.min_owners THEN 'min_owners' END,
-        CASE WHEN a.name <> b.name THEN 'name' END,
-        CASE WHEN a.negative <> b.negative THEN 'negative' END,
-        CASE WHEN a.owners <> b.owners THEN 'owners' END,
-        CASE WHEN a.positive <> b.positive THEN 'positive' END,
-        CASE WHEN a.price <> b.price THEN 'price' END,
-        CASE WHEN a.publisher <> b.publisher THEN 'publisher' END,
-        CASE WHEN a.score_rank <> b.score_rank THEN 'score_rank' END,
-        CASE WHEN array_to_string(list_sort(a.tags), ',') <> array_to_string(list_sort(b.tags), ',')
-            THEN 'tags' END
-    ], lambda attribute: attribute IS NOT NULL) AS changed_columns,
-    a.version_id AS old_version_id,
-    b.version_id AS new_version_id
-FROM (SELECT * FROM daily_states WHERE day = DATE '2025-08-01') AS a
-FULL JOIN (SELECT * FROM daily_states WHERE day = DATE '2025-09-30') AS b USING (appid)
+    ${changed_attributes} AS changed_columns,
+    v.version_id AS old_version_id,
+    s.version_id AS new_version_id
+FROM (SELECT * FROM daily_states WHERE day = DATE '2025-08-01') AS v
+FULL JOIN (SELECT * FROM daily_states WHERE day = DATE '2025-09-30') AS s USING (appid)
 WHERE change <> 'changed' OR len(changed_columns) > 0

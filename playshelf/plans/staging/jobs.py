@@ -1,15 +1,17 @@
 """Jobs that fill and inspect the staging table."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.functions.columns import total
 from playshelf.operators import evolution, lines, merge, quality
 from playshelf.operators.relational import use_all_cores
 from playshelf.plans.dates import LOAD_DATE, RELOAD_DATE
-from playshelf.plans.staging.loading import import_staged, load_records, set_rejects_aside
+from playshelf.plans.staging.loading import as_staging_rows, import_staged, set_rejects_aside
 from playshelf.schemas import RECORD
 from playshelf.sources.inputs import read_input
 from playshelf.sources.scratch import materialize
@@ -21,23 +23,20 @@ def staging_load(
     spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE, store: str | None = None
 ) -> DataFrame:
     """Append one run date's cleaned files to staging, and return all of staging."""
-    warehouse = Warehouse(spark, store)
-    staging = _staging(warehouse, data_dir)
-    landed = _cleaned_lines(spark, data_dir, run_date)
-    staging.append(load_records(warehouse, landed, str(run_date)))
-    return staging.read()
+    staging, records = _open_and_parse(Warehouse(spark, store), data_dir, run_date)
+    staging.append(as_staging_rows(records, staging))
+    return staging.read().select(RECORD.names)
 
 
 def staging_reload_date(
     spark: SparkSession, data_dir: str, run_date: date = RELOAD_DATE, store: str | None = None
 ) -> DataFrame:
-    """Replace one date of staging by that date's files, so a rerun adds nothing; sum up each date."""
-    warehouse = Warehouse(spark, store)
-    staging = _staging(warehouse, data_dir)
-    parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir, run_date)))
+    """Replace one date of staging by its files, so that a rerun adds nothing; sum up each date."""
     problem = F.coalesce("problem", F.when(F.col("load_date") != run_date, "other_date"))
-    judged = parsed.withColumn("problem", problem)
-    staging.replace_partitions(set_rejects_aside(warehouse, judged, str(run_date)), [run_date])
+    staging, records = _open_and_parse(
+        Warehouse(spark, store), data_dir, run_date, lambda rows: rows.withColumn("problem", problem)
+    )
+    staging.replace_partitions(as_staging_rows(records, staging), [run_date])
     return (
         staging.read()
         .groupBy("load_date")
@@ -54,27 +53,24 @@ def staging_schema_evolution(
 ) -> DataFrame:
     """Load all cleaned files, turning unknown keys into new staging columns; describe those."""
     warehouse = Warehouse(spark, store)
-    staging = _staging(warehouse, data_dir)
-    parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir)))
-    records = set_rejects_aside(warehouse, evolution.with_unknown_members(parsed), "all")
-    found = evolution.extra_columns(records)
-    staging.add_columns([column for column in found if column.name not in staging.schema.names])
-    extras = [column for column in staging.schema if column.name not in RECORD.names]
-    staging.append(evolution.with_extra_columns(records, extras))
-    return evolution.describe_columns(staging.read(), extras)
+    staging, records = _open_and_parse(warehouse, data_dir, None, evolution.with_unknown_members)
+    evolved = staging.with_schema(evolution.evolved_schema(staging.schema, records))
+    evolved.append(as_staging_rows(records, evolved, added_value=evolution.member_value))
+    return evolution.describe_added_columns(evolved.read())
 
 
 def load_quality_gate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stage the cleaned lines that pass every check, and quarantine the rest with their reasons."""
     warehouse = Warehouse(spark, store)
-    parsed = lines.parse_records(use_all_cores(_cleaned_lines(spark, data_dir)))
-    failing_line = F.when(~F.col("loaded"), F.col("line"))
-    checked = materialize(quality.with_failed_checks(parsed).withColumn("line", failing_line))
-    failing = checked.where(~F.col("loaded"))
-    warehouse.save(
-        "rejected/quarantine", failing.select("line_id", "file_name", "failed_checks", "problem", "line")
+    staging = warehouse.staging(numbered=False)
+    judged = quality.with_failed_checks(_parsed_lines(spark, data_dir, None))
+    checked = materialize(judged.withColumn("line", F.when(~F.col("loaded"), F.col("line"))))
+    failing = checked.where(~F.col("loaded")).drop("loaded", *RECORD.names)
+    together(
+        spark,
+        lambda: warehouse.save("rejected/quarantine", failing),
+        lambda: staging.append(as_staging_rows(checked.where("loaded"), staging)),
     )
-    warehouse.staging(RECORD).append(checked.where("loaded"))
     return checked.select("line_id", "file_name", "failed_checks", "loaded")
 
 
@@ -96,10 +92,25 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.daily_reach(read_input(spark, data_dir, "staged_games"))
 
 
-def _staging(warehouse: Warehouse, data_dir: str) -> Table:
-    staged = read_input(warehouse.spark, data_dir, "staged_games")
-    return import_staged(warehouse.staging(RECORD), staged)
+def _parsed_lines(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFrame:
+    landed = lines.cleaned_files(read_input(spark, data_dir, "landed_lines"), run_date)
+    return lines.parse_records(use_all_cores(landed))
 
 
-def _cleaned_lines(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
-    return lines.cleaned_files(read_input(spark, data_dir, "landed_lines"), run_date)
+def _open_and_parse(
+    warehouse: Warehouse,
+    data_dir: str,
+    run_date: date | None,
+    inspect: Callable[[DataFrame], DataFrame] = lambda parsed: parsed,
+) -> tuple[Table, DataFrame]:
+    """Staging, imported if it is missing, and the accepted records of one run date or of all.
+
+    `inspect` sees the parsed lines before the rejected ones are set aside.
+    """
+    parsed = inspect(_parsed_lines(warehouse.spark, data_dir, run_date))
+    staging, records = together(
+        warehouse.spark,
+        lambda: import_staged(warehouse.staging(numbered=False), data_dir),
+        lambda: set_rejects_aside(warehouse, parsed, str(run_date or "all")),
+    )
+    return staging, records

@@ -1,21 +1,28 @@
 """Steps that bring landed lines into the staging table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from playshelf.operators import lines
+from playshelf.operators.evolution import added_columns
 from playshelf.operators.quality import distinct_rows
 from playshelf.operators.relational import use_all_cores
+from playshelf.schemas import RECORD
+from playshelf.sources.inputs import read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 
 
-def import_staged(staging: Table, staged: DataFrame) -> Table:
-    """Create `staging` from rows that were staged before, unless it exists.
+def import_staged(staging: Table, data_dir: str) -> Table:
+    """Create `staging` from the input's staged rows, unless it exists.
 
     Rebalancing gives a small date one file and still splits a large one over many tasks.
     """
+    staged = read_input(staging.spark, data_dir, "staged_games")
     return staging.create(distinct_rows(staged).hint("rebalance", "load_date"))
 
 
@@ -32,6 +39,24 @@ def set_rejects_aside(warehouse: Warehouse, parsed: DataFrame, load_name: str) -
 
 
 def load_records(warehouse: Warehouse, landed: DataFrame, load_name: str) -> DataFrame:
-    """The staging rows that `landed` lines hold, with `line_id` as their `row_id`."""
-    parsed = lines.parse_records(use_all_cores(landed))
-    return set_rejects_aside(warehouse, parsed, load_name).withColumnRenamed("line_id", "row_id")
+    """The staging rows that `landed` lines hold, each with its `line_id`."""
+    return set_rejects_aside(warehouse, lines.parse_records(use_all_cores(landed)), load_name)
+
+
+def as_staging_rows(
+    records: DataFrame,
+    staging: Table,
+    first_id: int | None = None,
+    added_value: Callable[[StructField], Column] = lambda column: F.lit(None),
+) -> DataFrame:
+    """`records` in the columns that `staging` has by now.
+
+    If it numbers its rows, `row_id` is `line_id` plus `first_id`, by default the next free id.
+    """
+    columns = list(RECORD.names)
+    if staging.schema.names[0] == "row_id":
+        first_id = staging.last_id("row_id") + 1 if first_id is None else first_id
+        columns.insert(0, (first_id + F.col("line_id")).alias("row_id"))
+    for column in added_columns(staging.schema):
+        columns.append(added_value(column).cast(column.dataType).alias(column.name))
+    return records.select(columns)

@@ -1,0 +1,3 @@
+-- Shared text: whether the rows s and v differ, whatever the order of their tags.
+array_to_string(list_sort(s.tags), ',') <> array_to_string(list_sort(v.tags), ',')
+OR ${differs_apart_from_tags}

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.operators import close_only_merge, maintenance, merge
 from playshelf.operators.lines import cleaned_files
 from playshelf.operators.quality import distinct_rows
 from playshelf.plans.dates import LOAD_DATE, MERGE_DATE
-from playshelf.plans.staging.loading import import_staged, load_records
+from playshelf.plans.staging.loading import as_staging_rows, import_staged, load_records
 from playshelf.plans.versions.publishing import draft_merge, replace_games, stored_versions
-from playshelf.schemas import ATTRIBUTES, RECORD, VERSION
+from playshelf.schemas import ATTRIBUTES
 from playshelf.sources.inputs import read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.table import Table
@@ -22,10 +23,13 @@ def create_tables(spark: SparkSession, data_dir: str, store: str | None = None)
     """Create and fill staging and the versioned table unless they exist; describe their columns."""
     warehouse = Warehouse(spark, store)
 
-    def create_missing() -> tuple[Table, Table]:
-        staged = read_input(spark, data_dir, "staged_games")
+    def create_missing() -> list[Table]:
         versions = read_input(spark, data_dir, "game_versions")
-        return import_staged(warehouse.staging(RECORD), staged), warehouse.versions(VERSION).create(versions)
+        return together(
+            spark,
+            lambda: import_staged(warehouse.staging(numbered=False), data_dir),
+            lambda: warehouse.versions(numbered=False).create(versions),
+        )
 
     create_missing()
     staging, versions = create_missing()
@@ -36,9 +40,10 @@ def versions_partitioned_write(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Store the versioned table by start day, clustered by game, and sum up each stored day."""
+    table = Warehouse(spark, store).versions()
+    table.overwrite(table.read() if table.exists else read_input(spark, data_dir, "game_versions"))
     return (
-        Warehouse(spark, store)
-        .save_versions("versions", read_input(spark, data_dir, "game_versions"))
+        table.read()
         .groupBy("valid_from")
         .agg(
             F.count("*").alias("n_rows"),
@@ -66,7 +71,7 @@ def load_and_merge(
     warehouse = Warehouse(spark, store)
     staging = warehouse.staging()
     landed = cleaned_files(read_input(spark, data_dir, "landed_lines"), run_date)
-    staging.append(load_records(warehouse, landed, str(run_date)))
+    staging.append(as_staging_rows(load_records(warehouse, landed, str(run_date)), staging))
     return _merge_day(warehouse, data_dir, staging.read(), run_date)
 
 

@@ -1,16 +1,3 @@
 -- uses: staged_rows
-SELECT version_id, appid, count(*) AS n_sources, min(load_date) AS first_date, max(load_date) AS last_date
-FROM game_versions AS v
-JOIN staged_rows AS s USING (appid)
-WHERE is_active AND (
-    s.name <> v.name OR array_to_string(s.genre, ',') <> array_to_string(v.genre, ',')
-    OR array_to_string(s.tags, ',') <> array_to_string(v.tags, ',') OR s.positive <> v.positive
-    OR s.negative <> v.negative OR s.developer <> v.developer OR s.publisher <> v.publisher
-    OR s.score_rank <> v.score_rank OR s.owners <> v.owners OR s.min_owners <> v.min_owners
-    OR s.max_owners <> v.max_owners OR s.average_forever <> v.average_forever
-    OR s.average_2weeks <> v.average_2weeks OR s.median_forever <> v.median_forever
-    OR s.median_2weeks <> v.median_2weeks OR s.ccu <> v.ccu OR s.price <> v.price
-    OR s.initialprice <> v.initialprice OR s.discount <> v.discount
-    OR array_to_string(s.languages, ',') <> array_to_string(v.languages, ','))
-GROUP BY version_id, appid
-HAVING count(*) > 1
+WITH sources AS (SELECT * FROM staged_rows)
+SELECT * FROM (${closing_sources}) WHERE n_sources > 1

@@ -1,29 +1,4 @@
 -- uses: daily_snapshots
-WITH RECURSIVE observations AS (
-    SELECT * EXCLUDE (row_id, n_rows) FROM daily_snapshots
-), successors AS (
-    SELECT appid, v.load_date, min(s.load_date) AS next_change
-    FROM observations AS v
-    JOIN observations AS s USING (appid)
-    WHERE s.load_date > v.load_date AND (
-        s.name <> v.name OR array_to_string(s.genre, ',') <> array_to_string(v.genre, ',')
-        OR array_to_string(list_sort(s.tags), ',') <> array_to_string(list_sort(v.tags), ',')
-        OR s.positive <> v.positive OR s.negative <> v.negative OR s.developer <> v.developer
-        OR s.publisher <> v.publisher OR s.score_rank <> v.score_rank OR s.owners <> v.owners
-        OR s.min_owners <> v.min_owners OR s.max_owners <> v.max_owners
-        OR s.average_forever <> v.average_forever OR s.average_2weeks <> v.average_2weeks
-        OR s.median_forever <> v.median_forever OR s.median_2weeks <> v.median_2weeks
-        OR s.ccu <> v.ccu OR s.price <> v.price OR s.initialprice <> v.initialprice
-        OR s.discount <> v.discount
-        OR array_to_string(s.languages, ',') <> array_to_string(v.languages, ','))
-    GROUP BY ALL
-), starts AS (
-    SELECT appid, min(load_date) AS load_date FROM observations GROUP BY appid
-    UNION ALL
-    SELECT appid, next_change FROM starts JOIN successors USING (appid, load_date)
-)
-SELECT
-    * RENAME (load_date AS valid_from, next_change AS valid_to),
-    next_change IS NULL AS is_active
-FROM (SELECT * FROM observations SEMI JOIN starts USING (appid, load_date)
-      LEFT JOIN successors USING (appid, load_date))
+WITH observations AS (SELECT * EXCLUDE (row_id, n_rows) FROM daily_snapshots)
+SELECT * RENAME (load_date AS valid_from, next_change AS valid_to), next_change IS NULL AS is_active
+FROM (${opening_observations})

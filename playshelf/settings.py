@@ -23,11 +23,14 @@ HOT_KEY_ROWS = Setting("spark.playshelf.hotKeyRows", 100_000)
 SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
 
 # Similarity queries are broadcast while their vectors hold at most this many entries (12 B each).
-BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 250_000)
+BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 300_000)
 
 # Queries, and candidates, that one tile of a similarity join holds on average at most.
 TILE_ROWS = Setting("spark.playshelf.tileRows", 8_192)
 
+# Vectors with neighboring signatures that the approximate similarity search compares as one run.
+RUN_ROWS = Setting("spark.playshelf.runRows", 1_024)
+
 # A link graph is contracted until at most this many edges (16 B each) are left for one task.
 TASK_EDGES = Setting("spark.playshelf.taskEdges", 200_000)
 

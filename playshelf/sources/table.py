@@ -1,24 +1,25 @@
 """Stored tables whose changes appear all at once or not at all.
 
 Plain Parquet folders cannot be updated safely in place: a failed overwrite loses data, and
-readers see half of it. So Spark writes every change to a new `write_id=...` folder, and a small
-numbered pointer file then says which folders make up the table. Nothing is ever deleted, and
-a table expects one writer at a time.
+readers see half of it. So Spark writes every change to a new folder, and a small numbered pointer
+file then says which folders make up the table. Nothing is ever deleted, and a table
+expects one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from playshelf.functions.columns import quoted
+from playshelf.functions.columns import quoted, row_hash
 from playshelf.sources.folder import Folder
 
-WRITE_ID = "write_id"
+# Named like a partition column, so that Spark can read the folders of many writes in one scan.
+WRITE_ID = "playshelf_write"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +37,13 @@ class Revision:
     adopted: str | None = None
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, writer: str, batch: int = 0) -> bool:
+        """Whether this numbered batch of a writer is in the table already."""
+        return batch <= self.last_batches.get(writer, -1)
+
+    def holding(self, writer: str, batch: int = 0) -> "Revision":
+        return replace(self, last_batches=self.last_batches | {writer: batch})
+
 
 class Table:
     """A handle on a stored table, pinned to the revision that it opened or last published."""
@@ -61,6 +69,10 @@ class Table:
         revision = _read_pointer(self.spark, self.path, _pointer_name(number))
         return Table(self.spark, self.path, revision)
 
+    def with_schema(self, schema: StructType) -> "Table":
+        """A handle whose next write also publishes `schema`. Old rows read new columns as null."""
+        return Table(self.spark, self.path, replace(self.revision, schema=schema.jsonValue()))
+
     @property
     def exists(self) -> bool:
         return self.revision.number > 0
@@ -80,6 +92,12 @@ class Table:
         rows = self.spark.read.load(paths, revision.file_format, schema, basePath=self.path)
         return self._in_column_order(rows)
 
+    def last_id(self, column: str) -> int:
+        """The greatest value of an id column, or 0."""
+        if not (self.revision.folders or self.revision.adopted):
+            return 0
+        return self.read().agg(F.max(column)).first()[0] or 0
+
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or with `rows`, unless it exists."""
         if not self.exists:
@@ -103,20 +121,13 @@ class Table:
 
     def append_once(self, rows: DataFrame, writer: str, batch: int = 0) -> None:
         """Append one of a writer's numbered batches; do nothing if a retry offers it again."""
-        done = self.revision.last_batches
-        if batch > done.get(writer, -1):
-            draft = self._draft_replacing([], rows)
-            self.publish(replace(draft, last_batches=done | {writer: batch}))
+        if not self.revision.holds(writer, batch):
+            self.publish(self._draft_replacing([], rows).holding(writer, batch))
 
     def replace_partitions(self, rows: DataFrame, values: list | None = None) -> None:
         """Put `rows` in place of these partitions, by default of those in which the rows lie."""
         self.publish(self._draft_replacing(values, rows))
 
-    def add_columns(self, columns: Iterable[StructField]) -> None:
-        """Add nullable columns. Stored rows read them as null and are not rewritten."""
-        schema = StructType([*self.schema, *columns])
-        self.publish(replace(self.revision, schema=schema.jsonValue()))
-
     def draft_rewrite(self, touched: Transform, change: Transform) -> Revision:
         """Write `change(rows)` for the partitions that hold `touched(rows)`, and no others.
 
@@ -150,7 +161,9 @@ class Table:
         partition_by, cluster_by = self.revision.partition_by, self.revision.cluster_by
         rows = self._in_column_order(rows)
         if cluster_by:
-            rows = _clustered(rows, [key for key in (partition_by, cluster_by) if key])
+            # Each file gets its own sorted range of keys.
+            keys = [key for key in (partition_by, cluster_by) if key]
+            rows = rows.repartitionByRange(*keys, row_hash(rows)).sortWithinPartitions(*keys)
         folder = f"{WRITE_ID}=r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{folder}"
         rows.write.save(path, self.revision.file_format, partitionBy=partition_by)
@@ -178,12 +191,3 @@ def _pointer_name(number: int) -> str:
 
 def _read_pointer(spark: SparkSession, path: str, name: str) -> Revision:
     return Revision(**json.loads(_pointers(spark, path).read(name)))
-
-
-def _clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each file its own sorted key range.
-
-    A hash of the whole row breaks ties, so that one huge key is cut over several tasks and files.
-    """
-    tiebreak = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
-    return rows.repartitionByRange(*keys, tiebreak).sortWithinPartitions(*keys)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from playshelf.schemas import DATE, NUMBERED_RECORD, NUMBERED_VERSION, TEXT, schema_of
-from playshelf.sources.scratch import store_folder
+from playshelf.functions.columns import row_hash
+from playshelf.schemas import BIGINT, DATE, RECORD, TEXT, VERSION, schema_of
+from playshelf.sources.scratch import materialize, store_folder
 from playshelf.sources.table import Table
 
 LANDED_LINE = schema_of(line=TEXT, load_date=DATE)
@@ -31,16 +32,20 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def staging(self, schema: StructType = NUMBERED_RECORD) -> Table:
-        return self.table("staging", schema, partition_by="load_date")
-
-    def versions(self, schema: StructType = NUMBERED_VERSION) -> Table:
-        return self.table("versions", schema, **VERSIONS_LAYOUT)
-
     def save_versions(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `save`, in the layout of the versioned table."""
         return self.save(name, rows, **VERSIONS_LAYOUT)
 
+    def staging(self, numbered: bool = True) -> Table:
+        """The staging table. Merges need it `numbered` by `row_id`; plain loads take it as it is."""
+        table = self.table("staging", RECORD, partition_by="load_date")
+        return _numbered(table, "row_id") if numbered else table
+
+    def versions(self, numbered: bool = True) -> Table:
+        """The versioned table. Merges need it `numbered` by `version_id`."""
+        table = self.table("versions", VERSION, **VERSIONS_LAYOUT)
+        return _numbered(table, "version_id") if numbered else table
+
     def raw(self) -> Table:
         """JSON lines of raw envelopes, filed by load date."""
         return self.table("raw", LANDED_LINE, partition_by="load_date", file_format="text")
@@ -50,7 +55,20 @@ class Warehouse:
         return self.table("processed", LANDED_LINE, partition_by="load_date", file_format="text")
 
 
-def numbered_lines(landed: DataFrame, first_id: int = 1) -> DataFrame:
+def numbered_lines(landed: DataFrame) -> DataFrame:
     """Lines read from a landing table, with their `file_name` and a rising `line_id`."""
-    line_id = first_id + F.monotonically_increasing_id()
+    line_id = F.monotonically_increasing_id()
     return landed.select(line_id.alias("line_id"), F.input_file_name().alias("file_name"), "line")
+
+
+def _numbered(table: Table, id_column: str) -> Table:
+    """`table` with an id as its first column. Rows stored without one are numbered once, by date."""
+    if table.schema.names[0] == id_column:
+        return table
+    numbered = table.with_schema(StructType([StructField(id_column, BIGINT), *table.schema]))
+    if table.exists:
+        stored = table.read()
+        by_date = stored.orderBy(table.revision.partition_by, row_hash(stored))
+        rows = by_date.withColumn(id_column, F.monotonically_increasing_id())
+        numbered.overwrite(materialize(rows))
+    return numbered

@@ -1,7 +1,8 @@
 """The DuckDB statements that say, independently of Spark, what each job returns.
 
 Each `.sql` file in this package defines the relation that it is named after. A line
-`-- uses: a, b` lists the other files' relations that it reads.
+`-- uses: a, b` lists the other files' relations that it reads, and `${name}` stands for the text
+of a file that several statements share.
 """
 
 import re
@@ -9,25 +10,31 @@ from functools import cache
 from pathlib import Path
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
-
-@cache
-def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.rglob("*.sql")
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in files}
+SHARED_TEXT = re.compile(r"\$\{(\w+)}")
 
 
 def has_sql(name: str) -> bool:
-    return name in _statements()
+    return name in _files()
 
 
 def load_sql(name: str) -> str:
     """One statement for the relation `name` that reads only the input tables."""
-    definitions = (f"{part} AS (\n{_statements()[part]}\n)" for part in _with_dependencies(name))
+    definitions = (f"{part} AS (\n{_text(part)}\n)" for part in _with_dependencies(name))
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM {name}"
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
+@cache
+def _text(name: str) -> str:
+    own_text = _files()[name].read_text(encoding="utf-8").strip()
+    return SHARED_TEXT.sub(lambda shared: f"\n{_text(shared[1])}\n", own_text)
+
+
 def _with_dependencies(name: str) -> list[str]:
-    direct = [used for line in USES.findall(_statements()[name]) for used in line.split(", ")]
+    direct = [used for line in USES.findall(_text(name)) for used in line.split(", ")]
     indirect = [part for used in direct for part in _with_dependencies(used)]
     return list(dict.fromkeys([*indirect, name]))

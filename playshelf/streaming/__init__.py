@@ -3,5 +3,5 @@
 Each job works through the input files that it has not seen yet, and stops. Its progress is kept
 in `store`, so calling it again, on a schedule or after a failure, resumes where it left off.
 No job uses a watermark: all of them must count a row however late it comes, so their state
-lives in stored tables, of which a batch reads only the part that it touches.
+lives in stored tables and not in a state store that could never be trimmed.
 """

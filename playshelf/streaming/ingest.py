@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import lines, merge
 from playshelf.operators.relational import lookup_join, use_all_cores
-from playshelf.plans.staging.loading import settle
+from playshelf.plans.staging.loading import as_staging_rows, settle
 from playshelf.plans.versions.publishing import replace_games, stored_versions
 from playshelf.schemas import NUMBERED_RECORD
+from playshelf.sources.folder import Folder
 from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
+from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 from playshelf.streaming.batches import drain
 
@@ -28,8 +30,9 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     parsed = settle(lines.parse_records(use_all_cores(batch)))
     rejects = lines.rejected(parsed)
     warehouse.table(f"rejected/lines/{INGEST}", rejects.schema).append_once(rejects, INGEST, number)
-    records = lines.accepted(parsed).withColumnRenamed("line_id", "row_id")
-    warehouse.staging().append_once(records, INGEST, number)
+    staging = warehouse.staging()
+    records = as_staging_rows(lines.accepted(parsed), staging, first_id=0)
+    staging.append_once(records, INGEST, number)
 
 
 def stream_scd_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -50,7 +53,15 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     seen.append_once(merge.daily_snapshots(batch), MERGE, number)
     table, appids = warehouse.versions(), batch.select("appid").distinct()
     snapshots = merge.daily_snapshots(seen.read()).join(appids, "appid", "semi")
-    start = lookup_join(table.at(1).read(), appids, ["appid"], "semi", spread_by="version_id")
-    start = materialize(start)
+    all_at_start = _as_first_seen(warehouse, table).read()
+    start = materialize(lookup_join(all_at_start, appids, ["appid"], "semi", spread_by="version_id"))
     changes = merge.changes_of_backlog(snapshots, start, table.read())
     replace_games(table, materialize(merge.apply_changes(start, changes)))
+
+
+def _as_first_seen(warehouse: Warehouse, table: Table) -> Table:
+    """The versioned table as the stream's first batch found it. From then on the stream owns it."""
+    notes = Folder(warehouse.spark, f"{warehouse.root}/state/{MERGE}_start")
+    if not notes.names():
+        notes.create("revision", str(table.revision.number))
+    return table.at(int(notes.read("revision")))
