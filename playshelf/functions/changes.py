@@ -7,32 +7,32 @@ compared as comma-joined text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import any_of, names_where
 from playshelf.schemas import ATTRIBUTES, TEXT_LIST
 
 
 def comparable_state(sort_tags: bool = True) -> Column:
     """A row's attributes as one struct, in the form in which they are compared."""
 
-    def comparable(name: str) -> Column | str:
+    def comparable(name: str) -> str:
         if ATTRIBUTES[name] != TEXT_LIST:
             return name
-        items = F.sort_array(name) if name == "tags" and sort_tags else name
-        return F.concat_ws(",", items).alias(name)
+        items = "sort_array(tags)" if name == "tags" and sort_tags else name
+        return f"concat_ws(',', {items}) AS {name}"
 
-    return F.struct([comparable(name) for name in ATTRIBUTES])
+    return F.expr(f"struct({', '.join(map(comparable, ATTRIBUTES))})")
 
 
-def differs(old: Column, new: Column) -> Column:
-    """Whether two comparable states differ; false if either is null."""
-    return any_of(old[name] != new[name] for name in ATTRIBUTES)
+def differs(old: str, new: str) -> Column:
+    """Whether the comparable states in two columns differ; false if either is null."""
+    return F.expr(differs_sql(old, new))
 
 
-def changed_columns(old: Column, new: Column) -> Column:
-    """The sorted names of the attributes in which two comparable states differ."""
-    return names_where({name: old[name] != new[name] for name in ATTRIBUTES})
+def differs_sql(old: str, new: str) -> str:
+    unequal = " OR ".join(f"{old}.{name} <> {new}.{name}" for name in ATTRIBUTES)
+    return f"coalesce({unequal}, false)"
 
 
-def without_negative_zero(name: str, value: Column) -> Column:
-    """An attribute's value, ready for a digest: -0.0 equals 0.0 but is spelled differently."""
-    return value + 0.0 if ATTRIBUTES[name].typeName() == "double" else value
+def changed_columns(old: str, new: str) -> Column:
+    """The sorted names of the attributes in which the comparable states in two columns differ."""
+    names = (f"IF({old}.{name} <> {new}.{name}, '{name}', NULL)" for name in sorted(ATTRIBUTES))
+    return F.expr(f"array_compact(array({', '.join(names)}))")

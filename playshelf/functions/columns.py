@@ -54,8 +54,13 @@ def row_count(rows: DataFrame) -> Column:
 
 
 def digest(*values: Column | str) -> Column:
-    """A 20-byte stand-in for `values`, to group or join on them without shuffling them."""
-    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, 20)
+    """A 128-bit stand-in for `values`, to group or join on them without shuffling them.
+
+    The hash function skips nulls and runs lists together, so a null flag follows every value.
+    """
+    flagged = F.struct([part for value in values for part in (value, F.isnull(value))])
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), flagged)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))
 
 
 def row_hash(rows: DataFrame) -> Column:

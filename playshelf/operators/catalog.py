@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.columns import once
 from playshelf.functions.json_values import JsonField, parse_value
-from playshelf.operators.relational import Numbered, number_sorted
+from playshelf.operators.relational import Numbered, number_sorted, stacked
 
 
 def _entries(document: Column) -> Column:
@@ -44,7 +44,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 def reconcile(listed: DataFrame, versions: DataFrame) -> DataFrame:
     """Class every id as 'new' (only listed), 'known' or 'delisted' (only stored)."""
-    sightings = listed.unionByName(versions.select("appid", "is_active"), allowMissingColumns=True)
+    sightings = stacked(listed, versions.select("appid", "is_active"))
     status = (
         F.when(F.count("is_active") == 0, "new")
         .when(F.count("pos") == 0, "delisted")
@@ -62,7 +62,7 @@ def reconcile(listed: DataFrame, versions: DataFrame) -> DataFrame:
 def staleness(versions: DataFrame, staged: DataFrame, today: date) -> DataFrame:
     """A histogram of the stored games by the whole weeks since they were last recorded."""
     stored = versions.select("appid", F.col("valid_from").alias("load_date"), "is_active")
-    sightings = stored.unionByName(staged.select("appid", "load_date"), allowMissingColumns=True)
+    sightings = stacked(stored, staged.select("appid", "load_date"))
     games = sightings.groupBy("appid").agg(
         F.max("load_date").alias("last_seen"), F.max("is_active").alias("has_active")
     )

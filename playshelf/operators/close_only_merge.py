@@ -2,33 +2,39 @@
 
 It reads all of staging every time and inserts only games that the table has never seen. It is
 kept so that tables written this way can be reproduced, and their conflicts explained.
-"""
 
-from functools import reduce
-from operator import add
+Redelivered copies of a staged row count once. They are dropped after the joins, when the rows
+are narrow or few.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import comparable_state, differs, without_negative_zero
-from playshelf.functions.columns import digest
+from playshelf.concurrency import together
+from playshelf.functions.changes import comparable_state, differs
+from playshelf.functions.columns import digest, once
 from playshelf.operators.merge import Changes, as_open_versions, with_version_ids
+from playshelf.operators.quality import distinct_rows
 from playshelf.operators.relational import lookup_join
 from playshelf.schemas import ATTRIBUTES
 from playshelf.settings import DIRECT_COMPARISONS
 from playshelf.sources.scratch import materialize
 
+# A game, the attributes that a version of it knows, and those of them that a staged row knows too.
+VIEW = ("appid", "known", "shared")
+
 
 def close_only_changes(staged: DataFrame, versions: DataFrame) -> Changes:
-    """The changes that all `staged` rows, one per `row_id`, make; the report lists conflicts."""
-    sources = materialize(closing_sources(staged, versions))
+    """The changes that all `staged` rows make; the report lists the conflicts."""
     stored_ids = versions.select("appid").distinct()
-    unseen = lookup_join(staged, stored_ids, ["appid"], "anti", spread_by="row_id")
-    return Changes(
-        closings=sources.select("version_id", F.col("first_date").alias("closed_on")),
-        openings=materialize(as_open_versions(with_version_ids(unseen, versions))),
-        report=conflicts(sources),
+    unseen = distinct_rows(lookup_join(staged, stored_ids, ["appid"], "anti", spread_by="row_id"))
+    sources, openings = together(
+        staged.sparkSession,
+        lambda: materialize(closing_sources(staged, versions)),
+        lambda: materialize(as_open_versions(with_version_ids(unseen, versions))),
     )
+    closings = sources.select("version_id", F.col("first_date").alias("closed_on"))
+    return Changes(closings, openings, conflicts(sources))
 
 
 def conflicts(sources: DataFrame) -> DataFrame:
@@ -49,18 +55,22 @@ def closing_sources(staged: DataFrame, versions: DataFrame) -> DataFrame:
     crowded = active.groupBy("appid").count().where(F.col("count") > limit).select("appid")
     if crowded.isEmpty():
         return _by_comparison(rows, active)
+    crowded = materialize(crowded)
     few = lookup_join(active, crowded, ["appid"], "anti", spread_by="version_id")
     many = lookup_join(active, crowded, ["appid"], "semi", spread_by="version_id")
-    return _by_comparison(rows, few).unionByName(_by_subtraction(rows, materialize(many)))
+    their_rows = distinct_rows(lookup_join(rows, crowded, ["appid"], "semi", spread_by="row_id"))
+    counted = _by_subtraction(materialize(their_rows), materialize(many))
+    return _by_comparison(rows, few).unionByName(counted)
 
 
 def _by_comparison(rows: DataFrame, active: DataFrame) -> DataFrame:
     return (
         lookup_join(rows, active, ["appid"], "inner", spread_by="row_id")
-        .where(differs(F.col("stored"), F.col("staged")))
+        .withColumn("closes", once(differs("stored", "staged")))
+        .where("closes")
         .groupBy("version_id", "appid")
         .agg(
-            F.count("*").alias("n_sources"),
+            F.count_distinct("row_id").alias("n_sources"),
             F.min("load_date").alias("first_date"),
             F.max("load_date").alias("last_date"),
         )
@@ -70,42 +80,31 @@ def _by_comparison(rows: DataFrame, active: DataFrame) -> DataFrame:
 def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
     """Count the rows that differ from a version as all rows minus those that agree with it.
 
-    Two states agree if they are equal on the attributes that both know. For one pattern of
-    known attributes, that is an equality of digests, which a join can find.
+    Two states agree if they are equal on the attributes that both know. Within one `VIEW`, that
+    is an equality of digests, which a join can find.
     """
-    view = ["appid", "known", "shared"]
-    active = active.withColumn("known", _known(F.col("stored")))
+    active = active.withColumn("known", _known("stored"))
     patterns = active.select("appid", "known").distinct()
     tallies = materialize(
         lookup_join(rows, patterns, ["appid"], "inner", spread_by="row_id")
-        .withColumn("shared", F.col("known").bitwiseAND(_known(F.col("staged"))))
-        .groupBy(*view, "load_date", _shared_digest(F.col("staged")).alias("values"))
+        .withColumn("shared", F.col("known").bitwiseAND(_known("staged")))
+        .groupBy(*VIEW, "load_date", _shared_digest("staged").alias("values"))
         .count()
     )
-    # A day holds a differing row unless all its rows have the version's own values.
-    days = tallies.groupBy(*view, "load_date").agg(
-        F.sum("count").alias("count"), F.when(F.count("*") == 1, F.max("values")).alias("unanimous")
-    )
-    calendars = days.groupBy(*view).agg(
-        F.sum("count").alias("n_rows"),
-        F.collect_list(F.struct("load_date", "unanimous")).alias("days"),
-    )
-    differing_days = F.filter("days", lambda day: ~day["unanimous"].eqNullSafe(F.col("values")))
+
+    def differing_day(end: str) -> Column:
+        agrees_with_all = F.col(f"{end}.unanimous") == F.col("values")
+        return F.when(agrees_with_all, F.col(f"{end}_other")).otherwise(F.col(f"{end}.load_date"))
+
     compared = materialize(
-        lookup_join(active, calendars, ["appid", "known"], "inner", spread_by="version_id")
-        .withColumn("values", _shared_digest(F.col("stored")))
-        .select(
-            "version_id",
-            *view,
-            "values",
-            "n_rows",
-            F.array_min(differing_days["load_date"]).alias("first_date"),
-            F.array_max(differing_days["load_date"]).alias("last_date"),
-        )
+        lookup_join(active, _view_ends(tallies), ["appid", "known"], "inner", spread_by="version_id")
+        .withColumn("values", _shared_digest("stored"))
+        .withColumns({"first_date": differing_day("first"), "last_date": differing_day("last")})
+        .select("version_id", *VIEW, "values", "n_rows", "first_date", "last_date")
     )
-    agreeing = tallies.groupBy(*view, "values").agg(F.sum("count").alias("n_agreeing"))
+    agreeing = tallies.groupBy(*VIEW, "values").agg(F.sum("count").alias("n_agreeing"))
     return (
-        lookup_join(compared, agreeing, [*view, "values"], "left", spread_by="version_id")
+        lookup_join(compared, agreeing, [*VIEW, "values"], "left", spread_by="version_id")
         .groupBy("version_id", "appid")
         .agg(
             F.sum(F.col("n_rows") - F.coalesce("n_agreeing", F.lit(0))).alias("n_sources"),
@@ -116,17 +115,40 @@ def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
-def _known(state: Column) -> Column:
-    """A bit mask of the attributes that are not null."""
-    bits = (state[name].isNotNull().cast("int") * 2**bit for bit, name in enumerate(ATTRIBUTES))
-    return reduce(add, bits)
+def _view_ends(tallies: DataFrame) -> DataFrame:
+    """Per view: its `n_rows`, and its `first` and `last` day, with their values if `unanimous`.
+
+    For a version with just those values, the first or last day that differs is `<end>_other`.
+    """
+    days = tallies.groupBy(*VIEW, "load_date").agg(
+        F.sum("count").alias("count"), F.when(F.count("*") == 1, F.max("values")).alias("unanimous")
+    )
+    day = F.struct("load_date", "unanimous")
+    views = days.groupBy(*VIEW).agg(
+        F.sum("count").alias("n_rows"),
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+        F.collect_list(day).alias("days"),
+    )
+
+    def days_unlike(end: str) -> Column:
+        values = F.col(f"{end}.unanimous")
+        return F.filter("days", lambda other: ~other["unanimous"].eqNullSafe(values))["load_date"]
+
+    return views.select(
+        *views.drop("days").columns,
+        F.array_min(days_unlike("first")).alias("first_other"),
+        F.array_max(days_unlike("last")).alias("last_other"),
+    )
 
 
-def _shared_digest(state: Column) -> Column:
-    """A digest of the attributes whose bit is set in the column `shared`."""
+def _known(state: str) -> Column:
+    """A bit mask of the state's attributes that are not null."""
+    bits = (f"IF({state}.{name} IS NULL, 0, {2**bit})" for bit, name in enumerate(ATTRIBUTES))
+    return F.expr(" + ".join(bits))
 
-    def if_shared(bit: int, name: str) -> Column:
-        is_shared = F.col("shared").bitwiseAND(2**bit) != 0
-        return F.when(is_shared, without_negative_zero(name, state[name])).alias(name)
 
-    return digest(*[if_shared(bit, name) for bit, name in enumerate(ATTRIBUTES)])
+def _shared_digest(state: str) -> Column:
+    """A digest of the state's attributes whose bit is set in the column `shared`."""
+    if_shared = "IF(getbit(shared, {}) = 1, {}.{}, NULL)".format
+    return digest(*[F.expr(if_shared(bit, state, name)) for bit, name in enumerate(ATTRIBUTES)])

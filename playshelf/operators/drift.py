@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.json_values import json_type, members_of
 from playshelf.operators.payloads import with_verdict
+from playshelf.operators.relational import stacked
 from playshelf.sources.scratch import materialize
 
 
@@ -39,10 +40,10 @@ def _missing_keys(shapes: DataFrame, keys: DataFrame) -> DataFrame:
             F.collect_set("load_date").alias("days"),
         )
     ).scalar()
-    evidence = (
-        keys.select("payload_key", "count")
-        .unionByName(always_present("appid").drop("count"), allowMissingColumns=True)
-        .unionByName(always_present("load_date").drop("count"), allowMissingColumns=True)
+    evidence = stacked(
+        keys.select("payload_key", "count"),
+        always_present("appid").drop("count"),
+        always_present("load_date").drop("count"),
     )
     covered = evidence.groupBy("payload_key").agg(
         F.sum("count").alias("responses"),

@@ -1,4 +1,4 @@
-"""Dense term vectors by latent semantic analysis: a truncated SVD of the TF-IDF matrix."""
+"""Dense vectors of terms and games: learned by a truncated SVD of the weights, or pretrained."""
 
 from collections.abc import Iterator
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.vector_kernels import Vectors, in_blocks
 from playshelf.operators.term_sums import sum_over_vectors
+from playshelf.operators.tfidf import normalized
 
 # Iteration stops when a pass adds less than this share to the captured sum of squares.
 MIN_GAIN = 0.01
@@ -49,6 +50,29 @@ def embed(vectors: DataFrame, term_vectors: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(project, "id bigint, embedding array<double>")
 
 
+def as_searchable(embedded: DataFrame) -> DataFrame:
+    """Embeddings as unit-length vectors whose terms are the dimensions; a zero one is empty."""
+    is_zero = F.forall("embedding", lambda value: value == 0)
+    weights = F.when(is_zero, F.array()).otherwise(F.col("embedding"))
+    vectors = embedded.select("id", weights.alias("weights"))
+    return normalized(vectors.withColumn("terms", F.transform("weights", lambda _, place: place)))
+
+
+def matrix_by_term(word_vectors: DataFrame, vocabulary: DataFrame) -> np.ndarray:
+    """The `embedding` of each vocabulary term as a row of a matrix; zeros if it has none.
+
+    However many words the vectors cover, only one row per vocabulary term is collected.
+    """
+    known = word_vectors.join(F.broadcast(vocabulary), "term").groupBy("rank").agg(F.min("embedding"))
+    by_rank, n_terms = dict(known.collect()), vocabulary.count()
+    if n_terms and not by_rank:
+        raise ValueError("the word vectors cover none of the vocabulary's terms")
+    matrix = np.zeros((n_terms, max(map(len, by_rank.values()), default=0)))
+    for rank, embedding in by_rank.items():
+        matrix[rank - 1] = embedding
+    return matrix
+
+
 def rows_by_term(matrix: np.ndarray, vocabulary: DataFrame, name: str) -> DataFrame:
     """A matrix that has a row per vocabulary term, as rows of `term` and the array `name`."""
     rows = pa.table(
@@ -57,7 +81,8 @@ def rows_by_term(matrix: np.ndarray, vocabulary: DataFrame, name: str) -> DataFr
             name: pa.array(list(matrix), pa.list_(pa.float64())),
         }
     )
-    return vocabulary.join(vocabulary.sparkSession.createDataFrame(rows), "rank").select("term", name)
+    by_rank = vocabulary.sparkSession.createDataFrame(rows)
+    return vocabulary.join(by_rank, "rank").select("term", name)
 
 
 def _gram_times(vectors: DataFrame, basis: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playshelf.functions.columns import digest
 from playshelf.functions.vector_kernels import smallest_connected, spanning_links, split_tile
 from playshelf.operators.relational import lookup_join
-from playshelf.operators.tiles import term_tiles
+from playshelf.operators.tiles import for_each_tile, term_tiles
 from playshelf.settings import TASK_EDGES
 from playshelf.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def links(vectors: DataFrame, threshold: float) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         return spanning_links(*split_tile(tile))
 
-    return tiles.groupBy("tile").applyInArrow(link_tile, "a bigint, b bigint")
+    return for_each_tile(tiles, link_tile, "a bigint, b bigint")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import without_negative_zero
 from playshelf.functions.columns import all_of, digest
 from playshelf.operators.temporal import by_start_date, one_version_per_day
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION
@@ -57,10 +56,7 @@ def compact(versions: DataFrame) -> DataFrame:
     Chains are found on narrow rows in two steps, so that no task sees all rows of a huge game:
     inside slices of bounded size, and then among the pieces at the slices' two ends.
     """
-    values = [
-        without_negative_zero(name, F.sort_array(name) if name == "tags" else F.col(name)).alias(name)
-        for name in ATTRIBUTES
-    ]
+    values = [F.sort_array(name) if name == "tags" else name for name in ATTRIBUTES]
     width = COMPACTION_SLICE.get(versions.sparkSession)
     rows = versions.select(
         "appid",

@@ -5,12 +5,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.changes import changed_columns, comparable_state, differs
-from playshelf.functions.columns import any_of, bind, once
+from playshelf.functions.changes import changed_columns, comparable_state, differs, differs_sql
+from playshelf.functions.columns import any_of, once
 from playshelf.operators.relational import latest, lookup_join
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION, TEXT_LIST, VERSION
 from playshelf.sources.scratch import materialize
 
+# Folds a game's sorted `days` into those that differ from the state then open, at first `current`.
+OPENING_DAYS = f"""
+    aggregate(days, slice(days, 1, 0), (opened, day) -> IF(
+        exists(
+            array(coalesce(try_element_at(opened, -1).state, current)),
+            state -> state IS NULL OR {differs_sql("state", "day.state")}
+        ),
+        array_append(opened, day),
+        opened
+    ))
+"""
+
 
 class Changes(NamedTuple):
     """What a merge does to the versioned table.
@@ -33,18 +45,25 @@ def daily_snapshots(staged: DataFrame) -> DataFrame:
 def with_stored_state(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     """Add what the table knows of each snapshot's game: `is_stored`, `current` and `is_late`.
 
-    `current` is the comparable state of the newest active version, if there is one. A snapshot
-    is late if the game's recorded history already reaches past its date.
+    `current` is the comparable state of the newest active version, if there is one, and `state`
+    is the snapshot's own. A snapshot is late if the game's history already reaches past its date.
     """
-    stored = versions.groupBy("appid").agg(
-        F.max("valid_from").alias("last_start"),
-        F.max("valid_to").alias("last_end"),
-        F.max_by(comparable_state(), F.when(F.col("is_active"), F.col("version_id"))).alias("current"),
+    # Closed rows lose their attributes before the aggregate sorts them.
+    if_active = F.when(F.col("is_active"), F.struct("version_id", comparable_state().alias("state")))
+    stored = (
+        versions.select("appid", "valid_from", "valid_to", once(if_active).alias("active"))
+        .groupBy("appid")
+        .agg(
+            F.max("valid_from").alias("last_start"),
+            F.max("valid_to").alias("last_end"),
+            F.max("active")["state"].alias("current"),
+        )
     )
     day = F.col("load_date")
     return snapshots.join(stored, "appid", "left").select(
         *snapshots.columns,
         "current",
+        comparable_state().alias("state"),
         F.isnotnull("last_start").alias("is_stored"),
         any_of([day <= F.col("last_start"), day < F.col("last_end")]).alias("is_late"),
     )
@@ -60,16 +79,17 @@ def classify(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     )
     return (
         with_stored_state(snapshots, versions)
-        .withColumn("changed_columns", changed_columns(F.col("current"), comparable_state()))
+        .withColumn("changed_columns", changed_columns("current", "state"))
         .select("appid", "load_date", status.alias("status"), "changed_columns")
     )
 
 
 def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
     """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
-    opens = F.isnull("current") | differs(F.col("current"), comparable_state())
+    opens = F.isnull("current") | differs("current", "state")
     judged = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
-    kept = materialize(with_version_ids(judged.where("is_late or opens").drop("current"), versions))
+    notable = judged.where("is_late or opens").drop("current", "state")
+    kept = materialize(with_version_ids(notable, versions))
     openings = as_open_versions(kept.where(~F.col("is_late")))
     closings = openings.select("appid", F.col("valid_from").alias("closed_on"))
     return Changes(closings, openings, _late(kept))
@@ -105,9 +125,7 @@ def build_history(observations: DataFrame) -> DataFrame:
     games = observations.groupBy("appid").agg(
         F.sort_array(F.collect_list(observation)).alias("days"), current.alias("current")
     )
-    opened = games.select(
-        "appid", F.inline(F.aggregate("days", F.slice("days", 1, 0), _open_if_changed))
-    )
+    opened = games.select("appid", F.inline(F.expr(OPENING_DAYS)))
     valid_to = F.lead("load_date").over(Window.partitionBy("appid").orderBy("load_date"))
     return opened.select(
         "appid",
@@ -179,12 +197,6 @@ def without_version_id(versions: DataFrame) -> DataFrame:
     return versions.select(VERSION.names)
 
 
-def _open_if_changed(opened: Column, day: Column) -> Column:
-    current = F.coalesce(F.try_element_at(opened, F.lit(-1))["state"], "current")
-    opens = bind(current, lambda state: state.isNull() | differs(state, day["state"]))
-    return F.when(opens, F.array_append(opened, day)).otherwise(opened)
-
-
 def _with_closing_dates(versions: DataFrame, changes: Changes, how: str) -> DataFrame:
     keys = [name for name in changes.closings.columns if name != "closed_on"]
     active = versions.where("is_active")

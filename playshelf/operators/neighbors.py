@@ -1,15 +1,17 @@
-"""Top-k cosine search among unit-length sparse vectors with non-negative weights.
+"""Top-k cosine search among unit-length sparse vectors.
 
 Candidates have an `id`, `terms` and `weights`. Queries have a `key` of any type, `terms`,
 `weights` and the number of results they want, `depth`. A query may name a candidate to leave
 out as `own_id`, and a `floor` below which scores are of no interest.
 
 Results are rows of `key`, `rank`, `id` and `score`. They are ordered by the score rounded to
-9 decimals and then by id, and candidates that score 0 count like any other.
+9 decimals and then by id, and candidates that score 0 count like any other. Those that score
+below 0 are left out.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +27,8 @@ from playshelf.functions.vector_kernels import (
     in_blocks,
     split_tile,
 )
-from playshelf.operators.relational import lookup_join, use_all_cores
-from playshelf.operators.tiles import signature_tiles, term_tiles
+from playshelf.operators.relational import lookup_join, stacked, use_all_cores
+from playshelf.operators.tiles import for_each_tile, signature_tiles, term_tiles
 from playshelf.schemas import BIGINT, DOUBLE, schema_of
 from playshelf.settings import BROADCAST_ENTRIES
 from playshelf.sources.scratch import materialize
@@ -36,6 +38,7 @@ FLOOR_ORDERINGS = range(2)
 # The approximate search adds orderings in these steps, and checks its recall on this many queries.
 ORDERING_STEPS = (range(0, 10), range(10, 16), range(16, 28), range(28, 52), range(52, 100))
 RECALL_SAMPLE_SIZE = 1000
+RECALL = 0.95
 
 
 def score_ticks(score: str = "score") -> Column:
@@ -56,8 +59,9 @@ def ranked(matches: DataFrame, depth: Column) -> DataFrame:
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = None) -> DataFrame:
-    """The exact best candidates of every query. `candidates` should be stored or materialized.
+    """The exact best candidates of every query, for weights that are not negative.
 
+    `candidates` are read several times, so they should be stored or materialized.
     `limits` maps a column that both sides have to the test that a candidate's value must pass
     against the query's, such as `{"price": numpy.less_equal}`.
 
@@ -65,24 +69,26 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
     a cheap first pass has shown which score each of them can count on.
     """
     search = _Search(queries, candidates, dict(limits or {}))
-    if search.fits_broadcast:
-        return search.scan()
+    if search.n_scans <= 1:
+        return search.scan(search.asked)
     likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
     return search.results(search.exact_matches(likely))
 
 
-def approximate_nearest(queries: DataFrame, candidates: DataFrame, recall: float) -> DataFrame:
-    """Near-best candidates, with true scores. For few queries, the exact scan is the cheapest way.
+def approximate_nearest(
+    queries: DataFrame, candidates: DataFrame, limits: Limits | None = None, recall: float = RECALL
+) -> DataFrame:
+    """Near-best candidates with their true scores, for weights of any sign.
 
     Every signature ordering costs linear time. Orderings are added until a fixed sample, whose
     exact answers are known, gets the share `recall` of results as good as those. Should that
-    never happen, the exact join finishes the work.
+    never happen, exact scans finish the work. Few queries go to one such scan straight away.
     """
-    search = _Search(queries, candidates, {})
-    if search.fits_broadcast:
-        return search.scan()
-    sample = queries.orderBy(F.xxhash64("key"), "key").limit(RECALL_SAMPLE_SIZE)
-    exact = nearest(sample, candidates).groupBy("key").agg(
+    search = _Search(queries, candidates, dict(limits or {}))
+    if search.n_scans <= 1:
+        return search.scan(search.asked)
+    sample = search.asked.orderBy(F.xxhash64("key"), "key").limit(RECALL_SAMPLE_SIZE)
+    exact = search.scan(sample).groupBy("key").agg(
         F.count("*").alias("n_wanted"), (F.min("score") - SLACK).alias("good_enough")
     )
     standard = F.broadcast(materialize(exact))
@@ -94,7 +100,8 @@ def approximate_nearest(queries: DataFrame, candidates: DataFrame, recall: float
         sampled = search.results(matches, only=standard).join(standard, "key")
         if sampled.where("score >= good_enough").count() >= recall * n_wanted:
             return search.results(matches)
-    return search.results(search.exact_matches(matches))
+    share = F.pmod(F.xxhash64("key"), search.n_scans)
+    return stacked(*[search.scan(search.asked.where(share == n)) for n in range(search.n_scans)])
 
 
 class _Search:
@@ -109,21 +116,22 @@ class _Search:
         self._limits = limits
         self._vector = ("terms", "weights", *limits)
         self._candidates = candidates.select("id", *self._vector)
-        self._asked = materialize(self._with_defaults(queries))
-        n_entries, self._deepest = self._asked.agg(total(F.size("terms") + 1), F.max("keep")).first()
-        self.fits_broadcast = n_entries <= BROADCAST_ENTRIES.get(queries.sparkSession)
-
-    def scan(self) -> DataFrame:
-        """The results, from the best matches within each partition of the unshuffled candidates."""
-        context = self._asked.sparkSession.sparkContext
-        shared = context.broadcast(self._asked.toArrow().combine_chunks())
+        self.asked = materialize(self._with_defaults(queries))
+        sizes = self.asked.agg(total(F.size("terms") + 1), F.max("keep"))
+        n_entries, self._deepest = sizes.first()
+        # The broadcasts of the permitted size that all queries would fill.
+        self.n_scans = ceil(n_entries / max(1, BROADCAST_ENTRIES.get(queries.sparkSession)))
+
+    def scan(self, few: DataFrame) -> DataFrame:
+        """The results for a bounded part of `asked`, from the best matches in each partition."""
+        shared = few.sparkSession.sparkContext.broadcast(few.toArrow().combine_chunks())
         limits, echo = self._limits, ["key", "own_id", "depth"]
 
         def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from best_matches(shared.value, in_blocks(batches), limits, echo).to_batches()
 
         candidates = use_all_cores(self._candidates)
-        return _results(candidates.mapInArrow(search_partition, _match_schema(self._asked, echo)))
+        return _results(candidates.mapInArrow(search_partition, _match_schema(self.asked, echo)))
 
     def likely_matches(self, orderings: Sequence[int], known: DataFrame | None = None) -> DataFrame:
         """The best among the `known` matches and those that these signature orderings find."""
@@ -143,13 +151,11 @@ class _Search:
         emptied = points.where(F.size("terms") > 0).withColumns(no_entries)
         unfilled = emptied.where(F.col("floor") <= SLACK).drop("id")
         fillers = self._first_copies(emptied.where(F.isnotnull("id")).drop("floor"), self._limits)
-        for extra in (unfilled, fillers.drop("copy")):
-            points = points.unionByName(extra, allowMissingColumns=True)
-        return _best(self._search_tiles(term_tiles(points)))
+        return _best(self._search_tiles(term_tiles(stacked(points, unfilled, fillers.drop("copy")))))
 
     def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Hand each point's matches back to its queries, or only to those whose key is in `only`."""
-        askers = self._asked.select("key", "own_id", "depth", digest(*self._vector).alias("point"))
+        askers = self.asked.select("key", "own_id", "depth", digest(*self._vector).alias("point"))
         if only is not None:
             askers = askers.join(only, "key", "semi")
         lists = matches.select(F.col("key").alias("point"), "id", "score")
@@ -169,8 +175,8 @@ class _Search:
         """The distinct queries and the useful candidates. A query rides on its vector's first copy."""
         key = digest(*self._vector)
         candidates = self._first_copies(self._candidates.withColumn("key", key), ["key"])
-        queries = self._asked.withColumns({"key": key, "copy": F.lit(1)})
-        points = candidates.unionByName(queries, allowMissingColumns=True).groupBy("key", "copy")
+        queries = self.asked.withColumns({"key": key, "copy": F.lit(1)})
+        points = stacked(candidates, queries).groupBy("key", "copy")
         return materialize(
             points.agg(
                 *[F.first(name).alias(name) for name in self._vector],
@@ -198,7 +204,7 @@ class _Search:
         def search_tile(tile: pa.Table) -> pa.Table:
             return best_matches(*split_tile(tile), limits, echo)
 
-        return tiles.groupBy("tile").applyInArrow(search_tile, _match_schema(tiles, echo))
+        return for_each_tile(tiles, search_tile, _match_schema(tiles, echo))
 
 
 def _match_schema(queries: DataFrame, echo: list[str]) -> StructType:

@@ -1,6 +1,7 @@
 """Relational building blocks that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from playshelf.sources.scratch import estimated_bytes, materialize
+from playshelf.sources.scratch import input_bytes, materialize
 
 # Keys beyond the hottest thousand hold under a thousandth of the rows each, and join unsalted.
 MAX_HOT_KEYS = 1000
@@ -27,6 +28,14 @@ class Numbered(NamedTuple):
     total: int
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all `parts`, with nulls in the columns that a part lacks.
+
+    Aggregating them per key does the work of an outer join, but reduces before the shuffle.
+    """
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -92,7 +101,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """At most `MAX_HOT_KEYS` rows of a `hot_key` and the `n_tasks` it needs; None if none is hot."""
     spark = rows.sparkSession
-    if estimated_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
+    if input_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
         return None
     rows_per_task = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)

@@ -1,13 +1,15 @@
 """Keep and study the precomputed lists of similar games: rows of `key`, `rank`, `id`, `score`."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.functions.columns import total
 from playshelf.operators.neighbors import as_queries, nearest, ranked, score_ticks
+from playshelf.operators.relational import lookup_join, stacked
 from playshelf.operators.tfidf import Model, restricted
 from playshelf.sources.scratch import materialize
 
@@ -26,13 +28,16 @@ def refreshed_lists(lists: DataFrame, vectors: DataFrame, moved: DataFrame, dept
     the moved games can enter the list, and only by reaching its last score.
     """
     moved_ids = moved.select("id")
-    outdated = lists.join(moved_ids, "id", "semi").select("key").union(moved_ids)
-    standing = materialize(lists.join(outdated, "key", "anti"))
+    listing_moved = lookup_join(lists, moved_ids, ["id"], "semi", spread_by="key").select("key")
+    standing = materialize(lists.join(listing_moved.union(moved_ids), "key", "anti"))
     floors = standing.groupBy(F.col("key").alias("id")).agg(
         F.when(F.count("*") == depth, F.min("score")).otherwise(0.0).alias("floor")
     )
-    challengers = nearest(as_queries(vectors.join(floors, "id"), depth), moved)
-    afresh = nearest(as_queries(vectors.join(floors, "id", "anti"), depth), vectors)
+    challengers, afresh = together(
+        lists.sparkSession,
+        lambda: nearest(as_queries(vectors.join(floors, "id"), depth), moved),
+        lambda: nearest(as_queries(vectors.join(floors, "id", "anti"), depth), vectors),
+    )
     return ranked(standing.unionByName(challengers), F.lit(depth)).unionByName(afresh)
 
 
@@ -46,8 +51,7 @@ def coverage(lists: DataFrame, ids: DataFrame) -> DataFrame:
         .select(F.explode("pair").alias("id"), F.lit(True).alias("mutual"))
     )
     return (
-        ids.unionByName(listings.select("id", "rank"), allowMissingColumns=True)
-        .unionByName(mutual, allowMissingColumns=True)
+        stacked(ids, listings.select("id", "rank"), mutual)
         .groupBy("id")
         .agg(
             F.count("rank").alias("times_recommended"),
@@ -65,36 +69,33 @@ def compare_vocabulary_sizes(
     `model` is materialized and fitted with the greatest size, `totals` are the counts of all
     terms, and the lists are those of the distinct `probe_ids`.
     """
-    size = F.col("max_features")
+    spark, size = probe_ids.sparkSession, F.col("max_features")
     every_size = F.explode(F.lit(list(sizes))).alias("max_features")
     probes = materialize(model.vectors.join(probe_ids, "id", "semi"))
 
     def neighbors_under(limit: int) -> DataFrame:
-        found = nearest(as_queries(restricted(probes, limit), depth), restricted(model.vectors, limit))
+        queries = as_queries(restricted(probes, limit), depth)
+        found = nearest(queries, restricted(model.vectors, limit))
         return found.withColumn("max_features", F.lit(limit))
 
     pairs = (
-        reduce(DataFrame.unionByName, map(neighbors_under, sizes))
+        stacked(*together(spark, *[partial(neighbors_under, limit) for limit in sizes]))
         .groupBy("key", "id")
         .agg(F.collect_set(size).alias("found_under"))
         .where(F.array_contains("found_under", max(sizes)))
-        .select(every_size, "found_under")
     )
-    evidence = (
-        probes.sparkSession.range(0, 1, numPartitions=1).select(every_size),
+    commonest_term = F.coalesce(F.get("terms", 0), F.lit(max(sizes)))
+    evidence = stacked(
+        spark.range(0, 1, numPartitions=1).select(every_size),
         model.vocabulary.select(every_size, "rank", "total_count").where(F.col("rank") <= size),
-        model.vectors.select(every_size, F.coalesce(F.get("terms", 0), F.lit(max(sizes))).alias("top")),
-        pairs,
+        model.vectors.select(every_size, commonest_term.alias("commonest_term")),
+        pairs.select(every_size, "found_under"),
     )
-    all_tokens = totals.select(F.sum("total_count")).scalar()
-    return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
-        .groupBy(size)
-        .agg(
-            F.count("rank").alias("n_terms"),
-            total("total_count").alias("token_share"),
-            F.count_if(F.col("top") >= size).alias("n_empty"),
-            F.avg(F.array_contains("found_under", size).cast("int")).alias("overlap"),
-        )
-        .withColumn("token_share", F.try_divide("token_share", all_tokens))
+    measured = evidence.groupBy(size).agg(
+        F.count("rank").alias("n_terms"),
+        total("total_count").alias("n_tokens"),
+        F.count_if(F.col("commonest_term") >= size).alias("n_empty"),
+        F.avg(F.array_contains("found_under", size).cast("int")).alias("overlap"),
     )
+    token_share = F.try_divide("n_tokens", totals.select(F.sum("total_count")).scalar())
+    return measured.select(size, "n_terms", token_share.alias("token_share"), "n_empty", "overlap")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import row_count, total
-from playshelf.operators.relational import lookup_join, number_sorted
+from playshelf.operators.relational import lookup_join, number_sorted, stacked
 from playshelf.sources.scratch import materialize
 
 FACETS = ("genre", "tags", "languages")
@@ -132,7 +132,7 @@ def price_owner_cube(games: DataFrame) -> DataFrame:
     )
     # An empty cell without bands makes the grand total appear even when there are no games.
     blank = games.sparkSession.range(0, 1, numPartitions=1).select()
-    rolled = cells.unionByName(blank, allowMissingColumns=True)
+    rolled = stacked(cells, blank)
     for band in bands:
         rolled = rolled.withColumn(band, F.explode(F.array_compact(F.array(band, F.lit("all")))))
     return rolled.groupBy(bands).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.changes import changed_columns, comparable_state
 from playshelf.functions.columns import total
-from playshelf.operators.relational import latest, lookup_join, number_sorted
+from playshelf.operators.relational import latest, lookup_join, number_sorted, stacked
 
 PRECEDENCE = ("valid_from", "version_id")
 PERIOD = ("appid", "version_id", "valid_from", "valid_to")
@@ -61,7 +61,7 @@ def differences(versions: DataFrame, old_day: date, new_day: date) -> DataFrame:
     return games.select(
         "appid",
         change.alias("change"),
-        changed_columns(F.col("old.state"), F.col("new.state")).alias("changed_columns"),
+        changed_columns("old.state", "new.state").alias("changed_columns"),
         F.col("old.version_id").alias("old_version_id"),
         F.col("new.version_id").alias("new_version_id"),
     ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
@@ -116,7 +116,7 @@ def answer_lookups(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     order = Window.partitionBy("appid").orderBy("day", F.isnull("event"))
     whole_game = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     answers = (
-        events.unionByName(questions, allowMissingColumns=True)
+        stacked(events, questions)
         .select(
             "appid",
             F.col("day").alias("as_of"),
@@ -169,8 +169,7 @@ def daily_totals(versions: DataFrame, first_day: date, last_day: date) -> DataFr
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day")
     )
     return (
-        sums.withColumn("day", F.explode(F.sequence("first", "last")))
-        .unionByName(calendar, allowMissingColumns=True)
+        stacked(sums.withColumn("day", F.explode(F.sequence("first", "last"))), calendar)
         .groupBy("day")
         .agg(
             *[total(name).alias(name) for name in ("n_games", "n_on_sale", "n_free")],

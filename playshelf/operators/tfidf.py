@@ -1,18 +1,24 @@
-"""TF-IDF vectors of documents that have an `id`, a `genre` list and a `tags` list.
+"""TF-IDF vectors of documents, which have an `id` and a list of `words`.
 
 A vector is the ascending array `terms` of vocabulary positions, the most frequent term being 0,
 and the array `weights`, which has unit length unless it is empty.
+
+MLlib applies the model but does not fit it: its vocabulary breaks ties at random, and its idf
+lacks the 1 that keeps a term of all documents from vanishing.
 """
 
 from typing import NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import row_count
 from playshelf.functions.text import feature_text, words
 
 VOCABULARY_SIZE = 5000
+# No real word is empty. Every document is given this one, so its count is that of the documents.
+MARKER = ""
 
 
 class Model(NamedTuple):
@@ -22,71 +28,76 @@ class Model(NamedTuple):
     vectors: DataFrame
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """How often each document has each word; one without words keeps a row with a null `term`."""
+def as_documents(games: DataFrame) -> DataFrame:
+    """Replace `genre` and `tags` by the `words` of their cleaned text."""
     text = feature_text(F.col("genre"), F.col("tags"))
-    occurrences = documents.select("id", F.explode_outer(words(text)).alias("term"))
-    return occurrences.groupBy("id", "term").agg(F.count("*").alias("tf"))
+    return games.withColumn("words", words(text)).drop("genre", "tags")
 
 
-def without_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return counts.where(F.isnotnull("term")).join(stop_words.toDF("term"), "term", "anti")
+def term_counts(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """How often each document has each word that is not a stop word."""
+    occurrences = documents.select("id", F.explode_outer("words").alias("term"))
+    counts = occurrences.groupBy("id", "term").agg(F.count("*").alias("tf"))
+    return _without(counts.where(F.isnotnull("term")), stop_words)
 
 
 def term_totals(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per term, its occurrences in all documents and the number of documents that have it."""
-    totals = word_counts(documents).groupBy("term").agg(
-        F.sum("tf").alias("total_count"), F.count("*").alias("doc_count")
+    all_and_distinct = F.array("words", F.array_distinct("words"))
+    totals = (
+        documents.select(F.posexplode(all_and_distinct).alias("is_distinct", "words"))
+        .select("is_distinct", F.explode("words").alias("term"))
+        .groupBy("term")
+        .agg(F.sum(1 - F.col("is_distinct")).alias("total_count"), F.sum("is_distinct").alias("doc_count"))
     )
-    return without_stop_words(totals, stop_words)
+    return _without(totals, stop_words)
 
 
 def fit_vocabulary(
     documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """The `size` most frequent terms, ranked from 1, with their smoothed idf."""
-    order = (F.desc("total_count"), "term")
-    # The unpartitioned window sees at most `size` rows.
+    marked = documents.withColumn("words", F.array_append("words", MARKER))
+    totals = term_totals(marked, stop_words.where(F.col("word") != MARKER))
+    order = (F.col("term") != MARKER, F.desc("total_count"), "term")
+    # The unpartitioned window sees only the marker and the `size` terms behind it.
+    ranking = Window.orderBy(*order)
+    n_documents = F.first("doc_count").over(ranking)
     return (
-        term_totals(documents, stop_words)
-        .orderBy(*order)
-        .limit(size)
+        totals.orderBy(*order)
+        .limit(size + 1)
         .select(
             "term",
-            F.row_number().over(Window.orderBy(*order)).alias("rank"),
+            (F.row_number().over(ranking) - 1).alias("rank"),
             "total_count",
             "doc_count",
-            (F.ln((1 + row_count(documents)) / (1 + F.col("doc_count"))) + 1).alias("idf"),
+            (F.ln((1 + n_documents) / (1 + F.col("doc_count"))) + 1).alias("idf"),
         )
+        .where("rank > 0")
     )
 
 
 def vectorize(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Every document's vector under a fitted vocabulary, and its `norm` before scaling."""
-    kept_terms = F.broadcast(vocabulary.select("term", "rank", "idf"))
-    entry = F.struct((F.col("rank") - 1).alias("term"), (F.col("tf") * F.col("idf")).alias("weight"))
-    raw = (
-        word_counts(documents)
-        .join(kept_terms, "term", "left")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("rank"), entry))).alias("entries"))
-        .select("id", F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))
+    """Replace `words` by the vector under a fitted vocabulary, and its `norm` before scaling.
+
+    The vocabulary, whose size is fixed, goes to every task, so documents are not shuffled.
+    """
+    fitted = vocabulary.select("rank", "term", "idf").toArrow().sort_by("rank").to_pydict()
+    # MLlib refuses an empty vocabulary; one that holds only the marker matches nothing.
+    terms, idf = fitted["term"] or [MARKER], DenseVector(fitted["idf"] or [1.0])
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="tf")
+    scaler = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="raw")
+    raw = F.unwrap_udt("raw")
+    weighted = scaler.transform(counter.transform(documents)).select(
+        *documents.drop("words").columns, raw["indices"].alias("terms"), raw["values"].alias("weights")
     )
-    return normalized(raw)
-
-
-def fit(documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> Model:
-    vocabulary = fit_vocabulary(documents, stop_words, size)
-    return Model(vocabulary, vectorize(documents, vocabulary))
-
-
-def length_of(weights: Column | str) -> Column:
-    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda squares, value: squares + value * value))
+    return normalized(weighted)
 
 
 def normalized(vectors: DataFrame) -> DataFrame:
     """Scale the non-zero `weights` to unit length, keeping their former length as `norm`."""
-    return vectors.withColumn("norm", length_of("weights")).withColumn(
+    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    return vectors.withColumn("norm", F.sqrt(squares)).withColumn(
         "weights", F.transform("weights", lambda weight: weight / F.col("norm"))
     )
 
@@ -104,3 +115,7 @@ def weights_by_term(model: Model) -> DataFrame:
     return entries.join(F.broadcast(names), "terms").select(
         "id", "term", F.col("weights").alias("weight"), "norm"
     )
+
+
+def _without(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return terms.join(stop_words.toDF("term"), "term", "anti")

@@ -4,11 +4,13 @@ Both take points: vectors (`terms`, `weights`) with a repeatable random number,
 with a `floor` is a query, one with an `id` is a candidate, and one row can be both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playshelf.functions.columns import bind
 from playshelf.functions.vector_kernels import SLACK
@@ -20,7 +22,7 @@ from playshelf.sources.scratch import materialize
 NO_TERM = -1
 # A signature is one integer that holds this many terms, of this many bits each.
 SIGNATURE_TERMS = 4
-TERM_BITS = 13
+TERM_BITS = 14
 
 
 def term_tiles(points: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
@@ -78,6 +80,17 @@ def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
     return lined_up.rows.withColumn("tile", tile).drop("place")
 
 
+def for_each_tile(
+    tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply `work` to every tile.
+
+    A tile costs far more than its bytes suggest, so Spark is kept from merging small partitions.
+    """
+    n_partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(n_partitions, "tile").groupBy("tile").applyInArrow(work, schema)
+
+
 def _parts(points: DataFrame, lowest_floor: float) -> DataFrame:
     """A row per point and `term`, with the `size` of its part and the roles that the part keeps."""
     size = F.coalesce(F.col("place") + 1, F.lit(0))
@@ -111,12 +124,16 @@ def _too_short(floor: Column) -> Column:
 
 
 def _signature(ordering: Column) -> Column:
-    """The ordering, then the first terms to finish a race at the speed of their squared weights."""
+    """The ordering, then the first terms to finish a race at the speed of their squared weights.
+
+    A term runs under another number if its weight is negative.
+    """
     base = 2**TERM_BITS
 
     def finish(term: Column, weight: Column) -> Column:
-        uniform = (F.pmod(F.xxhash64(term, ordering), 2**32) + 0.5) / 2**32
-        return F.floor(F.ln(-F.ln(uniform) / (weight * weight)) * 2**20) * base + term % base
+        runner = 2 * term + (weight < 0).cast("int")
+        uniform = (F.pmod(F.xxhash64(runner, ordering), 2**32) + 0.5) / 2**32
+        return F.floor(F.ln(-F.ln(uniform) / (weight * weight)) * 2**20) * base + runner % base
 
     def packed(finishes: Column) -> Column:
         places = (F.get(finishes, place) for place in range(SIGNATURE_TERMS))

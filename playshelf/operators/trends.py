@@ -107,7 +107,7 @@ def attribute_churn(versions: DataFrame) -> DataFrame:
         _series(versions.withColumn("state", comparable_state()), "state")
         .withColumn("old_state", _previous("state"))
         .where(F.isnotnull("old_state"))
-        .select("appid", changed_columns(F.col("old_state"), F.col("state")).alias("changed"))
+        .select("appid", changed_columns("old_state", "state").alias("changed"))
     )
     by_game = (
         steps.withColumn("attribute", F.explode_outer("changed"))

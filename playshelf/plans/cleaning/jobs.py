@@ -14,7 +14,7 @@ from playshelf.sources.warehouse import Warehouse
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every response whether it holds a usable payload, and if not, why."""
-    judged = payloads.with_verdict(use_all_cores(read_input(spark, data_dir, "detail_responses")))
+    judged = payloads.with_verdict(_responses(spark, data_dir))
     return judged.select("response_id", "appid", "verdict").distinct()
 
 
@@ -28,8 +28,8 @@ def clean_records(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def parse_rejects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the valid payloads that have unconvertible fields, and list those fields."""
-    rejects = payloads.rejected_payloads(payloads.flatten(_distinct_responses(spark, data_dir)))
-    malformed = rejects.where(F.col("verdict") == "valid")
+    rejects = payloads.rejected_payloads(payloads.flatten(_responses(spark, data_dir)))
+    malformed = payloads.distinct_responses(rejects.where(F.col("verdict") == "valid"))
     stored = Warehouse(spark, store).save("rejected/malformed_payloads", malformed)
     return stored.select("response_id", F.explode("malformed").alias("field"), "appid")
 
@@ -57,5 +57,9 @@ def raw_archive_replay(spark: SparkSession, data_dir: str, store: str | None = N
     return records.select("line_id", *RECORD.names)
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_input(spark, data_dir, "detail_responses"))
+
+
 def _distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.distinct_responses(read_input(spark, data_dir, "detail_responses"))

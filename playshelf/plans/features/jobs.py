@@ -7,7 +7,14 @@ from playshelf.functions.text import feature_text
 from playshelf.operators import embeddings, segments, tfidf
 from playshelf.operators.families import FAMILY_THRESHOLD, families
 from playshelf.operators.tfidf import VOCABULARY_SIZE
-from playshelf.plans.features.model import corpus, fit_and_save, game_vectors, games, materialized_model
+from playshelf.plans.features.model import (
+    fit_and_save,
+    game_documents,
+    game_model,
+    game_vectors,
+    games,
+    stop_words,
+)
 from playshelf.sources.warehouse import Warehouse
 
 
@@ -20,14 +27,13 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the terms of each current game's text, without stop words."""
-    documents, stop_words = corpus(spark, data_dir)
-    counts = tfidf.without_stop_words(tfidf.word_counts(documents), stop_words)
+    counts = tfidf.term_counts(game_documents(spark, data_dir), stop_words(spark, data_dir))
     return counts.select(F.col("id").alias("appid"), "term", "tf")
 
 
 def vocabulary(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Choose the most frequent terms, and give their inverse document frequencies."""
-    return tfidf.fit_vocabulary(*corpus(spark, data_dir), size)
+    return tfidf.fit_vocabulary(game_documents(spark, data_dir), stop_words(spark, data_dir), size)
 
 
 def tfidf_weights(
@@ -53,7 +59,7 @@ def game_clusters(
     store: str | None = None,
 ) -> DataFrame:
     """Learn segments of the catalog, save their centers, and place every game that has weights."""
-    model = materialized_model(spark, data_dir)
+    model = game_model(spark, data_dir)
     vectors = model.vectors.where(F.size("terms") > 0)
     fitted = segments.fit_segments(vectors, model.vocabulary.count(), count, tolerance)
     by_term = embeddings.rows_by_term(fitted.centers, model.vocabulary, "weights")
@@ -67,7 +73,7 @@ def term_embeddings(
 ) -> DataFrame:
     """Learn dense vectors for terms and games, save both, and return those of the terms."""
     warehouse = Warehouse(spark, store)
-    model = materialized_model(spark, data_dir)
+    model = game_model(spark, data_dir)
     matrix = embeddings.fit_term_vectors(model.vectors, model.vocabulary.count(), dimensions)
     warehouse.save("model/game_embeddings", embeddings.embed(model.vectors, matrix))
     by_term = embeddings.rows_by_term(matrix, model.vocabulary, "embedding")

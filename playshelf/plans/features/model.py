@@ -19,32 +19,65 @@ def games(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     return current_games(versions, *attributes).withColumnRenamed("appid", "id")
 
 
-def corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The current games as documents, and the stop words."""
-    return games(spark, data_dir, "genre", "tags"), read_input(spark, data_dir, "stop_words")
+def game_documents(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The current games as documents that carry these attributes along."""
+    return tfidf.as_documents(games(spark, data_dir, "genre", "tags", *attributes))
 
 
-def game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan that fits the model and gives the current games' vectors."""
-    return tfidf.fit(*corpus(spark, data_dir)).vectors
+def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "stop_words")
 
 
-def materialized_model(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> Model:
-    """The model, fitted once for a job that reads both of its parts several times."""
-    documents, stop_words = corpus(spark, data_dir)
-    vocabulary = materialize(tfidf.fit_vocabulary(documents, stop_words, size))
+def fitted_vectors(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The materialized vectors of `documents`, under a vocabulary that is fitted on them."""
+    tokenized = materialize(documents)
+    vocabulary = tfidf.fit_vocabulary(tokenized, stop_words(documents.sparkSession, data_dir))
+    return materialize(tfidf.vectorize(tokenized, vocabulary))
+
+
+def game_vectors(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    """The materialized vectors of the current games, with these attributes."""
+    return fitted_vectors(game_documents(spark, data_dir, *attributes), data_dir)
+
+
+def materialized_model(documents: DataFrame, data_dir: str, size: int = VOCABULARY_SIZE) -> Model:
+    """The model of materialized `documents`, for a job that reads both its parts several times."""
+    ignored = stop_words(documents.sparkSession, data_dir)
+    vocabulary = materialize(tfidf.fit_vocabulary(documents, ignored, size))
     return Model(vocabulary, materialize(tfidf.vectorize(documents, vocabulary)))
 
 
+def game_model(spark: SparkSession, data_dir: str) -> Model:
+    return materialized_model(materialize(game_documents(spark, data_dir)), data_dir)
+
+
 def fit_and_save(warehouse: Warehouse, data_dir: str, size: int = VOCABULARY_SIZE) -> Model:
     """Fit the model, save it, and return the saved copy."""
-    documents, stop_words = corpus(warehouse.spark, data_dir)
-    vocabulary = warehouse.save(VOCABULARY_TABLE, tfidf.fit_vocabulary(documents, stop_words, size))
-    return Model(vocabulary, warehouse.save(VECTORS_TABLE, tfidf.vectorize(documents, vocabulary)))
+    documents = materialize(game_documents(warehouse.spark, data_dir))
+    fitted = tfidf.fit_vocabulary(documents, stop_words(warehouse.spark, data_dir), size)
+    vocabulary = warehouse.save(VOCABULARY_TABLE, fitted)
+    vectors = save_derived(warehouse, VECTORS_TABLE, tfidf.vectorize(documents, vocabulary))
+    return Model(vocabulary, vectors)
 
 
 def saved_model(warehouse: Warehouse, data_dir: str) -> Model:
-    """The saved model. It is fitted only if the warehouse has none."""
-    if vectors := warehouse.find(VECTORS_TABLE):
-        return Model(warehouse.find(VOCABULARY_TABLE).read(), vectors.read())
-    return fit_and_save(warehouse, data_dir)
+    """The saved model. It is fitted only if the warehouse has no complete one."""
+    vectors = find_derived(warehouse, VECTORS_TABLE)
+    if vectors is None:
+        return fit_and_save(warehouse, data_dir)
+    return Model(warehouse.find(VOCABULARY_TABLE).read(), vectors)
+
+
+def save_derived(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Save rows that are only meaningful under the saved vocabulary, and note its revision."""
+    fit = warehouse.find(VOCABULARY_TABLE).revision.number
+    table = warehouse.table(name, rows.schema)
+    table.publish(table.draft(rows).holding(VOCABULARY_TABLE, fit))
+    return table.read()
+
+
+def find_derived(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """What `save_derived` saved, unless the vocabulary has been fitted again since."""
+    table, vocabulary = warehouse.find(name), warehouse.find(VOCABULARY_TABLE)
+    is_current = table and table.revision.holds(VOCABULARY_TABLE, vocabulary.revision.number)
+    return table.read() if is_current else None

@@ -19,7 +19,7 @@ class Setting:
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.playshelf.hotKeyRows", 100_000)
 
-# Rows whose estimated size stays under this many bytes are joined without looking for hot keys.
+# Rows that come from fewer stored bytes than this are joined without looking for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
 
 # Similarity queries are broadcast while their vectors hold at most this many entries (12 B each).

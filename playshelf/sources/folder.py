@@ -9,8 +9,7 @@ class Folder:
     """A folder of small text files, each written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_of = self._jvm.org.apache.hadoop.fs.Path
+        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,6 +21,9 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_in_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._path_of(self._path, name))
         try:

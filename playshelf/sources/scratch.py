@@ -3,8 +3,11 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from playshelf.sources.folder import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -13,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="playshelf-"))
     return context.getCheckpointDir()
@@ -30,6 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`. It comes from file sizes, and runs no job."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints that `rows` are computed from. It runs no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_leaf_bytes(rows.sparkSession, leaves.apply(n)) for n in range(leaves.size()))
+
+
+def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
+    # Spark's own figure for a checkpoint is its guess from before the rows were computed.
+    if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+        return Folder(spark, leaf.rdd().getCheckpointFile().get()).size_in_bytes()
+    return int(leaf.stats().sizeInBytes())

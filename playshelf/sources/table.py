@@ -101,7 +101,7 @@ class Table:
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or with `rows`, unless it exists."""
         if not self.exists:
-            self.publish(self.revision if rows is None else self._draft(rows))
+            self.publish(self.revision if rows is None else self.draft(rows))
         return self
 
     def adopt(self, files: str) -> "Table":
@@ -114,7 +114,7 @@ class Table:
         return self
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.publish(self._draft(rows))
+        self.publish(self.draft(rows))
 
     def append(self, rows: DataFrame) -> None:
         self.publish(self._draft_replacing([], rows))
@@ -128,14 +128,30 @@ class Table:
         """Put `rows` in place of these partitions, by default of those in which the rows lie."""
         self.publish(self._draft_replacing(values, rows))
 
-    def draft_rewrite(self, touched: Transform, change: Transform) -> Revision:
-        """Write `change(rows)` for the partitions that hold `touched(rows)`, and no others.
+    def draft(self, rows: DataFrame) -> Revision:
+        """Write `rows` to new folders, and return the revision that holds nothing else.
 
-        Readers see nothing of it until the returned revision is published.
+        Readers see nothing of a draft until it is published.
         """
+        partition_by, cluster_by = self.revision.partition_by, self.revision.cluster_by
+        rows = self._in_column_order(rows)
+        if cluster_by:
+            # Each file gets its own sorted range of keys.
+            keys = [key for key in (partition_by, cluster_by) if key]
+            rows = rows.repartitionByRange(*keys, row_hash(rows)).sortWithinPartitions(*keys)
+        folder = f"{WRITE_ID}=r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{folder}"
+        rows.write.save(path, self.revision.file_format, partitionBy=partition_by)
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
+        return replace(self.revision, folders=folders, adopted=None)
+
+    def draft_rewrite(self, touched: Transform, change: Transform) -> Revision:
+        """Draft `change(rows)` for the partitions that hold `touched(rows)`; keep the others."""
         rows, column = self.read(), self.revision.partition_by
         if not self.revision.folders:
-            return self._draft(change(rows))
+            return self.draft(change(rows))
         values = partition_values(touched(rows), column)
         return self._draft_replacing(values, change(rows.where(F.col(column).isin(values))))
 
@@ -149,29 +165,13 @@ class Table:
     def _draft_replacing(self, values: list | None, rows: DataFrame) -> Revision:
         if self.revision.adopted:
             self.overwrite(self.read())
-        draft = self._draft(rows)
+        draft = self.draft(rows)
         if values is None:
             values = [folder.rpartition("=")[2] for folder in draft.folders]
         retired = tuple(f"/{draft.partition_by}={value}" for value in values)
         kept = [folder for folder in self.revision.folders if not folder.endswith(retired)]
         return replace(draft, folders=kept + draft.folders)
 
-    def _draft(self, rows: DataFrame) -> Revision:
-        """Write `rows` to new folders, and return the revision that holds nothing else."""
-        partition_by, cluster_by = self.revision.partition_by, self.revision.cluster_by
-        rows = self._in_column_order(rows)
-        if cluster_by:
-            # Each file gets its own sorted range of keys.
-            keys = [key for key in (partition_by, cluster_by) if key]
-            rows = rows.repartitionByRange(*keys, row_hash(rows)).sortWithinPartitions(*keys)
-        folder = f"{WRITE_ID}=r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        rows.write.save(path, self.revision.file_format, partitionBy=partition_by)
-        folders = [folder]
-        if partition_by:
-            folders = [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
-        return replace(self.revision, folders=folders, adopted=None)
-
     def _in_column_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr([quoted(name) for name in self.schema.names])
 

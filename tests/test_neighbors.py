@@ -59,20 +59,21 @@ def test_limits_apply_before_the_list_is_cut(spark, plan):
     assert checked_lists(found, MATRIX) == brute_force(MATRIX, 8, prices < prices[:, None])
 
 
-def test_the_approximate_search_reaches_its_recall_and_is_repeatable(spark, monkeypatch):
-    monkeypatch.delattr(neighbors, "term_tiles")
+def test_the_approximate_search_reaches_its_recall_and_is_repeatable(spark):
     matrix = random_matrix(3000, 300)
     vectors = as_vectors(spark, matrix)
+
+    def search(rows) -> list[tuple]:
+        found = neighbors.approximate_nearest(neighbors.as_queries(rows, 5), rows, recall=0.93)
+        return checked_lists(found, matrix)
+
     with configured(spark, {settings.BROADCAST_ENTRIES: 20_000, settings.RUN_ROWS: 128}):
-        first, second = (
-            checked_lists(neighbors.approximate_nearest(neighbors.as_queries(rows, 5), rows, 0.93), matrix)
-            for rows in (vectors, vectors.repartition(3))
-        )
-    assert first == second
-    scores = matrix @ matrix.T
-    fifth_best = {key: scores[key, other] for key, rank, other in brute_force(matrix, 5) if rank == 5}
-    n_hits = sum(scores[key, other] >= fifth_best[key] - 1e-6 for key, _, other in first)
-    assert n_hits >= 0.9 * 5 * len(matrix)
+        lists = search(vectors)
+        assert lists == search(vectors.repartition(3))
+    scores, exact = matrix @ matrix.T, brute_force(matrix, 5)
+    fifth_best = {key: scores[key, other] for key, rank, other in exact if rank == 5}
+    n_hits = sum(scores[key, other] >= fifth_best[key] - 1e-6 for key, _, other in lists)
+    assert 0.9 * len(exact) <= n_hits < len(exact)
 
 
 def test_tiles_stay_small_when_every_vector_has_the_same_term(spark):
@@ -104,3 +105,11 @@ def test_a_family_reaches_past_direct_links_but_not_to_empty_vectors(spark):
     matrix = np.vstack([np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros((2, 2))])
     found = tuples(families(as_vectors(spark, matrix), 0.9), "id", "family_id", "family_size")
     assert found == [(0, 0, 4), (1, 0, 4), (2, 0, 4), (3, 0, 4), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
+
+
+def test_an_unreachable_recall_ends_in_the_exact_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "ORDERING_STEPS", [range(1)])
+    vectors = as_vectors(spark, MATRIX)
+    with configured(spark, {settings.BROADCAST_ENTRIES: 1500, settings.RUN_ROWS: 10}):
+        found = neighbors.approximate_nearest(neighbors.as_queries(vectors, 5), vectors)
+    assert checked_lists(found, MATRIX) == brute_force(MATRIX, 5)
