@@ -28,6 +28,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array([F.when(conditions[name], name) for name in sorted(conditions)]))
 
 
+def map_of(values: Mapping[str, Column]) -> Column:
+    """A map with these constant keys."""
+    return F.create_map([part for key, value in values.items() for part in (F.lit(key), value)])
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

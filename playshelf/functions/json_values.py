@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from playshelf.functions.columns import bind
+from playshelf.functions.columns import bind, map_of
 from playshelf.functions.text import SPACE
 from playshelf.schemas import TEXT, VARIANT, schema_of
 
@@ -68,7 +68,7 @@ def members_of(text: Column | str) -> Column:
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null', for a variant."""
     names = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
-    by_prefix = F.create_map([F.lit(part) for pair in names.items() for part in pair])
+    by_prefix = map_of({prefix: F.lit(name) for prefix, name in names.items()})
     prefix = F.substring(F.schema_of_variant(value), 1, 3)
     return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
 

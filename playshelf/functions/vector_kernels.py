@@ -140,7 +140,7 @@ def best_matches(
 
 
 def spanning_links(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> pa.Table:
-    """At most one edge per id, which together connect each `key` with all that reach its `floor`."""
+    """At most one edge per id. They connect each `key` with all ids that reach its `floor`."""
     vectors = Vectors.of(queries)
     keys, floors = np.asarray(queries["key"]), np.asarray(queries["floor"])
     members = roots = np.empty(0, np.int64)
@@ -185,7 +185,7 @@ def _reachable_scores(
 def _top_cells(
     scores: np.ndarray, keep: np.ndarray, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pick each row's greatest score, leftmost first, `keep` times or until it is under the floor."""
+    """Pick each row's greatest score, leftmost first, `keep` times or down to its floor."""
     rows = np.flatnonzero(scores.max(axis=1) >= floors)
     remaining, n_picked = ticks(scores[rows]), 0
     while rows.size:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.columns import once
 from playshelf.functions.json_values import JsonField, parse_value
-from playshelf.operators.relational import Numbered, number_sorted, stacked
+from playshelf.operators.relational import Numbered, number_rows, stacked
 
 
 def _entries(document: Column) -> Column:
@@ -24,7 +24,7 @@ def usable_ids(pages: DataFrame) -> DataFrame:
 
 def listed_ids(pages: DataFrame) -> Numbered:
     """The usable appids of the pages, numbered by `pos` in list order."""
-    numbered = number_sorted(usable_ids(pages.orderBy("page_id")), "pos")
+    numbered = number_rows(usable_ids(pages.orderBy("page_id")), "pos")
     return Numbered(numbered.rows.select("pos", "appid"), numbered.total)
 
 

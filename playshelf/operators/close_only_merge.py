@@ -31,7 +31,7 @@ def close_only_changes(staged: DataFrame, versions: DataFrame) -> Changes:
     sources, openings = together(
         staged.sparkSession,
         lambda: materialize(closing_sources(staged, versions)),
-        lambda: materialize(as_open_versions(with_version_ids(unseen, versions))),
+        lambda: as_open_versions(with_version_ids(unseen, versions)),
     )
     closings = sources.select("version_id", F.col("first_date").alias("closed_on"))
     return Changes(closings, openings, conflicts(sources))
@@ -96,8 +96,9 @@ def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
         agrees_with_all = F.col(f"{end}.unanimous") == F.col("values")
         return F.when(agrees_with_all, F.col(f"{end}_other")).otherwise(F.col(f"{end}.load_date"))
 
+    views = _view_ends(tallies)
     compared = materialize(
-        lookup_join(active, _view_ends(tallies), ["appid", "known"], "inner", spread_by="version_id")
+        lookup_join(active, views, ["appid", "known"], "inner", spread_by="version_id")
         .withColumn("values", _shared_digest("stored"))
         .withColumns({"first_date": differing_day("first"), "last_date": differing_day("last")})
         .select("version_id", *VIEW, "values", "n_rows", "first_date", "last_date")

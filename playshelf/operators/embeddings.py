@@ -63,8 +63,9 @@ def matrix_by_term(word_vectors: DataFrame, vocabulary: DataFrame) -> np.ndarray
 
     However many words the vectors cover, only one row per vocabulary term is collected.
     """
-    known = word_vectors.join(F.broadcast(vocabulary), "term").groupBy("rank").agg(F.min("embedding"))
-    by_rank, n_terms = dict(known.collect()), vocabulary.count()
+    known = word_vectors.join(F.broadcast(vocabulary), "term")
+    by_rank = dict(known.groupBy("rank").agg(F.min("embedding")).collect())
+    n_terms = vocabulary.count()
     if n_terms and not by_rank:
         raise ValueError("the word vectors cover none of the vocabulary's terms")
     matrix = np.zeros((n_terms, max(map(len, by_rank.values()), default=0)))

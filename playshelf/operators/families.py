@@ -71,8 +71,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.distinct())
     merges = []
     while edges.count() > limit:
-        both_ways = edges.union(edges.select("b", "a"))
-        options = both_ways.select(F.col("a").alias("id"), F.explode(F.array("a", "b")).alias("root"))
+        both_ways = edges.union(edges.select("b", "a")).toDF("id", "neighbor")
+        options = both_ways.select("id", F.explode(F.array("id", "neighbor")).alias("root"))
         lot = F.struct(F.xxhash64("root", F.lit(len(merges))), "root")
         merge = materialize(options.groupBy("id").agg(F.min_by("root", lot).alias("root")))
         merges.append(merge)
@@ -92,5 +92,6 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
     """Replace the ids in `column` by their roots."""
-    joined = lookup_join(rows, roots.select("id", "root").toDF(column, "next"), [column], "left", spread_by=spread_by)
+    moves = roots.select("id", "root").toDF(column, "next")
+    joined = lookup_join(rows, moves, [column], "left", spread_by=spread_by)
     return joined.withColumn(column, F.coalesce("next", column)).select(rows.columns)

@@ -77,7 +77,7 @@ def compact(versions: DataFrame) -> DataFrame:
 
 
 def _fold_slices(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of each slice into chains. Only a slice's first chain may continue another."""
+    """Join the pieces of each slice into chains. Only its first chain may continue another."""
     order = Window.partitionBy("appid", "slice").orderBy("head")
     continues = all_of(
         [

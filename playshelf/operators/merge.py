@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.functions.changes import changed_columns, comparable_state, differs, differs_sql
-from playshelf.functions.columns import any_of, once
-from playshelf.operators.relational import latest, lookup_join
+from playshelf.functions.columns import once
+from playshelf.operators.relational import latest, lookup_join, number_rows
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION, TEXT_LIST, VERSION
-from playshelf.sources.scratch import materialize
 
 # Folds a game's sorted `days` into those that differ from the state then open, at first `current`.
 OPENING_DAYS = f"""
@@ -48,24 +48,20 @@ def with_stored_state(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     `current` is the comparable state of the newest active version, if there is one, and `state`
     is the snapshot's own. A snapshot is late if the game's history already reaches past its date.
     """
+    state = comparable_state().alias("state")
     # Closed rows lose their attributes before the aggregate sorts them.
-    if_active = F.when(F.col("is_active"), F.struct("version_id", comparable_state().alias("state")))
+    if_active = F.when(F.col("is_active"), F.struct("version_id", state))
     stored = (
         versions.select("appid", "valid_from", "valid_to", once(if_active).alias("active"))
         .groupBy("appid")
-        .agg(
-            F.max("valid_from").alias("last_start"),
-            F.max("valid_to").alias("last_end"),
-            F.max("active")["state"].alias("current"),
-        )
+        .agg(_first_free_day(), F.max("active")["state"].alias("current"))
     )
-    day = F.col("load_date")
     return snapshots.join(stored, "appid", "left").select(
         *snapshots.columns,
         "current",
-        comparable_state().alias("state"),
-        F.isnotnull("last_start").alias("is_stored"),
-        any_of([day <= F.col("last_start"), day < F.col("last_end")]).alias("is_late"),
+        state,
+        F.isnotnull("first_free_day").alias("is_stored"),
+        F.coalesce(F.col("load_date") < F.col("first_free_day"), F.lit(False)).alias("is_late"),
     )
 
 
@@ -87,12 +83,11 @@ def classify(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
 def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
     """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
     opens = F.isnull("current") | differs("current", "state")
-    judged = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
-    notable = judged.where("is_late or opens").drop("current", "state")
-    kept = materialize(with_version_ids(notable, versions))
+    checked = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
+    kept = with_version_ids(checked.where("is_late or opens").drop("current", "state"), versions)
     openings = as_open_versions(kept.where(~F.col("is_late")))
     closings = openings.select("appid", F.col("valid_from").alias("closed_on"))
-    return Changes(closings, openings, _late(kept))
+    return Changes(closings, openings, kept.where("is_late").select("appid", "load_date"))
 
 
 def changes_of_backlog(
@@ -102,11 +97,13 @@ def changes_of_backlog(
 
     If `versions` is not all that is stored, `whole_table` tells which version ids are taken.
     """
-    judged = with_stored_state(snapshots, versions)
-    timely = judged.where(~F.col("is_late")).select("appid", "load_date", *ATTRIBUTES, "current")
-    openings = materialize(with_version_ids(build_history(timely), whole_table or versions))
+    checked = with_stored_state(snapshots, versions)
+    timely = checked.where(~F.col("is_late")).select("appid", "load_date", *ATTRIBUTES, "current")
+    openings = with_version_ids(build_history(timely), whole_table or versions)
     closings = openings.groupBy("appid").agg(F.min("valid_from").alias("closed_on"))
-    return Changes(closings, openings, _late(judged))
+    ends = versions.groupBy("appid").agg(_first_free_day())
+    late = snapshots.join(ends, "appid").where("load_date < first_free_day")
+    return Changes(closings, openings, late.select("appid", "load_date"))
 
 
 def build_history(observations: DataFrame) -> DataFrame:
@@ -188,9 +185,13 @@ def as_open_versions(records: DataFrame) -> DataFrame:
 
 
 def with_version_ids(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give `rows` ids above all those in `versions`. Materialize the result to fix them."""
-    last_id = versions.select(F.coalesce(F.max("version_id"), F.lit(0))).scalar()
-    return rows.withColumn("version_id", last_id + 1 + F.monotonically_increasing_id())
+    """Materialize `rows`, with consecutive ids above all those in `versions`."""
+    numbered, (last_id,) = together(
+        rows.sparkSession,
+        lambda: number_rows(rows, "version_id"),
+        lambda: versions.agg(F.max("version_id")).first(),
+    )
+    return numbered.rows.withColumn("version_id", F.col("version_id") + (last_id or 0))
 
 
 def without_version_id(versions: DataFrame) -> DataFrame:
@@ -203,5 +204,6 @@ def _with_closing_dates(versions: DataFrame, changes: Changes, how: str) -> Data
     return lookup_join(active, changes.closings, keys, how, spread_by="version_id")
 
 
-def _late(judged: DataFrame) -> DataFrame:
-    return judged.where("is_late").select("appid", "load_date")
+def _first_free_day() -> Column:
+    """Aggregates a game's versions to the first date on which a snapshot of it is not late."""
+    return F.greatest(F.date_add(F.max("valid_from"), 1), F.max("valid_to")).alias("first_free_day")

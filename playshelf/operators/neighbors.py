@@ -151,15 +151,16 @@ class _Search:
         emptied = points.where(F.size("terms") > 0).withColumns(no_entries)
         unfilled = emptied.where(F.col("floor") <= SLACK).drop("id")
         fillers = self._first_copies(emptied.where(F.isnotnull("id")).drop("floor"), self._limits)
-        return _best(self._search_tiles(term_tiles(stacked(points, unfilled, fillers.drop("copy")))))
+        tiles = term_tiles(stacked(points, unfilled, fillers.drop("copy")))
+        return _best(self._search_tiles(tiles))
 
     def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Hand each point's matches back to its queries, or only to those whose key is in `only`."""
+        """Hand each point's matches back to its queries, or to those whose key is in `only`."""
         askers = self.asked.select("key", "own_id", "depth", digest(*self._vector).alias("point"))
         if only is not None:
             askers = askers.join(only, "key", "semi")
         lists = matches.select(F.col("key").alias("point"), "id", "score")
-        return _results(lookup_join(askers, lists, ["point"], "inner", spread_by="key").drop("point"))
+        return _results(lookup_join(askers, lists, ["point"], "inner", spread_by="key"))
 
     def _with_defaults(self, queries: DataFrame) -> DataFrame:
         """Fill in the optional columns. A query keeps one match more if it may find itself."""
@@ -172,7 +173,7 @@ class _Search:
 
     @cached_property
     def _points(self) -> DataFrame:
-        """The distinct queries and the useful candidates. A query rides on its vector's first copy."""
+        """The useful candidates, and the distinct queries, each on its vector's first copy."""
         key = digest(*self._vector)
         candidates = self._first_copies(self._candidates.withColumn("key", key), ["key"])
         queries = self.asked.withColumns({"key": key, "copy": F.lit(1)})
@@ -194,7 +195,7 @@ class _Search:
         return self._points.join(full, "key", "left").withColumn("floor", raised).drop("score")
 
     def _first_copies(self, candidates: DataFrame, same: Sequence[str]) -> DataFrame:
-        """Spark applies the limit before the shuffle too, so a vector with many copies is not hot."""
+        """Spark applies the limit before the shuffle too, so many copies make no hot group."""
         copy = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
         return candidates.withColumn("copy", copy).where(F.col("copy") <= self._deepest)
 

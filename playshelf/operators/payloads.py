@@ -1,4 +1,4 @@
-"""Judge the detail service's responses and flatten their payloads into typed records."""
+"""Validate the detail service's responses and flatten their payloads into typed records."""
 
 from collections.abc import Iterable
 

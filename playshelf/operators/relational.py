@@ -74,17 +74,18 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def number_sorted(rows: DataFrame, name: str) -> Numbered:
-    """Number the rows of a globally sorted DataFrame from 1, without gaps and in parallel.
+def number_rows(rows: DataFrame, name: str) -> Numbered:
+    """Number the rows from 1 in their present order, such as that of `orderBy`, without gaps.
 
-    Each range partition numbers its own rows, and only the partitions' sizes are collected.
-    The checkpoint fixes the ranges, so that a recomputed task cannot shift the numbers.
+    Each partition numbers its own rows, and only the partitions' sizes are collected. The rows
+    are materialized, so that a recomputed task cannot shift the numbers.
     """
     frozen = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_NUMBER_BITS).cast("int")
     sizes = dict(frozen.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    start = F.lit(starts).cast("array<bigint>")[partition]
+    # As one text constant, the list reaches Spark in one call instead of one per partition.
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
     numbered = frozen.withColumn(name, start + F.col(name) % (1 << ROW_NUMBER_BITS) + 1)
     return Numbered(numbered, starts[-1])
 
@@ -99,7 +100,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
-    """At most `MAX_HOT_KEYS` rows of a `hot_key` and the `n_tasks` it needs; None if none is hot."""
+    """The hottest keys, as `hot_key`, and the `n_tasks` that each needs; None if none is hot."""
     spark = rows.sparkSession
     if input_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
         return None

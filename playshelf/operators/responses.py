@@ -27,8 +27,8 @@ def final_responses(responses: DataFrame, ids: DataFrame | None = None) -> DataF
 
 def valid_ids(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The distinct appids, among `ids` if given, whose last response holds a valid payload."""
-    judged = with_verdict(final_responses(responses, ids))
-    return judged.where(F.col("verdict") == "valid").select("appid")
+    checked = with_verdict(final_responses(responses, ids))
+    return checked.where(F.col("verdict") == "valid").select("appid")
 
 
 def fetch_outcomes(responses: DataFrame, ids: DataFrame) -> DataFrame:

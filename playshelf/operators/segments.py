@@ -89,7 +89,7 @@ def _distinct_sample(vectors: DataFrame) -> Vectors:
 
 
 def _seed(sample: Vectors, n_terms: int, count: int) -> np.ndarray:
-    """Starting centers by k-means++ (Arthur and Vassilvitskii, SODA 2007), refined on the sample."""
+    """Starting centers by k-means++ (Arthur and Vassilvitskii, SODA 2007), then refined."""
     random = np.random.default_rng(0)
     centers, distances = np.zeros((n_terms, count)), np.ones(sample.count)
     for segment in range(count):

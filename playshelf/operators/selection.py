@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.columns import row_count
 from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
-from playshelf.operators.relational import Numbered, lookup_join, number_sorted
+from playshelf.operators.relational import Numbered, lookup_join, number_rows
 from playshelf.operators.responses import valid_ids
 from playshelf.sources.scratch import materialize
 
@@ -54,8 +54,9 @@ def candidate_ids(listed: Numbered, responses: DataFrame) -> Numbered:
 
 def initial_selection(candidates: Numbered) -> Numbered:
     """Every candidate, repeats included, numbered by `seq` in list order."""
-    chosen = candidates.rows.select(F.col("pos").alias("seq"), "appid", F.lit("new").alias("reason"))
-    return Numbered(chosen.withColumn("batch", batch_of("seq")), candidates.total)
+    listed = candidates.rows.withColumnRenamed("pos", "seq")
+    chosen = listed.withColumns({"reason": F.lit("new"), "batch": batch_of("seq")})
+    return Numbered(chosen, candidates.total)
 
 
 def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered:
@@ -71,7 +72,8 @@ def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered
     )
     n_stored, n_new = ids.agg(F.count_if("stored"), F.count_if(~F.col("stored"))).first()
     lot = F.when(F.col("stored"), F.md5(F.col("appid").cast("string")))
-    queue = number_sorted(ids.where(F.isnotnull("pos")).orderBy(lot.asc_nulls_first(), "pos"), "seq")
+    listed = ids.where(F.isnotnull("pos"))
+    queue = number_rows(listed.orderBy(lot.asc_nulls_first(), "pos"), "seq")
     size = min(queue.total, n_new + int(n_stored * REFRESH_SHARE))
     chosen = queue.rows.where(F.col("seq") <= size).select(
         "seq",

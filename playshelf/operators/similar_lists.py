@@ -21,7 +21,9 @@ def moved_vectors(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return fresh.join(before, "id", "left").where(~is_same).drop("before")
 
 
-def refreshed_lists(lists: DataFrame, vectors: DataFrame, moved: DataFrame, depth: int) -> DataFrame:
+def refreshed_lists(
+    lists: DataFrame, vectors: DataFrame, moved: DataFrame, depth: int
+) -> DataFrame:
     """The exact lists of the up-to-date `vectors`, given the `lists` from before some `moved`.
 
     Only games that moved, or that list one that did, are searched afresh. For all others, just

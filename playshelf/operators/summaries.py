@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import row_count, total
-from playshelf.operators.relational import lookup_join, number_sorted, stacked
+from playshelf.functions.columns import map_of, row_count, total
+from playshelf.operators.relational import lookup_join, number_rows, stacked
 from playshelf.sources.scratch import materialize
 
 FACETS = ("genre", "tags", "languages")
@@ -79,7 +79,8 @@ def genre_summary(games: DataFrame) -> DataFrame:
         }
     )
     price, up_to, half = F.col("price"), F.col("up_to"), F.col("half")
-    lower_middle, upper_middle = F.min(F.when(up_to >= half, price)), F.min(F.when(up_to > half, price))
+    lower_middle = F.min(F.when(up_to >= half, price))
+    upper_middle = F.min(F.when(up_to > half, price))
     return counted.groupBy("genre").agg(
         F.sum("n_games").alias("n_games"),
         F.try_divide(F.sum(price * F.col("n_priced")), F.sum("n_priced")).alias("avg_price"),
@@ -115,7 +116,7 @@ def publisher_ranking(games: DataFrame) -> DataFrame:
         estimated_owners().alias("est_owners"),
         F.max_by("appid", most_played).alias("top_appid"),
     )
-    placed = number_sorted(publishers.orderBy(F.desc("est_owners"), "publisher"), "place").rows
+    placed = number_rows(publishers.orderBy(F.desc("est_owners"), "publisher"), "place").rows
     ranks = placed.groupBy("est_owners").agg(F.min("place").alias("rank"))
     return lookup_join(placed, ranks, ["est_owners"], "inner", spread_by="place").select(
         "publisher", "rank", "n_games", "est_owners", "top_appid"
@@ -143,7 +144,7 @@ def price_owner_cube(games: DataFrame) -> DataFrame:
 
 def facet_counts(games: DataFrame, top: int) -> DataFrame:
     """The `top` most common values of each list column, and their share of all games."""
-    lists = F.create_map([part for facet in FACETS for part in (F.lit(facet), items_of(facet))])
+    lists = map_of({facet: items_of(facet) for facet in FACETS})
     rank = F.row_number().over(Window.partitionBy("facet").orderBy(F.desc("n_games"), "value"))
     return (
         games.select(F.explode(lists).alias("facet", "items"))
@@ -204,13 +205,12 @@ def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
         "price_band": F.array(price_band()),
         "owner_band": F.array(owner_band()),
     }
-    panels = F.create_map([part for name, labels in members.items() for part in (F.lit(name), labels)])
     reviews = F.col("positive") + F.col("negative")
     rated_positive = F.when(reviews.isNotNull(), F.col("positive"))
     most_played = F.max_by(F.struct("appid", "name"), F.struct("ccu", F.bitwise_not("appid")))
     rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("n_games"), "label"))
     measured = (
-        games.select("*", F.explode(panels).alias("panel", "labels"))
+        games.select("*", F.explode(map_of(members)).alias("panel", "labels"))
         .withColumn("label", F.explode("labels"))
         .groupBy("panel", "label")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.changes import changed_columns, comparable_state
 from playshelf.functions.columns import total
-from playshelf.operators.relational import latest, lookup_join, number_sorted, stacked
+from playshelf.operators.relational import latest, lookup_join, number_rows, stacked
 
 PRECEDENCE = ("valid_from", "version_id")
 PERIOD = ("appid", "version_id", "valid_from", "valid_to")
@@ -192,7 +192,7 @@ def histories(versions: DataFrame, appids: list[int]) -> DataFrame:
     rows are numbered across all games and then shifted by their game's first number.
     """
     wanted = versions.where(F.col("appid").isin(appids))
-    numbered = number_sorted(wanted.orderBy("appid", *PRECEDENCE), "pos").rows
+    numbered = number_rows(wanted.orderBy("appid", *PRECEDENCE), "pos").rows
     firsts = numbered.groupBy("appid").agg(F.min("pos").alias("first_pos"))
     return (
         numbered.join(F.broadcast(firsts), "appid")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import feature_text, words
@@ -43,12 +43,16 @@ def term_counts(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def term_totals(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per term, its occurrences in all documents and the number of documents that have it."""
-    all_and_distinct = F.array("words", F.array_distinct("words"))
+    # Each document's words are listed twice: as they are, and without repeats.
+    both_lists = F.posexplode(F.array("words", F.array_distinct("words"))).alias("list", "words")
     totals = (
-        documents.select(F.posexplode(all_and_distinct).alias("is_distinct", "words"))
-        .select("is_distinct", F.explode("words").alias("term"))
+        documents.select(both_lists)
+        .select("list", F.explode("words").alias("term"))
         .groupBy("term")
-        .agg(F.sum(1 - F.col("is_distinct")).alias("total_count"), F.sum("is_distinct").alias("doc_count"))
+        .agg(
+            F.count_if(F.col("list") == 0).alias("total_count"),
+            F.count_if(F.col("list") == 1).alias("doc_count"),
+        )
     )
     return _without(totals, stop_words)
 
@@ -88,10 +92,9 @@ def vectorize(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="tf")
     scaler = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="raw")
     raw = F.unwrap_udt("raw")
-    weighted = scaler.transform(counter.transform(documents)).select(
-        *documents.drop("words").columns, raw["indices"].alias("terms"), raw["values"].alias("weights")
-    )
-    return normalized(weighted)
+    weighted = scaler.transform(counter.transform(documents))
+    vectors = weighted.withColumns({"terms": raw["indices"], "weights": raw["values"]})
+    return normalized(vectors.drop("words", "tf", "raw"))
 
 
 def normalized(vectors: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from playshelf.functions.columns import bind
 from playshelf.functions.vector_kernels import SLACK
-from playshelf.operators.relational import number_sorted
+from playshelf.operators.relational import number_rows
 from playshelf.settings import RUN_ROWS, TILE_ROWS
 from playshelf.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
     signatures = F.transform(F.lit(list(orderings)), _signature)
     signed = materialize(points.withColumn("signature", signatures))
     copies = signed.withColumn("signature", F.explode("signature"))
-    lined_up = number_sorted(copies.orderBy("signature", "lot").drop("signature", "lot"), "place")
+    lined_up = number_rows(copies.orderBy("signature", "lot").drop("signature", "lot"), "place")
     tile = F.expr(f"(place - 1) div {RUN_ROWS.get(points.sparkSession)}")
     return lined_up.rows.withColumn("tile", tile).drop("place")
 

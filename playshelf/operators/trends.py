@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.changes import changed_columns, comparable_state
+from playshelf.functions.columns import map_of
 from playshelf.operators.temporal import by_start_date, one_version_per_day
 
 
@@ -60,19 +61,13 @@ def review_growth(versions: DataFrame) -> DataFrame:
 
 def tag_changes(versions: DataFrame) -> DataFrame:
     """One row per tag that a version gained ('added') or lost ('removed')."""
-    moved = F.create_map(
-        F.lit("added"),
-        F.array_except("tags", "old_tags"),
-        F.lit("removed"),
-        F.array_except("old_tags", "tags"),
-    )
+    added, removed = F.array_except("tags", "old_tags"), F.array_except("old_tags", "tags")
+    by_change = F.explode(map_of({"added": added, "removed": removed})).alias("change", "moved")
     return (
         _series(versions, "tags")
         .withColumn("old_tags", _previous("tags"))
-        .select("appid", "valid_from", F.explode(moved).alias("change", "moved"))
-        .select(
-            "appid", F.col("valid_from").alias("changed_on"), F.explode("moved").alias("tag"), "change"
-        )
+        .select("appid", F.col("valid_from").alias("changed_on"), by_change)
+        .select("appid", "changed_on", F.explode("moved").alias("tag"), "change")
     )
 
 
@@ -99,7 +94,7 @@ def discount_periods(versions: DataFrame) -> DataFrame:
 
 
 def attribute_churn(versions: DataFrame) -> DataFrame:
-    """Per attribute: the versions that changed it, those that changed nothing else, and their games.
+    """Per attribute: the versions that changed it, those that changed only it, and their games.
 
     Versions that do not differ from the one before count under the attribute 'nothing'.
     """

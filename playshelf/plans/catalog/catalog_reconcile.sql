@@ -8,8 +8,11 @@ WITH listed AS (
 )
 SELECT
     appid,
-    CASE WHEN kept.appid IS NULL THEN 'new' WHEN listed.appid IS NULL THEN 'delisted' ELSE 'known' END
-        AS status,
+    CASE
+        WHEN kept.appid IS NULL THEN 'new'
+        WHEN listed.appid IS NULL THEN 'delisted'
+        ELSE 'known'
+    END AS status,
     coalesce(times_listed, 0) AS times_listed,
     first_pos,
     coalesce(n_versions, 0) AS n_versions,

@@ -31,7 +31,8 @@ SELECT
     given['name'] AS name,
     coalesce([regexp_replace(item, padding, '', 'g') FOR item IN split(truthy['genre'], ',')], [])
         AS genre,
-    list_sort(list_distinct([lower(tag) FOR tag IN coalesce(json_keys(doc, '$.tags'), [])])) AS tags,
+    list_sort(list_distinct([lower(tag) FOR tag IN coalesce(json_keys(doc, '$.tags'), [])]))
+        AS tags,
     counts['positive']::BIGINT AS positive,
     counts['negative']::BIGINT AS negative,
     coalesce(truthy['developer'], 'Unknown') AS developer,
@@ -49,7 +50,8 @@ SELECT
     coalesce(nullif(given['initialprice'], 'Free to Play')::DOUBLE / 100, 0) AS initialprice,
     coalesce(truthy['discount']::DOUBLE, 0) AS discount,
     list_filter(
-        [regexp_replace(item, padding, '', 'g') FOR item IN split(coalesce(truthy['languages'], ''), ',')],
+        [regexp_replace(item, padding, '', 'g')
+            FOR item IN split(coalesce(truthy['languages'], ''), ',')],
         lambda item: item <> ''
     ) AS languages,
     load_date

@@ -14,16 +14,16 @@ from playshelf.sources.warehouse import Warehouse
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every response whether it holds a usable payload, and if not, why."""
-    judged = payloads.with_verdict(_responses(spark, data_dir))
-    return judged.select("response_id", "appid", "verdict").distinct()
+    checked = payloads.with_verdict(_responses(spark, data_dir))
+    return checked.select("response_id", "appid", "verdict").distinct()
 
 
 def clean_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flatten the usable payloads into typed records, and store the others with their reasons."""
     flattened = payloads.flatten(_distinct_responses(spark, data_dir))
-    judged = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
-    Warehouse(spark, store).save("rejected/payloads", payloads.rejected_payloads(judged))
-    return judged.where("is_clean").select("response_id", *RECORD.names)
+    checked = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
+    Warehouse(spark, store).save("rejected/payloads", payloads.rejected_payloads(checked))
+    return checked.where("is_clean").select("response_id", *RECORD.names)
 
 
 def parse_rejects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

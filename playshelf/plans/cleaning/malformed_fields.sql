@@ -14,7 +14,8 @@ SELECT origin, id, field, appid
 FROM tested
 WHERE NOT CASE
     WHEN field = 'owners' THEN kind = 'VARCHAR' AND is_range
-    WHEN field IN ('price', 'initialprice') THEN kind = 'NULL' OR spelled = 'Free to Play' OR is_numeric
+    WHEN field IN ('price', 'initialprice')
+        THEN kind = 'NULL' OR spelled = 'Free to Play' OR is_numeric
     WHEN field = 'discount' THEN is_falsy OR is_numeric
     WHEN field IN ('genre', 'languages') THEN is_falsy OR kind = 'VARCHAR'
     WHEN field IN (

@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT response_id, appid, verdict FROM judged_responses
+-- uses: checked_responses
+SELECT response_id, appid, verdict FROM checked_responses

@@ -1,7 +1,7 @@
 -- The valid payloads of responses and of well-formed archived envelopes.
--- uses: judged_responses, landed_documents
+-- uses: checked_responses, landed_documents
 SELECT 'response' AS origin, response_id AS id, appid, load_date, doc
-FROM judged_responses
+FROM checked_responses
 WHERE verdict = 'valid'
 UNION ALL
 SELECT 'archive', line_id, appid, load_date, doc -> 'data'

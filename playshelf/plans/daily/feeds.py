@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.operators.payloads import FIRST_HTTP_ERROR
-from playshelf.operators.relational import latest, number_sorted
+from playshelf.operators.relational import latest, number_rows
 from playshelf.schemas import INPUTS
 from playshelf.sources.http import MAX_REQUEST_RETRIES
-from playshelf.sources.inputs import read_input
+from playshelf.sources.inputs import STORED_AS, read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse
 from playshelf.sources.web import WebService
@@ -26,7 +26,7 @@ class Feed(Protocol):
         """The documents of the catalog list."""
 
     def responses(self, ids: DataFrame) -> DataFrame:
-        """Responses of the detail service, among them all that there are for the appids of `ids`."""
+        """Responses of the detail service, including all for the appids of `ids`."""
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,11 @@ class LiveFeed:
         return self.warehouse.save(name, pages.select("page_id", "body"))
 
     def responses(self, ids: DataFrame) -> DataFrame:
-        schema, of_run_date = INPUTS["detail_responses"], F.col("load_date") == self.run_date
-        table = self.warehouse.table("fetched/detail_responses", schema, partition_by="load_date")
+        name, of_run_date = "detail_responses", F.col("load_date") == self.run_date
+        table = self.warehouse.table(STORED_AS[name], INPUTS[name], partition_by="load_date")
         answered = table.read().where(of_run_date).select("appid").distinct()
         unanswered = ids.select("appid").distinct().join(answered, "appid", "anti")
-        pending = number_sorted(unanswered.orderBy("appid"), "turn")
+        pending = number_rows(unanswered.orderBy("appid"), "turn")
         first_try = table.last_id("response_id") + F.col("turn") * (MAX_REQUEST_RETRIES + 1)
         stamps = {"response_id": first_try + F.col("attempt"), "load_date": F.lit(self.run_date)}
         wave_size = self.service.lanes * self.service.ids_per_lane

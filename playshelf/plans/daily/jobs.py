@@ -47,7 +47,7 @@ def daily_run_live(
 def fetch_catalog_details(
     spark: SparkSession, service: WebService, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:
-    """Fetch the catalog list and every listed id's details, land them, and tell how each id ended."""
+    """Fetch and land the catalog list and every listed id's details; tell how each id ended."""
     feed = LiveFeed(Warehouse(spark, store), run_date, service)
     ids = usable_ids(feed.pages())
     return fetch_outcomes(feed.responses(ids), ids)

@@ -70,6 +70,7 @@ def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> DataFrame:
     """The ids that the run processes, with their `seq` and `batch`."""
     listed = catalog.listed_ids(feed.pages())
     candidates = selection.candidate_ids(listed, feed.responses(selection.head_of(listed)))
+    log.info("run %s: %d ids listed, %d kept", spec.run_id, listed.total, candidates.total)
     if spec.mode == INITIAL:
         chosen = selection.initial_selection(candidates).rows
     else:

@@ -15,7 +15,8 @@ SELECT
     count(*) FILTER (discount > 0) AS n_on_sale,
     avg(price) AS avg_price,
     avg(average_forever) AS avg_playtime,
-    sum(positive) FILTER (negative IS NOT NULL) / nullif(sum(positive + negative), 0) AS positive_share,
+    sum(positive) FILTER (negative IS NOT NULL) / nullif(sum(positive + negative), 0)
+        AS positive_share,
     coalesce(sum(min_owners + max_owners), 0) / 2 AS est_owners,
     coalesce(sum(ccu), 0)::BIGINT AS total_ccu,
     first(appid ORDER BY ccu DESC NULLS LAST, appid) AS top_appid,

@@ -4,7 +4,8 @@ SELECT
     count(*) AS n_games,
     avg(price) AS avg_price,
     median(price) AS median_price,
-    sum(positive) FILTER (negative IS NOT NULL) / nullif(sum(positive + negative), 0) AS positive_share,
+    sum(positive) FILTER (negative IS NOT NULL) / nullif(sum(positive + negative), 0)
+        AS positive_share,
     coalesce(sum(ccu), 0)::BIGINT AS total_ccu
 FROM facet_values
 JOIN current_games USING (appid)

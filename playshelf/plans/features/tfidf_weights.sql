@@ -1,6 +1,8 @@
 -- uses: term_counts, vocabulary
 WITH unscaled AS (
-    SELECT appid, term, tf * idf AS weight, sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY appid)) AS norm
+    SELECT
+        appid, term, tf * idf AS weight,
+        sqrt(sum((tf * idf) ** 2) OVER (PARTITION BY appid)) AS norm
     FROM term_counts
     JOIN vocabulary USING (term)
 )

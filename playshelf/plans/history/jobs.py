@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playshelf.operators import temporal, trends
-from playshelf.operators.relational import number_sorted
+from playshelf.operators.relational import number_rows
 from playshelf.plans.dates import AS_OF_DATE, COMPARISON_DATE, HISTORY_END, HISTORY_START
-from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION
+from playshelf.schemas import ATTRIBUTES
 from playshelf.sources.inputs import read_input
 from playshelf.sources.warehouse import Warehouse
 
@@ -34,11 +34,11 @@ def app_history_lookup(
     spark: SparkSession, data_dir: str, top: int = 20, store: str | None = None
 ) -> DataFrame:
     """Fetch the histories of the most asked-for games from a stored copy clustered by game."""
-    by_game = Warehouse(spark, store).table("versions_by_game", NUMBERED_VERSION, cluster_by="appid")
-    by_game.overwrite(_versions(spark, data_dir))
+    warehouse = Warehouse(spark, store)
+    by_game = warehouse.save("versions_by_game", _versions(spark, data_dir), cluster_by="appid")
     wanted = temporal.most_asked(read_input(spark, data_dir, "state_lookups"), top)
     shown = ("name", "price", "positive", "negative", "ccu", "valid_from", "valid_to", "is_active")
-    histories = temporal.histories(by_game.read().select("appid", "version_id", *shown), wanted)
+    histories = temporal.histories(by_game.select("appid", "version_id", *shown), wanted)
     return histories.select("appid", "version_no", "version_id", *shown)
 
 
@@ -50,7 +50,10 @@ def snapshot_diff(
 
 
 def daily_catalog_totals(
-    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, last_day: date = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    last_day: date = HISTORY_END,
 ) -> DataFrame:
     """Turn the version periods into a daily series of catalog size, sales, prices and players."""
     return temporal.daily_totals(_versions(spark, data_dir), first_day, last_day)
@@ -84,8 +87,8 @@ def attribute_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all names in code-point order, for the list from which a user picks a game."""
     # version_id breaks ties, so that a very common name can span several range partitions.
-    names = _versions(spark, data_dir).orderBy(F.asc_nulls_last("name"), "version_id").select("name")
-    return number_sorted(names, "pos").rows.select("pos", "name")
+    by_name = _versions(spark, data_dir).orderBy(F.asc_nulls_last("name"), "version_id")
+    return number_rows(by_name.select("name"), "pos").rows.select("pos", "name")
 
 
 def load_cached_versions(spark: SparkSession, data_dir: str, store: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: daily_versions
 WITH steps AS (
-    SELECT appid, valid_from, tags, lag(tags) OVER (PARTITION BY appid ORDER BY valid_from) AS old_tags
+    SELECT *, lag(tags) OVER (PARTITION BY appid ORDER BY valid_from) AS old_tags
     FROM daily_versions
     QUALIFY old_tags IS NOT NULL
 )

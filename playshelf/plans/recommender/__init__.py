@@ -1 +1 @@
-"""Similar games, on request and precomputed."""
+"""Similar games on request."""

@@ -7,7 +7,9 @@ WITH documents AS (
     FROM (${document_terms})
 ), weights AS (
     SELECT id, term, weight / sqrt(sum(weight ** 2) OVER (PARTITION BY id)) AS weight
-    FROM (SELECT * FROM unscaled QUALIFY dense_rank() OVER (ORDER BY total_count DESC, term) <= 5000)
+    FROM (
+        SELECT * FROM unscaled QUALIFY dense_rank() OVER (ORDER BY total_count DESC, term) <= 5000
+    )
 ), asked AS (
     SELECT request_id, coalesce(top_n, 5) AS top_n, min(id) AS id
     FROM rec_requests

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import together
 from playshelf.functions.columns import total
 from playshelf.operators import evolution, lines, merge, quality
-from playshelf.operators.relational import use_all_cores
+from playshelf.operators.relational import number_rows, use_all_cores
 from playshelf.plans.dates import LOAD_DATE, RELOAD_DATE
 from playshelf.plans.staging.loading import as_staging_rows, import_staged, set_rejects_aside
 from playshelf.schemas import RECORD
@@ -19,6 +19,20 @@ from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 
 
+def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Turn the JSON-lines files under raw/ and processed/ into the input table of landed lines."""
+    files = spark.read.text(f"{landing_dir}/{{raw,processed}}/*.json").select(
+        F.url_decode(F.substring_index("_metadata.file_path", "/", -2)).alias("file_name"),
+        F.col("value").alias("line"),
+        "_metadata.file_modification_time",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    as_written = files.orderBy("file_modification_time", "file_name", "file_block_start", "place")
+    numbered = number_rows(as_written.select("file_name", "line"), "line_id")
+    return numbered.rows.select("line_id", "file_name", "line")
+
+
 def staging_load(
     spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE, store: str | None = None
 ) -> DataFrame:
@@ -32,10 +46,13 @@ def staging_reload_date(
     spark: SparkSession, data_dir: str, run_date: date = RELOAD_DATE, store: str | None = None
 ) -> DataFrame:
     """Replace one date of staging by its files, so that a rerun adds nothing; sum up each date."""
-    problem = F.coalesce("problem", F.when(F.col("load_date") != run_date, "other_date"))
-    staging, records = _open_and_parse(
-        Warehouse(spark, store), data_dir, run_date, lambda rows: rows.withColumn("problem", problem)
-    )
+
+    def reject_other_dates(parsed: DataFrame) -> DataFrame:
+        other_date = F.when(F.col("load_date") != run_date, "other_date")
+        return parsed.withColumn("problem", F.coalesce("problem", other_date))
+
+    warehouse = Warehouse(spark, store)
+    staging, records = _open_and_parse(warehouse, data_dir, run_date, reject_other_dates)
     staging.replace_partitions(as_staging_rows(records, staging), [run_date])
     return (
         staging.read()
@@ -63,8 +80,8 @@ def load_quality_gate(spark: SparkSession, data_dir: str, store: str | None = No
     """Stage the cleaned lines that pass every check, and quarantine the rest with their reasons."""
     warehouse = Warehouse(spark, store)
     staging = warehouse.staging(numbered=False)
-    judged = quality.with_failed_checks(_parsed_lines(spark, data_dir, None))
-    checked = materialize(judged.withColumn("line", F.when(~F.col("loaded"), F.col("line"))))
+    gated = quality.with_failed_checks(_parsed_lines(spark, data_dir, None))
+    checked = materialize(gated.withColumn("line", F.when(~F.col("loaded"), F.col("line"))))
     failing = checked.where(~F.col("loaded")).drop("loaded", *RECORD.names)
     together(
         spark,

@@ -16,7 +16,8 @@ WITH checked AS (
 SELECT
     line_id,
     file_name,
-    coalesce([outcome FOR outcome IN outcomes IF outcome IS NOT NULL], ['unreadable']) AS failed_checks,
+    coalesce([outcome FOR outcome IN outcomes IF outcome IS NOT NULL], ['unreadable'])
+        AS failed_checks,
     len(failed_checks) = 0 AS loaded
 FROM landed_documents
 LEFT JOIN checked USING (line_id)

@@ -22,6 +22,8 @@ def import_staged(staging: Table, data_dir: str) -> Table:
 
     Rebalancing gives a small date one file and still splits a large one over many tasks.
     """
+    if staging.exists:
+        return staging
     staged = read_input(staging.spark, data_dir, "staged_games")
     return staging.create(distinct_rows(staged).hint("rebalance", "load_date"))
 

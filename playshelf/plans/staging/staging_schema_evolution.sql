@@ -8,7 +8,8 @@ SELECT
         ELSE 'string'
     END AS data_type,
     count(DISTINCT line_id) AS n_values,
-    (SELECT count(*) FROM staged_rows) + (SELECT count(*) FROM accepted_lines) - n_values AS n_nulls,
+    (SELECT count(*) FROM staged_rows) + (SELECT count(*) FROM accepted_lines) - n_values
+        AS n_nulls,
     min(load_date) AS first_date
 FROM line_fields
 JOIN accepted_lines USING (line_id)

@@ -13,7 +13,6 @@ from playshelf.plans.staging.loading import as_staging_rows, import_staged, load
 from playshelf.plans.versions.publishing import draft_merge, replace_games, stored_versions
 from playshelf.schemas import ATTRIBUTES
 from playshelf.sources.inputs import read_input
-from playshelf.sources.scratch import materialize
 from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 
@@ -32,7 +31,8 @@ def create_tables(spark: SparkSession, data_dir: str, store: str | None = None)
 
     create_missing()
     staging, versions = create_missing()
-    return _describe("staging", staging).union(_describe("versions", versions))
+    roles = {versions.revision.partition_by: "partition", versions.revision.cluster_by: "cluster"}
+    return _describe("staging", staging, {}).union(_describe("versions", versions, roles))
 
 
 def versions_partitioned_write(
@@ -119,7 +119,7 @@ def scd_late_arrivals(spark: SparkSession, data_dir: str, store: str | None = No
     table = stored_versions(Warehouse(spark, store), data_dir)
     versions = table.read()
     rebuilt = merge.rebuild_late_games(read_input(spark, data_dir, "staged_games"), versions)
-    histories = materialize(merge.with_version_ids(rebuilt, versions))
+    histories = merge.with_version_ids(rebuilt, versions)
     replace_games(table, histories.drop("origin"))
     return histories.drop("version_id")
 
@@ -153,10 +153,8 @@ def _publish(warehouse: Warehouse, table: Table, changes: merge.Changes, report:
     return merge.without_version_id(table.read())
 
 
-def _describe(name: str, table: Table) -> DataFrame:
-    """A row per column. Only the versioned table's layout is part of its declaration."""
-    revision = table.revision
-    roles = {revision.partition_by: "partition", revision.cluster_by: "cluster"} if revision.cluster_by else {}
+def _describe(name: str, table: Table, roles: dict[str, str]) -> DataFrame:
+    """A row per column, with the role that it has in the table's declared layout."""
     columns = [
         F.struct(
             F.lit(column.name).alias("column_name"),

@@ -5,14 +5,17 @@ from pyspark.sql import DataFrame
 from playshelf.concurrency import together
 from playshelf.operators.merge import Changes, apply_changes, rows_to_close
 from playshelf.operators.relational import lookup_join
-from playshelf.sources.inputs import input_path
+from playshelf.sources.inputs import find_stored_input, input_path
 from playshelf.sources.table import Revision, Table
 from playshelf.sources.warehouse import Warehouse
 
 
 def stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
     """The versioned table. A warehouse that has none starts from the input's versions."""
-    return warehouse.versions().adopt(input_path(data_dir, "game_versions"))
+    table = warehouse.versions()
+    if other_store := find_stored_input(warehouse.spark, data_dir, "game_versions"):
+        return table.create(other_store.read())
+    return table.adopt(input_path(data_dir, "game_versions"))
 
 
 def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: str) -> Revision:

@@ -22,4 +22,6 @@ WITH states AS (
     FROM numbered
     GROUP BY appid, chain_no
 )
-SELECT * FROM (SELECT * EXCLUDE (valid_to, is_active) FROM game_versions) JOIN chains USING (version_id)
+SELECT *
+FROM (SELECT * EXCLUDE (valid_to, is_active) FROM game_versions)
+JOIN chains USING (version_id)

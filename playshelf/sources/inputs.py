@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.schemas import INPUTS
 from playshelf.settings import FILES_PER_BATCH
+from playshelf.sources.table import Table
+
+# The inputs that daily runs keep up to date in a store, and their names there.
+STORED_AS = {
+    "detail_responses": "fetched/detail_responses",
+    "staged_games": "staging",
+    "game_versions": "versions",
+}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -11,10 +19,16 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`."""
+    """Read `<data_dir>/<name>.parquet`. If `data_dir` is a store, its own tables come first."""
+    if stored := find_stored_input(spark, data_dir, name):
+        return stored.read().select(INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
+def find_stored_input(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    return Table.find(spark, f"{data_dir}/{STORED_AS[name]}") if name in STORED_AS else None
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of `<data_dir>/<name>.parquet` as a stream, as they arrive."""
     reader = spark.readStream.schema(INPUTS[name])

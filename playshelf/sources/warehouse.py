@@ -37,7 +37,7 @@ class Warehouse:
         return self.save(name, rows, **VERSIONS_LAYOUT)
 
     def staging(self, numbered: bool = True) -> Table:
-        """The staging table. Merges need it `numbered` by `row_id`; plain loads take it as it is."""
+        """The staging table. Merges need it `numbered` by `row_id`; loads take it as it is."""
         table = self.table("staging", RECORD, partition_by="load_date")
         return _numbered(table, "row_id") if numbered else table
 
@@ -62,7 +62,7 @@ def numbered_lines(landed: DataFrame) -> DataFrame:
 
 
 def _numbered(table: Table, id_column: str) -> Table:
-    """`table` with an id as its first column. Rows stored without one are numbered once, by date."""
+    """`table` with an id as its first column. Rows stored without one get it now, by date."""
     if table.schema.names[0] == id_column:
         return table
     numbered = table.with_schema(StructType([StructField(id_column, BIGINT), *table.schema]))

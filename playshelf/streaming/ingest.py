@@ -18,7 +18,9 @@ INGEST = "staging_ingest"
 MERGE = "scd_merge"
 
 
-def stream_staging_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_staging_ingest(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Append cleaned lines to staging as they land, each exactly once, and return staging."""
     warehouse = Warehouse(spark, store)
     landed = lines.cleaned_files(stream_input(spark, data_dir, "landed_lines"))
@@ -53,8 +55,8 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     seen.append_once(merge.daily_snapshots(batch), MERGE, number)
     table, appids = warehouse.versions(), batch.select("appid").distinct()
     snapshots = merge.daily_snapshots(seen.read()).join(appids, "appid", "semi")
-    all_at_start = _as_first_seen(warehouse, table).read()
-    start = materialize(lookup_join(all_at_start, appids, ["appid"], "semi", spread_by="version_id"))
+    original = _as_first_seen(warehouse, table).read()
+    start = materialize(lookup_join(original, appids, ["appid"], "semi", spread_by="version_id"))
     changes = merge.changes_of_backlog(snapshots, start, table.read())
     replace_games(table, materialize(merge.apply_changes(start, changes)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import recommend
 from playshelf.plans.features.model import games, saved_model
-from playshelf.plans.recommender.jobs import ANSWER_NAMES
+from playshelf.plans.recommender.requests import ANSWER_NAMES
 from playshelf.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
@@ -22,7 +22,9 @@ ANSWER = schema_of(
 )
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_recommendations(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Answer each arriving request once, from a model that is fitted before the first of them."""
     warehouse = Warehouse(spark, store)
     vectors = saved_model(warehouse, data_dir).vectors

@@ -39,7 +39,9 @@ HOURLY_HEALTH = schema_of(
 )
 
 
-def stream_clean_responses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stream_clean_responses(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Flatten responses as they arrive, and keep each game's newest good record."""
     warehouse = Warehouse(spark, store)
     drain(warehouse, CLEAN, stream_input(spark, data_dir, "detail_responses"), upsert_records)
@@ -49,12 +51,12 @@ def stream_clean_responses(spark: SparkSession, data_dir: str, store: str | None
 def upsert_records(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Keeping the newest of the stored and the arriving record is safe to repeat."""
     flattened = payloads.flatten(payloads.distinct_responses(batch))
-    judged = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
-    rejects = payloads.rejected_payloads(judged)
+    checked = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
+    rejects = payloads.rejected_payloads(checked)
     warehouse.table(f"rejected/{CLEAN}", rejects.schema).append_once(rejects, CLEAN, number)
 
     bucket = F.pmod(F.hash("appid"), RECORD_BUCKETS)
-    arriving = judged.where("is_clean").withColumn("bucket", bucket).select(NEWEST_RECORD.names)
+    arriving = checked.where("is_clean").withColumn("bucket", bucket).select(NEWEST_RECORD.names)
     table = _newest_records(warehouse)
     stored = table.read().where(F.col("bucket").isin(partition_values(arriving, "bucket")))
     table.replace_partitions(latest(stored.unionByName(arriving), ["appid"], ARRIVAL_ORDER))
@@ -103,7 +105,8 @@ def update_health(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 
 
 def _newest_records(warehouse: Warehouse) -> Table:
-    return warehouse.table("newest_records", NEWEST_RECORD, partition_by="bucket", cluster_by="appid")
+    layout = {"partition_by": "bucket", "cluster_by": "appid"}
+    return warehouse.table("newest_records", NEWEST_RECORD, **layout)
 
 
 def _hourly_health(warehouse: Warehouse) -> Table:

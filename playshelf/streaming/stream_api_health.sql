@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: checked_responses
 SELECT
     to_timestamp(floor(epoch_ms(fetched_at) / 3600000) * 3600) AS hour_start,
     count(*) AS n_responses,
@@ -7,5 +7,5 @@ SELECT
     count(*) FILTER (http_status IS NULL) AS n_timeouts,
     count(*) FILTER (verdict = 'valid') AS n_valid,
     n_valid / n_responses AS success_rate
-FROM judged_responses
+FROM checked_responses
 GROUP BY hour_start

@@ -1,5 +1,5 @@
--- uses: clean_records, judged_responses
+-- uses: clean_records, checked_responses
 SELECT clean_records.*, fetched_at
 FROM clean_records
-JOIN judged_responses USING (response_id, appid)
+JOIN checked_responses USING (response_id, appid)
 QUALIFY row_number() OVER (PARTITION BY appid ORDER BY fetched_at DESC, response_id DESC) = 1

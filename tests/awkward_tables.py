@@ -1,4 +1,4 @@
-"""Small random tables full of ties, nulls, repeats and damage, with one game on a third of the rows.
+"""Small random tables full of ties, nulls, repeats and damage; one game has a third of the rows.
 
 All names and the deliberately corrupted JSON are made up for the tests.
 """
@@ -136,10 +136,8 @@ def _lines(random: Random, states: dict) -> list[dict]:
 
 
 def _staged(random: Random, states: dict) -> list[dict]:
-    return [
-        random.choice(states[_appid(random)]) | {"row_id": n, "load_date": random.choice(LOAD_DATES)}
-        for n in range(400)
-    ]
+    stamps = [{"row_id": n, "load_date": random.choice(LOAD_DATES)} for n in range(400)]
+    return [random.choice(states[_appid(random)]) | stamp for stamp in stamps]
 
 
 def _versions(random: Random, states: dict) -> list[dict]:

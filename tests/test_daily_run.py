@@ -15,6 +15,7 @@ from playshelf.plans.daily.run import (
     RunSpec,
 )
 from playshelf.plans.dates import RUN_DATE
+from playshelf.plans.history.jobs import price_changes
 from playshelf.plans.versions.jobs import create_tables
 from playshelf.sources.folder import Folder
 from playshelf.sources.warehouse import Warehouse
@@ -31,7 +32,8 @@ def fetched(folder: Path, prices: dict[int, object], **other_tables) -> str:
 
 
 def test_runs_of_successive_days_build_a_history_in_created_tables(spark, tmp_path, store):
-    first_day = fetched(tmp_path / "first", {1: 100, 2: 200}, game_versions=[version(1, 1, october(1))])
+    stored = [version(1, 1, october(1))]
+    first_day = fetched(tmp_path / "first", {1: 100, 2: 200}, game_versions=stored)
     create_tables(spark, first_day, store)
     jobs.daily_run_initial(spark, first_day, october(23), store=store)
     second_day = fetched(tmp_path / "second", {1: 100, 2: 50, 3: 300, 4: 400})
@@ -44,6 +46,7 @@ def test_runs_of_successive_days_build_a_history_in_created_tables(spark, tmp_pa
         (3, october(24), None, 3.0),
     ]
     assert Warehouse(spark, store).staging().read().select("row_id").distinct().count() == 5
+    assert tuples(price_changes(spark, store), "appid", "new_price") == [(2, 0.5)]
 
 
 def test_extracting_a_date_again_replaces_only_its_files(spark, tmp_path, store):
@@ -59,7 +62,7 @@ def test_extracting_a_date_again_replaces_only_its_files(spark, tmp_path, store)
     assert tuples(rejects, "appid", "malformed") == [(2, ["price"])]
 
 
-def test_a_merge_is_published_exactly_once_wherever_the_run_stops(spark, tmp_path, store, monkeypatch):
+def test_a_merge_is_published_once_wherever_the_run_stops(spark, tmp_path, store, monkeypatch):
     warehouse, feed = Warehouse(spark, store), LandedFeed(spark, fetched(tmp_path, {1: 100}))
 
     def stop_before_publishing(task: str) -> None:

@@ -32,7 +32,7 @@ def test_genre_quantiles_are_within_one_percent_of_their_rank(spark, tmp_path):
     random, exact = Random(0), defaultdict(list)
     genres = [["a"], ["a", "a", "b"], [""], []]
     games = [
-        version(n, n, october(1), genre=random.choice(genres), price=random.random(), ccu=n % 7 or None)
+        version(n, n, october(1), genre=genres[n % 4], price=random.random(), ccu=n % 7 or None)
         for n in range(20_000)
     ]
     games.append(version(-1, -1, october(1), genre=["lone"], price=None))

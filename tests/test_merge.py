@@ -38,8 +38,9 @@ def periods(spark):
     versions = frame(spark, "game_versions", stored)
     rows = frame(spark, "staged_games", [staged(n, n, NEW, **case[1]) for n, case in cases])
     daily = merge.changes_of_day(merge.daily_snapshots(rows), versions)
+    period = ("appid", "valid_from", "valid_to", "is_active")
     merged = [
-        tuples(merge.apply_changes(versions, changes), "appid", "valid_from", "valid_to", "is_active")
+        tuples(merge.apply_changes(versions, changes), *period)
         for changes in (daily, close_only_changes(rows, versions))
     ]
     return {

@@ -128,13 +128,13 @@ def test_unusable_payloads_are_stored_with_their_reasons(spark, tmp_path, store)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_raw_archive_returns_every_valid_payload_unchanged(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    judged = sql_result("judged_responses", data_dir).to_pylist()
+    checked = sql_result("checked_responses", data_dir).to_pylist()
     archived = jobs.raw_archive_write(spark, data_dir).collect()
 
     def identity(row, text: str) -> tuple:
         return row["appid"], row["load_date"], json.dumps(json.loads(text), sort_keys=True)
 
-    valid = [identity(row, row["body"]) for row in judged if row["verdict"] == "valid"]
+    valid = [identity(row, row["body"]) for row in checked if row["verdict"] == "valid"]
     assert sorted(identity(row, row.data) for row in archived) == sorted(valid)
     for row in archived:
         payload = json.loads(row.data)

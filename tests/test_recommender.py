@@ -6,6 +6,7 @@ import pytest
 from playshelf import settings
 from playshelf.plans.features.jobs import tfidf_weights
 from playshelf.plans.recommender import jobs
+from playshelf.plans.similarity import jobs as similarity
 from playshelf.sources.warehouse import Warehouse
 from tests.rows import NOON, october, staged, version, write_tables
 from tests.support import assert_same_rows, configured, tuples
@@ -35,9 +36,9 @@ def test_the_legacy_recommender_can_return_the_requested_game_itself(spark, tmp_
 def test_refreshes_build_on_each_other_without_fitting_again(spark, tmp_path, store):
     arrivals = [staged(1, 3, october(14), tags=["owl"]), staged(2, 1, october(15), tags=["elk"])]
     data_dir = write_tables(tmp_path, game_versions=games(["owl"], ["elk"]), staged_games=arrivals)
-    jobs.similar_games_all(spark, data_dir, store)
+    similarity.similar_games_all(spark, data_dir, store)
     for day in (14, 15):
-        lists = jobs.similar_games_refresh(spark, data_dir, october(day), store)
+        lists = similarity.similar_games_refresh(spark, data_dir, october(day), store)
     best = tuples(lists.where("rank = 1"), "appid", "similar_appid", "similarity_score", "changed")
     assert best == [(1, 2, 1.0, True), (2, 1, 1.0, False), (3, 1, 0.0, False)]
     assert Warehouse(spark, store).find("model/vocabulary").revision.number == 1
@@ -45,17 +46,17 @@ def test_refreshes_build_on_each_other_without_fitting_again(spark, tmp_path, st
 
 def test_lists_of_an_older_model_are_not_refreshed_but_rebuilt(spark, tmp_path, store):
     data_dir = write_tables(tmp_path, game_versions=games(["owl", "elk"], ["owl"], ["owl", "elk"]))
-    jobs.similar_games_all(spark, data_dir, store)
+    similarity.similar_games_all(spark, data_dir, store)
     tfidf_weights(spark, data_dir, size=1, store=store)
-    lists = jobs.similar_games_refresh(spark, data_dir, store=store)
+    lists = similarity.similar_games_refresh(spark, data_dir, store=store)
     assert tuples(lists, "similarity_score") == [(1.0,)] * 6
 
 
 def test_approximate_lists_of_a_small_catalog_are_the_exact_ones(spark, awkward_dir):
     _, weighted_ids, _ = weight_matrix(awkward_dir)
-    exact = jobs.similar_games_all(spark, awkward_dir)
+    exact = similarity.similar_games_all(spark, awkward_dir)
     expected = exact.where(exact.appid.isin(weighted_ids)).toArrow()
-    assert_same_rows(jobs.similar_games_approx(spark, awkward_dir).toArrow(), expected)
+    assert_same_rows(similarity.similar_games_approx(spark, awkward_dir).toArrow(), expected)
 
 
 def test_word_vectors_bring_together_games_that_share_no_term(spark, tmp_path):

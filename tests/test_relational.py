@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.concurrency import together
-from playshelf.operators.relational import latest, lookup_join, number_sorted
+from playshelf.operators.relational import latest, lookup_join, number_rows
 from playshelf.sources.scratch import shared_folder
 from tests.support import assert_same_rows, configured, physical_plan, tuples
 
@@ -50,7 +50,7 @@ def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
 
 def test_numbering_has_no_gaps_across_uneven_partitions(spark):
     rows = spark.range(1000, numPartitions=10).where("id not between 100 and 349 and id % 7 <> 0")
-    numbered = number_sorted(rows, "pos")
+    numbered = number_rows(rows, "pos")
     expected = [(pos, row.id) for pos, row in enumerate(rows.collect(), 1)]
     assert tuples(numbered.rows, "pos", "id") == expected
     assert (numbered.total, numbered.rows.rdd.getNumPartitions()) == (len(expected), 10)

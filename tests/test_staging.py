@@ -1,6 +1,7 @@
 """Loading landed lines into staging. The corrupted lines are made up."""
 
 import json
+import os
 
 import pytest
 
@@ -43,7 +44,7 @@ PROBLEMS = {
 }
 
 
-def test_lines_are_judged_by_the_declared_types(spark):
+def test_lines_are_checked_by_the_declared_types(spark):
     texts = [*PROBLEMS, "", " \t "]
     parsed = lines.parse_records(frame(spark, "landed_lines", cleaned_file(15, *texts)))
     assert dict(parsed.select("line", "problem").collect()) == PROBLEMS
@@ -55,6 +56,17 @@ def test_records_survive_the_trip_through_a_line(spark, awkward_dir):
     assert_same_rows(lines.accepted(parsed).select(RECORD.names).toArrow(), records.toArrow())
 
 
+def test_landing_files_become_lines_in_the_order_of_writing(spark, tmp_path):
+    names = ["processed/b 9.json", "raw/a.json", "processed/b 10.json", "processed/c.json.tmp"]
+    for second, name in enumerate(names, 1):
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("z\na")
+        os.utime(path, (second, second))
+    read = tuples(jobs.read_landing_folder(spark, str(tmp_path)), "line_id", "file_name", "line")
+    assert [row[1:] for row in read] == [(name, line) for name in names[:3] for line in "za"]
+
+
 def test_a_reload_replaces_only_its_date_and_can_be_repeated(spark, tmp_path, store):
     texts = [record_line(appid=3, load_date="2025-10-14"), record_line(), "{"]
     old_rows = [staged(1, 1, october(13)), staged(2, 1, october(14)), staged(3, 2, october(14))]

@@ -39,8 +39,9 @@ def test_creating_a_table_again_keeps_its_rows(spark, store, table):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, table):
+    failing = table.read().withColumn("name", F.raise_error("made to fail").cast("string"))
     with pytest.raises(SparkRuntimeException, match="made to fail"):
-        table.overwrite(table.read().withColumn("name", F.raise_error("made to fail").cast("string")))
+        table.overwrite(failing)
     assert stored_ids(spark, store) == [1, 2, 3]
 
 
