@@ -13,6 +13,11 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(f"[^{SPACE}]")
 
 
+def single_spaced(text: Column) -> Column:
+    """`text` with one space between its words, and none around them."""
+    return F.trim(F.regexp_replace(text, f"[{SPACE}]+", " "))
+
+
 def comma_list(text: Column) -> Column:
     """The stripped items of comma-separated text, empty ones included."""
     leading, trailing = f"(?<![^,])[{SPACE}]+", f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]*+(?![^,])"

@@ -59,21 +59,22 @@ def reconcile(listed: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def staleness(versions: DataFrame, staged: DataFrame, today: date) -> DataFrame:
-    """A histogram of the stored games by the whole weeks since they were last recorded."""
+def record_ages(versions: DataFrame, staged: DataFrame, today: date) -> DataFrame:
+    """Per stored game, the `age_days` since it was last recorded, and whether it `has_active`."""
     stored = versions.select("appid", F.col("valid_from").alias("load_date"), "is_active")
-    sightings = stacked(stored, staged.select("appid", "load_date"))
-    games = sightings.groupBy("appid").agg(
-        F.max("load_date").alias("last_seen"), F.max("is_active").alias("has_active")
+    age_days = F.greatest(F.datediff(F.lit(today), F.max("load_date")), F.lit(0))
+    return (
+        stacked(stored, staged.select("appid", "load_date"))
+        .groupBy("appid")
+        .agg(age_days.alias("age_days"), F.max("is_active").alias("has_active"))
+        .where(F.isnotnull("has_active"))
     )
-    age_days = F.greatest(F.datediff(F.lit(today), "last_seen"), F.lit(0))
-    weeks = (
-        games.where(F.isnotnull("has_active"))
-        .groupBy(F.floor(age_days / 7).cast("int").alias("age_weeks"))
-        .agg(
-            F.count("*").alias("n_games"),
-            F.count_if(~F.col("has_active")).alias("n_without_active"),
-        )
+
+
+def staleness(ages: DataFrame) -> DataFrame:
+    """A histogram of `record_ages` by whole weeks."""
+    weeks = ages.groupBy(F.floor(F.col("age_days") / 7).cast("int").alias("age_weeks")).agg(
+        F.count("*").alias("n_games"), F.count_if(~F.col("has_active")).alias("n_without_active")
     )
     # The unpartitioned windows see one row per week.
     at_least_as_old = F.sum("n_games").over(Window.orderBy(F.desc("age_weeks")))

@@ -38,7 +38,7 @@ FLOOR_ORDERINGS = range(2)
 # The approximate search adds orderings in these steps, and checks its recall on this many queries.
 ORDERING_STEPS = (range(0, 10), range(10, 16), range(16, 28), range(28, 52), range(52, 100))
 RECALL_SAMPLE_SIZE = 1000
-RECALL = 0.95
+RECALL = 0.93
 
 
 def score_ticks(score: str = "score") -> Column:

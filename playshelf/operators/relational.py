@@ -55,8 +55,9 @@ def lookup_join(
     """Join `rows` to a `lookup` that has few rows per key, salting the hot keys of `rows`.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate. So the keys
-    of `rows` are sampled first. A hot key's rows are dealt out to several tasks by the column
-    `spread_by`, and its lookup rows are copied to each of those.
+    of `rows` are sampled first. A hot key's rows are dealt out to several tasks, and its lookup
+    rows are copied to each of those. Rows are dealt by the column `spread_by` and by the partition
+    that they come from, which also parts identical rows and stays the same when a task is retried.
     """
     key_hash = F.xxhash64(*keys)
     hot = _hot_keys(rows, key_hash)
@@ -69,7 +70,7 @@ def lookup_join(
         marked = side.join(F.broadcast(hot), key_hash == F.col("hot_key"), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "n_tasks")
 
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), n_tasks))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), n_tasks))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 

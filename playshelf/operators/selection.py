@@ -22,9 +22,9 @@ INITIAL = "initial"
 INCREMENTAL = "incremental"
 
 
-def batch_of(position: str) -> Column:
+def batch_of(position: str, size: int = BATCH_SIZE) -> Column:
     """The batch, counted from 1, that holds the id at this position."""
-    return F.expr(f"({position} + {BATCH_SIZE - 1}) div {BATCH_SIZE}")
+    return F.expr(f"({position} + {size - 1}) div {size}")
 
 
 def head_of(listed: Numbered) -> DataFrame:
@@ -84,6 +84,23 @@ def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered
     return Numbered(chosen, size)
 
 
+def refresh_queue(ages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Rank the stored games by the age of their record times one plus their lookups.
+
+    `run_no` is the run that would reach a game if runs spent their refresh share in this order.
+    """
+    demand = lookups.groupBy("appid").agg(F.count("*").alias("n_lookups"))
+    games = (
+        ages.select("appid", "age_days")
+        .join(demand, "appid", "left")
+        .fillna(0, "n_lookups")
+        .withColumn("priority", F.col("age_days") * (1 + F.col("n_lookups")))
+    )
+    queue = number_rows(games.orderBy(F.desc("priority"), "appid"), "rank")
+    per_run = max(1, int(queue.total * REFRESH_SHARE))
+    return queue.rows.select("rank", *games.columns, batch_of("rank", per_run).alias("run_no"))
+
+
 def batch_outcomes(selection: DataFrame, responses: DataFrame) -> DataFrame:
     """Per batch, its valid ids and whether it comes before the first batch that has none."""
     valid = valid_ids(responses, selection).withColumn("is_valid", F.lit(True))

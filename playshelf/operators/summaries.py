@@ -53,20 +53,26 @@ def estimated_owners() -> Column:
     return total(doubled).cast("double") / 2
 
 
+def review_counts() -> tuple[Column, Column]:
+    """A game's positive reviews and all its reviews; both are null unless both counts are known."""
+    positive = F.when(F.isnotnull("negative"), F.col("positive").cast("double"))
+    return positive, positive + F.col("negative")
+
+
 def genre_summary(games: DataFrame) -> DataFrame:
     """Size, prices, review share and players of every genre.
 
     Games are first reduced to one row per genre and price point. The exact median is read off
     those rows' running counts, so no task sorts a genre's games.
     """
-    reviews = F.col("positive") + F.col("negative")
+    positive, reviews = review_counts()
     points = (
         games.withColumn("genre", F.explode(items_of("genre")))
         .groupBy("genre", "price")
         .agg(
             F.count("*").alias("n_games"),
             F.count("price").alias("n_priced"),
-            F.sum(F.when(reviews.isNotNull(), F.col("positive"))).alias("positive"),
+            F.sum(positive).alias("positive"),
             F.sum(reviews).alias("reviews"),
             F.sum("ccu").alias("ccu"),
         )
@@ -205,8 +211,7 @@ def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
         "price_band": F.array(price_band()),
         "owner_band": F.array(owner_band()),
     }
-    reviews = F.col("positive") + F.col("negative")
-    rated_positive = F.when(reviews.isNotNull(), F.col("positive"))
+    positive, reviews = review_counts()
     most_played = F.max_by(F.struct("appid", "name"), F.struct("ccu", F.bitwise_not("appid")))
     rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("n_games"), "label"))
     measured = (
@@ -219,7 +224,7 @@ def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
             F.count_if(F.col("discount") > 0).alias("n_on_sale"),
             F.avg("price").alias("avg_price"),
             F.avg("average_forever").alias("avg_playtime"),
-            F.try_divide(F.sum(rated_positive), F.sum(reviews)).alias("positive_share"),
+            F.try_divide(F.sum(positive), F.sum(reviews)).alias("positive_share"),
             estimated_owners().alias("est_owners"),
             total("ccu").alias("total_ccu"),
             most_played["appid"].alias("top_appid"),

@@ -23,6 +23,9 @@ NO_TERM = -1
 # A signature is one integer that holds this many terms, of this many bits each.
 SIGNATURE_TERMS = 4
 TERM_BITS = 14
+# The race that draws them has courses up to this long. The times must fit beside a term in 63 bits.
+LONGEST_COURSE = 2**24
+SLOWEST_SPEED = 1e-6
 
 
 def term_tiles(points: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
@@ -73,7 +76,11 @@ def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
     draw the same terms. The sorted list is cut into equal runs, so no signature can be hot.
     """
     signatures = F.transform(F.lit(list(orderings)), _signature)
-    signed = materialize(points.withColumn("signature", signatures))
+    # A term runs under another number if its weight is negative.
+    runners = F.zip_with("terms", "weights", lambda term, value: 2 * term + (value < 0).cast("int"))
+    paces = F.transform("weights", lambda value: 1 / (value * value + SLOWEST_SPEED))
+    racing = points.withColumns({"runners": runners, "paces": paces})
+    signed = materialize(racing.select(*points.columns, signatures.alias("signature")))
     copies = signed.withColumn("signature", F.explode("signature"))
     lined_up = number_rows(copies.orderBy("signature", "lot").drop("signature", "lot"), "place")
     tile = F.expr(f"(place - 1) div {RUN_ROWS.get(points.sparkSession)}")
@@ -124,20 +131,16 @@ def _too_short(floor: Column) -> Column:
 
 
 def _signature(ordering: Column) -> Column:
-    """The ordering, then the first terms to finish a race at the speed of their squared weights.
-
-    A term runs under another number if its weight is negative.
-    """
+    """The ordering, then the first terms to finish random courses at their squared weights."""
     base = 2**TERM_BITS
 
-    def finish(term: Column, weight: Column) -> Column:
-        runner = 2 * term + (weight < 0).cast("int")
-        uniform = (F.pmod(F.xxhash64(runner, ordering), 2**32) + 0.5) / 2**32
-        return F.floor(F.ln(-F.ln(uniform) / (weight * weight)) * 2**20) * base + runner % base
+    def finish(runner: Column, pace: Column) -> Column:
+        course = F.pmod(F.hash(runner, ordering), LONGEST_COURSE)
+        return (course * pace).cast("bigint") * base + runner % base
 
     def packed(finishes: Column) -> Column:
         places = (F.get(finishes, place) for place in range(SIGNATURE_TERMS))
         terms = (F.coalesce(F.pmod(entry, base), F.lit(0)) for entry in places)
         return reduce(lambda high, term: high * base + term, terms, ordering.cast("bigint"))
 
-    return bind(F.sort_array(F.zip_with("terms", "weights", finish)), packed)
+    return bind(F.sort_array(F.zip_with("runners", "paces", finish)), packed)

@@ -53,8 +53,8 @@ def review_growth(versions: DataFrame) -> DataFrame:
             "valid_from",
             positive_gain.alias("positive_gain"),
             negative_gain.alias("negative_gain"),
-            ((positive_gain + negative_gain) / days).alias("reviews_per_day"),
-            F.try_divide(positive, positive + negative).alias("positive_share"),
+            ((positive_gain.cast("double") + negative_gain) / days).alias("reviews_per_day"),
+            F.try_divide(positive, positive.cast("double") + negative).alias("positive_share"),
         )
     )
 

@@ -78,8 +78,21 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_staleness(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Show how many weeks ago the stored games were last recorded."""
+    return catalog.staleness(_ages(spark, data_dir, today))
+
+
+def refresh_priority(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+    """Rank the stored games by their need of a refresh: long unseen, and often asked for.
+
+    A run's own sample goes by a hash of the id, so it returns to much the same games every day.
+    """
+    lookups = read_input(spark, data_dir, "state_lookups")
+    return selection.refresh_queue(_ages(spark, data_dir, today), lookups)
+
+
+def _ages(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     versions = read_input(spark, data_dir, "game_versions")
-    return catalog.staleness(versions, read_input(spark, data_dir, "staged_games"), today)
+    return catalog.record_ages(versions, read_input(spark, data_dir, "staged_games"), today)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="playshelf-"))
+        context.setCheckpointDir(folder or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
@@ -44,3 +45,9 @@ def _leaf_bytes(spark: SparkSession, leaf: JavaObject) -> int:
     if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
         return Folder(spark, leaf.rdd().getCheckpointFile().get()).size_in_bytes()
     return int(leaf.stats().sizeInBytes())
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which removes it when it ends."""
+    return tempfile.TemporaryDirectory(prefix="playshelf-", ignore_cleanup_errors=True)

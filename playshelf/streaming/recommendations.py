@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import recommend
+from playshelf.operators.names import match_names
 from playshelf.plans.features.model import games, saved_model
 from playshelf.plans.recommender.requests import ANSWER_NAMES
 from playshelf.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
@@ -31,7 +32,7 @@ def stream_recommendations(
     names = materialize(games(spark, data_dir, "name"))
 
     def answer_batch(target: Warehouse, requests: DataFrame, number: int) -> None:
-        answers = recommend.answer_requests(recommend.match_names(requests, names), vectors)
+        answers = recommend.answer_requests(match_names(requests, names), vectors)
         published = answers.withColumnsRenamed(ANSWER_NAMES)
         target.table(ANSWERS, ANSWER).append_once(published, ANSWERS, number)
 

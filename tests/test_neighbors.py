@@ -64,7 +64,7 @@ def test_the_approximate_search_reaches_its_recall_and_is_repeatable(spark):
     vectors = as_vectors(spark, matrix)
 
     def search(rows) -> list[tuple]:
-        found = neighbors.approximate_nearest(neighbors.as_queries(rows, 5), rows, recall=0.93)
+        found = neighbors.approximate_nearest(neighbors.as_queries(rows, 5), rows)
         return checked_lists(found, matrix)
 
     with configured(spark, {settings.BROADCAST_ENTRIES: 20_000, settings.RUN_ROWS: 128}):
