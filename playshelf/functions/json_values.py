@@ -66,11 +66,11 @@ def members_of(text: Column | str) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'array', 'object' or 'null', for a variant."""
+    """'string', 'number', 'boolean', 'array', 'object' or 'null' for a variant, else 'missing'."""
     names = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
     by_prefix = map_of({prefix: F.lit(name) for prefix, name in names.items()})
-    prefix = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.try_element_at(by_prefix, prefix), F.lit("number"))
+    name = F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(value.isNull(), "missing").otherwise(F.coalesce(name, F.lit("number")))
 
 
 def integer_from_text(text: Column) -> Column:

@@ -26,6 +26,8 @@ MATRIX_CELLS = 100_000
 DENSE_SHARE = 0.1
 
 Limits = Mapping[str, Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Parallel arrays of query rows, candidate ids and scores.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Vectors:
@@ -128,12 +130,8 @@ def best_matches(
                 scores[~_within_limit(queries[name].take(chunk), block[name], passes)] = -np.inf
             for rows, columns in _top_cells(scores, keep[chunk], floors[chunk] - SLACK):
                 found.append((chunk[rows], block_ids[columns], scores[rows, columns]))
-        owners, ids, values = map(np.concatenate, zip(*found))
-        order = np.lexsort((ids, -ticks(values), owners))
-        owners, ids, values = owners[order], ids[order], values[order]
-        room = keep[owners] - (np.arange(len(owners)) - np.searchsorted(owners, owners))
-        floors[owners[room == 1]] = values[room == 1]
-        best = (owners[room > 0], ids[room > 0], values[room > 0])
+        if len(found) > 1:
+            best = _merged(found, keep, floors)
     owners, ids, values = best
     matches = queries.select(echo).take(owners).append_column("id", pa.array(ids))
     return matches.append_column("score", pa.array(np.minimum(values, 1.0)))
@@ -200,6 +198,16 @@ def _top_cells(
             rows, remaining = rows[unfinished], remaining[unfinished]
 
 
+def _merged(found: list[Matches], keep: np.ndarray, floors: np.ndarray) -> Matches:
+    """Each query's `keep` best matches. A full list raises its query's floor, in place."""
+    owners, ids, values = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, -ticks(values), owners))
+    owners, ids, values = owners[order], ids[order], values[order]
+    room = keep[owners] - (np.arange(len(owners)) - np.searchsorted(owners, owners))
+    floors[owners[room == 1]] = values[room == 1]
+    return owners[room > 0], ids[room > 0], values[room > 0]
+
+
 def _within_limit(limits: pa.ChunkedArray, values: pa.Array, passes: Callable) -> np.ndarray:
     """A null limit admits everything; a null value fails any other."""
     passing = passes(np.asarray(values.fill_null(0)), np.asarray(limits.fill_null(0))[:, None])

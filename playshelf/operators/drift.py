@@ -1,38 +1,76 @@
-"""Which keys and JSON types the payloads really hold."""
+"""Which keys and JSON types the payloads really hold. 'missing' counts as one of the types."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions.columns import map_of, total
 from playshelf.functions.json_values import json_type, members_of
+from playshelf.functions.payload_rules import COUNT_KEYS, SCALAR_KEYS
 from playshelf.operators.payloads import with_verdict
 from playshelf.operators.relational import stacked
 from playshelf.sources.scratch import materialize
 
+# What the service normally sends; other keys are normally missing. It affects only the speed.
+USUAL_TYPES = {
+    **dict.fromkeys(SCALAR_KEYS, "string"),
+    **dict.fromkeys(("appid", *COUNT_KEYS), "number"),
+    "tags": "object",
+}
+
 
 def key_profile(responses: DataFrame) -> DataFrame:
-    """Count valid payloads per top-level key and JSON type, 'missing' being one of the types."""
-    types = F.transform_values(members_of("body"), lambda _, value: json_type(value))
+    """Count distinct valid responses, and their games, per top-level key and JSON type.
+
+    Only a payload's few deviations from the usual types become rows. The counts of the usual
+    types follow by subtraction, so payloads are never paired with all keys.
+    """
     valid = with_verdict(responses).where(F.col("verdict") == "valid")
-    shapes = materialize(
-        valid.groupBy("appid", "load_date", F.map_entries(types).alias("shape")).count()
-    )
-    keys = shapes.select("*", F.inline("shape").alias("payload_key", "json_type"))
-    present = keys.groupBy("payload_key", "json_type").agg(
+    described = valid.select("response_id", "appid", "load_date", _deviations().alias("deviations"))
+    shapes = materialize(described.distinct().groupBy("appid", "load_date", "deviations").count())
+    deviations = shapes.select("*", F.inline("deviations").alias("payload_key", "json_type"))
+    unusual = deviations.groupBy("payload_key", "json_type").agg(
         F.sum("count").alias("n_responses"),
         F.count_distinct("appid").alias("n_apps"),
         F.min("load_date").alias("first_date"),
     )
-    return present.unionByName(_missing_keys(shapes, keys))
+    n_all = shapes.select(F.sum("count")).scalar()
+    is_never_sent = (F.col("json_type") == "missing") & (F.col("n_responses") == n_all)
+    return unusual.where(~is_never_sent).unionByName(_usual_counts(shapes, deviations))
+
+
+def _usual_types() -> Column:
+    return map_of({key: F.lit(kind) for key, kind in USUAL_TYPES.items()})
 
 
-def _missing_keys(shapes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Profile the payloads that lack a key by subtraction, without pairing them with all keys."""
+def _deviations() -> Column:
+    """The keys whose type in `body` is not the usual one, each with that type."""
 
-    def always_present(unit: str) -> DataFrame:
-        with_key = keys.groupBy("payload_key", unit).agg(F.sum("count").alias("count"))
+    def if_unusual(key: Column, usual: Column, value: Column) -> Column:
+        return F.nullif(json_type(value), usual)
+
+    compared = F.map_zip_with(_usual_types(), members_of("body"), if_unusual)
+    return F.filter(F.map_entries(compared), lambda entry: entry["value"].isNotNull())
+
+
+def _usual_counts(shapes: DataFrame, deviations: DataFrame) -> DataFrame:
+    """A game, or a day, has a key in its usual type unless all of its responses deviate."""
+
+    def always_deviating(unit: str) -> DataFrame:
+        deviating = deviations.groupBy("payload_key", unit).agg(F.sum("count").alias("count"))
         in_all = shapes.groupBy(unit).agg(F.sum("count").alias("count"))
-        return with_key.join(in_all, [unit, "count"], "left_semi")
+        return deviating.join(in_all, [unit, "count"], "semi").drop("count")
 
+    evidence = stacked(
+        shapes.sparkSession.range(1).select(F.explode(F.lit([*USUAL_TYPES])).alias("payload_key")),
+        deviations.select("payload_key", "count"),
+        always_deviating("appid"),
+        always_deviating("load_date"),
+    )
+    lacking = evidence.groupBy("payload_key").agg(
+        total("count").alias("responses"),
+        F.count("appid").alias("apps"),
+        F.collect_set("load_date").alias("days"),
+    )
     overall = shapes.select(
         F.struct(
             F.sum("count").alias("responses"),
@@ -40,19 +78,10 @@ def _missing_keys(shapes: DataFrame, keys: DataFrame) -> DataFrame:
             F.collect_set("load_date").alias("days"),
         )
     ).scalar()
-    evidence = stacked(
-        keys.select("payload_key", "count"),
-        always_present("appid").drop("count"),
-        always_present("load_date").drop("count"),
-    )
-    covered = evidence.groupBy("payload_key").agg(
-        F.sum("count").alias("responses"),
-        F.count("appid").alias("apps"),
-        F.collect_set("load_date").alias("days"),
-    )
-    return covered.select(
+    usual_type = F.coalesce(F.try_element_at(_usual_types(), "payload_key"), F.lit("missing"))
+    return lacking.select(
         "payload_key",
-        F.lit("missing").alias("json_type"),
+        usual_type.alias("json_type"),
         (overall["responses"] - F.col("responses")).alias("n_responses"),
         (overall["apps"] - F.col("apps")).alias("n_apps"),
         F.array_min(F.array_except(overall["days"], "days")).alias("first_date"),

@@ -39,6 +39,8 @@ FLOOR_ORDERINGS = range(2)
 ORDERING_STEPS = (range(0, 10), range(10, 16), range(16, 28), range(28, 52), range(52, 100))
 RECALL_SAMPLE_SIZE = 1000
 RECALL = 0.93
+# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold.
+SMALL_LIMIT = 1000
 
 
 def score_ticks(score: str = "score") -> Column:
@@ -195,7 +197,13 @@ class _Search:
         return self._points.join(full, "key", "left").withColumn("floor", raised).drop("score")
 
     def _first_copies(self, candidates: DataFrame, same: Sequence[str]) -> DataFrame:
-        """Spark applies the limit before the shuffle too, so many copies make no hot group."""
+        """Of the candidates that agree in `same`, those that can be chosen, told apart by `copy`.
+
+        Spark applies a small limit before the shuffle too, so many copies make no hot group. For
+        a greater limit it does not, and all copies stay.
+        """
+        if self._deepest >= SMALL_LIMIT:
+            return candidates.withColumn("copy", F.col("id"))
         copy = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
         return candidates.withColumn("copy", copy).where(F.col("copy") <= self._deepest)
 

@@ -69,8 +69,16 @@ def with_attributes(payloads: DataFrame, document: str = "body", root: str = "$"
 
 def flatten(responses: DataFrame) -> DataFrame:
     """Add `verdict`, the attributes, `malformed` and `is_clean` to every response, in one pass."""
-    is_clean = (F.col("verdict") == "valid") & (F.size("malformed") == 0)
-    return with_attributes(with_verdict(responses, PAYLOAD_KEYS)).withColumn("is_clean", is_clean)
+    is_valid = F.col("verdict") == "valid"
+    checked = with_verdict(responses, PAYLOAD_KEYS)
+    # Placeholders are common, and not worth converting.
+    converted = with_attributes(checked.withColumn("payload", F.when(is_valid, F.col("payload"))))
+    return converted.withColumn("is_clean", is_valid & (F.size("malformed") == 0))
+
+
+def without_clean_bodies(flattened: DataFrame) -> DataFrame:
+    """Keep a `body` only where it is needed to explain a rejection."""
+    return flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body")))
 
 
 def named_valid_payloads(responses: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Flatten the usable payloads into typed records, and store the others with their reasons."""
     flattened = payloads.flatten(_distinct_responses(spark, data_dir))
-    checked = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
+    checked = materialize(payloads.without_clean_bodies(flattened))
     Warehouse(spark, store).save("rejected/payloads", payloads.rejected_payloads(checked))
     return checked.where("is_clean").select("response_id", *RECORD.names)
 
@@ -36,7 +36,7 @@ def parse_rejects(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and JSON types that valid payloads really hold, to spot schema drift."""
-    return drift.key_profile(_distinct_responses(spark, data_dir))
+    return drift.key_profile(_responses(spark, data_dir))
 
 
 def raw_archive_write(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

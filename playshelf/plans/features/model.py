@@ -1,11 +1,13 @@
 """The TF-IDF model of the current games: fitted on the spot, or saved in the warehouse."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playshelf.operators import tfidf
 from playshelf.operators.temporal import current_games
 from playshelf.operators.tfidf import VOCABULARY_SIZE, Model
-from playshelf.sources.inputs import read_input
+from playshelf.sources.inputs import has_input, read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse
 
@@ -25,7 +27,11 @@ def game_documents(spark: SparkSession, data_dir: str, *attributes: str) -> Data
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "stop_words")
+    """The input's stop words, or MLlib's English ones if it has no such table."""
+    if has_input(spark, data_dir, "stop_words"):
+        return read_input(spark, data_dir, "stop_words")
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.range(1).select(F.explode(F.lit(english)).alias("word"))
 
 
 def fitted_vectors(documents: DataFrame, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
 BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 300_000)
 
 # Queries, and candidates, that one tile of a similarity join holds on average at most.
-TILE_ROWS = Setting("spark.playshelf.tileRows", 8_192)
+TILE_ROWS = Setting("spark.playshelf.tileRows", 32_768)
 
 # Vectors with neighboring signatures that the approximate similarity search compares as one run.
 RUN_ROWS = Setting("spark.playshelf.runRows", 1_024)

@@ -13,9 +13,12 @@ class Folder:
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))

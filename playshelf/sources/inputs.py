@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.schemas import INPUTS
 from playshelf.settings import FILES_PER_BATCH
+from playshelf.sources.folder import Folder
 from playshelf.sources.table import Table
 
 # The inputs that daily runs keep up to date in a store, and their names there.
@@ -25,6 +26,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, input_path(data_dir, name)).exists()
+
+
 def find_stored_input(spark: SparkSession, data_dir: str, name: str) -> Table | None:
     return Table.find(spark, f"{data_dir}/{STORED_AS[name]}") if name in STORED_AS else None
 

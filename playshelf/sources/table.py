@@ -2,8 +2,8 @@
 
 Plain Parquet folders cannot be updated safely in place: a failed overwrite loses data, and
 readers see half of it. So Spark writes every change to a new folder, and a small numbered pointer
-file then says which folders make up the table. Nothing is ever deleted, and a table
-expects one writer at a time.
+file then says which folders make up the table. Nothing is ever deleted, and a table expects one
+writer at a time.
 """
 
 import json

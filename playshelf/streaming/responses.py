@@ -50,16 +50,18 @@ def stream_clean_responses(
 
 def upsert_records(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Keeping the newest of the stored and the arriving record is safe to repeat."""
-    flattened = payloads.flatten(payloads.distinct_responses(batch))
-    checked = materialize(flattened.withColumn("body", F.when(~F.col("is_clean"), F.col("body"))))
-    rejects = payloads.rejected_payloads(checked)
+    checked = materialize(payloads.without_clean_bodies(payloads.flatten(use_all_cores(batch))))
+    rejects = payloads.distinct_responses(payloads.rejected_payloads(checked))
     warehouse.table(f"rejected/{CLEAN}", rejects.schema).append_once(rejects, CLEAN, number)
 
     bucket = F.pmod(F.hash("appid"), RECORD_BUCKETS)
     arriving = checked.where("is_clean").withColumn("bucket", bucket).select(NEWEST_RECORD.names)
     table = _newest_records(warehouse)
-    stored = table.read().where(F.col("bucket").isin(partition_values(arriving, "bucket")))
-    table.replace_partitions(latest(stored.unionByName(arriving), ["appid"], ARRIVAL_ORDER))
+    draft = table.draft_rewrite(
+        touched=lambda stored: arriving,
+        change=lambda stored: latest(stored.unionByName(arriving), ["appid"], ARRIVAL_ORDER),
+    )
+    table.publish(draft)
 
 
 def stream_api_health(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from playshelf.plans.features.jobs import tfidf_weights
 from playshelf.plans.recommender import jobs
 from playshelf.plans.similarity import jobs as similarity
 from playshelf.sources.warehouse import Warehouse
-from tests.rows import NOON, october, staged, version, write_tables
+from tests.rows import NOON, october, staged, version, write_file, write_tables
 from tests.support import assert_same_rows, configured, tuples
 from tests.vectors import unit_rows, weight_matrix
 
@@ -33,6 +33,14 @@ def test_the_legacy_recommender_can_return_the_requested_game_itself(spark, tmp_
     assert legacy == [(1, 2, "1.000"), (2, 3, "0.000")]
 
 
+def test_one_name_is_answered_for_display_with_the_default_stop_words(spark, tmp_path, store):
+    write_file(tmp_path, "game_versions", games(["the owl"], ["the elk"], ["owl"]))
+    answers = jobs.games_like(spark, str(tmp_path), "GAME 1", store=store)
+    assert answers.select("name", "score").collect() == [("Game 3", "1.000"), ("Game 2", "0.000")]
+    unknown = jobs.games_like(spark, str(tmp_path), "Game 9", store=store)
+    assert tuples(unknown, "status", "name") == [("not_found", None)]
+
+
 def test_refreshes_build_on_each_other_without_fitting_again(spark, tmp_path, store):
     arrivals = [staged(1, 3, october(14), tags=["owl"]), staged(2, 1, october(15), tags=["elk"])]
     data_dir = write_tables(tmp_path, game_versions=games(["owl"], ["elk"]), staged_games=arrivals)
