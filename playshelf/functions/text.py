@@ -20,7 +20,9 @@ def single_spaced(text: Column) -> Column:
 
 def comma_list(text: Column) -> Column:
     """The stripped items of comma-separated text, empty ones included."""
-    leading, trailing = f"(?<![^,])[{SPACE}]+", f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]*+(?![^,])"
+    leading = f"(?<![^,])[{SPACE}]+"
+    # Tried only from the first space of a run, so that a long run inside an item is read once.
+    trailing = f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]*+(?![^,])"
     return F.split(F.regexp_replace(text, f"{leading}|{trailing}", ""), ",")
 
 

@@ -1 +1,10 @@
-"""DataFrame-to-DataFrame steps. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They know no paths.
+
+- shared: `relational`
+- choosing and fetching ids: `catalog`, `responses`, `selection`
+- cleaning and loading: `payloads`, `drift`, `lines`, `evolution`, `quality`
+- keeping history: `merge`, `close_only_merge`, `maintenance`
+- reading history: `temporal`, `trends`, `summaries`
+- vectors: `tfidf`, `embeddings`, `segments`, `term_sums`
+- similarity: `neighbors`, `tiles`, `families`, `similar_lists`, `names`, `recommend`
+"""

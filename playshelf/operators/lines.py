@@ -14,7 +14,16 @@ from playshelf.functions.columns import once
 from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
 from playshelf.functions.text import is_blank
 from playshelf.operators.payloads import PAYLOAD_KEYS, payload_verdict, with_attributes
-from playshelf.schemas import BIGINT, DATE, DOUBLE, RECORD, TEXT_LIST, VARIANT, schema_of
+from playshelf.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    FILE_STEMS,
+    RECORD,
+    TEXT_LIST,
+    VARIANT,
+    schema_of,
+)
 
 REQUIRED_KEYS = ("appid", "load_date")
 ENVELOPE_KEYS = schema_of(appid=VARIANT, load_date=VARIANT, data=variant_keys(PAYLOAD_KEYS))
@@ -28,7 +37,7 @@ def finished_files(lines: DataFrame, prefix: str) -> DataFrame:
 
 def cleaned_files(lines: DataFrame, run_date: date | None = None) -> DataFrame:
     """The lines of the finished files of cleaned records, of one run date or of all."""
-    stem = f"games_cleaned_{run_date}" if run_date else ""
+    stem = FILE_STEMS["processed"] + run_date.isoformat() if run_date else ""
     return finished_files(lines, f"processed/{stem}")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.columns import row_count
 from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
-from playshelf.operators.relational import Numbered, lookup_join, number_rows
+from playshelf.operators.relational import Numbered, lookup_join, number_rows, stacked
 from playshelf.operators.responses import valid_ids
 from playshelf.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered
     """
     stored = versions.select("appid", F.lit(True).alias("stored"))
     ids = materialize(
-        candidates.rows.unionByName(stored, allowMissingColumns=True)
+        stacked(candidates.rows, stored)
         .groupBy("appid")
         .agg(F.min("pos").alias("pos"), (F.count("stored") > 0).alias("stored"))
     )
@@ -141,14 +141,11 @@ def run_options(configs: DataFrame) -> DataFrame:
     options = parse_object(F.coalesce("conf", F.lit("{}")), variant_keys(keys))
     usable = F.isnotnull("options") & (cap.is_falsy | (cap.integer > 0))
     mode = F.when(initial.is_falsy, INCREMENTAL).otherwise(INITIAL)
-    return (
-        with_decoded_keys(configs.withColumn("options", options), "options", keys)
-        .select(
-            "run_id",
-            "run_date",
-            F.when(usable, mode).otherwise("invalid").alias("mode"),
-            F.when(cap.integer > 0, cap.integer).alias("max_apps"),
-        )
+    return with_decoded_keys(configs.withColumn("options", options), "options", keys).select(
+        "run_id",
+        "run_date",
+        F.when(usable, mode).otherwise("invalid").alias("mode"),
+        F.when(cap.integer > 0, cap.integer).alias("max_apps"),
     )
 
 

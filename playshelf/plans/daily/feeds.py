@@ -56,14 +56,11 @@ class LiveFeed:
     service: WebService
 
     def pages(self) -> DataFrame:
-        name = f"fetched/catalog_pages/{self.run_date}"
-        if landed := self.warehouse.find(name):
-            return landed.read()
-        attempts = self.service.fetch(self.service.catalog_requests(self.warehouse.spark))
-        pages = materialize(latest(attempts, ["page_id"], ["attempt"]))
-        if not pages.where(f"http_status is null or http_status >= {FIRST_HTTP_ERROR}").isEmpty():
-            raise CatalogUnavailable(f"the catalog list of {self.run_date} could not be fetched")
-        return self.warehouse.save(name, pages.select("page_id", "body"))
+        name, day = "catalog_pages", self.run_date.toordinal()
+        table = self.warehouse.table(STORED_AS[name], INPUTS[name])
+        if not table.revision.holds("fetch", day):
+            table.publish(table.draft(self._fetch_pages()).holding("fetch", day))
+        return table.read()
 
     def responses(self, ids: DataFrame) -> DataFrame:
         name, of_run_date = "detail_responses", F.col("load_date") == self.run_date
@@ -78,3 +75,10 @@ class LiveFeed:
             wave = pending.rows.where(F.col("turn").between(n_done + 1, n_done + wave_size))
             table.append(self.service.fetch(self.service.detail_requests(wave)).withColumns(stamps))
         return table.read().where(of_run_date)
+
+    def _fetch_pages(self) -> DataFrame:
+        attempts = self.service.fetch(self.service.catalog_requests(self.warehouse.spark))
+        pages = materialize(latest(attempts, ["page_id"], ["attempt"]))
+        if not pages.where(f"http_status is null or http_status >= {FIRST_HTTP_ERROR}").isEmpty():
+            raise CatalogUnavailable(f"the catalog list of {self.run_date} could not be fetched")
+        return pages

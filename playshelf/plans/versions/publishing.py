@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from playshelf.concurrency import together
 from playshelf.operators.merge import Changes, apply_changes, rows_to_close
 from playshelf.operators.relational import lookup_join
-from playshelf.sources.inputs import find_stored_input, input_path
+from playshelf.sources.inputs import input_path, read_stored_input
 from playshelf.sources.table import Revision, Table
 from playshelf.sources.warehouse import Warehouse
 
@@ -13,8 +13,11 @@ from playshelf.sources.warehouse import Warehouse
 def stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
     """The versioned table. A warehouse that has none starts from the input's versions."""
     table = warehouse.versions()
-    if other_store := find_stored_input(warehouse.spark, data_dir, "game_versions"):
-        return table.create(other_store.read())
+    if table.exists:
+        return table
+    of_other_store = read_stored_input(warehouse.spark, data_dir, "game_versions")
+    if of_other_store is not None:
+        return table.create(of_other_store)
     return table.adopt(input_path(data_dir, "game_versions"))
 
 

@@ -66,6 +66,9 @@ VERSION = schema_of(appid=BIGINT, **ATTRIBUTES, valid_from=DATE, valid_to=DATE,
 NUMBERED_RECORD = StructType([StructField("row_id", BIGINT), *RECORD])
 NUMBERED_VERSION = StructType([StructField("version_id", BIGINT), *VERSION])
 
+# Per landing folder, what its files' names begin with. The run date follows.
+FILE_STEMS = {"raw": "games_", "processed": "games_cleaned_"}
+
 INPUTS = {
     "catalog_pages": schema_of(page_id=BIGINT, body=TEXT),
     "detail_responses": schema_of(

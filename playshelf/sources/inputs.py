@@ -1,14 +1,21 @@
-"""The input tables: one Parquet file or folder per table, read by its declared schema."""
+"""The input tables: one Parquet file or folder per table, read by its declared schema.
+
+A store can serve as a data folder too. The tables that daily runs keep there then come first.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playshelf.schemas import INPUTS
+from playshelf.schemas import FILE_STEMS, INPUTS
 from playshelf.settings import FILES_PER_BATCH
 from playshelf.sources.folder import Folder
 from playshelf.sources.table import Table
 
-# The inputs that daily runs keep up to date in a store, and their names there.
+# The names that inputs have in a store.
 STORED_AS = {
+    "catalog_pages": "fetched/catalog_pages",
     "detail_responses": "fetched/detail_responses",
     "staged_games": "staging",
     "game_versions": "versions",
@@ -19,19 +26,23 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`. If `data_dir` is a store, its own tables come first."""
-    if stored := find_stored_input(spark, data_dir, name):
-        return stored.read().select(INPUTS[name].names)
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
-
-
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, input_path(data_dir, name)).exists()
 
 
-def find_stored_input(spark: SparkSession, data_dir: str, name: str) -> Table | None:
-    return Table.find(spark, f"{data_dir}/{STORED_AS[name]}") if name in STORED_AS else None
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stored = read_stored_input(spark, data_dir, name)
+    if stored is not None:
+        return stored
+    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+
+
+def read_stored_input(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """The input `name` as the store holds it, or None if it does not."""
+    if name == "landed_lines":
+        return _stored_lines(spark, store)
+    table = Table.find(spark, f"{store}/{STORED_AS[name]}") if name in STORED_AS else None
+    return table.read().select(INPUTS[name].names) if table else None
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +51,17 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
     # A file stream accepts a single file only if the path is a glob; this one fits both layouts.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+
+
+def _stored_lines(spark: SparkSession, store: str) -> DataFrame | None:
+    """The store's raw and cleaned lines, as if each date had one file of each kind."""
+    day = F.col("load_date").cast("string")
+    parts = [
+        table.read().withColumn("file_name", F.format_string(f"{kind}/{stem}%s.json", day))
+        for kind, stem in FILE_STEMS.items()
+        if (table := Table.find(spark, f"{store}/{kind}"))
+    ]
+    if not parts:
+        return None
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return reduce(DataFrame.union, parts).select(line_id, "file_name", "line")

@@ -28,7 +28,7 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame, **layout: str) -> DataFrame:
         """Make `rows` the content of a table, and return them as read back from it."""
-        table = self.table(name, rows.schema, **layout)
+        table = self.table(name, rows.schema, **layout).with_schema(rows.schema)
         table.overwrite(rows)
         return table.read()
 

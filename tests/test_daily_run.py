@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from playshelf.plans.cleaning.jobs import raw_archive_replay
 from playshelf.plans.daily import jobs
 from playshelf.plans.daily.feeds import LandedFeed
 from playshelf.plans.daily.run import (
@@ -20,7 +21,7 @@ from playshelf.plans.versions.jobs import create_tables
 from playshelf.sources.folder import Folder
 from playshelf.sources.warehouse import Warehouse
 from tests.rows import october, page, response, staged, version, write_tables
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def fetched(folder: Path, prices: dict[int, object], **other_tables) -> str:
@@ -62,6 +63,13 @@ def test_extracting_a_date_again_replaces_only_its_files(spark, tmp_path, store)
     assert tuples(rejects, "appid", "malformed") == [(2, ["price"])]
 
 
+def test_a_store_can_rebuild_its_cleaned_records_from_its_own_archive(spark, awkward_dir, store):
+    landed = jobs.extract_and_land(spark, awkward_dir, store=store).drop("batch")
+    replayed = raw_archive_replay(spark, store, store).drop("line_id")
+    assert not landed.isEmpty()
+    assert_same_rows(replayed.toArrow(), landed.toArrow())
+
+
 def test_a_merge_is_published_once_wherever_the_run_stops(spark, tmp_path, store, monkeypatch):
     warehouse, feed = Warehouse(spark, store), LandedFeed(spark, fetched(tmp_path, {1: 100}))
 
