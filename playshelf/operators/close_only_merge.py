@@ -15,7 +15,7 @@ from playshelf.functions.changes import comparable_state, differs
 from playshelf.functions.columns import digest, once
 from playshelf.operators.merge import Changes, as_open_versions, with_version_ids
 from playshelf.operators.quality import distinct_rows
-from playshelf.operators.relational import lookup_join
+from playshelf.operators.relational import KeySet, lookup_join
 from playshelf.schemas import ATTRIBUTES
 from playshelf.settings import DIRECT_COMPARISONS
 from playshelf.sources.scratch import materialize
@@ -28,13 +28,13 @@ def close_only_changes(staged: DataFrame, versions: DataFrame) -> Changes:
     """The changes that all `staged` rows make; the report lists the conflicts."""
     stored_ids = versions.select("appid").distinct()
     unseen = distinct_rows(lookup_join(staged, stored_ids, ["appid"], "anti", spread_by="row_id"))
-    sources, openings = together(
+    sources, (inserted, _) = together(
         staged.sparkSession,
         lambda: materialize(closing_sources(staged, versions)),
-        lambda: as_open_versions(with_version_ids(unseen, versions)),
+        lambda: with_version_ids(unseen, versions),
     )
     closings = sources.select("version_id", F.col("first_date").alias("closed_on"))
-    return Changes(closings, openings, conflicts(sources))
+    return Changes(closings, closings.count(), as_open_versions(inserted), conflicts(sources))
 
 
 def conflicts(sources: DataFrame) -> DataFrame:
@@ -52,15 +52,12 @@ def closing_sources(staged: DataFrame, versions: DataFrame) -> DataFrame:
     rows = staged.select("row_id", "appid", "load_date", state.alias("staged"))
     active = versions.where("is_active").select("version_id", "appid", state.alias("stored"))
     limit = DIRECT_COMPARISONS.get(versions.sparkSession)
-    crowded = active.groupBy("appid").count().where(F.col("count") > limit).select("appid")
-    if crowded.isEmpty():
+    crowded = KeySet(active.groupBy("appid").count().where(F.col("count") > limit), "appid")
+    if crowded.size == 0:
         return _by_comparison(rows, active)
-    crowded = materialize(crowded)
-    few = lookup_join(active, crowded, ["appid"], "anti", spread_by="version_id")
-    many = lookup_join(active, crowded, ["appid"], "semi", spread_by="version_id")
-    their_rows = distinct_rows(lookup_join(rows, crowded, ["appid"], "semi", spread_by="row_id"))
-    counted = _by_subtraction(materialize(their_rows), materialize(many))
-    return _by_comparison(rows, few).unionByName(counted)
+    their_rows = materialize(distinct_rows(crowded.matching(rows)))
+    counted = _by_subtraction(their_rows, materialize(crowded.matching(active)))
+    return _by_comparison(crowded.others(rows), crowded.others(active)).unionByName(counted)
 
 
 def _by_comparison(rows: DataFrame, active: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
     active = active.withColumn("known", _known("stored"))
     patterns = active.select("appid", "known").distinct()
     tallies = materialize(
-        lookup_join(rows, patterns, ["appid"], "inner", spread_by="row_id")
+        _join_summary(rows, patterns, ["appid"], "row_id")
         .withColumn("shared", F.col("known").bitwiseAND(_known("staged")))
         .groupBy(*VIEW, "load_date", _shared_digest("staged").alias("values"))
         .count()
@@ -96,9 +93,8 @@ def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
         agrees_with_all = F.col(f"{end}.unanimous") == F.col("values")
         return F.when(agrees_with_all, F.col(f"{end}_other")).otherwise(F.col(f"{end}.load_date"))
 
-    views = _view_ends(tallies)
     compared = materialize(
-        lookup_join(active, views, ["appid", "known"], "inner", spread_by="version_id")
+        _join_summary(active, _view_ends(tallies), ["appid", "known"], "version_id")
         .withColumn("values", _shared_digest("stored"))
         .withColumns({"first_date": differing_day("first"), "last_date": differing_day("last")})
         .select("version_id", *VIEW, "values", "n_rows", "first_date", "last_date")
@@ -116,6 +112,12 @@ def _by_subtraction(rows: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
+def _join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+    """A summary of the few crowded games is nearly always small, which a count can prove."""
+    frozen = materialize(summary)
+    return lookup_join(rows, frozen, keys, "inner", spread_by=row_id, lookup_size=frozen.count())
+
+
 def _view_ends(tallies: DataFrame) -> DataFrame:
     """Per view: its `n_rows`, and its `first` and `last` day, with their values if `unanimous`.
 

@@ -28,10 +28,12 @@ class Changes(NamedTuple):
     """What a merge does to the versioned table.
 
     `closings` names the active rows to close, by `appid` or by `version_id`, with the date
-    `closed_on`. `openings` are the new rows. `report` holds what an operator should look at.
+    `closed_on`; it has at most `max_closings` rows. `openings` are the new rows. `report` holds
+    what an operator should look at.
     """
 
     closings: DataFrame
+    max_closings: int
     openings: DataFrame
     report: DataFrame
 
@@ -84,10 +86,11 @@ def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
     """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
     opens = F.isnull("current") | differs("current", "state")
     checked = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
-    kept = with_version_ids(checked.where("is_late or opens").drop("current", "state"), versions)
+    notable = checked.where("is_late or opens").drop("current", "state")
+    kept, n_kept = with_version_ids(notable, versions)
     openings = as_open_versions(kept.where(~F.col("is_late")))
     closings = openings.select("appid", F.col("valid_from").alias("closed_on"))
-    return Changes(closings, openings, kept.where("is_late").select("appid", "load_date"))
+    return Changes(closings, n_kept, openings, kept.where("is_late").select("appid", "load_date"))
 
 
 def changes_of_backlog(
@@ -99,11 +102,11 @@ def changes_of_backlog(
     """
     checked = with_stored_state(snapshots, versions)
     timely = checked.where(~F.col("is_late")).select("appid", "load_date", *ATTRIBUTES, "current")
-    openings = with_version_ids(build_history(timely), whole_table or versions)
+    openings, n_openings = with_version_ids(build_history(timely), whole_table or versions)
     closings = openings.groupBy("appid").agg(F.min("valid_from").alias("closed_on"))
     ends = versions.groupBy("appid").agg(_first_free_day())
     late = snapshots.join(ends, "appid").where("load_date < first_free_day")
-    return Changes(closings, openings, late.select("appid", "load_date"))
+    return Changes(closings, n_openings, openings, late.select("appid", "load_date"))
 
 
 def build_history(observations: DataFrame) -> DataFrame:
@@ -184,14 +187,15 @@ def as_open_versions(records: DataFrame) -> DataFrame:
     return records.withColumns(period).select(NUMBERED_VERSION.names)
 
 
-def with_version_ids(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Materialize `rows`, with consecutive ids above all those in `versions`."""
+def with_version_ids(rows: DataFrame, versions: DataFrame) -> tuple[DataFrame, int]:
+    """`rows`, materialized with consecutive ids above those in `versions`, and their number."""
     numbered, (last_id,) = together(
         rows.sparkSession,
         lambda: number_rows(rows, "version_id"),
         lambda: versions.agg(F.max("version_id")).first(),
     )
-    return numbered.rows.withColumn("version_id", F.col("version_id") + (last_id or 0))
+    version_id = F.col("version_id") + (last_id or 0)
+    return numbered.rows.withColumn("version_id", version_id), numbered.total
 
 
 def without_version_id(versions: DataFrame) -> DataFrame:
@@ -199,9 +203,14 @@ def without_version_id(versions: DataFrame) -> DataFrame:
 
 
 def _with_closing_dates(versions: DataFrame, changes: Changes, how: str) -> DataFrame:
-    keys = [name for name in changes.closings.columns if name != "closed_on"]
-    active = versions.where("is_active")
-    return lookup_join(active, changes.closings, keys, how, spread_by="version_id")
+    return lookup_join(
+        versions.where("is_active"),
+        changes.closings,
+        changes.closings.drop("closed_on").columns,
+        how,
+        spread_by="version_id",
+        lookup_size=changes.max_closings,
+    )
 
 
 def _first_free_day() -> Column:

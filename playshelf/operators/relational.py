@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from playshelf.settings import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from playshelf.sources.scratch import input_bytes, materialize
 
 # Keys beyond the hottest thousand hold under a thousandth of the rows each, and join unsalted.
@@ -50,15 +50,24 @@ def latest(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    lookup_size: int | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has few rows per key, salting the hot keys of `rows`.
+    """Join `rows`, whose keys may be hot, to a `lookup` that has few rows per key.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate. So the keys
-    of `rows` are sampled first. A hot key's rows are dealt out to several tasks, and its lookup
-    rows are copied to each of those. Rows are dealt by the column `spread_by` and by the partition
-    that they come from, which also parts identical rows and stays the same when a task is retried.
+    The lookup is broadcast if `lookup_size`, a proven bound on its rows, is small. Otherwise the
+    keys of `rows` are sampled, as adaptive execution cannot split a skewed join whose other side
+    is an aggregate. A hot key's rows are dealt out to several tasks, and its lookup rows are
+    copied to each of those. Rows are dealt by the column `spread_by` and by the partition that
+    they come from, which also parts identical rows and stays the same when a task is retried.
     """
+    if lookup_size is not None and lookup_size <= BROADCAST_ROWS.get(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
     hot = _hot_keys(rows, key_hash)
     if hot is None:
@@ -75,6 +84,25 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+class KeySet:
+    """The distinct values of a key column. They are counted, so that a few can be broadcast."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._values = rows.select(key).distinct()
+        self.size = self._values.count()
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The `rows` whose key is in the set. Their first column should be their id."""
+        return self._join(rows, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys, row_id = self._values.columns, rows.columns[0]
+        return lookup_join(rows, self._values, keys, how, spread_by=row_id, lookup_size=self.size)
+
+
 def number_rows(rows: DataFrame, name: str) -> Numbered:
     """Number the rows from 1 in their present order, such as that of `orderBy`, without gaps.
 
@@ -91,6 +119,11 @@ def number_rows(rows: DataFrame, name: str) -> Numbered:
     return Numbered(numbered, starts[-1])
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that cost far more than their bytes suggest; small partitions stay apart."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan or checkpoint over the cores before costly row work, if it has too few parts.
 

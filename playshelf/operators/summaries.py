@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import map_of, row_count, total
-from playshelf.operators.relational import lookup_join, number_rows, stacked
+from playshelf.operators.relational import lookup_join, number_rows, spread, stacked
 from playshelf.sources.scratch import materialize
 
 FACETS = ("genre", "tags", "languages")
@@ -174,9 +174,11 @@ def tag_pairs(games: DataFrame, min_share: Fraction, min_games: int) -> DataFram
     n_games = tagged.count()
     support = max(min_games, ceil(n_games * min_share))
     uses = tagged.select("appid", F.explode("tags").alias("tag"))
-    frequent = uses.groupBy("tag").agg(F.count("*").alias("uses")).where(F.col("uses") >= support)
+    counts = uses.groupBy("tag").agg(F.count("*").alias("uses"))
+    frequent = materialize(counts.where(F.col("uses") >= support))
+    n_frequent = frequent.count()
     baskets = (
-        lookup_join(uses, frequent, ["tag"], "inner", spread_by="appid")
+        lookup_join(uses, frequent, ["tag"], "inner", spread_by="appid", lookup_size=n_frequent)
         .groupBy("appid")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "uses"))).alias("tags"))
         .groupBy("tags")
@@ -184,7 +186,8 @@ def tag_pairs(games: DataFrame, min_share: Fraction, min_games: int) -> DataFram
     )
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = (
-        baskets.select("*", F.posexplode("tags").alias("place", "a"))
+        spread(baskets)
+        .select("*", F.posexplode("tags").alias("place", "a"))
         .select("count", "a", F.explode(later_tags).alias("b"))
         .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
         .agg(

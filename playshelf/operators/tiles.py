@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from playshelf.functions.columns import bind
 from playshelf.functions.vector_kernels import SLACK
-from playshelf.operators.relational import number_rows
+from playshelf.operators.relational import number_rows, spread
 from playshelf.settings import RUN_ROWS, TILE_ROWS
 from playshelf.sources.scratch import materialize
 
@@ -90,12 +90,7 @@ def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
 def for_each_tile(
     tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Apply `work` to every tile.
-
-    A tile costs far more than its bytes suggest, so Spark is kept from merging small partitions.
-    """
-    n_partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(n_partitions, "tile").groupBy("tile").applyInArrow(work, schema)
+    return spread(tiles, "tile").groupBy("tile").applyInArrow(work, schema)
 
 
 def _parts(points: DataFrame, lowest_floor: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import together
 from playshelf.operators import close_only_merge, maintenance, merge
 from playshelf.operators.lines import cleaned_files
+from playshelf.operators.relational import KeySet
 from playshelf.plans.dates import LOAD_DATE, MERGE_DATE
 from playshelf.plans.staging.loading import as_staging_rows, import_staged, load_records
 from playshelf.plans.versions.publishing import draft_merge, replace_games, stored_versions
@@ -119,8 +120,8 @@ def scd_late_arrivals(spark: SparkSession, data_dir: str, store: str | None = No
     table = stored_versions(Warehouse(spark, store), data_dir)
     versions = table.read()
     rebuilt = merge.rebuild_late_games(read_input(spark, data_dir, "staged_games"), versions)
-    histories = merge.with_version_ids(rebuilt, versions)
-    replace_games(table, histories.drop("origin"))
+    histories, _ = merge.with_version_ids(rebuilt, versions)
+    replace_games(table, KeySet(histories, "appid"), histories.drop("origin"))
     return histories.drop("version_id")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from playshelf.concurrency import together
 from playshelf.operators.merge import Changes, apply_changes, rows_to_close
-from playshelf.operators.relational import lookup_join
+from playshelf.operators.relational import KeySet
 from playshelf.sources.inputs import input_path, read_stored_input
 from playshelf.sources.table import Revision, Table
 from playshelf.sources.warehouse import Warehouse
@@ -40,15 +40,9 @@ def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: st
     return together(warehouse.spark, write_versions, write_report)[0]
 
 
-def replace_games(table: Table, histories: DataFrame) -> None:
-    """Put the materialized `histories` in place of all stored rows of their games."""
-    appids = histories.select("appid").distinct()
-
-    def stored_rows(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, appids, ["appid"], how, spread_by="version_id")
-
+def replace_games(table: Table, games: KeySet, histories: DataFrame) -> None:
+    """Put `histories` in place of all stored rows of these `games`."""
     draft = table.draft_rewrite(
-        touched=lambda rows: stored_rows(rows, "semi"),
-        change=lambda rows: stored_rows(rows, "anti").unionByName(histories),
+        touched=games.matching, change=lambda rows: games.others(rows).unionByName(histories)
     )
     table.publish(draft)

@@ -22,6 +22,9 @@ HOT_KEY_ROWS = Setting("spark.playshelf.hotKeyRows", 100_000)
 # Rows that come from fewer stored bytes than this are joined without looking for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
 
+# A narrow lookup whose rows have been counted is broadcast if they are at most this many.
+BROADCAST_ROWS = Setting("spark.playshelf.broadcastRows", 500_000)
+
 # Similarity queries are broadcast while their vectors hold at most this many entries (12 B each).
 BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 300_000)
 

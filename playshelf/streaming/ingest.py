@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import lines, merge
-from playshelf.operators.relational import lookup_join, use_all_cores
+from playshelf.operators.relational import KeySet, use_all_cores
 from playshelf.plans.staging.loading import as_staging_rows, settle
 from playshelf.plans.versions.publishing import replace_games, stored_versions
 from playshelf.schemas import NUMBERED_RECORD
@@ -53,12 +53,11 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """
     seen = warehouse.table(f"state/{MERGE}", NUMBERED_RECORD)
     seen.append_once(merge.daily_snapshots(batch), MERGE, number)
-    table, appids = warehouse.versions(), batch.select("appid").distinct()
-    snapshots = merge.daily_snapshots(seen.read()).join(appids, "appid", "semi")
-    original = _as_first_seen(warehouse, table).read()
-    start = materialize(lookup_join(original, appids, ["appid"], "semi", spread_by="version_id"))
+    table, games = warehouse.versions(), KeySet(batch, "appid")
+    snapshots = merge.daily_snapshots(games.matching(seen.read()))
+    start = materialize(games.matching(_as_first_seen(warehouse, table).read()))
     changes = merge.changes_of_backlog(snapshots, start, table.read())
-    replace_games(table, materialize(merge.apply_changes(start, changes)))
+    replace_games(table, games, merge.apply_changes(start, changes))
 
 
 def _as_first_seen(warehouse: Warehouse, table: Table) -> Table:

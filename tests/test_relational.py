@@ -42,6 +42,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, lookup):
     assert max(n_hot for _, n_hot in tasks) < 2000
 
 
+def test_a_lookup_is_broadcast_only_under_its_size_limit(spark, skewed, lookup):
+    automatic = settings.Setting("spark.sql.autoBroadcastJoinThreshold", 0)
+    for limit, operator in ((3000, "BroadcastHashJoin"), (2999, "SortMergeJoin")):
+        with configured(spark, {settings.BROADCAST_ROWS: limit, automatic: -1}):
+            joined = lookup_join(skewed, lookup, ["key"], "left", spread_by="id", lookup_size=3000)
+            assert operator in physical_plan(joined)
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     newest = latest(skewed, ["key"], ["id"], n_rows=F.count("*"))
     assert tuples(newest.where("n_rows > 1"), "key", "id") == [(None, 5999), (0, 5997)]
