@@ -1,6 +1,7 @@
 """The verdict on a response and the cleaning rules. The corrupted bodies are made up."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -106,6 +107,28 @@ def test_malformed_fields_leave_the_verdict_alone(flattened, body, keys):
     assert (record.verdict, record.malformed, record.is_clean) == ("valid", keys, False)
 
 
+def test_randomly_corrupted_bodies_parse_exactly_when_they_are_json(spark):
+    random, bodies = Random(0), []
+    intact = '{"name": "a\\"b", "ccu": -1.5e3, "tags": {"x": [1, null]}, "other": [{"y": true}]}'
+    for _ in range(5000):
+        body = intact
+        for _ in range(random.randint(1, 3)):
+            cut, noise = random.randrange(len(body) + 1), random.choice(["", *'{}[]",:\\ 0e.-\t/'])
+            body = body[:cut] + noise + body[cut + random.randint(0, 2) :]
+        bodies.append(body)
+
+    def is_json(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    responses = frame(spark, "detail_responses", [response(1, 1, body) for body in bodies])
+    verdicts = payloads.flatten(responses).select("body", "verdict").collect()
+    assert [body for body, verdict in verdicts if is_json(body) == (verdict == "unparseable")] == []
+
+
 def test_flattening_parses_once_without_python_or_a_shuffle(spark):
     responses = spark.range(1).selectExpr("200 AS http_status", "string(id) AS body")
     plan = physical_plan(payloads.flatten(responses).where("is_clean"))
