@@ -7,9 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playshelf.functions.columns import digest
 from playshelf.functions.vector_kernels import Vectors, in_blocks
+from playshelf.operators.relational import lookup_join, spread
 from playshelf.operators.term_sums import sum_over_vectors
 from playshelf.operators.tfidf import normalized
+from playshelf.sources.language_model import Encoder, LanguageModel
+from playshelf.sources.scratch import materialize
 
 # Iteration stops when a pass adds less than this share to the captured sum of squares.
 MIN_GAIN = 0.01
@@ -50,6 +54,30 @@ def embed(vectors: DataFrame, term_vectors: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(project, "id bigint, embedding array<double>")
 
 
+def encode_games(games: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each game's `embedding`: what a language model makes of its `genre` and `tags`.
+
+    The network costs far more than a shuffle, so it reads every distinct text only once. Tags
+    are sorted for that, as their order means nothing.
+    """
+    items = F.array_remove(F.array_union("genre", F.sort_array("tags")), "")
+    texts = games.select("id", F.array_join(items, ", ").alias("text"))
+    keyed = materialize(texts.withColumn("text_key", digest("text")))
+    shared = games.sparkSession.sparkContext.broadcast(model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        for batch in batches:
+            vectors = pa.array(encoder.embed(batch["text"].to_pylist()), pa.list_(pa.float64()))
+            yield pa.record_batch([batch["text_key"], vectors], ["text_key", "embedding"])
+
+    distinct = spread(keyed.drop("id").distinct(), "text_key")
+    encoded = distinct.mapInArrow(encode, "text_key binary, embedding array<double>")
+    # Spark takes the embeddings to be as small as their texts, and must not broadcast them.
+    joined = lookup_join(keyed, encoded.hint("merge"), ["text_key"], "inner", spread_by="id")
+    return joined.select("id", "embedding")
+
+
 def as_searchable(embedded: DataFrame) -> DataFrame:
     """Embeddings as unit-length vectors whose terms are the dimensions; a zero one is empty."""
     is_zero = F.forall("embedding", lambda value: value == 0)

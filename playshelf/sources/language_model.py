@@ -1,0 +1,88 @@
+"""A pretrained text encoder, such as BERT, in a folder with `model.onnx` and `tokenizer.json`.
+
+Running it needs the packages onnxruntime and tokenizers on the executors. This module itself is
+shipped inside the tasks that use it.
+"""
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The model is broadcast, so a greater file is refused.
+MAX_FILE_BYTES = 2**30
+# Windows of text that go through the network at once.
+WINDOWS_PER_CALL = 32
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The content of the two files, and the number of tokens that the network reads at a time."""
+
+    network: bytes
+    tokenizer: str
+    window_tokens: int
+
+
+def read_language_model(spark: SparkSession, folder: str, window_tokens: int) -> LanguageModel:
+    def content(name: str) -> bytes:
+        file = spark.read.load(f"{folder}/{name}", "binaryFile")
+        fitting = file.where(file["length"] <= MAX_FILE_BYTES).first()
+        if fitting is None:
+            raise ValueError(f"{folder}/{name} must hold between 1 and {MAX_FILE_BYTES} bytes")
+        return bytes(fitting.content)
+
+    return LanguageModel(content("model.onnx"), content("tokenizer.json").decode(), window_tokens)
+
+
+class Encoder:
+    """A language model, loaded inside a task and confined to that task's core."""
+
+    def __init__(self, model: LanguageModel):
+        from onnxruntime import InferenceSession, SessionOptions
+        from tokenizers import Tokenizer
+
+        options = SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        self._network = InferenceSession(model.network, options, ["CPUExecutionProvider"])
+        self._tokenizer = Tokenizer.from_str(model.tokenizer)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._text_tokens = model.window_tokens - self._tokenizer.num_special_tokens_to_add(False)
+
+    def embed(self, texts: list[str]) -> list[np.ndarray]:
+        """Per text, the sum of its tokens' states. A long text is read whole, window by window."""
+        windows = [(row, ids) for row, text in enumerate(texts) for ids in self._windows(text)]
+        # Windows of like length need little padding.
+        windows.sort(key=lambda window: len(window[1]))
+        sums = {}
+        for start in range(0, len(windows), WINDOWS_PER_CALL):
+            rows, token_ids = zip(*windows[start : start + WINDOWS_PER_CALL])
+            for row, states in zip(rows, self._summed_states(token_ids)):
+                sums[row] = sums.get(row, 0.0) + states
+        return [sums.get(row, np.empty(0)) for row in range(len(texts))]
+
+    def _windows(self, text: str) -> list[list[int]]:
+        tokens = self._tokenizer.encode(text, add_special_tokens=False)
+        if not tokens.ids:
+            return []
+        tokens.truncate(self._text_tokens)
+        return [self._tokenizer.post_process(part).ids for part in (tokens, *tokens.overflowing)]
+
+    def _summed_states(self, windows: tuple[list[int], ...]) -> np.ndarray:
+        lengths = np.array([len(window) for window in windows])
+        is_token = np.arange(lengths.max()) < lengths[:, None]
+        token_ids = np.zeros(is_token.shape, np.int64)
+        token_ids[is_token] = np.concatenate(windows)
+        offered = {
+            "input_ids": token_ids,
+            "attention_mask": is_token.astype(np.int64),
+            "token_type_ids": np.zeros_like(token_ids),
+        }
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._network.get_inputs()}
+        states = self._network.run(None, inputs)[0]
+        return states.sum(axis=1, where=is_token[:, :, None], dtype=np.float64)

@@ -1,0 +1,58 @@
+"""A tiny language model, made up for the tests, in the files that real ones come in."""
+
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Tokenizer, models, pre_tokenizers, processors
+
+# Padding comes first, as it has the id 0.
+SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
+# ONNX's codes for element types.
+FLOAT, INT64 = 1, 7
+
+
+def write_language_model(folder: Path, words: list[str], dimensions: int) -> dict[str, np.ndarray]:
+    """Write a model that gives each token a fixed random state, and return those states."""
+    ids = {token: n for n, token in enumerate(SPECIAL_TOKENS + words)}
+    states = np.random.default_rng(0).standard_normal((len(ids), dimensions)).astype("<f4")
+    tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
+    tokenizer.enable_truncation(4)
+    tokenizer.save(str(folder / "tokenizer.json"))
+    (folder / "model.onnx").write_bytes(_lookup_network(states))
+    return dict(zip(ids, states.astype(float)))
+
+
+def _lookup_network(states: np.ndarray) -> bytes:
+    """An ONNX graph of one Gather node. The keys are the field numbers of the ONNX schema."""
+
+    def value(name: str, element_type: int) -> dict:
+        return {1: name, 2: {1: {1: element_type}}}
+
+    node = {1: ["table", "input_ids"], 2: "states", 4: "Gather"}
+    table = {1: list(states.shape), 2: FLOAT, 8: "table", 9: states.tobytes()}
+    inputs = [value("input_ids", INT64), value("attention_mask", INT64)]
+    graph = {1: node, 2: "lookup", 5: table, 11: inputs, 12: value("states", FLOAT)}
+    return _protobuf({1: 8, 7: graph, 8: {2: 17}})
+
+
+def _protobuf(message: dict) -> bytes:
+    return b"".join(_field(number, value) for number, value in message.items())
+
+
+def _field(number: int, value: list | int | dict | str | bytes) -> bytes:
+    match value:
+        case list():
+            return b"".join(_field(number, item) for item in value)
+        case int():
+            return _varint(number << 3) + _varint(value)
+        case dict():
+            return _field(number, _protobuf(value))
+        case str():
+            return _field(number, value.encode())
+    return _varint(number << 3 | 2) + _varint(len(value)) + value
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)

@@ -1,0 +1,57 @@
+"""Recommendations from a language model, against its token states added up by hand."""
+
+import numpy as np
+import pytest
+
+from playshelf.plans.recommender.jobs import recommend_by_language_model
+from playshelf.sources import language_model
+from playshelf.sources.language_model import Encoder, read_language_model
+from tests.language_models import write_language_model
+from tests.rows import games, requests_for, write_tables
+from tests.support import tuples
+from tests.vectors import unit_rows
+
+WORDS = [f"word{n}" for n in range(30)]
+
+
+@pytest.fixture
+def states(tmp_path):
+    return write_language_model(tmp_path, [",", *WORDS], dimensions=6)
+
+
+def test_a_text_longer_than_the_window_is_read_whole(spark, tmp_path, states):
+    encoder = Encoder(read_language_model(spark, str(tmp_path), window_tokens=6))
+    long, empty, short = encoder.embed([" ".join(WORDS), "", "unheard"])
+    markers = states["[CLS]"] + states["[SEP]"]
+    assert np.allclose(long, sum(states[word] for word in WORDS) + 8 * markers)
+    assert np.allclose(short, states["[UNK]"] + markers)
+    assert empty.size == 0
+
+
+def test_games_are_ranked_by_the_cosine_of_their_embeddings(spark, tmp_path, states):
+    random = np.random.default_rng(1)
+    tag_lists = [random.permutation(WORDS)[: 1 + n % 9].tolist() for n in range(50)]
+    tag_lists += [tag_lists[4][::-1], []]
+    asked = range(1, len(tag_lists) + 1)
+    tables = {"game_versions": games(*tag_lists), "rec_requests": requests_for(*asked)}
+    answers = recommend_by_language_model(spark, write_tables(tmp_path, **tables), str(tmp_path))
+
+    def embedding(tags: list[str]) -> np.ndarray:
+        tokens = ["[CLS]", *tags, *[","] * (len(tags) - 1), "[SEP]"]
+        return sum(states[token] for token in tokens) * bool(tags)
+
+    vectors = unit_rows(np.array([embedding(tags) for tags in tag_lists]))
+    cosines = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(cosines, -1)
+    expected = [
+        (row + 1, rank, other + 1, pytest.approx(cosines[row, other], abs=1e-8))
+        for row, order in enumerate(np.argsort(-cosines, axis=1, kind="stable"))
+        for rank, other in enumerate(order[:5], 1)
+    ]
+    assert tuples(answers, "request_id", "rank", "appid", "similarity_score") == expected
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark, tmp_path, states, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FILE_BYTES", 100)
+    with pytest.raises(ValueError, match="model.onnx must hold between 1 and 100 bytes"):
+        read_language_model(spark, str(tmp_path), window_tokens=6)

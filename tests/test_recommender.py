@@ -8,23 +8,11 @@ from playshelf.plans.features.jobs import tfidf_weights
 from playshelf.plans.recommender import jobs
 from playshelf.plans.similarity import jobs as similarity
 from playshelf.sources.warehouse import Warehouse
-from tests.rows import NOON, october, staged, version, write_file, write_tables
+from tests.rows import games, october, requests_for, staged, write_file, write_tables
 from tests.support import assert_same_rows, configured, tuples
 from tests.vectors import unit_rows, weight_matrix
 
 
-def games(*tag_lists: list[str]) -> list[dict]:
-    """Games with the ids 1, 2, 3 and so on, each named after its id."""
-    return [
-        version(appid, appid, october(1), name=f"Game {appid}", genre=[], tags=tags)
-        for appid, tags in enumerate(tag_lists, 1)
-    ]
-
-
-def requests_for(*appids: int) -> list[dict]:
-    return [{"request_id": n, "requested_at": NOON, "game_name": f"game {n}"} for n in appids]
-
-
 def test_the_legacy_recommender_can_return_the_requested_game_itself(spark, tmp_path):
     catalog = games(["owl"], ["owl"], ["elk"])
     data_dir = write_tables(tmp_path, game_versions=catalog, rec_requests=requests_for(2))
