@@ -1,5 +1,6 @@
 """General-purpose column helpers."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
@@ -33,6 +34,11 @@ def map_of(values: Mapping[str, Column]) -> Column:
     return F.create_map([part for key, value in values.items() for part in (F.lit(key), value)])
 
 
+def constant_array(values: list, item_type: str) -> Column:
+    """A long list as a constant. As one text, it reaches Spark in one call, not one per item."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{item_type}>")
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

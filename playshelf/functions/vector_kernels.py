@@ -183,13 +183,21 @@ def _reachable_scores(
 def _top_cells(
     scores: np.ndarray, keep: np.ndarray, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pick each row's greatest score, leftmost first, `keep` times or down to its floor."""
-    rows = np.flatnonzero(scores.max(axis=1) >= floors)
+    """The cells that can be among a row's `keep` best.
+
+    Once the floors have risen, few cells reach them, and all of those are taken. Until then,
+    each row's greatest score is picked, leftmost first, `keep` times or down to its floor.
+    """
+    reaching = scores >= floors[:, None]
+    if np.count_nonzero(reaching) <= keep.sum():
+        yield np.divmod(np.flatnonzero(reaching), scores.shape[1])
+        return
+    rows = np.flatnonzero(reaching.any(axis=1))
     remaining, n_picked = ticks(scores[rows]), 0
     while rows.size:
         columns = remaining.argmax(axis=1)
         picks = np.arange(rows.size), columns
-        reached = np.isfinite(remaining[picks]) & (scores[rows, columns] >= floors[rows])
+        reached = np.isfinite(remaining[picks]) & reaching[rows, columns]
         remaining[picks] = -np.inf
         yield rows[reached], columns[reached]
         n_picked += 1

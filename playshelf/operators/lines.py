@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from playshelf.functions.columns import once
+from playshelf.functions.columns import bind, once
 from playshelf.functions.json_values import JsonField, parse_object, variant_keys, with_decoded_keys
 from playshelf.functions.text import is_blank
 from playshelf.operators.payloads import PAYLOAD_KEYS, payload_verdict, with_attributes
@@ -151,6 +151,11 @@ def _typed(column: StructField) -> tuple[Column, Column]:
 def _text_list(name: str) -> tuple[Column, Column]:
     member = F.col(f"parsed.{name}")
     kind = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
-    # Null items do not show in the array's type.
-    fits = kind.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") & ~F.exists(name, F.isnull)
-    return F.coalesce(member.try_cast("array<string>"), F.array()), fits
+
+    def if_fitting(items: Column) -> Column:
+        # Null items do not show in the array's type.
+        fits = kind.isin("ARRAY<STRING>", "ARRAY<VOID>", "VOID") & ~F.exists(items, F.isnull)
+        return F.when(fits, items)
+
+    items = F.coalesce(member.try_cast("array<string>"), F.array())
+    return bind(items, if_fitting), F.isnotnull(name)

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import together
 from playshelf.functions.changes import changed_columns, comparable_state, differs, differs_sql
 from playshelf.functions.columns import once
-from playshelf.operators.relational import latest, lookup_join, number_rows
+from playshelf.operators.relational import (
+    fits_broadcast,
+    latest,
+    lookup_join,
+    narrowed_to,
+    number_rows,
+)
 from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION, TEXT_LIST, VERSION
+from playshelf.sources.scratch import materialize
 
 # Folds a game's sorted `days` into those that differ from the state then open, at first `current`.
 OPENING_DAYS = f"""
@@ -50,18 +57,15 @@ def with_stored_state(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     `current` is the comparable state of the newest active version, if there is one, and `state`
     is the snapshot's own. A snapshot is late if the game's history already reaches past its date.
     """
-    state = comparable_state().alias("state")
-    # Closed rows lose their attributes before the aggregate sorts them.
-    if_active = F.when(F.col("is_active"), F.struct("version_id", state))
-    stored = (
-        versions.select("appid", "valid_from", "valid_to", once(if_active).alias("active"))
-        .groupBy("appid")
-        .agg(_first_free_day(), F.max("active")["state"].alias("current"))
-    )
+    state, relevant = comparable_state(), narrowed_to(versions, snapshots, "appid")
+    # Of closed rows, only the dates are read.
+    ends = relevant.groupBy("appid").agg(_first_free_day())
+    active = relevant.where("is_active").select("appid", "version_id", state.alias("current"))
+    stored = ends.join(latest(active, ["appid"], ["version_id"]), "appid", "left")
     return snapshots.join(stored, "appid", "left").select(
         *snapshots.columns,
         "current",
-        state,
+        state.alias("state"),
         F.isnotnull("first_free_day").alias("is_stored"),
         F.coalesce(F.col("load_date") < F.col("first_free_day"), F.lit(False)).alias("is_late"),
     )
@@ -82,6 +86,18 @@ def classify(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def effects(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """The `effect` of merging each snapshot: late, inserted, reopened, changed or unchanged."""
+    effect = (
+        F.when(F.col("is_late"), "late")
+        .when(~F.col("is_stored"), "inserted")
+        .when(F.isnull("current"), "reopened")
+        .when(differs("current", "state"), "changed")
+        .otherwise("unchanged")
+    )
+    return with_stored_state(snapshots, versions).select("appid", effect.alias("effect"))
+
+
 def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
     """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
     opens = F.isnull("current") | differs("current", "state")
@@ -141,40 +157,41 @@ def rebuild_late_games(staged: DataFrame, versions: DataFrame) -> DataFrame:
     """New histories for the games that have a snapshot dated inside their recorded history.
 
     Old versions and snapshots are replayed together; on one date, the snapshot wins. `origin`
-    says which of the two opened each version.
+    says which of the two opened each version. The games are found from their dates alone, so
+    the attributes of most others are never shuffled.
     """
-    origin = F.col("origin")
+    first_snapshots = staged.groupBy("appid").agg(F.min("load_date").alias("first_snapshot"))
+    last_versions = versions.groupBy("appid").agg(F.max("valid_from").alias("last_version"))
+    overlaps = first_snapshots.join(last_versions, "appid").where("first_snapshot <= last_version")
+    late_games = materialize(overlaps.select("appid"))
     sightings = staged.select(
         "appid", "load_date", *ATTRIBUTES, F.lit("snapshot").alias("origin"), "row_id"
     ).union(versions.select("appid", "valid_from", *ATTRIBUTES, F.lit("version"), "version_id"))
-    ranked = sightings.withColumn("wins", origin == "snapshot")
-    days = latest(
-        ranked, ["appid", "load_date"], ["wins", "row_id"], stored=F.max(origin == "version")
-    )
-    game = Window.partitionBy("appid")
-    first_snapshot = F.min(F.when(F.col("wins"), F.col("load_date"))).over(game)
-    last_version = F.max(F.when(F.col("stored"), F.col("load_date"))).over(game)
-    affected = days.withColumn("affected", first_snapshot <= last_version).where("affected")
-    observations = affected.select("appid", "load_date", *ATTRIBUTES, "origin")
+    wins = F.col("origin") == "snapshot"
+    ranked = narrowed_to(sightings, late_games, "appid").withColumn("wins", wins)
+    days = latest(ranked, ["appid", "load_date"], ["wins", "row_id"])
+    observations = days.join(late_games, "appid", "semi").drop("wins", "row_id")
     return build_history(observations.withColumn("tags", F.sort_array("tags")))
 
 
 def apply_changes(versions: DataFrame, changes: Changes) -> DataFrame:
-    """`versions` after the merge. Rows that are already closed bypass the join."""
-    closed_on = F.col("closed_on")
-    updated = _with_closing_dates(versions, changes, "left").withColumns(
-        {"valid_to": F.coalesce(closed_on, "valid_to"), "is_active": closed_on.isNull()}
-    )
-    return (
-        versions.where(~F.col("is_active"))
-        .unionByName(updated.drop("closed_on"))
-        .unionByName(changes.openings)
+    """`versions` after the merge.
+
+    Few closings are broadcast to one scan. Many need a shuffle, which the closed rows bypass.
+    """
+    is_active = F.col("is_active")
+    joins = is_active | F.lit(fits_broadcast(versions.sparkSession, changes.max_closings))
+    closed_on = F.when(is_active, F.col("closed_on"))
+    updated = _with_closing_dates(versions.where(joins), changes, "left").withColumns(
+        {"valid_to": F.coalesce(closed_on, "valid_to"), "is_active": is_active & closed_on.isNull()}
     )
+    old_rows = versions.where(~joins).unionByName(updated.drop("closed_on"))
+    return old_rows.unionByName(changes.openings)
 
 
 def rows_to_close(versions: DataFrame, changes: Changes) -> DataFrame:
     """The rows of `versions` that the merge closes."""
-    return _with_closing_dates(versions, changes, "inner")
+    return _with_closing_dates(versions.where("is_active"), changes, "inner")
 
 
 def as_open_versions(records: DataFrame) -> DataFrame:
@@ -204,7 +221,7 @@ def without_version_id(versions: DataFrame) -> DataFrame:
 
 def _with_closing_dates(versions: DataFrame, changes: Changes, how: str) -> DataFrame:
     return lookup_join(
-        versions.where("is_active"),
+        versions,
         changes.closings,
         changes.closings.drop("closed_on").columns,
         how,

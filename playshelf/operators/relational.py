@@ -5,10 +5,11 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.settings import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from playshelf.functions.columns import constant_array
+from playshelf.settings import BROADCAST_ROWS, HOT_KEY_ROWS, KEY_FILTER_BITS, SMALL_INPUT_BYTES
 from playshelf.sources.scratch import input_bytes, materialize
 
 # Keys beyond the hottest thousand hold under a thousandth of the rows each, and join unsalted.
@@ -49,6 +50,27 @@ def latest(
     return rows.groupBy(*keys).agg(winner, *extras).select(*keys, "winner.*", *aggregates)
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int | None) -> bool:
+    """Whether a narrow lookup is proven small enough to send to every executor."""
+    return n_rows is not None and n_rows <= BROADCAST_ROWS.get(spark)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted` and few others, found without shuffling `rows`.
+
+    The wanted keys set bits in a bitmap, whose fixed size makes it safe to broadcast however many
+    they are. Other keys can hit a set bit, so this only spares work for the join that follows.
+    """
+    if _is_small(rows):
+        return rows
+    position = F.pmod(F.xxhash64(key), KEY_FILTER_BITS.get(rows.sparkSession))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -66,7 +88,7 @@ def lookup_join(
     copied to each of those. Rows are dealt by the column `spread_by` and by the partition that
     they come from, which also parts identical rows and stays the same when a task is retried.
     """
-    if lookup_size is not None and lookup_size <= BROADCAST_ROWS.get(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, lookup_size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*keys)
     hot = _hot_keys(rows, key_hash)
@@ -88,7 +110,7 @@ class KeySet:
     """The distinct values of a key column. They are counted, so that a few can be broadcast."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self._values = rows.select(key).distinct()
+        self._values = materialize(rows.select(key).distinct())
         self.size = self._values.count()
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -113,12 +135,33 @@ def number_rows(rows: DataFrame, name: str) -> Numbered:
     partition = F.shiftright(name, ROW_NUMBER_BITS).cast("int")
     sizes = dict(frozen.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    # As one text constant, the list reaches Spark in one call instead of one per partition.
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
+    start = constant_array(starts, "bigint")[partition]
     numbered = frozen.withColumn(name, start + F.col(name) % (1 << ROW_NUMBER_BITS) + 1)
     return Numbered(numbered, starts[-1])
 
 
+def with_running_total(rows: DataFrame, group: str, order: str, value: str) -> DataFrame:
+    """Add the sum of `value` in each row's group: `up_to` that row by `order`, and `in_all`.
+
+    A group's rows must differ in `order`. A range sort cuts the group into parts. Each part sums
+    its own rows, and only the parts' totals meet in one task.
+    """
+    parted = materialize(rows.orderBy(group, order).withColumn("part", F.spark_partition_id()))
+    whole_group = Window.partitionBy(group)
+    offsets = (
+        parted.groupBy(group, "part")
+        .agg(F.sum(value).alias("in_part"))
+        .select(
+            group,
+            "part",
+            (F.sum("in_part").over(whole_group.orderBy("part")) - F.col("in_part")).alias("up_to"),
+            F.sum("in_part").over(whole_group).alias("in_all"),
+        )
+    )
+    up_to = F.col("up_to") + F.sum(value).over(Window.partitionBy(group, "part").orderBy(order))
+    return parted.join(offsets, [group, "part"]).withColumn("up_to", up_to).drop("part")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that cost far more than their bytes suggest; small partitions stay apart."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -133,11 +176,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hottest keys, as `hot_key`, and the `n_tasks` that each needs; None if none is hot."""
-    spark = rows.sparkSession
-    if input_bytes(rows) < SMALL_INPUT_BYTES.get(spark):
+    if _is_small(rows):
         return None
+    spark = rows.sparkSession
     rows_per_task = HOT_KEY_ROWS.get(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / rows_per_task)
     n_tasks = F.least(F.ceil(F.count("*") / fraction / rows_per_task), F.lit(MAX_SALTS))

@@ -1,11 +1,12 @@
 """What the landed responses say about each fetched id, once all retries are in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.operators.payloads import with_verdict
-from playshelf.operators.relational import latest, lookup_join
+from playshelf.operators.relational import latest, lookup_join, narrowed_to
 from playshelf.sources.http import MAX_REQUEST_RETRIES, RETRYABLE_STATUSES
+from playshelf.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("fetched_at", "response_id")
 
@@ -18,11 +19,13 @@ def is_retryable() -> Column:
 def final_responses(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The last response of every appid that has one, or only of those in `ids`.
 
-    Reducing before the join keeps a much-requested id out of the join's shuffle. When `ids` is
-    small enough to broadcast, Spark moves the join in front of the aggregate by itself.
+    The bodies of most other ids stay at the scan. Reducing before the exact join keeps a
+    much-requested id out of its shuffle.
     """
-    last = latest(responses, ["appid"], ARRIVAL_ORDER)
-    return last if ids is None else last.join(ids.select("appid").distinct(), "appid", "semi")
+    if ids is None:
+        return latest(responses, ["appid"], ARRIVAL_ORDER)
+    last = final_responses(narrowed_to(responses, ids, "appid"))
+    return last.join(ids.select("appid").distinct(), "appid", "semi")
 
 
 def valid_ids(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
@@ -33,7 +36,7 @@ def valid_ids(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 def fetch_outcomes(responses: DataFrame, ids: DataFrame) -> DataFrame:
     """Per distinct appid of `ids`: its last response, the verdict on it, and its response count."""
-    last = with_verdict(latest(responses, ["appid"], ARRIVAL_ORDER))
+    last = with_verdict(final_responses(responses))
     counts = responses.groupBy("appid").agg(F.count_distinct("response_id").alias("n_responses"))
     return (
         ids.select("appid")
@@ -61,3 +64,38 @@ def pending_retries(responses: DataFrame) -> DataFrame:
         )
         .withColumn("exhausted", F.col("failures") > MAX_REQUEST_RETRIES)
     )
+
+
+def outages(responses: DataFrame, slot_seconds: int, min_share: float) -> DataFrame:
+    """The unbroken runs of time slots in which at least `min_share` of the responses failed.
+
+    `n_apps` counts the ids with a failure in the run, and `n_apps_pending` those of them whose
+    last response is still a failure.
+    """
+    slot = F.floor(F.unix_seconds("fetched_at") / slot_seconds).alias("slot")
+    attempts = responses.select("response_id", "appid", slot, is_retryable().alias("failed"))
+    # The unpartitioned window sees one row per bad slot. Along a run, both terms rise in step.
+    outage = F.col("slot") - F.row_number().over(Window.orderBy("slot"))
+    bad_slots = materialize(
+        attempts.distinct()
+        .groupBy("slot")
+        .agg(F.count("*").alias("n_responses"), F.count_if("failed").alias("n_failures"))
+        .where(F.col("n_failures") >= min_share * F.col("n_responses"))
+        .withColumn("outage", outage)
+    )
+    failures, n_slots = attempts.where("failed"), bad_slots.count()
+    victims = (
+        lookup_join(failures, bad_slots, ["slot"], "inner", spread_by="appid", lookup_size=n_slots)
+        .select("outage", "appid")
+        .distinct()
+        .join(pending_retries(responses), "appid", "left")
+        .groupBy("outage")
+        .agg(F.count("*").alias("n_apps"), F.count("failures").alias("n_apps_pending"))
+    )
+    periods = bad_slots.groupBy("outage").agg(
+        F.timestamp_seconds(F.min("slot") * slot_seconds).alias("started_at"),
+        F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("ended_at"),
+        F.sum("n_responses").alias("n_responses"),
+        F.sum("n_failures").alias("n_failures"),
+    )
+    return periods.join(victims, "outage").drop("outage")

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import together
-from playshelf.functions.columns import total
+from playshelf.functions.columns import constant_array, total
+from playshelf.functions.vector_kernels import TICKS_PER_UNIT
 from playshelf.operators.neighbors import as_queries, nearest, ranked, score_ticks
 from playshelf.operators.relational import lookup_join, stacked
 from playshelf.operators.tfidf import Model, restricted
@@ -43,6 +44,24 @@ def refreshed_lists(
     return ranked(standing.unionByName(challengers), F.lit(depth)).unionByName(afresh)
 
 
+def with_shared_terms(lists: DataFrame, model: Model) -> DataFrame:
+    """Add the `shared_terms` of every listed pair; those that add most to its score come first."""
+    weights = F.map_from_arrays("terms", "weights")
+    own = model.vectors.select(F.col("id").alias("key"), weights.alias("own"))
+    other = model.vectors.select("id", weights.alias("other"))
+    pairs = lookup_join(lists, other, ["id"], "inner", spread_by="key").join(own, "key")
+    # The vocabulary has a fixed size, so its names can go to every task.
+    names = constant_array(model.vocabulary.toArrow().sort_by("rank")["term"].to_pylist(), "string")
+
+    def by_contribution(term: Column) -> Column:
+        added = F.rint(F.col("own")[term] * F.col("other")[term] * TICKS_PER_UNIT)
+        return F.struct((-added).alias("order"), names[term].alias("name"))
+
+    shared = F.array_intersect(F.map_keys("own"), F.map_keys("other"))
+    shared_terms = F.sort_array(F.transform(shared, by_contribution))["name"].alias("shared_terms")
+    return pairs.select(*lists.columns, shared_terms)
+
+
 def coverage(lists: DataFrame, ids: DataFrame) -> DataFrame:
     """Per id: how many lists name it with a positive score, how many first, how many mutually."""
     listings = lists.where(score_ticks() > 0)

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import map_of, row_count, total
-from playshelf.operators.relational import lookup_join, number_rows, spread, stacked
+from playshelf.operators.relational import (
+    lookup_join,
+    number_rows,
+    spread,
+    stacked,
+    with_running_total,
+)
 from playshelf.sources.scratch import materialize
 
 FACETS = ("genre", "tags", "languages")
@@ -63,7 +69,7 @@ def genre_summary(games: DataFrame) -> DataFrame:
     """Size, prices, review share and players of every genre.
 
     Games are first reduced to one row per genre and price point. The exact median is read off
-    those rows' running counts, so no task sorts a genre's games.
+    those rows' running counts, so no task sorts a whole genre.
     """
     positive, reviews = review_counts()
     points = (
@@ -77,14 +83,8 @@ def genre_summary(games: DataFrame) -> DataFrame:
             F.sum("ccu").alias("ccu"),
         )
     )
-    genre = Window.partitionBy("genre")
-    counted = points.withColumns(
-        {
-            "up_to": F.sum("n_priced").over(genre.orderBy("price")),
-            "half": F.sum("n_priced").over(genre) / 2,
-        }
-    )
-    price, up_to, half = F.col("price"), F.col("up_to"), F.col("half")
+    counted = with_running_total(points, "genre", "price", "n_priced")
+    price, up_to, half = F.col("price"), F.col("up_to"), F.col("in_all") / 2
     lower_middle = F.min(F.when(up_to >= half, price))
     upper_middle = F.min(F.when(up_to > half, price))
     return counted.groupBy("genre").agg(
@@ -202,10 +202,44 @@ def tag_pairs(games: DataFrame, min_share: Fraction, min_games: int) -> DataFram
 def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
     """The same measures for the whole catalog and for the `top` largest members of each panel.
 
-    Every game is dealt to its panel members, so one aggregate feeds all charts. The catalog row
-    gives the headline figures.
+    Every game is dealt to its panel members, so one aggregate feeds all charts. It keeps only
+    numbers, which Spark can add up without sorting. The most played game is looked up afterwards,
+    for the few members that are shown. The catalog row gives the headline figures.
     """
-    members = {
+    games = materialize(games)
+    members, member = _panel_members(games), ["panel", "label"]
+    positive, reviews = review_counts()
+    rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("n_games"), "label"))
+    measured = members.groupBy(member).agg(
+        F.count("*").alias("n_games"),
+        F.count_if(F.col("price") == 0).alias("n_free"),
+        F.count_if(F.col("discount") > 0).alias("n_on_sale"),
+        F.avg("price").alias("avg_price"),
+        F.avg("average_forever").alias("avg_playtime"),
+        F.try_divide(F.sum(positive), F.sum(reviews)).alias("positive_share"),
+        estimated_owners().alias("est_owners"),
+        total("ccu").alias("total_ccu"),
+        F.max("ccu").alias("top_ccu"),
+    )
+    ranked = measured.select("panel", rank.alias("rank"), *measured.columns[1:])
+    shown = materialize(ranked.where(F.col("rank") <= top))
+    most_played = (
+        members.join(F.broadcast(shown.select(*member, "top_ccu")), member)
+        .where(F.col("ccu").eqNullSafe(F.col("top_ccu")))
+        .groupBy(member)
+        .agg(F.min("appid").alias("top_appid"), F.min_by("name", "appid").alias("top_name"))
+    )
+    return shown.join(F.broadcast(most_played), member).select(
+        *shown.drop("top_ccu").columns,
+        "top_appid",
+        "top_name",
+        (F.col("n_games") / row_count(games)).alias("share_of_games"),
+    )
+
+
+def _panel_members(games: DataFrame) -> DataFrame:
+    """A row for every game and each `panel` and `label` under which it counts."""
+    labels = {
         "catalog": F.array(F.lit("all")),
         "genre": items_of("genre"),
         "tag": items_of("tags"),
@@ -214,28 +248,5 @@ def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
         "price_band": F.array(price_band()),
         "owner_band": F.array(owner_band()),
     }
-    positive, reviews = review_counts()
-    most_played = F.max_by(F.struct("appid", "name"), F.struct("ccu", F.bitwise_not("appid")))
-    rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("n_games"), "label"))
-    measured = (
-        games.select("*", F.explode(map_of(members)).alias("panel", "labels"))
-        .withColumn("label", F.explode("labels"))
-        .groupBy("panel", "label")
-        .agg(
-            F.count("*").alias("n_games"),
-            F.count_if(F.col("price") == 0).alias("n_free"),
-            F.count_if(F.col("discount") > 0).alias("n_on_sale"),
-            F.avg("price").alias("avg_price"),
-            F.avg("average_forever").alias("avg_playtime"),
-            F.try_divide(F.sum(positive), F.sum(reviews)).alias("positive_share"),
-            estimated_owners().alias("est_owners"),
-            total("ccu").alias("total_ccu"),
-            most_played["appid"].alias("top_appid"),
-            most_played["name"].alias("top_name"),
-        )
-    )
-    return (
-        measured.select("panel", rank.alias("rank"), *measured.columns[1:])
-        .where(F.col("rank") <= top)
-        .withColumn("share_of_games", F.col("n_games") / row_count(games))
-    )
+    panels = games.select("*", F.explode(map_of(labels)).alias("panel", "label"))
+    return panels.withColumn("label", F.explode("label"))

@@ -76,6 +76,13 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.pending_retries(_responses(spark, data_dir))
 
 
+def service_outages(
+    spark: SparkSession, data_dir: str, slot_minutes: int = 15, min_share: float = 0.5
+) -> DataFrame:
+    """Find the periods in which the detail service mostly failed, and count the games they hit."""
+    return responses.outages(_responses(spark, data_dir), 60 * slot_minutes, min_share)
+
+
 def refresh_staleness(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Show how many weeks ago the stored games were last recorded."""
     return catalog.staleness(_ages(spark, data_dir, today))

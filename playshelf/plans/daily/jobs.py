@@ -1,5 +1,6 @@
 """The daily run in its modes, and its fetching and extraction tasks alone."""
 
+import re
 from contextlib import suppress
 from datetime import date
 
@@ -11,13 +12,15 @@ from playshelf.operators.catalog import usable_ids
 from playshelf.operators.merge import without_version_id
 from playshelf.operators.relational import lookup_join
 from playshelf.operators.responses import fetch_outcomes
-from playshelf.operators.selection import INCREMENTAL, INITIAL
+from playshelf.operators.selection import INCREMENTAL, INITIAL, run_options
+from playshelf.plans.daily import preview
 from playshelf.plans.daily.feeds import Feed, LandedFeed, LiveFeed
 from playshelf.plans.daily.run import DailyRun, RunSpec, land_payloads, select_ids
 from playshelf.plans.dates import RUN_DATE
 from playshelf.plans.staging.loading import import_staged
 from playshelf.plans.versions.publishing import stored_versions
 from playshelf.schemas import BIGINT, RECORD, VERSION
+from playshelf.sources.inputs import read_input
 from playshelf.sources.warehouse import Warehouse
 from playshelf.sources.web import WebService
 
@@ -65,7 +68,7 @@ def extract_and_land(
     warehouse = Warehouse(spark, store)
     spec, feed = RunSpec(run_date, mode, max_apps), LandedFeed(spark, data_dir)
     versions = stored_versions(warehouse, data_dir) if mode == INCREMENTAL else warehouse.versions()
-    land_payloads(warehouse, spec, feed, select_ids(spec, feed, versions.read()))
+    land_payloads(warehouse, spec, feed, select_ids(spec, feed, versions.read()).chosen)
     landed = warehouse.processed().read().where(F.col("load_date") == run_date)
     return landed.select(F.inline(F.array(F.from_json("line", BATCHED_RECORD))))
 
@@ -117,6 +120,36 @@ def daily_run_legacy(
     return _run(warehouse, spec, LandedFeed(spark, data_dir))
 
 
+def daily_run_requested(
+    spark: SparkSession, data_dir: str, run_id: str, store: str | None = None
+) -> DataFrame:
+    """Carry out one of the requested runs, with the date, mode and cap of its configuration."""
+    configs = read_input(spark, data_dir, "run_configs")
+    asked = run_options(configs.where(F.col("run_id") == run_id)).first()
+    if asked is None:
+        raise LookupError(f"no run {run_id!r} has been requested")
+    # The label becomes part of folder names.
+    spec = RunSpec(asked.run_date, asked.mode, asked.max_apps, label=re.sub(r"\W", "-", run_id))
+    return _run(_with_history(spark, data_dir, store), spec, LandedFeed(spark, data_dir))
+
+
+def daily_run_preview(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    mode: str = INCREMENTAL,
+    max_apps: int | None = None,
+) -> DataFrame:
+    """Tell what a run would do with every listed id, without changing any table.
+
+    It answers why a game is missing or stale. An id is 'cut_off' by the validation sample,
+    'not_selected', gets 'no_response', has an invalid payload (named by its verdict) or a
+    'malformed' one, or reaches the merge: 'late', 'inserted', 'reopened', 'changed', 'unchanged'.
+    """
+    spec, feed = RunSpec(run_date, mode, max_apps), LandedFeed(spark, data_dir)
+    return preview.outcomes(spec, feed, read_input(spark, data_dir, "game_versions"))
+
+
 def daily_run_restart(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, store: str | None = None
 ) -> DataFrame:

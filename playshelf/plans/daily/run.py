@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from playshelf.concurrency import together
 from playshelf.operators import catalog, lines, merge, payloads, selection
 from playshelf.operators.close_only_merge import close_only_changes
-from playshelf.operators.relational import lookup_join
+from playshelf.operators.relational import Numbered, lookup_join, narrowed_to
 from playshelf.operators.responses import final_responses
 from playshelf.operators.selection import INCREMENTAL, INITIAL
 from playshelf.plans.daily.feeds import Feed
@@ -66,8 +67,16 @@ class RunSpec:
         return "_".join(str(part) for part in parts if part)
 
 
-def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> DataFrame:
-    """The ids that the run processes, with their `seq` and `batch`."""
+class Choice(NamedTuple):
+    """The `listed` ids, how many of them passed validation, and the ids `chosen` from those."""
+
+    listed: Numbered
+    n_candidates: int
+    chosen: DataFrame
+
+
+def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> Choice:
+    """Choose the ids that the run processes, and give them their `seq` and `batch`."""
     listed = catalog.listed_ids(feed.pages())
     candidates = selection.candidate_ids(listed, feed.responses(selection.head_of(listed)))
     log.info("run %s: %d ids listed, %d kept", spec.run_id, listed.total, candidates.total)
@@ -77,18 +86,28 @@ def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> DataFrame:
         chosen = selection.incremental_selection(candidates, versions).rows
     if spec.max_apps:
         chosen = chosen.where(F.col("seq") <= spec.max_apps)
-    return selection.until_empty_batch(chosen, feed.responses(chosen)) if spec.legacy else chosen
+    if spec.legacy:
+        chosen = selection.until_empty_batch(chosen, feed.responses(chosen))
+    return Choice(listed, candidates.total, chosen)
+
+
+def flatten_payloads(spec: RunSpec, feed: Feed, chosen: DataFrame) -> DataFrame:
+    """The `chosen` rows that have a response, with the last one flattened under the run date.
+
+    The join uses the shuffle that finds the last responses, unless one id is listed very often.
+    """
+    last = final_responses(narrowed_to(feed.responses(chosen), chosen, "appid"))
+    answered = lookup_join(chosen, last, ["appid"], "inner", spread_by="seq")
+    return materialize(payloads.flatten(answered.withColumn("load_date", F.lit(spec.run_date))))
 
 
 def land_payloads(warehouse: Warehouse, spec: RunSpec, feed: Feed, chosen: DataFrame) -> None:
     """Replace the run date's raw and cleaned files by those of the chosen ids' last responses."""
-    day = spec.run_date
-    last = final_responses(feed.responses(chosen), chosen).withColumn("load_date", F.lit(day))
-    flattened = materialize(payloads.flatten(last))
-    rejects = payloads.rejected_payloads(flattened)
+    day, flattened = spec.run_date, flatten_payloads(spec, feed, chosen)
+    rejects = payloads.distinct_responses(payloads.rejected_payloads(flattened))
     if spec.strict:
         _refuse(rejects.where(F.col("verdict") == "valid").drop("body"), "malformed payloads")
-    clean = lookup_join(chosen, flattened.where("is_clean"), ["appid"], "inner", spread_by="seq")
+    clean = flattened.where("is_clean")
     envelopes = clean.withColumn("line", lines.envelope_line())
     records = clean.withColumn("line", lines.record_line("batch"))
     together(
@@ -147,8 +166,8 @@ class DailyRun:
 
     def _select(self) -> None:
         """The selection is stored, because it depends on a table that the run goes on to change."""
-        chosen = select_ids(self._spec, self._feed, self._warehouse.versions().read())
-        self._warehouse.save(self._selection_table, chosen)
+        choice = select_ids(self._spec, self._feed, self._warehouse.versions().read())
+        self._warehouse.save(self._selection_table, choice.chosen)
 
     def _extract(self) -> None:
         chosen = self._warehouse.find(self._selection_table).read()

@@ -74,6 +74,15 @@ def similar_games_refresh(
     return new_lists.join(unchanged, entry, "left").fillna(True, "changed")
 
 
+def similar_games_explained(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Tell why each stored similar game is listed: the terms that it shares, strongest first."""
+    model, lists = _saved_model_and_lists(Warehouse(spark, store), data_dir)
+    explained = similar_lists.with_shared_terms(lists.withColumnsRenamed(SEARCH_NAMES), model)
+    return explained.withColumnsRenamed(PUBLIC_NAMES)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which games the recommender suggests most, and which it never suggests."""
     vectors = models.game_vectors(spark, data_dir)

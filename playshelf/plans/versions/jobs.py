@@ -11,7 +11,7 @@ from playshelf.operators.lines import cleaned_files
 from playshelf.operators.relational import KeySet
 from playshelf.plans.dates import LOAD_DATE, MERGE_DATE
 from playshelf.plans.staging.loading import as_staging_rows, import_staged, load_records
-from playshelf.plans.versions.publishing import draft_merge, replace_games, stored_versions
+from playshelf.plans.versions.publishing import draft_merge, replace_rows, stored_versions
 from playshelf.schemas import ATTRIBUTES
 from playshelf.sources.inputs import read_input
 from playshelf.sources.table import Table
@@ -121,7 +121,7 @@ def scd_late_arrivals(spark: SparkSession, data_dir: str, store: str | None = No
     versions = table.read()
     rebuilt = merge.rebuild_late_games(read_input(spark, data_dir, "staged_games"), versions)
     histories, _ = merge.with_version_ids(rebuilt, versions)
-    replace_games(table, KeySet(histories, "appid"), histories.drop("origin"))
+    replace_rows(table, KeySet(histories, "appid"), histories.drop("origin"))
     return histories.drop("version_id")
 
 
@@ -142,6 +142,16 @@ def scd_compact(spark: SparkSession, data_dir: str, store: str | None = None) ->
     return Warehouse(spark, store).save_versions("versions_compacted", compacted)
 
 
+def expired_folders(
+    spark: SparkSession, store: str, table: str = "versions", keep: int = 7
+) -> DataFrame:
+    """List the folders that a table's last `keep` revisions no longer need; remove nothing."""
+    stored = Warehouse(spark, store).find(table)
+    if stored is None:
+        raise LookupError(f"{store} holds no table {table!r}")
+    return stored.expired_folders(keep)
+
+
 def _merge_day(warehouse: Warehouse, data_dir: str, staged: DataFrame, day: date) -> DataFrame:
     table = stored_versions(warehouse, data_dir)
     snapshots = merge.daily_snapshots(staged.where(F.col("load_date") == day))

@@ -1,12 +1,17 @@
-"""Change the stored versioned table in place, rewriting only the days that a change touches."""
+"""Change the stored versioned table, rewriting only the folders that a change touches.
+
+A rewrite files closed and active rows apart. Merges never change a closed row, so from then on
+they rewrite at most the current catalog, however long its history has grown.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playshelf.concurrency import together
 from playshelf.operators.merge import Changes, apply_changes, rows_to_close
 from playshelf.operators.relational import KeySet
 from playshelf.sources.inputs import input_path, read_stored_input
-from playshelf.sources.table import Revision, Table
+from playshelf.sources.table import Revision, Table, Transform
 from playshelf.sources.warehouse import Warehouse
 
 
@@ -22,14 +27,11 @@ def stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
 
 
 def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: str) -> Revision:
-    """Write a merge's report, and its closes and inserts as one unpublished revision.
-
-    Closing a row does not move it to another day. So only the days that hold a closing row are
-    rewritten, and new rows simply add files to theirs.
-    """
+    """Write a merge's report, and its closes and inserts as one unpublished revision."""
 
     def write_versions() -> Revision:
-        return table.draft_rewrite(
+        return _rewrite(
+            table,
             touched=lambda rows: rows_to_close(rows, changes),
             change=lambda rows: apply_changes(rows, changes),
         )
@@ -40,9 +42,15 @@ def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: st
     return together(warehouse.spark, write_versions, write_report)[0]
 
 
-def replace_games(table: Table, games: KeySet, histories: DataFrame) -> None:
-    """Put `histories` in place of all stored rows of these `games`."""
-    draft = table.draft_rewrite(
-        touched=games.matching, change=lambda rows: games.others(rows).unionByName(histories)
+def replace_rows(table: Table, outdated: KeySet, fresh: DataFrame) -> None:
+    """Put the `fresh` rows in place of all stored ones whose key is `outdated`."""
+    draft = _rewrite(
+        table,
+        touched=outdated.matching,
+        change=lambda rows: outdated.others(rows).unionByName(fresh),
     )
     table.publish(draft)
+
+
+def _rewrite(table: Table, touched: Transform, change: Transform) -> Revision:
+    return table.draft_rewrite(touched, change, is_final=~F.col("is_active"))

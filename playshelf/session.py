@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A daily run alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, so Spark should split such a stage's code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

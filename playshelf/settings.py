@@ -19,12 +19,15 @@ class Setting:
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.playshelf.hotKeyRows", 100_000)
 
-# Rows that come from fewer stored bytes than this are joined without looking for hot keys.
+# Rows that come from fewer stored bytes than this are neither searched for hot keys nor narrowed.
 SMALL_INPUT_BYTES = Setting("spark.playshelf.smallInputBytes", 8 * 2**20)
 
 # A narrow lookup whose rows have been counted is broadcast if they are at most this many.
 BROADCAST_ROWS = Setting("spark.playshelf.broadcastRows", 500_000)
 
+# Size of the bitmap of wanted keys that is broadcast to drop other rows before their shuffle.
+KEY_FILTER_BITS = Setting("spark.playshelf.keyFilterBits", 2**26)
+
 # Similarity queries are broadcast while their vectors hold at most this many entries (12 B each).
 BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 300_000)
 

@@ -8,18 +8,23 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from playshelf.concurrency import together
 from playshelf.functions.columns import quoted, row_hash
 from playshelf.sources.folder import Folder
 
 # Named like a partition column, so that Spark can read the folders of many writes in one scan.
 WRITE_ID = "playshelf_write"
+# A rewrite also gathers the partitions that have scattered over more folders than this.
+MAX_PARTITION_FOLDERS = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -69,6 +74,12 @@ class Table:
         revision = _read_pointer(self.spark, self.path, _pointer_name(number))
         return Table(self.spark, self.path, revision)
 
+    def bookmarked(self, name: str) -> "Table":
+        """The table as it was when this bookmark was first asked for. Its folders never expire."""
+        if name not in self._bookmarks.names():
+            self._bookmarks.create(name, str(self.revision.number))
+        return self.at(int(self._bookmarks.read(name)))
+
     def with_schema(self, schema: StructType) -> "Table":
         """A handle whose next write also publishes `schema`. Old rows read new columns as null."""
         return Table(self.spark, self.path, replace(self.revision, schema=schema.jsonValue()))
@@ -83,14 +94,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Filters on the partition column skip whole folders."""
-        schema, revision = self.schema, self.revision
+        revision = self.revision
         if revision.adopted:
-            return self.spark.read.load(revision.adopted, revision.file_format, schema)
-        if not revision.folders:
-            return self.spark.range(1).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in revision.folders]
-        rows = self.spark.read.load(paths, revision.file_format, schema, basePath=self.path)
-        return self._in_column_order(rows)
+            return self.spark.read.load(revision.adopted, revision.file_format, self.schema)
+        return self._in_column_order(self._scan(revision.folders))
 
     def last_id(self, column: str) -> int:
         """The greatest value of an id column, or 0."""
@@ -147,13 +154,22 @@ class Table:
             folders = [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
         return replace(self.revision, folders=folders, adopted=None)
 
-    def draft_rewrite(self, touched: Transform, change: Transform) -> Revision:
-        """Draft `change(rows)` for the partitions that hold `touched(rows)`; keep the others."""
-        rows, column = self.read(), self.revision.partition_by
+    def draft_rewrite(
+        self, touched: Transform, change: Transform, is_final: Column | None = None
+    ) -> Revision:
+        """Draft `change(rows)` for the folders that hold `touched(rows)`; keep the others.
+
+        The rows for which `is_final` holds get their own folders, which later rewrites can spare.
+        """
         if not self.revision.folders:
-            return self.draft(change(rows))
-        values = partition_values(touched(rows), column)
-        return self._draft_replacing(values, change(rows.where(F.col(column).isin(values))))
+            return self.draft(change(self.read()))
+        stale = self._folders_holding(touched) | self._scattered_folders()
+        rows = change(self._in_column_order(self._scan(stale)))
+        parts = [rows] if is_final is None else [rows.where(is_final), rows.where(~is_final)]
+        drafts = together(self.spark, *[partial(self.draft, part) for part in parts])
+        kept = [folder for folder in self.revision.folders if folder not in stale]
+        written = [folder for draft in drafts for folder in draft.folders]
+        return replace(self.revision, folders=kept + written)
 
     def publish(self, draft: Revision) -> None:
         """Make `draft` the table's next revision; fail if another writer has made one since."""
@@ -162,14 +178,53 @@ class Table:
         _pointers(self.spark, self.path).create(_pointer_name(revision.number), pointer)
         self.revision = revision
 
+    def expired_folders(self, keep: int) -> DataFrame:
+        """The folders, with their sizes, that no bookmark and none of `keep` revisions needs.
+
+        A draft for the next revision may still be published, so it has not expired.
+        """
+        newest = self.revision.number
+        needed = [self.at(number) for number in range(newest, max(0, newest - keep), -1)]
+        needed += [self, *map(self.bookmarked, self._bookmarks.names())]
+        in_use = {(folder,) for table in needed for folder in table.revision.folders}
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        pattern = rf"/({WRITE_ID}=r(\d+)-.*)/[^/]*$"
+        return (
+            files.where(F.regexp_extract("path", pattern, 2).try_cast("int") <= newest)
+            .groupBy(F.regexp_extract("path", pattern, 1).alias("folder"))
+            .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+            .join(self.spark.createDataFrame(list(in_use), "folder string"), "folder", "anti")
+            .withColumn("folder", F.concat(F.lit(f"{self.path}/"), "folder"))
+        )
+
+    @property
+    def _bookmarks(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_bookmarks")
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows of these folders. If there are any, the rows have their `WRITE_ID` too."""
+        schema = self.schema
+        if not folders:
+            return self.spark.range(1).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.load(paths, self.revision.file_format, schema, basePath=self.path)
+
+    def _folders_holding(self, touched: Transform) -> set[str]:
+        column = self.revision.partition_by
+        places = touched(self._scan(self.revision.folders)).select(WRITE_ID, column).distinct()
+        return {f"{WRITE_ID}={write}/{column}={value}" for write, value in places.collect()}
+
+    def _scattered_folders(self) -> set[str]:
+        folders = self.revision.folders
+        counts = Counter(map(_partition_of, folders))
+        return {name for name in folders if counts[_partition_of(name)] > MAX_PARTITION_FOLDERS}
+
     def _draft_replacing(self, values: list | None, rows: DataFrame) -> Revision:
         if self.revision.adopted:
             self.overwrite(self.read())
         draft = self.draft(rows)
-        if values is None:
-            values = [folder.rpartition("=")[2] for folder in draft.folders]
-        retired = tuple(f"/{draft.partition_by}={value}" for value in values)
-        kept = [folder for folder in self.revision.folders if not folder.endswith(retired)]
+        retired = set(map(_partition_of, draft.folders) if values is None else map(str, values))
+        kept = [folder for folder in self.revision.folders if _partition_of(folder) not in retired]
         return replace(draft, folders=kept + draft.folders)
 
     def _in_column_order(self, rows: DataFrame) -> DataFrame:
@@ -181,6 +236,10 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _pointers(spark: SparkSession, path: str) -> Folder:
     return Folder(spark, f"{path}/_revisions")
 

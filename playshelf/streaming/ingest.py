@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf.operators import lines, merge
 from playshelf.operators.relational import KeySet, use_all_cores
 from playshelf.plans.staging.loading import as_staging_rows, settle
-from playshelf.plans.versions.publishing import replace_games, stored_versions
+from playshelf.plans.versions.publishing import replace_rows, stored_versions
 from playshelf.schemas import NUMBERED_RECORD
-from playshelf.sources.folder import Folder
 from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
-from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 from playshelf.streaming.batches import drain
 
@@ -49,20 +47,16 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     """Replay all snapshots so far of the batch's games over the table as it started.
 
     A row may belong before rows that are merged already, or replace one. Replaying makes the
-    result independent of the order of arrival, and of how often a batch is handled.
+    result independent of the order of arrival, and of how often a batch is handled. From its
+    first batch on, the stream must be the table's only writer.
     """
     seen = warehouse.table(f"state/{MERGE}", NUMBERED_RECORD)
     seen.append_once(merge.daily_snapshots(batch), MERGE, number)
     table, games = warehouse.versions(), KeySet(batch, "appid")
     snapshots = merge.daily_snapshots(games.matching(seen.read()))
-    start = materialize(games.matching(_as_first_seen(warehouse, table).read()))
+    start = games.matching(table.bookmarked(MERGE).read())
     changes = merge.changes_of_backlog(snapshots, start, table.read())
-    replace_games(table, games, merge.apply_changes(start, changes))
-
-
-def _as_first_seen(warehouse: Warehouse, table: Table) -> Table:
-    """The versioned table as the stream's first batch found it. From then on the stream owns it."""
-    notes = Folder(warehouse.spark, f"{warehouse.root}/state/{MERGE}_start")
-    if not notes.names():
-        notes.create("revision", str(table.revision.number))
-    return table.at(int(notes.read("revision")))
+    # What was closed before the stream began cannot change, so its files are left alone.
+    replayed = materialize(merge.apply_changes(start.where("is_active"), changes))
+    outdated = games.matching(table.read()).join(start.where("not is_active"), "version_id", "anti")
+    replace_rows(table, KeySet(outdated, "version_id"), replayed)

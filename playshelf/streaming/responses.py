@@ -58,7 +58,7 @@ def upsert_records(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     arriving = checked.where("is_clean").withColumn("bucket", bucket).select(NEWEST_RECORD.names)
     table = _newest_records(warehouse)
     draft = table.draft_rewrite(
-        touched=lambda stored: arriving,
+        touched=lambda stored: stored.join(arriving.select("appid").distinct(), "appid", "semi"),
         change=lambda stored: latest(stored.unionByName(arriving), ["appid"], ARRIVAL_ORDER),
     )
     table.publish(draft)

@@ -53,6 +53,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "run_configs": _configs(random),
         "stop_words": [{"word": "the"}, {"word": "two"}],
     }
+    tables["detail_responses"] += _with_copies(random, _outage(random))
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -120,6 +121,16 @@ def _responses(random: Random) -> list[dict]:
     ]
 
 
+def _outage(random: Random) -> list[dict]:
+    """Two stretches in which most requests fail. Some of their ids are never asked for again."""
+    minutes_ago = [1500, 1501, 1520, 1540, 1600]
+    return [
+        response(n, _appid(random, range(60, 80)), None, random.choice([404, 429, 503, None]))
+        | {"fetched_at": NOON - timedelta(minutes=random.choice(minutes_ago))}
+        for n in range(1000, 1050)
+    ]
+
+
 def _lines(random: Random, states: dict) -> list[dict]:
     lines = []
     for line_id in range(400):

@@ -20,6 +20,7 @@ LARGE_SCALE_PLANS = {
     settings.SMALL_INPUT_BYTES: 0,
     settings.HOT_KEY_ROWS: 5,
     settings.BROADCAST_ROWS: 0,
+    settings.KEY_FILTER_BITS: 200,
     settings.BROADCAST_ENTRIES: 0,
     settings.TILE_ROWS: 8,
     settings.RUN_ROWS: 16,

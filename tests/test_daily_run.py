@@ -50,6 +50,33 @@ def test_runs_of_successive_days_build_a_history_in_created_tables(spark, tmp_pa
     assert tuples(price_changes(spark, store), "appid", "new_price") == [(2, 0.5)]
 
 
+def test_a_requested_run_follows_its_configuration(spark, tmp_path):
+    confs = {"by hand 09:30": '{"is_initial_load": true, "max_apps": 2}', "cut off": '{"max_'}
+    asked = [{"run_id": key, "run_date": october(20), "conf": conf} for key, conf in confs.items()]
+    data_dir = fetched(tmp_path, {1: 100, 2: 200, 3: 300}, run_configs=asked)
+    stored = jobs.daily_run_requested(spark, data_dir, "by hand 09:30")
+    assert tuples(stored, "appid", "valid_from") == [(1, october(20)), (2, october(20))]
+    with pytest.raises(ValueError, match="invalid"):
+        jobs.daily_run_requested(spark, data_dir, "cut off")
+    with pytest.raises(LookupError):
+        jobs.daily_run_requested(spark, data_dir, "never asked for")
+
+
+def test_a_preview_tells_what_the_merge_would_do_with_each_game(spark, tmp_path):
+    prices = {1: 100, 2: 100, 3: 100, 4: 100, 5: 100, 6: "soon", 7: 100}
+    first = jobs.daily_run_initial(spark, fetched(tmp_path / "a", {1: 100}), october(1)).first()
+    stored = [
+        first.asDict() | {"version_id": 1},
+        version(2, 2, october(1)),
+        version(3, 3, october(1), october(2)),
+        version(4, 4, october(30)),
+    ]
+    data_dir = fetched(tmp_path / "b", prices, game_versions=stored)
+    preview = jobs.daily_run_preview(spark, data_dir, mode="initial", max_apps=6)
+    expected = ["unchanged", "changed", "reopened", "late", "inserted", "malformed", "not_selected"]
+    assert tuples(preview, "appid", "outcome") == list(zip(prices, expected))
+
+
 def test_extracting_a_date_again_replaces_only_its_files(spark, tmp_path, store):
     data_dir = fetched(tmp_path, {1: 100, 2: "soon", 3: 300})
     for day, max_apps in ((23, None), (24, None), (24, 2)):

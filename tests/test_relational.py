@@ -2,12 +2,19 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playshelf import settings
 from playshelf.concurrency import together
-from playshelf.operators.relational import latest, lookup_join, number_rows
+from playshelf.operators.relational import (
+    latest,
+    lookup_join,
+    narrowed_to,
+    number_rows,
+    with_running_total,
+)
 from playshelf.sources.scratch import shared_folder
 from tests.support import assert_same_rows, configured, physical_plan, tuples
 
@@ -50,6 +57,26 @@ def test_a_lookup_is_broadcast_only_under_its_size_limit(spark, skewed, lookup):
             assert operator in physical_plan(joined)
 
 
+@pytest.mark.parametrize("bits, most_strays", [(1, 5700), (2**12, 600), (2**26, 2)])
+def test_narrowing_keeps_all_wanted_rows_and_few_others(spark, bits, most_strays):
+    rows, wanted = spark.range(-3000, 3000), range(-3000, 3000, 20)
+    with configured(spark, {settings.SMALL_INPUT_BYTES: 0, settings.KEY_FILTER_BITS: bits}):
+        narrowed = narrowed_to(rows, spark.range(wanted.start, wanted.stop, wanted.step), "id")
+    assert "Exchange" not in physical_plan(narrowed).partition("Range")[0]
+    kept = [row.id for row in narrowed.collect()]
+    assert set(wanted) <= set(kept) and len(set(kept)) == len(kept) <= len(wanted) + most_strays
+
+
+def test_a_running_total_is_carried_across_the_parts_of_a_group(spark):
+    rows = spark.range(3000).selectExpr("id", "id >= 100 AS is_large", "id % 7 AS value")
+    no_coalescing = settings.Setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 0)
+    with configured(spark, {no_coalescing: 1}):
+        summed = with_running_total(rows.repartition(5), "is_large", "id", "value")
+    groups = [np.cumsum(np.arange(*ids) % 7) for ids in ((0, 100), (100, 3000))]
+    expected = [(up_to, sums[-1]) for sums in groups for up_to in sums]
+    assert [row[1:] for row in tuples(summed, "id", "up_to", "in_all")] == expected
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle(skewed):
     newest = latest(skewed, ["key"], ["id"], n_rows=F.count("*"))
     assert tuples(newest.where("n_rows > 1"), "key", "id") == [(None, 5999), (0, 5997)]

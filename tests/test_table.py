@@ -6,9 +6,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from playshelf.plans.history.jobs import load_cached_versions
+from playshelf.plans.versions.jobs import expired_folders, scd_merge_day
 from playshelf.sources.inputs import input_path, read_input
 from playshelf.sources.warehouse import Warehouse
-from tests.rows import frame, october, version, write_tables
+from tests.rows import frame, october, staged, version, write_tables
 from tests.support import physical_plan, tuples
 
 ROWS = [version(1, 30, october(1)), version(2, 10, october(1)), version(3, 20, october(2))]
@@ -57,6 +58,38 @@ def test_a_rewrite_is_invisible_until_published_and_spares_other_days(spark, sto
     assert table.at(1).read().count() == 3
 
 
+def test_merges_leave_the_files_of_closed_rows_alone(spark, tmp_path, store, table):
+    days = (3, 4, 5)
+    changes = [staged(day, appid, october(day), ccu=day) for day, appid in zip(days, (30, 10, 30))]
+    data_dir, closed_files = write_tables(tmp_path, staged_games=changes), set()
+    for day in days:
+        merged = scd_merge_day(spark, data_dir, october(day), store)
+        files = tuples(merged.withColumn("file", F.input_file_name()), "file", "is_active")
+        assert closed_files <= set(files) and len(dict(files)) == len(set(files))
+        closed_files = {(file, is_active) for file, is_active in files if not is_active}
+    assert len(closed_files) == 3
+    assert tuples(merged.where("is_active"), "appid", "ccu") == [(10, 4), (20, 1), (30, 5)]
+
+
+def test_a_rewrite_gathers_a_scattered_partition(spark, store, table, monkeypatch):
+    monkeypatch.setattr("playshelf.sources.table.MAX_PARTITION_FOLDERS", 2)
+    for version_id in (4, 5):
+        table.append(frame(spark, "game_versions", [version(version_id, 1, october(1))]))
+    table.publish(table.draft_rewrite(touched=lambda rows: rows.limit(0), change=lambda rows: rows))
+    assert len(table.revision.folders) == 2
+    assert stored_ids(spark, store) == [1, 2, 3, 4, 5]
+
+
+def test_only_folders_that_nothing_needs_have_expired(spark, store, table):
+    table.bookmarked("reader")
+    for _ in range(3):
+        table.overwrite(table.read())
+    table.draft(table.read())
+    second_revision = [(f"{table.path}/{folder}",) for folder in table.at(2).revision.folders]
+    assert tuples(expired_folders(spark, store, keep=2), "folder") == second_revision
+    assert table.bookmarked("reader").revision.number == 1
+
+
 def test_the_second_of_two_rival_writers_fails(spark, store, table):
     rival = Warehouse(spark, store).versions()
     table.overwrite(table.read().where("version_id = 1"))
