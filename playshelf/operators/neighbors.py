@@ -157,12 +157,17 @@ class _Search:
         return _best(self._search_tiles(tiles))
 
     def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        """Hand each point's matches back to its queries, or to those whose key is in `only`."""
-        askers = self.asked.select("key", "own_id", "depth", digest(*self._vector).alias("point"))
+        """Hand each point's matches back to its queries, or to those whose key is in `only`.
+
+        A point's list is as long as its deepest query needs; the others take only their part.
+        """
+        point = digest(*self._vector).alias("point")
+        askers = self.asked.select("key", "own_id", "depth", "keep", point)
         if only is not None:
             askers = askers.join(only, "key", "semi")
-        lists = matches.select(F.col("key").alias("point"), "id", "score")
-        return _results(lookup_join(askers, lists, ["point"], "inner", spread_by="key"))
+        lists = matches.select(F.col("key").alias("point"), "rank", "id", "score")
+        handed = lookup_join(askers, lists, ["point"], "inner", spread_by="key")
+        return _results(handed.where("rank <= keep"))
 
     def _with_defaults(self, queries: DataFrame) -> DataFrame:
         """Fill in the optional columns. A query keeps one match more if it may find itself."""

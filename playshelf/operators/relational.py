@@ -110,18 +110,20 @@ class KeySet:
     """The distinct values of a key column. They are counted, so that a few can be broadcast."""
 
     def __init__(self, rows: DataFrame, key: str):
-        self._values = materialize(rows.select(key).distinct())
+        self._key, self._values = key, materialize(rows.select(key).distinct())
         self.size = self._values.count()
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key is in the set. Their first column should be their id."""
+        if not fits_broadcast(rows.sparkSession, self.size):
+            rows = narrowed_to(rows, self._values, self._key)
         return self._join(rows, "semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys, row_id = self._values.columns, rows.columns[0]
+        keys, row_id = [self._key], rows.columns[0]
         return lookup_join(rows, self._values, keys, how, spread_by=row_id, lookup_size=self.size)
 
 

@@ -42,6 +42,15 @@ def test_exact_lists(spark, plan):
     assert checked_lists(found, MATRIX) == brute_force(MATRIX, 5)
 
 
+def test_copies_of_a_vector_each_get_the_depth_that_they_ask_for(spark):
+    vectors = as_vectors(spark, MATRIX)
+    queries = neighbors.as_queries(vectors, 2).withColumn("depth", F.expr("IF(key = 3, 300, 2)"))
+    with configured(spark, TILED):
+        found = neighbors.nearest(queries, vectors)
+    expected = [row for row in brute_force(MATRIX, 300) if row[0] == 3 or row[1] <= 2]
+    assert checked_lists(found, MATRIX) == expected
+
+
 def test_exact_lists_from_tiles_of_several_blocks(spark):
     matrix = random_matrix(4000, 150)
     vectors = as_vectors(spark, matrix)
