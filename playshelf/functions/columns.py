@@ -14,6 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a working column that clashes with none of the `taken` ones, in any case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition is true, else false; never null."""
     return F.coalesce(reduce(or_, conditions), F.lit(False))

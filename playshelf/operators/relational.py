@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import constant_array
+from playshelf.functions.columns import constant_array, unused_name
 from playshelf.settings import BROADCAST_ROWS, HOT_KEY_ROWS, KEY_FILTER_BITS, SMALL_INPUT_BYTES
 from playshelf.sources.scratch import input_bytes, materialize
 
@@ -61,14 +61,18 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys set bits in a bitmap, whose fixed size makes it safe to broadcast however many
     they are. Other keys can hit a set bit, so this only spares work for the join that follows.
     """
+    return rows if _is_small(rows) else _probe_bitmap(rows, wanted, key, "semi")
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join wide `rows` to a `lookup` that holds few of their keys, once each.
+
+    `rows` are scanned twice, so that those which the bitmap of keys rules out skip the shuffle.
+    """
+    joined = lookup_join(narrowed_to(rows, lookup, key), lookup, [key], "left", spread_by=key)
     if _is_small(rows):
-        return rows
-    position = F.pmod(F.xxhash64(key), KEY_FILTER_BITS.get(rows.sparkSession))
-    word = F.shiftright(position, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
-    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
+        return joined
+    return stacked(joined, _probe_bitmap(rows, lookup, key, "anti"))
 
 
 def lookup_join(
@@ -95,15 +99,17 @@ def lookup_join(
     if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    n_tasks = F.coalesce("n_tasks", F.lit(1))
+    taken = [*rows.columns, *lookup.columns]
+    hot_key, hot_tasks, salt = (unused_name(name, taken) for name in (*hot.columns, "salt"))
+    hot, n_tasks = F.broadcast(hot.toDF(hot_key, hot_tasks)), F.coalesce(hot_tasks, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("hot_key"), "left")
-        return marked.withColumn("salt", salt).drop("hot_key", "n_tasks")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, hot_tasks)
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), n_tasks))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_tasks - 1)))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 class KeySet:
@@ -182,6 +188,15 @@ def _is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def _probe_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    position = F.pmod(F.xxhash64(key), KEY_FILTER_BITS.get(rows.sparkSession))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (word == bitmap["bitmap_word"]) & (bit.bitwiseAND(bitmap["bitmap_bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hottest keys, as `hot_key`, and the `n_tasks` that each needs; None if none is hot."""
     if _is_small(rows):
