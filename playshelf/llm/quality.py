@@ -19,7 +19,8 @@ from playshelf.llm.arrays import Ragged, bytes_of, mix, offsets_of, owners, rang
 from playshelf.llm.frames import corpus_of, text_or_empty, with_fields
 from playshelf.llm.words import as_sets, hash_shingles, hash_words, separated_by
 
-N_FEATURES = 2**20
+FEATURE_BITS = 22
+N_FEATURES = 2**FEATURE_BITS
 WORD_SEPARATORS = separated_by(string.whitespace + string.punctuation)
 # Letters and digits stand for their kind, in any language; every other byte stands for itself.
 SHAPE_OF_BYTE = bytes.maketrans(
@@ -27,8 +28,11 @@ SHAPE_OF_BYTE = bytes.maketrans(
     + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
-# Shape and repetition describe a whole text, so they weigh as much as several words.
-STYLE_SCALE = 4.0
+# A word also counts by its first bytes, which its inflections share.
+STEM_BYTES = (4, 6)
+# A share of a text becomes one feature for each of these steps that it reaches.
+SHARE_STEPS = (0.01, 0.03, 0.1, 0.3)
+REPETITION = 2**16
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class Training:
 
     max_documents: int = 10_000
     max_bytes: int = 32 * 2**20
-    steps: int = 1_200
+    steps: int = 800
     batch_documents: int = 64
     learning_rate: float = 0.5
     l1: float = 0.05
@@ -138,11 +142,22 @@ def select_documents(
 
 
 def text_features(texts: pa.Array) -> Features:
-    """Which words occur, how often each pair of character shapes does, and how much repeats.
+    """Words, stems and marks of style. A count n enters as 3n / (n + 2), whatever the length.
 
-    Words count by presence, so that one abusive word weighs as much in a long text as in a short.
+    So an abusive word weighs as much in a long text as in a short one, and no word dominates.
     """
-    words = as_sets(hash_words(texts, WORD_SEPARATORS))
+    keys = [_style_keys(texts)]
+    for stem_bytes in (0, *STEM_BYTES):
+        words = hash_words(texts, WORD_SEPARATORS, stem_bytes)
+        keys.append(_keys(owners(words.lengths), words.values + stem_bytes))
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
+    columns = Ragged((keys & N_FEATURES - 1).astype(np.int32), offsets)
+    return Features(columns, (3 * counts / (counts + 2)).astype(np.float32))
+
+
+def _style_keys(texts: pa.Array) -> np.ndarray:
+    """The steps that the shares of pairs of character shapes, and of repeated phrases, reach."""
     raw = bytes_of(texts)
     shapes = np.frombuffer(raw.values.tobytes().translate(SHAPE_OF_BYTE), np.uint8)
     following = np.append(shapes[1:], np.uint8(0))
@@ -152,13 +167,15 @@ def text_features(texts: pa.Array) -> Features:
     phrases = hash_shingles(texts, 3)
     repeated = (phrases.lengths - as_sets(phrases).lengths) / np.maximum(phrases.lengths, 1)
 
-    rows = np.concatenate([owners(words.lengths), pairs >> 16, np.arange(len(texts))])
-    styles = mix(np.append(pairs & 0xFFFF, np.full(len(texts), 2**16)))
-    columns = (np.append(words.values, styles) % N_FEATURES).astype(np.int32)
-    shares = np.append(np.sqrt(counts / raw.lengths[pairs >> 16]), repeated)
-    values = np.append(np.ones(len(words.values)), STYLE_SCALE * shares).astype(np.float32)
-    order = np.argsort(rows, kind="stable")
-    return Features(Ragged(columns[order], offsets_of(np.bincount(rows))), values[order])
+    rows = np.append(pairs >> 16, np.arange(len(texts)))
+    kinds = np.append(pairs & 0xFFFF, np.full(len(texts), REPETITION))
+    n_steps = np.searchsorted(SHARE_STEPS, np.append(counts / raw.lengths[pairs >> 16], repeated))
+    reached = np.repeat(kinds, n_steps) * len(SHARE_STEPS) + ranges(0, n_steps)
+    return _keys(np.repeat(rows, n_steps), mix(reached))
+
+
+def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return rows << FEATURE_BITS | hashes.view(np.int64) & N_FEATURES - 1
 
 
 def _bounded_sample(corpus: DataFrame, grades: DataFrame, training: Training) -> pa.Table:
@@ -178,7 +195,7 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
 
     The thresholds are a first one and positive steps, so they stay in order.
     """
-    penalty = training.l1 / np.sqrt(len(grades))
+    scales, penalty = _evidence(features, grades), training.l1 / np.sqrt(len(grades))
     sums, squares = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
     levels, level_squares = np.zeros(n_grades - 1), np.zeros(n_grades - 1)
 
@@ -195,8 +212,8 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
         chosen = random.integers(len(grades), size=training.batch_documents)
         batch, grade = features.rows(chosen), grades[chosen]
         columns, index = np.unique(batch.columns.values, return_inverse=True)
-        compact = Features(Ragged(index, batch.columns.offsets), batch.values)
-        scores = compact.times(weights_at(columns, step))
+        batch = Features(Ragged(index, batch.columns.offsets), batch.values * scales[columns][index])
+        scores = batch.times(weights_at(columns, step))
         by_score, by_threshold = _loss_gradients(scores, grade, thresholds())
         gradient = np.bincount(index, np.repeat(by_score, batch.columns.lengths) * batch.values)
         sums[columns] += gradient
@@ -204,8 +221,27 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
         by_level = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(levels[1:]))
         level_squares += by_level**2
         levels -= training.learning_rate * by_level / np.sqrt(level_squares + 1e-12)
-    weights = weights_at(np.arange(N_FEATURES), training.steps)
-    return OrdinalModel(np.flatnonzero(weights), weights[weights != 0], thresholds())
+    seen = np.flatnonzero(sums)
+    weights = weights_at(seen, training.steps) * scales[seen]
+    return OrdinalModel(seen[weights != 0], weights[weights != 0], thresholds())
+
+
+def _evidence(features: Features, grades: np.ndarray) -> np.ndarray:
+    """Per feature, its greatest log rate ratio between a grade and the others, less its error.
+
+    Scaling by it lets a rare but telling word earn its weight from few examples, and keeps neutral
+    words from fitting noise (Wang and Manning, ACL 2012).
+    """
+    in_all = np.bincount(features.columns.values, minlength=N_FEATURES)
+    seen, scales = np.flatnonzero(in_all), np.zeros(N_FEATURES, np.float32)
+    for grade in np.unique(grades):
+        own = features.columns.values[np.repeat(grades == grade, features.columns.lengths)]
+        share = (len(own) + 1) / (len(features.values) + 2)
+        inside = np.bincount(own, minlength=N_FEATURES)[seen] + 2 * share
+        outside = in_all[seen] + 2 - inside
+        ratio = np.abs(np.log(inside / share) - np.log(outside / (1 - share)))
+        scales[seen] = np.maximum(scales[seen], ratio - np.sqrt(1 / inside + 1 / outside))
+    return scales
 
 
 def _loss_gradients(

@@ -19,7 +19,7 @@ from playshelf.llm.tokenizer_files import tokenizer_path
 from playshelf.llm.vector_search import build_index, search
 from playshelf.sources.inputs import input_path
 
-JUNK, TOXIC, CLEAN = GRADES = range(3)
+TOXIC, JUNK, CLEAN = GRADES = range(3)
 QUERY_EVERY, N_NEIGHBORS = 50, 5
 PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
@@ -30,14 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
-    """A model of the grades junk < readable but toxic < clean.
+    """A model of the grades toxic < junk < clean.
 
     A label with a null flag counts only if its other flag already speaks against the document.
     """
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
-        F.when(quality == 0, JUNK)
-        .when(toxic == 1, TOXIC)
+        F.when(toxic == 1, TOXIC)
+        .when(quality == 0, JUNK)
         .when((quality == 1) & (toxic == 0), CLEAN)
     )
     return fit_ordinal_model(docs, labels.select("doc_id", grade.alias("grade")), len(GRADES))

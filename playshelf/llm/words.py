@@ -26,10 +26,12 @@ def word_bounds(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return _bounds(_folded(texts, WHITE_SPACE))
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Ragged:
-    """Each text's words. They are read in blocks of eight bytes, so any length hashes alike."""
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, stem_bytes: int = 0) -> Ragged:
+    """Each text's words, or their stems. Bytes are read eight at a time, whatever the length."""
     folded = _folded(texts, separators)
     starts, ends = _bounds(folded)
+    if stem_bytes:
+        ends = np.minimum(ends, starts.values + stem_bytes)
     n_blocks = (ends - starts.values + 7) // 8
     word = owners(n_blocks)
     block_starts = starts.values[word] + 8 * ranges(0, n_blocks)
