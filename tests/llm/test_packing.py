@@ -67,7 +67,7 @@ def test_the_sample(spark, sample_dir, sample_texts):
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_sequences_give_back_odd_documents(spark, name):
-    special = "a<|endoftext|>b <|ENDOFTEXT|> é ́ΟΔΟΣ it 's\x1c x"
+    special = "^ x^2 a<|endoftext|>b <|ENDOFTEXT|> é ́ΟΔΟΣ it 's\x1c x"
     ties = {n: "same text" for n in range(10, 90)}
     rows, texts = with_odd_rows({1: special, 2: "a " * 999, 3: prose(1, 300)} | ties)
     placed = place_pieces(cut_into_pieces(documents(spark, rows), tokenizer_path(name), 2, 1000), 1000)
