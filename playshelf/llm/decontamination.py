@@ -8,6 +8,7 @@ lost, and none is false.
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from playshelf.functions.columns import bind
 from playshelf.llm.frames import corpus_of, settle, text_or_empty, without_ids
 from playshelf.operators.relational import lookup_join, narrowed_to
 
-# A word: a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word: a run of ASCII letters, digits and characters beyond ASCII. The others are listed one by
+# one, which Java tests in a table, many times faster than it tests ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The low bits of a k-gram's hash give way to its position, so a minimum also tells where it is.
 POSITION_MASK = 2**28 - 1
 
@@ -64,12 +66,14 @@ def winnow(words: Column, span: int) -> Column:
         return F.sequence(F.lit(0), F.size(words) - n_words)
 
     def positioned_hash(start: Column) -> Column:
-        gram_hash = F.xxhash64(F.slice(words, start + 1, gram_words))
+        gram_hash = F.xxhash64(*_run(words, start, gram_words))
         return gram_hash.bitwiseAND(~POSITION_MASK).bitwiseOR(start)
 
     def minima(hashes: Column) -> Column:
-        run = span - gram_words + 1
-        return F.transform(starts(span), lambda start: F.array_min(F.slice(hashes, start + 1, run)))
+        def minimum(start: Column) -> Column:
+            return reduce(F.least, _run(hashes, start, span - gram_words + 1))
+
+        return F.transform(starts(span), minimum)
 
     selected = F.array_distinct(bind(F.transform(starts(gram_words), positioned_hash), minima))
     return F.when(F.size(words) >= span, selected).otherwise(F.array())
@@ -98,7 +102,9 @@ def _hits(corpus: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
 
     def extended(words: Column) -> Column:
         def extend(hit: Column) -> Column:
-            return F.struct(hit.start, F.array_join(F.slice(words, hit.start + 1, hit.length), " "))
+            places = F.sequence(hit.start, hit.start + hit.length - 1)
+            own_words = F.transform(places, lambda place: F.get(words, place))
+            return F.struct(hit.start, F.array_join(own_words, " "))
 
         return F.transform("candidates", extend)
 
@@ -149,6 +155,11 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     return settle(_unpacked(described.distinct())), spans
 
 
+def _run(items: Column, start: Column, length: int) -> list[Column]:
+    """Items by index. Inside a lambda, `slice` would copy the whole array for each run."""
+    return [items[start + place] for place in range(length)]
+
+
 def _unpacked(rows: DataFrame) -> DataFrame:
     selected = F.col("selected")
     position = selected.bitwiseAND(POSITION_MASK).cast("int")
