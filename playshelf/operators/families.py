@@ -52,7 +52,7 @@ def links(vectors: DataFrame, threshold: float) -> DataFrame:
     A tile reports a spanning forest instead of its pairs, so a dense family gives few edges.
     """
     as_queries = {"key": F.col("id"), "floor": F.lit(threshold), "lot": F.xxhash64("id")}
-    tiles = term_tiles(vectors.withColumns(as_queries), threshold)
+    tiles = term_tiles(vectors.withColumns(as_queries))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return spanning_links(*split_tile(tile))

@@ -5,13 +5,11 @@ Candidates have an `id`, `terms` and `weights`. Queries have a `key` of any type
 out as `own_id`, and a `floor` below which scores are of no interest.
 
 Results are rows of `key`, `rank`, `id` and `score`. They are ordered by the score rounded to
-9 decimals and then by id, and candidates that score 0 count like any other. Those that score
-below 0 are left out.
+9 decimals and then by id, and candidates that score 0 or less count like any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +26,7 @@ from playshelf.functions.vector_kernels import (
     split_tile,
 )
 from playshelf.operators.relational import lookup_join, stacked, use_all_cores
-from playshelf.operators.tiles import for_each_tile, signature_tiles, term_tiles
+from playshelf.operators.tiles import block_tiles, for_each_tile, signature_tiles, term_tiles
 from playshelf.schemas import BIGINT, DOUBLE, schema_of
 from playshelf.settings import BROADCAST_ENTRIES
 from playshelf.sources.scratch import materialize
@@ -70,25 +68,31 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
     Few queries are broadcast to one scan of the candidates. Many go through a pruned join, after
     a cheap first pass has shown which score each of them can count on.
     """
-    search = _Search(queries, candidates, dict(limits or {}))
-    if search.n_scans <= 1:
-        return search.scan(search.asked)
-    likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
-    return search.results(search.exact_matches(likely))
+
+    def join(search: _Search) -> DataFrame:
+        likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
+        return search.exact_matches(likely)
+
+    return _scan_or_join(queries, candidates, dict(limits or {}), join)
+
+
+def nearest_dense(
+    queries: DataFrame, candidates: DataFrame, limits: Limits | None = None
+) -> DataFrame:
+    """Like `nearest`, for weights of any sign. Many queries meet all candidates, in blocks."""
+    return _scan_or_join(queries, candidates, dict(limits or {}), _Search.all_matches)
 
 
 def approximate_nearest(
     queries: DataFrame, candidates: DataFrame, limits: Limits | None = None, recall: float = RECALL
 ) -> DataFrame:
-    """Near-best candidates with their true scores, for weights of any sign.
+    """Near-best candidates with their true scores, by one method at every size.
 
     Every signature ordering costs linear time. Orderings are added until a fixed sample, whose
     exact answers are known, gets the share `recall` of results as good as those. Should that
-    never happen, exact scans finish the work. Few queries go to one such scan straight away.
+    never happen, the pruned join of `nearest` finishes the work from the floors found so far.
     """
     search = _Search(queries, candidates, dict(limits or {}))
-    if search.n_scans <= 1:
-        return search.scan(search.asked)
     sample = search.asked.orderBy(F.xxhash64("key"), "key").limit(RECALL_SAMPLE_SIZE)
     exact = search.scan(sample).groupBy("key").agg(
         F.count("*").alias("n_wanted"), (F.min("score") - SLACK).alias("good_enough")
@@ -102,8 +106,22 @@ def approximate_nearest(
         sampled = search.results(matches, only=standard).join(standard, "key")
         if sampled.where("score >= good_enough").count() >= recall * n_wanted:
             return search.results(matches)
-    share = F.pmod(F.xxhash64("key"), search.n_scans)
-    return stacked(*[search.scan(search.asked.where(share == n)) for n in range(search.n_scans)])
+    return search.results(search.exact_matches(matches))
+
+
+def _scan_or_join(
+    queries: DataFrame, candidates: DataFrame, limits: Limits, join: Callable[..., DataFrame]
+) -> DataFrame:
+    """Both plans give the same rows. Very deep queries join apart, as they need every copy."""
+    search = _Search(queries, candidates, limits)
+    if search.fits_broadcast:
+        return search.scan(search.asked)
+    if search.shallowest < SMALL_LIMIT <= search.deepest:
+        is_deep, given = F.col("keep") >= SMALL_LIMIT, set(queries.columns)
+        asked = search.asked.drop(*{"floor"} - given)
+        parts = asked.where(is_deep), asked.where(~is_deep)
+        return stacked(*(_scan_or_join(part, candidates, limits, join) for part in parts))
+    return search.results(join(search))
 
 
 class _Search:
@@ -119,10 +137,9 @@ class _Search:
         self._vector = ("terms", "weights", *limits)
         self._candidates = candidates.select("id", *self._vector)
         self.asked = materialize(self._with_defaults(queries))
-        sizes = self.asked.agg(total(F.size("terms") + 1), F.max("keep"))
-        n_entries, self._deepest = sizes.first()
-        # The broadcasts of the permitted size that all queries would fill.
-        self.n_scans = ceil(n_entries / max(1, BROADCAST_ENTRIES.get(queries.sparkSession)))
+        sizes = self.asked.agg(total(F.size("terms") + 1), F.min("keep"), F.max("keep"))
+        n_entries, self.shallowest, self.deepest = (size or 0 for size in sizes.first())
+        self.fits_broadcast = n_entries <= BROADCAST_ENTRIES.get(queries.sparkSession)
 
     def scan(self, few: DataFrame) -> DataFrame:
         """The results for a bounded part of `asked`, from the best matches in each partition."""
@@ -156,6 +173,9 @@ class _Search:
         tiles = term_tiles(stacked(points, unfilled, fillers.drop("copy")))
         return _best(self._search_tiles(tiles))
 
+    def all_matches(self) -> DataFrame:
+        return _best(self._search_tiles(block_tiles(self._points)))
+
     def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Hand each point's matches back to its queries, or to those whose key is in `only`.
 
@@ -171,7 +191,7 @@ class _Search:
 
     def _with_defaults(self, queries: DataFrame) -> DataFrame:
         """Fill in the optional columns. A query keeps one match more if it may find itself."""
-        defaults = {"own_id": F.lit(None).cast("bigint"), "floor": F.lit(0.0)}
+        defaults = {"own_id": F.lit(None).cast("bigint"), "floor": F.lit(-1.0)}
         missing = {name: value for name, value in defaults.items() if name not in queries.columns}
         keep = F.col("depth") + F.isnotnull("own_id").cast("bigint")
         return queries.withColumns(missing).select(
@@ -207,10 +227,10 @@ class _Search:
         Spark applies a small limit before the shuffle too, so many copies make no hot group. For
         a greater limit it does not, and all copies stay.
         """
-        if self._deepest >= SMALL_LIMIT:
+        if self.deepest >= SMALL_LIMIT:
             return candidates.withColumn("copy", F.col("id"))
         copy = F.row_number().over(Window.partitionBy(*same).orderBy("id"))
-        return candidates.withColumn("copy", copy).where(F.col("copy") <= self._deepest)
+        return candidates.withColumn("copy", copy).where(F.col("copy") <= self.deepest)
 
     def _search_tiles(self, tiles: DataFrame) -> DataFrame:
         limits, echo = self._limits, ["key", "keep"]

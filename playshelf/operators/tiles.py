@@ -1,6 +1,6 @@
-"""Two ways to bring similar vectors together in groups of bounded size, named by `tile`.
+"""Ways to bring similar vectors together in groups of bounded size, named by `tile`.
 
-Both take points: vectors (`terms`, `weights`) with a repeatable random number, `lot`. A point
+All take points: vectors (`terms`, `weights`) with a repeatable random number, `lot`. A point
 with a `floor` is a query, one with an `id` is a candidate, and one row can be both.
 """
 
@@ -20,6 +20,8 @@ from playshelf.sources.scratch import materialize
 
 # The term under which empty vectors meet.
 NO_TERM = -1
+# Lengths of parts are compared in this many steps from 0 to 1.
+N_LEVELS = 32
 # A signature is one integer that holds this many terms, of this many bits each.
 SIGNATURE_TERMS = 4
 TERM_BITS = 14
@@ -28,44 +30,44 @@ LONGEST_COURSE = 2**24
 SLOWEST_SPEED = 1e-6
 
 
-def term_tiles(points: DataFrame, lowest_floor: float = 0.0) -> DataFrame:
+def term_tiles(points: DataFrame) -> DataFrame:
     """Tiles in which every query meets all candidates whose score can reach its `floor`.
 
-    This is prefix filtering with L2 bounds (Anastasiu and Karypis, ICDE 2014). A pair's whole
-    score comes from its rarest shared term and the more common ones. So under each of its terms
-    a vector is cut down to that part, and a query whose part is shorter than its floor does not
-    go there at all. That keeps most queries away from the terms that most games have. A pair
-    may also meet under a later term, where its score is partial; the greatest one is exact.
-
-    A term with many vectors is cut into a grid of tiles, so that no task holds a whole term.
-    A query visits one row of the grid, and a candidate one column.
+    This is prefix filtering with L2 bounds (Anastasiu and Karypis, ICDE 2014), for weights that
+    are not negative. A pair's whole score comes from its rarest shared term and the more common
+    ones. So under each of its terms a vector is cut down to that part, and two parts need to meet
+    only if the product of their lengths reaches the floor. That keeps most queries and candidates
+    away from the terms that most games have. A pair may also meet under a later term, where its
+    score is partial; the greatest one is exact.
     """
-    parts = _parts(points, lowest_floor)
-    size = TILE_ROWS.get(points.sparkSession)
-    grids = parts.groupBy("term").agg(
-        F.ceil(F.count("floor") / size).alias("height"), F.ceil(F.count("id") / size).alias("width")
-    )
-    height, width, cell = F.col("height"), F.col("width"), F.col("cell")
-    row_start, column = F.pmod("lot", height) * width, F.pmod("lot", width)
-    row_end, nowhere = row_start + width - 1, F.array().cast("array<bigint>")
-    visited = F.array_union(
-        F.when(F.isnull("floor"), nowhere).otherwise(F.sequence(row_start, row_end)),
-        F.when(F.isnull("id"), nowhere).otherwise(F.sequence(column, height * width - 1, width)),
-    )
-    placed = {
-        "tile": F.shiftleft(F.col("term").cast("bigint"), 40) + cell,
-        "floor": F.when(cell.between(row_start, row_end), F.col("floor")),
-        "id": F.when(cell % width == column, F.col("id")),
-        "terms": F.slice("terms", 1, "size"),
-        "weights": F.slice("weights", 1, "size"),
-    }
-    # There is at most one grid per vocabulary term.
-    return (
-        parts.join(F.broadcast(grids.where("height > 0 and width > 0")), "term")
-        .withColumn("cell", F.explode(visited))
-        .withColumns(placed)
-        .select("tile", *points.drop("lot").columns)
+
+    def extend(squares: Column, weight: Column) -> Column:
+        return F.array_append(squares, F.element_at(squares, -1) + weight * weight)
+
+    size = F.coalesce(F.col("place") + 1, F.lit(0))
+    length, floor = F.sqrt(F.col("squares")[size]), F.col("floor") - SLACK
+    needed = F.when(floor <= 0, 0).when(floor <= length, F.floor(N_LEVELS * floor / length))
+    parts = (
+        points.withColumn("squares", F.aggregate("weights", F.array(F.lit(0.0)), extend))
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .withColumns(
+            {
+                "term": F.coalesce("term", F.lit(NO_TERM)),
+                "needs": needed.cast("int"),
+                "offers": F.least(F.floor(N_LEVELS * length), F.lit(N_LEVELS)).cast("int"),
+                "terms": F.slice("terms", 1, size),
+                "weights": F.slice("weights", 1, size),
+            }
+        )
     )
+    return _in_grids(parts).select("tile", *points.drop("lot").columns)
+
+
+def block_tiles(points: DataFrame) -> DataFrame:
+    """Tiles in which blocks of queries meet all candidates, for weights of any sign."""
+    needs = F.when(F.isnotnull("floor"), 0)
+    parts = points.withColumns({"term": F.lit(NO_TERM), "needs": needs, "offers": F.lit(0)})
+    return _in_grids(parts).select("tile", *points.drop("lot").columns)
 
 
 def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
@@ -93,38 +95,41 @@ def for_each_tile(
     return spread(tiles, "tile").groupBy("tile").applyInArrow(work, schema)
 
 
-def _parts(points: DataFrame, lowest_floor: float) -> DataFrame:
-    """A row per point and `term`, with the `size` of its part and the roles that the part keeps."""
-    size = F.coalesce(F.col("place") + 1, F.lit(0))
-    idle_as_candidate = _too_short(F.lit(lowest_floor)) if lowest_floor > 0 else F.lit(-1)
+def _in_grids(parts: DataFrame) -> DataFrame:
+    """Deal each `term`'s parts to a grid of tiles, so that no task holds a whole term.
+
+    Queries fill the rows in the order of `needs`, the level of length that a candidate must have.
+    A candidate visits its column only down to the last query that its own level, `offers`, can
+    satisfy. So a few queries with low floors draw short candidates into the first row alone.
+    """
+    size = TILE_ROWS.get(parts.sparkSession)
+    n_below = F.array([F.count_if(F.col("needs") < level) for level in range(N_LEVELS + 2)])
+    grids = parts.groupBy("term").agg(
+        n_below.alias("n_below"), F.ceil(F.count("id") / size).alias("width")
+    )
+    width, cell, n_cells = F.col("width"), F.col("cell"), F.col("n_cells")
+    first, end = (F.get("n_below", F.col("needs") + step) for step in (0, 1))
+    row_start = F.floor((first + F.pmod("lot", end - first)) / size) * width
+    n_rows = F.when(F.isnotnull("id"), F.ceil(F.get("n_below", F.col("offers") + 1) / size))
+    column, nowhere = F.pmod("lot", width), F.array().cast("array<bigint>")
+    visited = F.array_union(
+        F.coalesce(F.sequence("row_start", F.col("row_start") + width - 1), nowhere),
+        F.when(n_cells > 0, F.sequence(column, n_cells - 1, width)).otherwise(nowhere),
+    )
+    placed = {
+        "tile": F.shiftleft(F.col("term").cast("bigint"), 40) + cell,
+        "floor": F.when(cell - cell % width == F.col("row_start"), F.col("floor")),
+        "id": F.when((cell % width == column) & (cell < n_cells), F.col("id")),
+    }
+    # There is at most one grid per vocabulary term.
     return (
-        points.withColumns({"idle_query": _too_short(F.col("floor")), "idle_id": idle_as_candidate})
-        .select("*", F.posexplode_outer("terms").alias("place", "term"))
-        .withColumns(
-            {
-                "term": F.coalesce("term", F.lit(NO_TERM)),
-                "size": size,
-                "floor": F.when(size > F.col("idle_query"), F.col("floor")),
-                "id": F.when(size > F.col("idle_id"), F.col("id")),
-            }
-        )
+        parts.join(F.broadcast(grids.where("width > 0")), "term")
+        .withColumns({"row_start": row_start, "n_cells": n_rows * width})
+        .withColumn("cell", F.explode(visited))
+        .withColumns(placed)
     )
 
 
-def _too_short(floor: Column) -> Column:
-    """The size of a vector's longest leading part that is shorter than `floor`; -1 if none is."""
-
-    def extend(so_far: Column, weight: Column) -> Column:
-        squares = so_far["squares"] + weight * weight
-        return part(squares, so_far["size"])
-
-    def part(squares: Column, size: Column) -> Column:
-        is_short = F.sqrt(squares) < floor - SLACK
-        return F.struct(squares.alias("squares"), (size + is_short.cast("int")).alias("size"))
-
-    return F.aggregate("weights", part(F.lit(0.0), F.lit(-1)), extend)["size"]
-
-
 def _signature(ordering: Column) -> Column:
     """The ordering, then the first terms to finish random courses at their squared weights."""
     base = 2**TERM_BITS

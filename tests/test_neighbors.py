@@ -122,3 +122,42 @@ def test_an_unreachable_recall_ends_in_the_exact_lists(spark, monkeypatch):
     with configured(spark, {settings.BROADCAST_ENTRIES: 1500, settings.RUN_ROWS: 10}):
         found = neighbors.approximate_nearest(neighbors.as_queries(vectors, 5), vectors)
     assert checked_lists(found, MATRIX) == brute_force(MATRIX, 5)
+
+
+@both_plans
+def test_signed_vectors_fill_their_lists(spark, plan):
+    matrix = unit_rows(np.random.default_rng(0).standard_normal((120, 3)))
+    matrix[::40] = 0
+    vectors = as_vectors(spark, matrix)
+    with configured(spark, plan):
+        found = neighbors.nearest_dense(neighbors.as_queries(vectors, 100), vectors)
+    assert checked_lists(found, matrix) == brute_force(matrix, 100)
+
+
+def test_a_deep_query_leaves_the_search_of_the_others_as_it_was(spark, monkeypatch):
+    n_points = []
+
+    def counting_tiles(points):
+        n_points.append(points.count())
+        return tiles.term_tiles(points)
+
+    monkeypatch.setattr(neighbors, "term_tiles", counting_tiles)
+    vectors = as_vectors(spark, np.ones((1100, 1)))
+    queries = neighbors.as_queries(vectors, 2).withColumn("depth", F.expr("IF(key = 3, 1000, 2)"))
+    with configured(spark, {settings.BROADCAST_ENTRIES: 0}):
+        found = neighbors.nearest(queries, vectors)
+        neighbors.nearest(queries.where("key <> 3"), vectors)
+    assert tuples(found.where("key = 9"), "id") == [(0,), (1,)]
+    assert found.count() == 1099 * 2 + 1000
+    _, beside_the_deep_one, without_it = n_points
+    assert beside_the_deep_one == without_it < 10
+
+
+def test_a_short_candidate_meets_only_the_queries_that_it_could_satisfy(spark):
+    """Under term 0, candidate 0 has the length 0.1. Only query 1 has a floor as low as that."""
+    vectors = as_vectors(spark, unit_rows(np.array([[0.1, 0.99]] + [[1.0, 0.0]] * 200)))
+    floor = F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 0.05D ELSE 0.9D END")
+    with configured(spark, TILED):
+        tiled = tiles.term_tiles(vectors.withColumns({"floor": floor, "lot": F.col("id")}))
+    (short,), other = (tuples(tiled.where(f"id = {n}"), "tile") for n in (0, 2))
+    assert len(other) == 4 and short in tuples(tiled.where("floor < 0.1"), "tile")

@@ -29,7 +29,7 @@ def as_vectors(spark: SparkSession, matrix: np.ndarray, **columns) -> DataFrame:
         {
             "id": pa.array(range(len(matrix)), pa.int64()),
             "terms": pa.array([np.flatnonzero(row) for row in matrix], pa.list_(pa.int32())),
-            "weights": pa.array([row[row > 0] for row in matrix], pa.list_(pa.float64())),
+            "weights": pa.array([row[row != 0] for row in matrix], pa.list_(pa.float64())),
             **columns,
         }
     )
