@@ -199,17 +199,16 @@ def tag_pairs(games: DataFrame, min_share: Fraction, min_games: int) -> DataFram
     return pairs.where(F.col("n_games") >= support).withColumn("lift", lift).drop("chance")
 
 
-def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
-    """The same measures for the whole catalog and for the `top` largest members of each panel.
+def dashboard_panels(games: DataFrame) -> DataFrame:
+    """The same measures for the whole catalog and for every member of each panel, ranked by size.
 
-    Every game is dealt to its panel members, so one aggregate feeds all charts. It keeps only
-    numbers, which Spark can add up without sorting. The most played game is looked up afterwards,
-    for the few members that are shown. The catalog row gives the headline figures.
+    Every game is dealt to its panel members, so one aggregate feeds all charts. Ranks come from
+    one distributed sort, less each panel's offset. The catalog row gives the headline figures.
     """
     games = materialize(games)
     members, member = _panel_members(games), ["panel", "label"]
     positive, reviews = review_counts()
-    rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("n_games"), "label"))
+    most_played = F.max_by(F.struct("appid", "name"), F.struct("ccu", F.bitwise_not("appid")))
     measured = members.groupBy(member).agg(
         F.count("*").alias("n_games"),
         F.count_if(F.col("price") == 0).alias("n_free"),
@@ -219,20 +218,18 @@ def dashboard_panels(games: DataFrame, top: int) -> DataFrame:
         F.try_divide(F.sum(positive), F.sum(reviews)).alias("positive_share"),
         estimated_owners().alias("est_owners"),
         total("ccu").alias("total_ccu"),
-        F.max("ccu").alias("top_ccu"),
+        most_played.alias("top"),
     )
-    ranked = measured.select("panel", rank.alias("rank"), *measured.columns[1:])
-    shown = materialize(ranked.where(F.col("rank") <= top))
-    most_played = (
-        members.join(F.broadcast(shown.select(*member, "top_ccu")), member)
-        .where(F.col("ccu").eqNullSafe(F.col("top_ccu")))
-        .groupBy(member)
-        .agg(F.min("appid").alias("top_appid"), F.min_by("name", "appid").alias("top_name"))
-    )
-    return shown.join(F.broadcast(most_played), member).select(
-        *shown.drop("top_ccu").columns,
-        "top_appid",
-        "top_name",
+    by_size = materialize(measured).orderBy("panel", F.desc("n_games"), "label")
+    numbered = number_rows(by_size, "place").rows
+    firsts = numbered.groupBy("panel").agg(F.min("place").alias("first"))
+    # There are as many rows of firsts as there are panels.
+    return numbered.join(F.broadcast(firsts), "panel").select(
+        "panel",
+        (F.col("place") - F.col("first") + 1).cast("int").alias("rank"),
+        *measured.drop("panel", "top").columns,
+        F.col("top.appid").alias("top_appid"),
+        F.col("top.name").alias("top_name"),
         (F.col("n_games") / row_count(games)).alias("share_of_games"),
     )
 

@@ -25,4 +25,3 @@ SELECT
 FROM members
 JOIN banded_games USING (appid)
 GROUP BY panel, label
-QUALIFY rank <= 25

@@ -45,12 +45,10 @@ def tag_pairs(
     return summaries.tag_pairs(_games(spark, data_dir, "tags"), min_share, min_games)
 
 
-def dashboard_report(
-    spark: SparkSession, data_dir: str, top: int = 25, store: str | None = None
-) -> DataFrame:
-    """Publish the small table from which the dashboard draws its headline figures and charts."""
+def dashboard_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the table from which the dashboard draws its headline figures and charts."""
     games = _games(spark, data_dir, *summaries.PANEL_ATTRIBUTES)
-    return Warehouse(spark, store).save("dashboard", summaries.dashboard_panels(games, top))
+    return Warehouse(spark, store).save("dashboard", summaries.dashboard_panels(games))
 
 
 def _games(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
