@@ -2,15 +2,22 @@
 
 Each `.sql` file in this package defines the relation that it is named after. A line
 `-- uses: a, b` lists the other files' relations that it reads, and `${name}` stands for the text
-of a file that several statements share.
+of a file that several statements share, or for a condition that is generated from the schema.
 """
 
 import re
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
+from playshelf.schemas import ATTRIBUTES, TEXT_LIST
+
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 SHARED_TEXT = re.compile(r"\$\{(\w+)}")
+COMPARED_ATTRIBUTES = {
+    "differs": list(ATTRIBUTES),
+    "differs_apart_from_tags": [name for name in ATTRIBUTES if name != "tags"],
+}
 
 
 def has_sql(name: str) -> bool:
@@ -30,10 +37,22 @@ def _files() -> dict[str, Path]:
 
 @cache
 def _text(name: str) -> str:
+    if name in COMPARED_ATTRIBUTES:
+        return _any_differs(COMPARED_ATTRIBUTES[name])
     own_text = _files()[name].read_text(encoding="utf-8").strip()
     return SHARED_TEXT.sub(lambda shared: f"\n{_text(shared[1])}\n", own_text)
 
 
+def _any_differs(columns: Iterable[str]) -> str:
+    """Whether the rows s and v differ in one of these attributes, whatever the order of tags."""
+
+    def compared(row: str, column: str) -> str:
+        value = f"list_sort({row}.tags)" if column == "tags" else f"{row}.{column}"
+        return f"array_to_string({value}, ',')" if ATTRIBUTES[column] == TEXT_LIST else value
+
+    return " OR ".join(f"{compared('s', column)} <> {compared('v', column)}" for column in columns)
+
+
 def _with_dependencies(name: str) -> list[str]:
     direct = [used for line in USES.findall(_text(name)) for used in line.split(", ")]
     indirect = [part for used in direct for part in _with_dependencies(used)]
