@@ -21,6 +21,8 @@ DECIMAL_TEXT = (
     rf"\A[{SPACE}]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[{SPACE}]*\z"
 )
 DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# In valid JSON: all up to the next number outside a string, and that number.
+UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 STANDARD_JSON_ONLY = {
     "allowSingleQuotes": "false",
@@ -136,13 +138,15 @@ class JsonField:
         return F.when(self.text.rlike(DATE_TEXT), self.text.try_cast("date"))
 
     def as_text(self, document: str, path: str) -> Column:
-        """A string as it is, and any other value as its JSON text.
+        """A string or a number as it is written, and any other value as its JSON text.
 
-        A variant drops the zero of 1.0 and reorders keys, so those rare values are read again
-        from `path` in the text column `document`.
+        A variant respells numbers and reorders keys, so those rare values are read again from
+        `path` in the text column `document`. Numbers are put in quotes first, to stay as they are.
         """
-        faithful = f"{self.kind_sql} IN ('STRING', 'BIGINT', 'MISSING', 'VOID')"
-        return F.expr(f"IF({faithful}, {self.text_sql}, get_json_object({document}, '{path}'))")
+        quoted = F.regexp_replace(document, UP_TO_NUMBER, '$1"$2"')
+        is_faithful = self.is_string | self.is_absent | (self.is_integer & (self.text != "0"))
+        source = F.when(self.is_number, quoted).otherwise(F.col(document))
+        return F.when(is_faithful, self.text).otherwise(F.get_json_object(source, path))
 
 
 def with_decoded_keys(rows: DataFrame, struct: str, keys: Iterable[str]) -> DataFrame:

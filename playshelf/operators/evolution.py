@@ -1,15 +1,22 @@
-"""Let keys that staging does not know yet become new, nullable columns."""
+"""Let keys that staging does not know yet become new, nullable columns.
+
+A key that is named like one of the table's own columns is stored with one more underscore.
+"""
+
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from playshelf.functions.columns import quoted
 from playshelf.functions.json_values import JsonField, members_of
 from playshelf.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, RECORD, TEXT, schema_of
+from playshelf.sources.table import WRITE_ID
 
 # More distinct keys than this means that the producer is broken, not that its schema has grown.
 MAX_EXTRA_COLUMNS = 10_000
+RESERVED_NAME = re.compile(f"(row_id|line_id|{WRITE_ID})_*")
 
 COLUMN_FACTS = schema_of(
     column_name=TEXT, data_type=TEXT, n_values=BIGINT, n_nulls=BIGINT, first_date=DATE
@@ -47,7 +54,7 @@ def added_columns(schema: StructType) -> list[StructField]:
 
 def member_value(column: StructField) -> Column:
     """The value that a line's unknown `members` hold for an added column."""
-    spellings = F.map_filter("members", lambda key, _: F.lower(key) == column.name)
+    spellings = F.map_filter("members", lambda key, _: F.lower(key) == _key_of(column))
     return F.get(F.map_values(spellings), 0)
 
 
@@ -57,7 +64,7 @@ def describe_added_columns(rows: DataFrame) -> DataFrame:
     def facts(column: StructField) -> Column:
         value = F.col(quoted(column.name))
         return F.struct(
-            F.lit(column.name),
+            F.lit(_key_of(column)),
             F.lit(column.dataType.simpleString()),
             F.count(value),
             F.count_if(value.isNull()),
@@ -81,6 +88,14 @@ def _columns_of_members(records: DataFrame) -> list[StructField]:
     if len(keys) > MAX_EXTRA_COLUMNS:
         raise ValueError(f"the lines hold more than {MAX_EXTRA_COLUMNS} unknown keys")
     return [
-        StructField(name, BIGINT if integers else DOUBLE if numbers else BOOLEAN if flags else TEXT)
-        for name, integers, numbers, flags in keys
+        _column_for(key, BIGINT if integers else DOUBLE if numbers else BOOLEAN if flags else TEXT)
+        for key, integers, numbers, flags in keys
     ]
+
+
+def _column_for(key: str, kind: DataType) -> StructField:
+    return StructField(f"{key}_" if RESERVED_NAME.fullmatch(key) else key, kind)
+
+
+def _key_of(column: StructField) -> str:
+    return column.name[:-1] if RESERVED_NAME.fullmatch(column.name) else column.name

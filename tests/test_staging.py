@@ -89,9 +89,9 @@ def test_new_keys_become_columns_that_old_rows_read_as_null(spark, tmp_path, sto
     tables = {"staged_games": [staged(1, 1, october(1))], "landed_lines": cleaned_file(15, *texts)}
     jobs.staging_schema_evolution(spark, write_tables(tmp_path, **tables), store)
     stored = Warehouse(spark, store).find("staging").read()
-    assert stored.columns == [*RECORD.names, "row_id", "score"]
+    assert stored.columns == [*RECORD.names, "row_id_", "score"]
     expected = [(1, None, None), (2, "r", 1.0), (3, None, 2.5)]
-    assert tuples(stored, "appid", "row_id", "score") == expected
+    assert tuples(stored, "appid", "row_id_", "score") == expected
 
     later = write_tables(tmp_path / "later", landed_lines=cleaned_file(16, record_line(score="A")))
     with pytest.raises(ValueError, match="'score' no longer fit double"):
@@ -117,3 +117,21 @@ def test_the_quality_gate_stages_only_passing_records(spark, tmp_path, store):
         (["bad_discount", "negative_value"], texts[1]),
         (["unreadable"], "{"),
     ]
+
+
+def test_numbers_in_text_columns_stay_as_written(spark):
+    numbers = ["1.50", "1e2", "12345678.5", "-0", "0", "7", "1E+2", "-0.0", "123456789012345678901"]
+    tricky = record_line(developer='a \\" 1, "name": 2', other={"name": 3.0})
+    texts = [f'{tricky[:-1]}, "name": {number}}}' for number in numbers]
+    parsed = lines.parse_records(frame(spark, "landed_lines", cleaned_file(15, *texts)))
+    assert tuples(parsed, "line_id", "name") == list(enumerate(numbers))
+
+
+def test_keys_may_be_named_like_the_columns_that_the_table_needs(spark, tmp_path, store):
+    keys = {"line_id": True, "playshelf_write": "w", "row_id": "r", "row_id_": 5}
+    data_dir = write_tables(tmp_path, landed_lines=cleaned_file(15, record_line(**keys)))
+    described = jobs.staging_schema_evolution(spark, data_dir, store)
+    assert tuples(described, "column_name", "n_values") == [(key, 1) for key in keys]
+    assert tuples(load_and_merge(spark, data_dir, store=store), "appid") == [(1,)]
+    stored = tuples(Warehouse(spark, store).staging().read(), "row_id", *(f"{k}_" for k in keys))
+    assert [row[1:] for row in stored] == [tuple(keys.values()), (None,) * len(keys)]
