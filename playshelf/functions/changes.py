@@ -7,6 +7,7 @@ compared as comma-joined text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playshelf.functions.columns import digest
 from playshelf.schemas import ATTRIBUTES, TEXT_LIST
 
 
@@ -22,6 +23,11 @@ def comparable_state(sort_tags: bool = True) -> Column:
     return F.expr(f"struct({', '.join(map(comparable, ATTRIBUTES))})")
 
 
+def exact_state() -> Column:
+    """A digest of a row's attributes in which only the order of tags is lost. Null equals null."""
+    return digest(*(F.sort_array(name) if name == "tags" else name for name in ATTRIBUTES))
+
+
 def differs(old: str, new: str) -> Column:
     """Whether the comparable states in two columns differ; false if either is null."""
     return F.expr(differs_sql(old, new))

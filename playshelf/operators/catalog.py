@@ -60,14 +60,14 @@ def reconcile(listed: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def record_ages(versions: DataFrame, staged: DataFrame, today: date) -> DataFrame:
-    """Per stored game, the `age_days` since it was last recorded, and whether it `has_active`."""
+    """Per stored game: when it was `last_seen`, the `age_days` since, and `has_active`."""
     stored = versions.select("appid", F.col("valid_from").alias("load_date"), "is_active")
-    age_days = F.greatest(F.datediff(F.lit(today), F.max("load_date")), F.lit(0))
     return (
         stacked(stored, staged.select("appid", "load_date"))
         .groupBy("appid")
-        .agg(age_days.alias("age_days"), F.max("is_active").alias("has_active"))
+        .agg(F.max("load_date").alias("last_seen"), F.max("is_active").alias("has_active"))
         .where(F.isnotnull("has_active"))
+        .withColumn("age_days", F.greatest(F.datediff(F.lit(today), "last_seen"), F.lit(0)))
     )
 
 

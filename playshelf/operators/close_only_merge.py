@@ -24,17 +24,20 @@ from playshelf.sources.scratch import materialize
 VIEW = ("appid", "known", "shared")
 
 
-def close_only_changes(staged: DataFrame, versions: DataFrame) -> Changes:
+def close_only_changes(
+    staged: DataFrame, versions: DataFrame, last_id: int | None = None
+) -> Changes:
     """The changes that all `staged` rows make; the report lists the conflicts."""
     stored_ids = versions.select("appid").distinct()
     unseen = distinct_rows(lookup_join(staged, stored_ids, ["appid"], "anti", spread_by="row_id"))
-    sources, (inserted, _) = together(
+    sources, (inserted, last_id) = together(
         staged.sparkSession,
         lambda: materialize(closing_sources(staged, versions)),
-        lambda: with_version_ids(unseen, versions),
+        lambda: with_version_ids(unseen, versions, last_id),
     )
     closings = sources.select("version_id", F.col("first_date").alias("closed_on"))
-    return Changes(closings, closings.count(), as_open_versions(inserted), conflicts(sources))
+    openings = as_open_versions(inserted.rows)
+    return Changes(closings, closings.count(), openings, last_id, conflicts(sources))
 
 
 def conflicts(sources: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import digest
 from playshelf.functions.vector_kernels import Vectors, in_blocks
-from playshelf.operators.relational import lookup_join, spread
+from playshelf.operators.relational import lookup_join, spread, stacked
 from playshelf.operators.term_sums import sum_over_vectors
-from playshelf.operators.tfidf import normalized
+from playshelf.operators.tfidf import idf, normalized, term_counts
 from playshelf.sources.language_model import Encoder, LanguageModel
 from playshelf.sources.scratch import materialize
 
@@ -37,8 +37,8 @@ def fit_term_vectors(vectors: DataFrame, n_terms: int, dimensions: int) -> np.nd
         energies, rotation = np.linalg.eigh(basis.T @ image)
         before, captured = captured, energies[-dimensions:].sum()
         if captured - before <= MIN_GAIN * captured:
-            break
-    return np.linalg.qr(image @ rotation[:, ::-1][:, :dimensions]).Q
+            return np.linalg.qr(image @ rotation[:, ::-1][:, :dimensions]).Q
+    raise RuntimeError(f"the term vectors did not settle in {MAX_PASSES} passes")
 
 
 def embed(vectors: DataFrame, term_vectors: np.ndarray) -> DataFrame:
@@ -86,20 +86,27 @@ def as_searchable(embedded: DataFrame) -> DataFrame:
     return normalized(vectors.withColumn("terms", F.transform("weights", lambda _, place: place)))
 
 
-def matrix_by_term(word_vectors: DataFrame, vocabulary: DataFrame) -> np.ndarray:
-    """The `embedding` of each vocabulary term as a row of a matrix; zeros if it has none.
-
-    However many words the vectors cover, only one row per vocabulary term is collected.
-    """
-    known = word_vectors.join(F.broadcast(vocabulary), "term")
-    by_rank = dict(known.groupBy("rank").agg(F.min("embedding")).collect())
-    n_terms = vocabulary.count()
-    if n_terms and not by_rank:
-        raise ValueError("the word vectors cover none of the vocabulary's terms")
-    matrix = np.zeros((n_terms, max(map(len, by_rank.values()), default=0)))
-    for rank, embedding in by_rank.items():
-        matrix[rank - 1] = embedding
-    return matrix
+def embed_words(documents: DataFrame, stop_words: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """Each document's `embedding`: the sum of the vectors of all its words, weighted by TF-IDF."""
+    counts = materialize(term_counts(documents, stop_words))
+    weights = counts.groupBy("term").agg(idf(F.lit(documents.count()), F.count("*")).alias("idf"))
+    distinct = word_vectors.groupBy("term").agg(F.min("embedding").alias("embedding"))
+    known = materialize(distinct.join(weights, "term"))
+    if known.isEmpty() and not counts.isEmpty():
+        raise ValueError("the word vectors cover none of the games' words")
+
+    def plus(so_far: Column, vector: Column) -> Column:
+        return F.zip_with(so_far, vector, lambda a, b: F.coalesce(a + b, b))
+
+    weighted = F.transform("embedding", lambda value: value * F.col("tf") * F.col("idf"))
+    terms = lookup_join(counts, known, ["term"], "inner", spread_by="id")
+    # Sorted, so that the order of arrival cannot move the last bits of a sum.
+    vectors = F.sort_array(F.collect_list("weighted"))
+    return (
+        stacked(documents.select("id"), terms.select("id", weighted.alias("weighted")))
+        .groupBy("id")
+        .agg(F.aggregate(vectors, F.array().cast("array<double>"), plus).alias("embedding"))
+    )
 
 
 def rows_by_term(matrix: np.ndarray, vocabulary: DataFrame, name: str) -> DataFrame:

@@ -41,6 +41,11 @@ def cleaned_files(lines: DataFrame, run_date: date | None = None) -> DataFrame:
     return finished_files(lines, f"processed/{stem}")
 
 
+def run_date_of_file() -> Column:
+    """The run date in a line's `file_name`, or null."""
+    return F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+
+
 def record_line(*extra_keys: str) -> Column:
     """A row's cleaned record as one line of JSON."""
     return F.to_json(F.struct(*RECORD.names, *extra_keys), EXPLICIT_NULLS)

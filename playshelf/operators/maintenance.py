@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import all_of, digest
+from playshelf.functions.changes import exact_state
+from playshelf.functions.columns import all_of
 from playshelf.operators.temporal import by_start_date, one_version_per_day
-from playshelf.schemas import ATTRIBUTES, NUMBERED_VERSION
+from playshelf.schemas import NUMBERED_VERSION
 from playshelf.settings import COMPACTION_SLICE
 
 FAULTS = ("n_inverted", "n_flag_errors", "n_duplicates", "n_overlaps", "n_gaps")
@@ -56,12 +57,11 @@ def compact(versions: DataFrame) -> DataFrame:
     Chains are found on narrow rows in two steps, so that no task sees all rows of a huge game:
     inside slices of bounded size, and then among the pieces at the slices' two ends.
     """
-    values = [F.sort_array(name) if name == "tags" else name for name in ATTRIBUTES]
     width = COMPACTION_SLICE.get(versions.sparkSession)
     rows = versions.select(
         "appid",
         F.struct("valid_from", F.expr(f"version_id div {width}")).alias("slice"),
-        F.struct("valid_from", "version_id", digest(*values).alias("values")).alias("head"),
+        F.struct("valid_from", "version_id", exact_state().alias("values")).alias("head"),
         F.struct("valid_from", "version_id", "valid_to", "is_active").alias("tail"),
         F.lit(1).alias("n_folded"),
         F.lit(True).alias("may_continue"),
@@ -76,6 +76,20 @@ def compact(versions: DataFrame) -> DataFrame:
     return heads.select(*NUMBERED_VERSION.names, "n_folded")
 
 
+def repair_and_compact(versions: DataFrame) -> DataFrame:
+    """What `compact` makes of `repair`'s rows. As those are back to back, one window suffices."""
+    repeats = F.col("state").eqNullSafe(F.lag("state").over(by_start_date()))
+    valid_to = F.lead("valid_from").over(by_start_date())
+    return (
+        one_version_per_day(versions)
+        .withColumn("state", exact_state())
+        .withColumn("repeats", repeats)
+        .where("NOT repeats")
+        .withColumns({"valid_to": valid_to, "is_active": valid_to.isNull()})
+        .select(NUMBERED_VERSION.names)
+    )
+
+
 def _fold_slices(pieces: DataFrame) -> DataFrame:
     """Join the pieces of each slice into chains. Only its first chain may continue another."""
     order = Window.partitionBy("appid", "slice").orderBy("head")

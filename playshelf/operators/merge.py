@@ -9,6 +9,7 @@ from playshelf.concurrency import together
 from playshelf.functions.changes import changed_columns, comparable_state, differs, differs_sql
 from playshelf.functions.columns import once
 from playshelf.operators.relational import (
+    Numbered,
     fits_broadcast,
     latest,
     lookup_join,
@@ -35,13 +36,14 @@ class Changes(NamedTuple):
     """What a merge does to the versioned table.
 
     `closings` names the active rows to close, by `appid` or by `version_id`, with the date
-    `closed_on`; it has at most `max_closings` rows. `openings` are the new rows. `report` holds
-    what an operator should look at.
+    `closed_on`; it has at most `max_closings` rows. `openings` are the new rows, and no
+    `version_id` is then above `last_id`. `report` holds what an operator should look at.
     """
 
     closings: DataFrame
     max_closings: int
     openings: DataFrame
+    last_id: int
     report: DataFrame
 
 
@@ -98,31 +100,37 @@ def effects(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     return with_stored_state(snapshots, versions).select("appid", effect.alias("effect"))
 
 
-def changes_of_day(snapshots: DataFrame, versions: DataFrame) -> Changes:
-    """The changes that one day's snapshots, one per game, make; the report lists the late ones."""
+def changes_of_day(
+    snapshots: DataFrame, versions: DataFrame, last_id: int | None = None
+) -> Changes:
+    """The changes that one day's snapshots, one per game, make; the report lists the late ones.
+
+    New ids follow `last_id`. Unless it is known, `versions` are scanned for their greatest.
+    """
     opens = F.isnull("current") | differs("current", "state")
     checked = with_stored_state(snapshots, versions).withColumn("opens", once(opens))
     notable = checked.where("is_late or opens").drop("current", "state")
-    kept, n_kept = with_version_ids(notable, versions)
+    (kept, n_kept), last_id = with_version_ids(notable, versions, last_id)
     openings = as_open_versions(kept.where(~F.col("is_late")))
     closings = openings.select("appid", F.col("valid_from").alias("closed_on"))
-    return Changes(closings, n_kept, openings, kept.where("is_late").select("appid", "load_date"))
+    late = kept.where("is_late").select("appid", "load_date")
+    return Changes(closings, n_kept, openings, last_id, late)
 
 
 def changes_of_backlog(
-    snapshots: DataFrame, versions: DataFrame, whole_table: DataFrame | None = None
+    snapshots: DataFrame, versions: DataFrame, last_id: int | None = None
 ) -> Changes:
     """The changes of merging many days in date order, found in one pass over all of them.
 
-    If `versions` is not all that is stored, `whole_table` tells which version ids are taken.
+    If `versions` is not all that is stored, `last_id` must tell which version ids are taken.
     """
     checked = with_stored_state(snapshots, versions)
     timely = checked.where(~F.col("is_late")).select("appid", "load_date", *ATTRIBUTES, "current")
-    openings, n_openings = with_version_ids(build_history(timely), whole_table or versions)
+    (openings, n_openings), last_id = with_version_ids(build_history(timely), versions, last_id)
     closings = openings.groupBy("appid").agg(F.min("valid_from").alias("closed_on"))
     ends = versions.groupBy("appid").agg(_first_free_day())
     late = snapshots.join(ends, "appid").where("load_date < first_free_day")
-    return Changes(closings, n_openings, openings, late.select("appid", "load_date"))
+    return Changes(closings, n_openings, openings, last_id, late.select("appid", "load_date"))
 
 
 def build_history(observations: DataFrame) -> DataFrame:
@@ -204,15 +212,21 @@ def as_open_versions(records: DataFrame) -> DataFrame:
     return records.withColumns(period).select(NUMBERED_VERSION.names)
 
 
-def with_version_ids(rows: DataFrame, versions: DataFrame) -> tuple[DataFrame, int]:
-    """`rows`, materialized with consecutive ids above those in `versions`, and their number."""
-    numbered, (last_id,) = together(
+def with_version_ids(
+    rows: DataFrame, versions: DataFrame, last_id: int | None = None
+) -> tuple[Numbered, int]:
+    """`rows`, materialized with consecutive ids above `last_id` or `versions`; and the last one."""
+    numbered, taken = together(
         rows.sparkSession,
         lambda: number_rows(rows, "version_id"),
-        lambda: versions.agg(F.max("version_id")).first(),
+        lambda: greatest_id(versions) if last_id is None else last_id,
     )
-    version_id = F.col("version_id") + (last_id or 0)
-    return numbered.rows.withColumn("version_id", version_id), numbered.total
+    with_ids = numbered.rows.withColumn("version_id", F.col("version_id") + taken)
+    return Numbered(with_ids, numbered.total), taken + numbered.total
+
+
+def greatest_id(versions: DataFrame) -> int:
+    return versions.agg(F.max("version_id")).first()[0] or 0
 
 
 def without_version_id(versions: DataFrame) -> DataFrame:

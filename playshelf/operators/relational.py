@@ -1,7 +1,7 @@
 """Relational building blocks that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 10_000
 # Hot keys are found in a sample that holds about this many rows per task that a key needs.
 SAMPLED_ROWS_PER_TASK = 50
+# A set of at most this many keys becomes a filter, which lets a clustered scan skip files.
+MAX_FILTER_KEYS = 200
 # monotonically_increasing_id() keeps the partition number above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
@@ -121,6 +123,8 @@ class KeySet:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `rows` whose key is in the set. Their first column should be their id."""
+        if self.size <= MAX_FILTER_KEYS and fits_broadcast(rows.sparkSession, self.size):
+            return rows.where(F.col(self._key).isin(self._listed))
         if not fits_broadcast(rows.sparkSession, self.size):
             rows = narrowed_to(rows, self._values, self._key)
         return self._join(rows, "semi")
@@ -128,6 +132,10 @@ class KeySet:
     def others(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "anti")
 
+    @cached_property
+    def _listed(self) -> list:
+        return [value for (value,) in self._values.collect()]
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys, row_id = [self._key], rows.columns[0]
         return lookup_join(rows, self._values, keys, how, spread_by=row_id, lookup_size=self.size)

@@ -36,12 +36,13 @@ def valid_ids(responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 def fetch_outcomes(responses: DataFrame, ids: DataFrame) -> DataFrame:
     """Per distinct appid of `ids`: its last response, the verdict on it, and its response count."""
-    last = with_verdict(final_responses(responses))
-    counts = responses.groupBy("appid").agg(F.count_distinct("response_id").alias("n_responses"))
+    ids = materialize(ids.select("appid").distinct())
+    relevant = narrowed_to(responses, ids, "appid")
+    last = with_verdict(final_responses(relevant).join(ids, "appid", "semi"))
+    # This second scan reads only the two id columns.
+    counts = relevant.groupBy("appid").agg(F.count_distinct("response_id").alias("n_responses"))
     return (
-        ids.select("appid")
-        .distinct()
-        .join(last.select("appid", "response_id", "verdict"), "appid", "left")
+        ids.join(last.select("appid", "response_id", "verdict"), "appid", "left")
         .join(counts, "appid", "left")
         .fillna({"verdict": "no_response", "n_responses": 0})
     )

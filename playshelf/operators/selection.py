@@ -59,21 +59,25 @@ def initial_selection(candidates: Numbered) -> Numbered:
     return Numbered(chosen, candidates.total)
 
 
-def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered:
+def incremental_selection(
+    candidates: Numbered, versions: DataFrame, needs: DataFrame | None = None
+) -> Numbered:
     """The new ids in list order, then a refresh sample of the stored ones, numbered by `seq`.
 
-    The sample goes by the MD5 of the id, so that it does not depend on the order of rows.
+    The sample goes by the `priority` of `refresh_needs` if those are given. Otherwise it goes by
+    the MD5 of the id, so that it does not depend on the order of rows.
     """
-    stored = versions.select("appid", F.lit(True).alias("stored"))
+    stored = versions.select("appid", F.lit(0).alias("priority")) if needs is None else needs
     ids = materialize(
-        stacked(candidates.rows, stored)
+        stacked(candidates.rows, stored.select("appid", "priority"))
         .groupBy("appid")
-        .agg(F.min("pos").alias("pos"), (F.count("stored") > 0).alias("stored"))
+        .agg(F.min("pos").alias("pos"), F.max("priority").alias("priority"))
+        .withColumn("stored", F.isnotnull("priority"))
     )
     n_stored, n_new = ids.agg(F.count_if("stored"), F.count_if(~F.col("stored"))).first()
-    lot = F.when(F.col("stored"), F.md5(F.col("appid").cast("string")))
-    listed = ids.where(F.isnotnull("pos"))
-    queue = number_rows(listed.orderBy(lot.asc_nulls_first(), "pos"), "seq")
+    lot = F.md5(F.col("appid").cast("string")) if needs is None else F.col("appid")
+    order = F.desc_nulls_first("priority"), F.when(F.col("stored"), lot), "pos"
+    queue = number_rows(ids.where(F.isnotnull("pos")).orderBy(*order), "seq")
     size = min(queue.total, n_new + int(n_stored * REFRESH_SHARE))
     chosen = queue.rows.where(F.col("seq") <= size).select(
         "seq",
@@ -84,21 +88,27 @@ def incremental_selection(candidates: Numbered, versions: DataFrame) -> Numbered
     return Numbered(chosen, size)
 
 
-def refresh_queue(ages: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Rank the stored games by the age of their record times one plus their lookups.
-
-    `run_no` is the run that would reach a game if runs spent their refresh share in this order.
-    """
-    demand = lookups.groupBy("appid").agg(F.count("*").alias("n_lookups"))
-    games = (
-        ages.select("appid", "age_days")
-        .join(demand, "appid", "left")
-        .fillna(0, "n_lookups")
-        .withColumn("priority", F.col("age_days") * (1 + F.col("n_lookups")))
+def refresh_needs(ages: DataFrame, lookups: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each stored game's `priority`: the age of its record, times one plus the demand for it."""
+    events = stacked(
+        ages.select("appid", "age_days"),
+        lookups.select("appid", "lookup_id"),
+        requests.select("appid", "request_id"),
+    )
+    games = events.groupBy("appid").agg(
+        F.max("age_days").alias("age_days"),
+        F.count("lookup_id").alias("n_lookups"),
+        F.count("request_id").alias("n_requests"),
     )
-    queue = number_rows(games.orderBy(F.desc("priority"), "appid"), "rank")
+    priority = F.col("age_days") * (1 + F.col("n_lookups") + F.col("n_requests"))
+    return games.where(F.isnotnull("age_days")).withColumn("priority", priority)
+
+
+def refresh_queue(needs: DataFrame) -> DataFrame:
+    """Rank `refresh_needs`. `run_no` is the run that reaches a game if runs go in this order."""
+    queue = number_rows(needs.orderBy(F.desc("priority"), "appid"), "rank")
     per_run = max(1, int(queue.total * REFRESH_SHARE))
-    return queue.rows.select("rank", *games.columns, batch_of("rank", per_run).alias("run_no"))
+    return queue.rows.select("rank", *needs.columns, batch_of("rank", per_run).alias("run_no"))
 
 
 def batch_outcomes(selection: DataFrame, responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import together
-from playshelf.functions.columns import constant_array, total
+from playshelf.functions.columns import constant_array, digest, total
 from playshelf.functions.vector_kernels import TICKS_PER_UNIT
 from playshelf.operators.neighbors import as_queries, nearest, ranked, score_ticks
 from playshelf.operators.relational import lookup_join, stacked
@@ -15,22 +15,23 @@ from playshelf.operators.tfidf import Model, restricted
 from playshelf.sources.scratch import materialize
 
 
-def moved_vectors(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The `fresh` vectors that are new or not what is stored; a new price, say, moves nothing."""
-    before = stored.select("id", F.struct("terms", "weights").alias("before"))
-    is_same = F.col("before").eqNullSafe(F.struct("terms", "weights"))
-    return fresh.join(before, "id", "left").where(~is_same).drop("before")
+def moved_games(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ids whose vector is new, gone, or not the `stored` one; a new price moves nothing."""
+    vector = digest("terms", "weights")
+    before = stored.select("id", vector.alias("old"))
+    after = fresh.select("id", vector.alias("new"))
+    return before.join(after, "id", "full").where("NOT old <=> new").select("id")
 
 
 def refreshed_lists(
-    lists: DataFrame, vectors: DataFrame, moved: DataFrame, depth: int
+    lists: DataFrame, vectors: DataFrame, moved_ids: DataFrame, depth: int
 ) -> DataFrame:
-    """The exact lists of the up-to-date `vectors`, given the `lists` from before some `moved`.
+    """The exact lists of the up-to-date `vectors`, given the `lists` from before some moved.
 
     Only games that moved, or that list one that did, are searched afresh. For all others, just
     the moved games can enter the list, and only by reaching its last score.
     """
-    moved_ids = moved.select("id")
+    moved = materialize(vectors.join(moved_ids, "id", "semi"))
     listing_moved = lookup_join(lists, moved_ids, ["id"], "semi", spread_by="key").select("key")
     standing = materialize(lists.join(listing_moved.union(moved_ids), "key", "anti"))
     floors = standing.groupBy(F.col("key").alias("id")).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.changes import changed_columns, comparable_state
 from playshelf.functions.columns import total
-from playshelf.operators.relational import latest, lookup_join, number_rows, stacked
+from playshelf.operators.relational import latest, lookup_join, narrowed_to, number_rows, stacked
 
 PRECEDENCE = ("valid_from", "version_id")
 PERIOD = ("appid", "version_id", "valid_from", "valid_to")
@@ -103,29 +103,30 @@ def timeline(versions: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def answer_lookups(lookups: DataFrame, versions: DataFrame) -> DataFrame:
-    """Answer each (`appid`, `as_of`) question with the version that covered that day.
+def states_on_days(questions: DataFrame, versions: DataFrame, *attributes: str) -> DataFrame:
+    """Add the `state` that holds on each (`appid`, `day`), and the game's number of `n_events`.
 
-    The distinct questions are sorted into their game's timeline, so they are never paired with
-    all of its versions.
+    The questions, which must be distinct, are sorted into their game's timeline, so they are never
+    paired with all of its versions.
     """
-    questions = lookups.select("appid", F.col("as_of").alias("day")).dropna().distinct()
-    events = timeline(versions, *LOOKUP_ATTRIBUTES).select(
-        "appid", "day", F.struct("state").alias("event")
-    )
+    events = timeline(versions, *attributes).selectExpr("appid", "day", "struct(state) AS event")
     order = Window.partitionBy("appid").orderBy("day", F.isnull("event"))
     whole_game = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    answers = (
+    state = F.last("event", ignorenulls=True).over(order)["state"]
+    return (
         stacked(events, questions)
-        .select(
-            "appid",
-            F.col("day").alias("as_of"),
-            F.isnull("event").alias("is_question"),
-            F.last("event", ignorenulls=True).over(order)["state"].alias("state"),
-            F.count("event").over(whole_game).alias("n_events"),
-        )
-        .where("is_question")
+        .withColumns({"state": state, "n_events": F.count("event").over(whole_game)})
+        .where(F.isnull("event"))
+        .drop("event")
     )
+
+
+def answer_lookups(lookups: DataFrame, versions: DataFrame) -> DataFrame:
+    """Answer each (`appid`, `as_of`) question with the version that covered that day."""
+    questions = lookups.select("appid", F.col("as_of").alias("day")).dropna().distinct()
+    asked_for = narrowed_to(versions, lookups, "appid")
+    states = states_on_days(questions, asked_for, *LOOKUP_ATTRIBUTES)
+    answers = states.withColumnRenamed("day", "as_of")
     status = (
         F.when(F.isnull("n_events"), "invalid")
         .when(F.col("n_events") == 0, "unknown_game")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.text import feature_text, words
@@ -57,6 +57,10 @@ def term_totals(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _without(totals, stop_words)
 
 
+def idf(n_documents: Column, n_with_term: Column) -> Column:
+    return F.ln((1 + n_documents) / (1 + n_with_term)) + 1
+
+
 def fit_vocabulary(
     documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
@@ -75,7 +79,7 @@ def fit_vocabulary(
             (F.row_number().over(ranking) - 1).alias("rank"),
             "total_count",
             "doc_count",
-            (F.ln((1 + n_documents) / (1 + F.col("doc_count"))) + 1).alias("idf"),
+            idf(n_documents, F.col("doc_count")).alias("idf"),
         )
         .where("rank > 0")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playshelf.operators import catalog, responses, selection
 from playshelf.operators.relational import Numbered
+from playshelf.plans.catalog.demand import needs_by_demand
 from playshelf.plans.dates import RUN_DATE
 from playshelf.sources.inputs import read_input
 from playshelf.sources.warehouse import Warehouse
@@ -85,21 +86,20 @@ def service_outages(
 
 def refresh_staleness(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Show how many weeks ago the stored games were last recorded."""
-    return catalog.staleness(_ages(spark, data_dir, today))
+    return catalog.staleness(catalog.record_ages(*_records(spark, data_dir), today))
 
 
 def refresh_priority(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Rank the stored games by their need of a refresh: long unseen, and often asked for.
 
-    A run's own sample goes by a hash of the id, so it returns to much the same games every day.
+    A plain run's sample goes by a hash of the id, so it returns to much the same games every day.
+    `daily_run_prioritized` goes by this ranking.
     """
-    lookups = read_input(spark, data_dir, "state_lookups")
-    return selection.refresh_queue(_ages(spark, data_dir, today), lookups)
+    return selection.refresh_queue(needs_by_demand(*_records(spark, data_dir), data_dir, today))
 
 
-def _ages(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    versions = read_input(spark, data_dir, "game_versions")
-    return catalog.record_ages(versions, read_input(spark, data_dir, "staged_games"), today)
+def _records(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_input(spark, data_dir, name) for name in ("game_versions", "staged_games")]
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,16 @@ def raw_archive_write(spark: SparkSession, data_dir: str, store: str | None = No
 
 
 def raw_archive_replay(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Rebuild cleaned records under processed/ from archived envelopes, without fetching again."""
+    """Rebuild cleaned records under processed/ from archived envelopes, without fetching again.
+
+    They replace the cleaned lines of the runs whose files are replayed, whatever their own dates.
+    """
     warehouse = Warehouse(spark, store)
     archived = lines.finished_files(read_input(spark, data_dir, "landed_lines"), "raw/")
     parsed = lines.parse_envelopes(use_all_cores(archived))
     records = set_rejects_aside(warehouse, parsed, "raw_archive")
-    warehouse.processed().replace_partitions(records.withColumn("line", lines.record_line()))
+    filed = {"line": lines.record_line(), "load_date": lines.run_date_of_file()}
+    warehouse.processed().replace_partitions(records.withColumns(filed))
     return records.select("line_id", *RECORD.names)
 
 

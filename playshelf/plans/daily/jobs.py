@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from playshelf.operators.catalog import usable_ids
+from playshelf.operators.catalog import record_ages, usable_ids
 from playshelf.operators.merge import without_version_id
 from playshelf.operators.relational import lookup_join
 from playshelf.operators.responses import fetch_outcomes
 from playshelf.operators.selection import INCREMENTAL, INITIAL, run_options
+from playshelf.plans.catalog.demand import needs_by_demand
 from playshelf.plans.daily import preview
 from playshelf.plans.daily.feeds import Feed, LandedFeed, LiveFeed
-from playshelf.plans.daily.run import DailyRun, RunSpec, land_payloads, select_ids
+from playshelf.plans.daily.run import (
+    DailyRun,
+    RunSpec,
+    land_payloads,
+    select_ids,
+    with_staged_counts,
+)
 from playshelf.plans.dates import RUN_DATE
 from playshelf.plans.staging.loading import import_staged
 from playshelf.plans.versions.publishing import stored_versions
@@ -103,6 +110,29 @@ def daily_run_incremental(
     return _run(_with_history(spark, data_dir, store), spec, LandedFeed(spark, data_dir))
 
 
+def daily_run_prioritized(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    max_apps: int | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Run the daily job on new ids and on the stalest and most asked-for games.
+
+    The merged table is returned with the day on which each game was `last_seen`, changed or not.
+    """
+    warehouse = _with_history(spark, data_dir, store)
+    import_staged(warehouse.staging(), data_dir)
+    before = warehouse.versions().read()
+    needs = needs_by_demand(before, warehouse.staged_rows(), data_dir, run_date)
+    spec = RunSpec(run_date, INCREMENTAL, max_apps, label="prioritized")
+    DailyRun(warehouse, spec, LandedFeed(spark, data_dir), refresh_needs=needs).run()
+    versions = warehouse.versions().read()
+    ages = record_ages(versions, warehouse.staged_rows(), run_date)
+    seen = lookup_join(versions, ages, ["appid"], "inner", spread_by="version_id")
+    return seen.select(*VERSION.names, "last_seen")
+
+
 def daily_run_legacy(
     spark: SparkSession,
     data_dir: str,
@@ -174,10 +204,7 @@ def daily_run_restart(
             start()
     start()
     start()
-    staged = warehouse.staging().read().groupBy("appid").agg(F.count("*").alias("staged_rows"))
-    versions = warehouse.versions().read()
-    counted = lookup_join(versions, staged, ["appid"], "left", spread_by="version_id")
-    return counted.select(*VERSION.names, "staged_rows").fillna(0, "staged_rows")
+    return with_staged_counts(warehouse)
 
 
 def _with_history(spark: SparkSession, data_dir: str, store: str | None) -> Warehouse:

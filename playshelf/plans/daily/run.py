@@ -20,8 +20,9 @@ from playshelf.operators.relational import Numbered, lookup_join, narrowed_to
 from playshelf.operators.responses import final_responses
 from playshelf.operators.selection import INCREMENTAL, INITIAL
 from playshelf.plans.daily.feeds import Feed
-from playshelf.plans.staging.loading import as_staging_rows, load_records
-from playshelf.plans.versions.publishing import draft_merge
+from playshelf.plans.staging.loading import as_staging_rows, load_records, next_row_id
+from playshelf.plans.versions.publishing import draft_merge, known_last_id
+from playshelf.schemas import VERSION
 from playshelf.sources.folder import Folder
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse, numbered_lines
@@ -75,7 +76,9 @@ class Choice(NamedTuple):
     chosen: DataFrame
 
 
-def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> Choice:
+def select_ids(
+    spec: RunSpec, feed: Feed, versions: DataFrame, needs: DataFrame | None = None
+) -> Choice:
     """Choose the ids that the run processes, and give them their `seq` and `batch`."""
     listed = catalog.listed_ids(feed.pages())
     candidates = selection.candidate_ids(listed, feed.responses(selection.head_of(listed)))
@@ -83,7 +86,7 @@ def select_ids(spec: RunSpec, feed: Feed, versions: DataFrame) -> Choice:
     if spec.mode == INITIAL:
         chosen = selection.initial_selection(candidates).rows
     else:
-        chosen = selection.incremental_selection(candidates, versions).rows
+        chosen = selection.incremental_selection(candidates, versions, needs).rows
     if spec.max_apps:
         chosen = chosen.where(F.col("seq") <= spec.max_apps)
     if spec.legacy:
@@ -122,7 +125,8 @@ class DailyRun:
     """Carries out, or resumes, the run `spec` on a warehouse.
 
     `on_written` is called with a task's name when its output is written but the task is not yet
-    recorded as done. For the merge, that is before the new table becomes visible.
+    recorded as done. For the merge, that is before the new table becomes visible. With
+    `refresh_needs`, an incremental run refreshes the games of the highest priority.
     """
 
     def __init__(
@@ -131,16 +135,18 @@ class DailyRun:
         spec: RunSpec,
         feed: Feed,
         on_written: Callable[[str], None] = lambda task: None,
+        refresh_needs: DataFrame | None = None,
     ):
         self._warehouse = warehouse
         self._spec = spec
         self._feed = feed
         self._on_written = on_written
+        self._refresh_needs = refresh_needs
         self._selection_table = f"runs/{spec.run_id}/selection"
         self._journal = Folder(warehouse.spark, f"{warehouse.root}/runs/{spec.run_id}/journal")
 
-    def run(self) -> None:
-        """Run the tasks that are not yet done, in order."""
+    def run(self, last_task: str = "merge") -> None:
+        """Run the tasks up to `last_task` that are not yet done, in order."""
         tasks = {
             "create": self._create,
             "select": self._select,
@@ -149,7 +155,7 @@ class DailyRun:
             "merge": self._merge,
         }
         recorded = self._journal.names()
-        for name, task in tasks.items():
+        for name, task in list(tasks.items())[: list(tasks).index(last_task) + 1]:
             if f"{name}.done" in recorded:
                 continue
             failures = sum(entry.startswith(f"{name}.attempt") for entry in recorded)
@@ -166,7 +172,8 @@ class DailyRun:
 
     def _select(self) -> None:
         """The selection is stored, because it depends on a table that the run goes on to change."""
-        choice = select_ids(self._spec, self._feed, self._warehouse.versions().read())
+        versions = self._warehouse.versions().read()
+        choice = select_ids(self._spec, self._feed, versions, self._refresh_needs)
         self._warehouse.save(self._selection_table, choice.chosen)
 
     def _extract(self) -> None:
@@ -175,23 +182,27 @@ class DailyRun:
         self._on_written("extract")
 
     def _load(self) -> None:
+        """The append is recorded under its first row id, by which the merge finds its rows."""
         staging, run_id = self._warehouse.staging(), self._spec.run_id
         if not staging.revision.holds(run_id):
             landed = numbered_lines(self._of_run_date(self._warehouse.processed().read()))
             records = load_records(self._warehouse, landed, run_id)
-            staging.append_once(as_staging_rows(records, staging), run_id)
+            first_id = next_row_id(staging)
+            staging.append_once(as_staging_rows(records, staging, first_id), run_id, first_id)
         self._on_written("load")
 
     def _merge(self) -> None:
         table, run_id = self._warehouse.versions(), self._spec.run_id
         if table.revision.holds(run_id):
             return
-        staged = self._warehouse.staging().read()
+        staged, last_id = self._warehouse.staged_rows(), known_last_id(table)
         if self._spec.legacy:
-            changes, report = close_only_changes(staged, table.read()), "merge_conflicts"
+            changes, report = close_only_changes(staged, table.read(), last_id), "merge_conflicts"
         else:
-            snapshots = merge.daily_snapshots(self._of_run_date(staged))
-            changes, report = merge.changes_of_day(snapshots, table.read()), "late_snapshots"
+            first_id = self._warehouse.staging().revision.last_batches[run_id]
+            own_rows = self._of_run_date(staged).where(F.col("row_id") >= first_id)
+            changes = merge.changes_of_day(merge.daily_snapshots(own_rows), table.read(), last_id)
+            report = "late_snapshots"
         if self._spec.strict:
             _refuse(changes.report, report.replace("_", " "))
         draft = draft_merge(self._warehouse, table, changes, f"{report}/{run_id}")
@@ -202,6 +213,14 @@ class DailyRun:
         return rows.where(F.col("load_date") == self._spec.run_date)
 
 
+def with_staged_counts(warehouse: Warehouse) -> DataFrame:
+    """The versions with their game's `staged_rows`, which shows a lost or doubled record."""
+    staged = warehouse.staged_rows().groupBy("appid").agg(F.count("*").alias("staged_rows"))
+    versions = warehouse.versions().read()
+    counted = lookup_join(versions, staged, ["appid"], "left", spread_by="version_id")
+    return counted.select(*VERSION.names, "staged_rows").fillna(0, "staged_rows")
+
+
 def _refuse(faults: DataFrame, what: str) -> None:
     if example := faults.first():
         raise BadData(f"the run met {what}, such as {example.asDict()}")

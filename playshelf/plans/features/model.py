@@ -4,10 +4,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.concurrency import together
 from playshelf.operators import tfidf
 from playshelf.operators.temporal import current_games
 from playshelf.operators.tfidf import VOCABULARY_SIZE, Model
-from playshelf.sources.inputs import has_input, read_input
+from playshelf.plans.versions.publishing import live_versions
+from playshelf.sources.inputs import fingerprint, has_input, read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse
 
@@ -15,12 +17,15 @@ VOCABULARY_TABLE = "model/vocabulary"
 VECTORS_TABLE = "model/vectors"
 
 
-def games(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+def games_of(versions: DataFrame, *attributes: str) -> DataFrame:
     """These attributes of the current games, with the appid as `id`."""
-    versions = read_input(spark, data_dir, "game_versions")
     return current_games(versions, *attributes).withColumnRenamed("appid", "id")
 
 
+def games(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    return games_of(read_input(spark, data_dir, "game_versions"), *attributes)
+
+
 def game_documents(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     """The current games as documents that carry these attributes along."""
     return tfidf.as_documents(games(spark, data_dir, "genre", "tags", *attributes))
@@ -58,10 +63,15 @@ def game_model(spark: SparkSession, data_dir: str) -> Model:
 
 
 def fit_and_save(warehouse: Warehouse, data_dir: str, size: int = VOCABULARY_SIZE) -> Model:
-    """Fit the model, save it, and return the saved copy."""
-    documents = materialize(game_documents(warehouse.spark, data_dir))
+    """Fit the model on the live versions, save it, and return the saved copy."""
+    versions = live_versions(warehouse, data_dir)
+    documents, source = together(
+        warehouse.spark,
+        lambda: materialize(tfidf.as_documents(games_of(versions, "genre", "tags"))),
+        lambda: fingerprint(versions),
+    )
     fitted = tfidf.fit_vocabulary(documents, stop_words(warehouse.spark, data_dir), size)
-    vocabulary = warehouse.save(VOCABULARY_TABLE, fitted)
+    vocabulary = warehouse.save(VOCABULARY_TABLE, fitted, source)
     vectors = save_derived(warehouse, VECTORS_TABLE, tfidf.vectorize(documents, vocabulary))
     return Model(vocabulary, vectors)
 
@@ -74,6 +84,13 @@ def saved_model(warehouse: Warehouse, data_dir: str) -> Model:
     return Model(warehouse.find(VOCABULARY_TABLE).read(), vectors)
 
 
+def current_model(warehouse: Warehouse, data_dir: str) -> Model:
+    """The saved model, after fitting it again if the versions have changed since its fit."""
+    if warehouse.is_made_from(VOCABULARY_TABLE, fingerprint(live_versions(warehouse, data_dir))):
+        return saved_model(warehouse, data_dir)
+    return fit_and_save(warehouse, data_dir)
+
+
 def save_derived(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Save rows that are only meaningful under the saved vocabulary, and note its revision."""
     fit = warehouse.find(VOCABULARY_TABLE).revision.number

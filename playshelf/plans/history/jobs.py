@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from playshelf.operators import temporal, trends
 from playshelf.operators.relational import number_rows
 from playshelf.plans.dates import AS_OF_DATE, COMPARISON_DATE, HISTORY_END, HISTORY_START
+from playshelf.plans.versions.publishing import live_versions
 from playshelf.schemas import ATTRIBUTES
-from playshelf.sources.inputs import read_input
+from playshelf.sources.inputs import fingerprint, read_input
 from playshelf.sources.warehouse import Warehouse
 
+BY_GAME_TABLE = "versions_by_game"
+
 
 def current_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every game's current record, once, even where faulty merges left several active rows."""
@@ -33,9 +36,15 @@ def point_in_time_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_history_lookup(
     spark: SparkSession, data_dir: str, top: int = 20, store: str | None = None
 ) -> DataFrame:
-    """Fetch the histories of the most asked-for games from a stored copy clustered by game."""
+    """Fetch the histories of the most asked-for games from a stored copy clustered by game.
+
+    The copy is made again only when the versioned table has changed.
+    """
     warehouse = Warehouse(spark, store)
-    by_game = warehouse.save("versions_by_game", _versions(spark, data_dir), cluster_by="appid")
+    versions = live_versions(warehouse, data_dir)
+    if not warehouse.is_made_from(BY_GAME_TABLE, source := fingerprint(versions)):
+        warehouse.save(BY_GAME_TABLE, versions, source, cluster_by="appid")
+    by_game = warehouse.find(BY_GAME_TABLE).read()
     wanted = temporal.most_asked(read_input(spark, data_dir, "state_lookups"), top)
     shown = ("name", "price", "positive", "negative", "ccu", "valid_from", "valid_to", "is_active")
     histories = temporal.histories(by_game.select("appid", "version_id", *shown), wanted)

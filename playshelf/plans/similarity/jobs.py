@@ -5,14 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playshelf.concurrency import together
-from playshelf.operators import merge, similar_lists, tfidf
+from playshelf.operators import similar_lists, tfidf
 from playshelf.operators.neighbors import RECALL, approximate_nearest, as_queries, nearest
 from playshelf.operators.relational import latest
+from playshelf.operators.temporal import current_games
 from playshelf.plans.dates import MERGE_DATE
 from playshelf.plans.features import model as models
 from playshelf.plans.recommender.requests import matched_requests
-from playshelf.sources.inputs import read_input
+from playshelf.plans.versions.publishing import (
+    has_merged,
+    live_versions,
+    merge_day,
+    stored_versions,
+)
+from playshelf.sources.inputs import has_input, read_input
 from playshelf.sources.scratch import materialize
 from playshelf.sources.warehouse import Warehouse
 
@@ -39,10 +45,11 @@ def similar_games_approx(spark: SparkSession, data_dir: str, recall: float = REC
 
 def recommend_new_games(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Find similar games for staged titles that have no version yet, with the saved model."""
-    model = models.saved_model(Warehouse(spark, store), data_dir)
+    warehouse = Warehouse(spark, store)
+    model = models.saved_model(warehouse, data_dir)
     order = ["load_date", "row_id"]
     staged = read_input(spark, data_dir, "staged_games").select("appid", "genre", "tags", *order)
-    stored_ids = read_input(spark, data_dir, "game_versions").select("appid").distinct()
+    stored_ids = live_versions(warehouse, data_dir).select("appid").distinct()
     new_games = latest(staged, ["appid"], order).join(stored_ids, "appid", "anti")
     queries = as_queries(_vectors_under(model, new_games), LIST_LENGTH)
     return nearest(queries, model.vectors).withColumnsRenamed(PUBLIC_NAMES)
@@ -51,18 +58,18 @@ def recommend_new_games(spark: SparkSession, data_dir: str, store: str | None =
 def similar_games_refresh(
     spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE, store: str | None = None
 ) -> DataFrame:
-    """Update the stored lists for the versions that one day's merge opens, without refitting."""
+    """Bring the stored lists up to date with the stored versions, without refitting.
+
+    The staged day `run_date` is merged first, unless it has been. The lists then follow whatever
+    has changed since they were made, by this merge or by any other.
+    """
     warehouse = Warehouse(spark, store)
-    staged = read_input(spark, data_dir, "staged_games").where(F.col("load_date") == run_date)
-    versions = read_input(spark, data_dir, "game_versions")
-    (model, old_lists), changes = together(
-        spark,
-        lambda: _saved_model_and_lists(warehouse, data_dir),
-        lambda: merge.changes_of_day(merge.daily_snapshots(staged), versions),
-    )
-    fresh = _vectors_under(model, changes.openings)
-    moved = materialize(similar_lists.moved_vectors(model.vectors, fresh))
-    vectors = materialize(model.vectors.join(moved, "id", "anti").unionByName(moved))
+    model, old_lists = _saved_model_and_lists(warehouse, data_dir)
+    table = stored_versions(warehouse, data_dir)
+    if has_input(spark, data_dir, "staged_games") and not has_merged(table, run_date):
+        merge_day(warehouse, table, read_input(spark, data_dir, "staged_games"), run_date)
+    vectors = materialize(_vectors_under(model, current_games(table.read(), "genre", "tags")))
+    moved = materialize(similar_lists.moved_games(model.vectors, vectors))
     lists = old_lists.withColumnsRenamed(SEARCH_NAMES)
     refreshed = similar_lists.refreshed_lists(lists, vectors, moved, LIST_LENGTH)
 

@@ -45,6 +45,10 @@ def load_records(warehouse: Warehouse, landed: DataFrame, load_name: str) -> Dat
     return set_rejects_aside(warehouse, lines.parse_records(use_all_cores(landed)), load_name)
 
 
+def next_row_id(staging: Table) -> int:
+    return max(staging.last_id("row_id"), 0) + 1
+
+
 def as_staging_rows(
     records: DataFrame,
     staging: Table,
@@ -53,12 +57,14 @@ def as_staging_rows(
 ) -> DataFrame:
     """`records` in the columns that `staging` has by now.
 
-    If it numbers its rows, `row_id` is `line_id` plus `first_id`, by default the next free id.
+    If it numbers its rows, they follow in the order of `line_id` from `first_id`, by default the
+    next free id.
     """
-    columns = list(RECORD.names)
+    columns = ["line_id", *RECORD.names]
     if staging.schema.names[0] == "row_id":
-        first_id = staging.last_id("row_id") + 1 if first_id is None else first_id
-        columns.insert(0, (first_id + F.col("line_id")).alias("row_id"))
+        first_id = next_row_id(staging) if first_id is None else first_id
+        place = F.col("line_id") - records.select(F.min("line_id")).scalar()
+        columns.append((first_id + place).alias("row_id"))
     for column in added_columns(staging.schema):
         columns.append(added_value(column).cast(column.dataType).alias(column.name))
     return records.select(columns)

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from playshelf.concurrency import together
 from playshelf.operators import close_only_merge, maintenance, merge
-from playshelf.operators.lines import cleaned_files
-from playshelf.operators.relational import KeySet
+from playshelf.operators.lines import accepted, cleaned_files, parse_records
+from playshelf.operators.reconciliation import reconcile_stores
+from playshelf.operators.relational import KeySet, use_all_cores
 from playshelf.plans.dates import LOAD_DATE, MERGE_DATE
 from playshelf.plans.staging.loading import as_staging_rows, import_staged, load_records
-from playshelf.plans.versions.publishing import draft_merge, replace_rows, stored_versions
+from playshelf.plans.versions.publishing import (
+    draft_merge,
+    known_last_id,
+    live_versions,
+    merge_day,
+    replace_rows,
+    stored_versions,
+)
 from playshelf.schemas import ATTRIBUTES
 from playshelf.sources.inputs import read_input
-from playshelf.sources.table import Table
+from playshelf.sources.scratch import materialize
+from playshelf.sources.table import Table, Transform
 from playshelf.sources.warehouse import Warehouse
 
 
@@ -72,7 +81,7 @@ def load_and_merge(
     staging = warehouse.staging()
     landed = cleaned_files(read_input(spark, data_dir, "landed_lines"), run_date)
     staging.append(as_staging_rows(load_records(warehouse, landed, str(run_date)), staging))
-    return _merge_day(warehouse, data_dir, staging.read(), run_date)
+    return _merge_day(warehouse, data_dir, warehouse.staged_rows(), run_date)
 
 
 def scd_merge_backlog(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -80,7 +89,7 @@ def scd_merge_backlog(spark: SparkSession, data_dir: str, store: str | None = No
     warehouse = Warehouse(spark, store)
     table = stored_versions(warehouse, data_dir)
     snapshots = merge.daily_snapshots(read_input(spark, data_dir, "staged_games"))
-    changes = merge.changes_of_backlog(snapshots, table.read())
+    changes = merge.changes_of_backlog(snapshots, table.read(), known_last_id(table))
     return _publish(warehouse, table, changes, "late_snapshots/backlog")
 
 
@@ -89,7 +98,7 @@ def scd_merge_close_only(spark: SparkSession, data_dir: str, store: str | None =
     warehouse = Warehouse(spark, store)
     table = stored_versions(warehouse, data_dir)
     staged = read_input(spark, data_dir, "staged_games")
-    changes = close_only_merge.close_only_changes(staged, table.read())
+    changes = close_only_merge.close_only_changes(staged, table.read(), known_last_id(table))
     return _publish(warehouse, table, changes, "merge_conflicts/all")
 
 
@@ -120,8 +129,8 @@ def scd_late_arrivals(spark: SparkSession, data_dir: str, store: str | None = No
     table = stored_versions(Warehouse(spark, store), data_dir)
     versions = table.read()
     rebuilt = merge.rebuild_late_games(read_input(spark, data_dir, "staged_games"), versions)
-    histories, _ = merge.with_version_ids(rebuilt, versions)
-    replace_rows(table, KeySet(histories, "appid"), histories.drop("origin"))
+    (histories, _), last_id = merge.with_version_ids(rebuilt, versions, known_last_id(table))
+    replace_rows(table, KeySet(histories, "appid"), histories.drop("origin"), last_id)
     return histories.drop("version_id")
 
 
@@ -131,15 +140,33 @@ def scd_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd_repair(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store a repaired table, in which every game has an unbroken history and one active row."""
-    repaired = maintenance.repair(read_input(spark, data_dir, "game_versions"))
-    return Warehouse(spark, store).save_versions("versions_repaired", repaired)
+    """Repair the live table, so that every game has an unbroken history and one active row."""
+    return _replace_versions(Warehouse(spark, store), data_dir, maintenance.repair)
 
 
 def scd_compact(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store a compacted table, without the false changes that unordered tags have caused."""
-    compacted = maintenance.compact(read_input(spark, data_dir, "game_versions"))
-    return Warehouse(spark, store).save_versions("versions_compacted", compacted)
+    """Rid the live table of the false changes that unordered tags have caused."""
+    return _replace_versions(Warehouse(spark, store), data_dir, maintenance.compact)
+
+
+def versions_maintenance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Report the live table's faults, repair and compact it, and publish it if none are left."""
+    warehouse = Warehouse(spark, store)
+    table = stored_versions(warehouse, data_dir)
+    warehouse.save("reports/version_faults", maintenance.audit(table.read()))
+    draft = table.draft(materialize(maintenance.repair_and_compact(table.read())))
+    if fault := maintenance.audit(Table(spark, table.path, draft).read()).first():
+        raise RuntimeError(f"the new table was not published, as it has faults: {fault.asDict()}")
+    table.publish(draft)
+    return warehouse.versions().read()
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per game and day whether what landed was staged, and what was staged was merged."""
+    landed = use_all_cores(cleaned_files(read_input(spark, data_dir, "landed_lines")))
+    staged = read_input(spark, data_dir, "staged_games")
+    versions = read_input(spark, data_dir, "game_versions")
+    return reconcile_stores(accepted(parse_records(landed)), staged, versions)
 
 
 def expired_folders(
@@ -154,9 +181,15 @@ def expired_folders(
 
 def _merge_day(warehouse: Warehouse, data_dir: str, staged: DataFrame, day: date) -> DataFrame:
     table = stored_versions(warehouse, data_dir)
-    snapshots = merge.daily_snapshots(staged.where(F.col("load_date") == day))
-    changes = merge.changes_of_day(snapshots, table.read())
-    return _publish(warehouse, table, changes, f"late_snapshots/{day}")
+    merge_day(warehouse, table, staged, day)
+    return merge.without_version_id(table.read())
+
+
+def _replace_versions(warehouse: Warehouse, data_dir: str, change: Transform) -> DataFrame:
+    """Publish `change` of all versions, and return it with the columns that explain it."""
+    changed = materialize(change(live_versions(warehouse, data_dir)))
+    warehouse.versions().overwrite(changed)
+    return changed
 
 
 def _publish(warehouse: Warehouse, table: Table, changes: merge.Changes, report: str) -> DataFrame:

@@ -4,13 +4,21 @@ A rewrite files closed and active rows apart. Merges never change a closed row,
 they rewrite at most the current catalog, however long its history has grown.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playshelf.concurrency import together
-from playshelf.operators.merge import Changes, apply_changes, rows_to_close
+from playshelf.operators.merge import (
+    Changes,
+    apply_changes,
+    changes_of_day,
+    daily_snapshots,
+    rows_to_close,
+)
 from playshelf.operators.relational import KeySet
-from playshelf.sources.inputs import input_path, read_stored_input
+from playshelf.sources.inputs import input_path, read_input, read_stored_input
 from playshelf.sources.table import Revision, Table, Transform
 from playshelf.sources.warehouse import Warehouse
 
@@ -26,6 +34,29 @@ def stored_versions(warehouse: Warehouse, data_dir: str) -> Table:
     return table.adopt(input_path(data_dir, "game_versions"))
 
 
+def live_versions(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The versions as they now are: the warehouse's once it has any, until then the input's."""
+    table = warehouse.versions()
+    return table.read() if table.exists else read_input(warehouse.spark, data_dir, "game_versions")
+
+
+def known_last_id(table: Table) -> int | None:
+    """The last `version_id` that was given out, if the table's last change was a merge."""
+    return table.revision.facts.get("last_id")
+
+
+def merge_day(warehouse: Warehouse, table: Table, staged: DataFrame, day: date) -> None:
+    """Merge the snapshots of one staged day. Merging it again changes no row."""
+    snapshots = daily_snapshots(staged.where(F.col("load_date") == day))
+    changes = changes_of_day(snapshots, table.read(), known_last_id(table))
+    draft = draft_merge(warehouse, table, changes, f"late_snapshots/{day}")
+    table.publish(draft.holding(f"merge_{day}"))
+
+
+def has_merged(table: Table, day: date) -> bool:
+    return table.revision.holds(f"merge_{day}")
+
+
 def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: str) -> Revision:
     """Write a merge's report, and its closes and inserts as one unpublished revision."""
 
@@ -39,17 +70,18 @@ def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: st
     def write_report() -> None:
         warehouse.save(f"reports/{report}", changes.report)
 
-    return together(warehouse.spark, write_versions, write_report)[0]
+    draft, _ = together(warehouse.spark, write_versions, write_report)
+    return draft.noting(last_id=changes.last_id)
 
 
-def replace_rows(table: Table, outdated: KeySet, fresh: DataFrame) -> None:
+def replace_rows(table: Table, outdated: KeySet, fresh: DataFrame, last_id: int) -> None:
     """Put the `fresh` rows in place of all stored ones whose key is `outdated`."""
     draft = _rewrite(
         table,
         touched=outdated.matching,
         change=lambda rows: outdated.others(rows).unionByName(fresh),
     )
-    table.publish(draft)
+    table.publish(draft.noting(last_id=last_id))
 
 
 def _rewrite(table: Table, touched: Transform, change: Transform) -> Revision:

@@ -3,7 +3,10 @@
 A store can serve as a data folder too. The tables that daily runs keep there then come first.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,13 @@ STORED_AS = {
 }
 
 
+class InputStream(NamedTuple):
+    """A stream, and the way from one of its micro-batches to the input rows that it stands for."""
+
+    events: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -45,23 +55,51 @@ def read_stored_input(spark: SparkSession, store: str, name: str) -> DataFrame |
     return table.read().select(INPUTS[name].names) if table else None
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the files of `<data_dir>/<name>.parquet` as a stream, as they arrive."""
-    reader = spark.readStream.schema(INPUTS[name])
-    reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
-    # A file stream accepts a single file only if the path is a glob; this one fits both layouts.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+def fingerprint(rows: DataFrame) -> int:
+    """A number that changes whenever a file behind `rows` does. No file is opened for it."""
+    if not (paths := rows.inputFiles()):
+        return 0
+    files = rows.sparkSession.read.load([unquote(path) for path in paths], "binaryFile")
+    return files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> InputStream:
+    """The rows of an input as they arrive: in new files, or in new revisions of a stored table.
+
+    A store is followed by its pointer files, so that no unpublished write is ever read. Of its
+    lines, only the cleaned ones are streamed, and their `line_id`s count within a batch.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
+    stored_as = "processed" if name == "landed_lines" else STORED_AS.get(name)
+    table = stored_as and Table.find(spark, f"{data_dir}/{stored_as}")
+    if not table:
+        if not has_input(spark, data_dir, name):
+            raise LookupError(f"{data_dir} holds no {name} to follow")
+        # A file stream accepts a single file only if the path is a glob; this fits both layouts.
+        files = reader.schema(INPUTS[name]).parquet(input_path(data_dir, f"{{{name}}}"))
+        return InputStream(files, lambda batch: batch)
+
+    def added_rows(pointers: DataFrame) -> DataFrame:
+        first, last = pointers.select(F.min("number"), F.max("number")).first()
+        rows = Table.find(pointers.sparkSession, table.path).at(last).added_since(first - 1)
+        rows = _as_landed_lines({stored_as: rows}) if name == "landed_lines" else rows
+        return rows.select(INPUTS[name].names)
+
+    return InputStream(reader.schema("number bigint").json(table.pointer_folder), added_rows)
 
 
 def _stored_lines(spark: SparkSession, store: str) -> DataFrame | None:
-    """The store's raw and cleaned lines, as if each date had one file of each kind."""
+    tables = {kind: Table.find(spark, f"{store}/{kind}") for kind in FILE_STEMS}
+    found = {kind: table.read() for kind, table in tables.items() if table}
+    return _as_landed_lines(found) if found else None
+
+
+def _as_landed_lines(by_kind: dict[str, DataFrame]) -> DataFrame:
+    """A store's raw or cleaned lines, as if each date had one file of each kind."""
     day = F.col("load_date").cast("string")
     parts = [
-        table.read().withColumn("file_name", F.format_string(f"{kind}/{stem}%s.json", day))
-        for kind, stem in FILE_STEMS.items()
-        if (table := Table.find(spark, f"{store}/{kind}"))
+        rows.withColumn("file_name", F.format_string(f"{kind}/{FILE_STEMS[kind]}%s.json", day))
+        for kind, rows in by_kind.items()
     ]
-    if not parts:
-        return None
     line_id = F.monotonically_increasing_id().alias("line_id")
     return reduce(DataFrame.union, parts).select(line_id, "file_name", "line")

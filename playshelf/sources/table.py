@@ -11,18 +11,18 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playshelf.concurrency import together
 from playshelf.functions.columns import quoted, row_hash
 from playshelf.sources.folder import Folder
+from playshelf.sources.scratch import materialize
 
 # Named like a partition column, so that Spark can read the folders of many writes in one scan.
 WRITE_ID = "playshelf_write"
+POINTERS = "_revisions"
 # A rewrite also gathers the partitions that have scattered over more folders than this.
 MAX_PARTITION_FOLDERS = 16
 
@@ -31,7 +31,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Revision:
-    """The content of one pointer file."""
+    """The content of one pointer file. Its `facts` describe its rows, until the next write."""
 
     schema: dict
     partition_by: str | None = None
@@ -41,6 +41,7 @@ class Revision:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     last_batches: dict[str, int] = field(default_factory=dict)
+    facts: dict[str, int] = field(default_factory=dict)
 
     def holds(self, writer: str, batch: int = 0) -> bool:
         """Whether this numbered batch of a writer is in the table already."""
@@ -49,6 +50,9 @@ class Revision:
     def holding(self, writer: str, batch: int = 0) -> "Revision":
         return replace(self, last_batches=self.last_batches | {writer: batch})
 
+    def noting(self, **facts: int) -> "Revision":
+        return replace(self, facts=facts)
+
 
 class Table:
     """A handle on a stored table, pinned to the revision that it opened or last published."""
@@ -88,6 +92,10 @@ class Table:
     def exists(self) -> bool:
         return self.revision.number > 0
 
+    @property
+    def pointer_folder(self) -> str:
+        return f"{self.path}/{POINTERS}"
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.revision.schema)
@@ -99,11 +107,18 @@ class Table:
             return self.spark.read.load(revision.adopted, revision.file_format, self.schema)
         return self._in_column_order(self._scan(revision.folders))
 
+    def added_since(self, number: int) -> DataFrame:
+        """The rows of the folders that the earlier revision with this number did not have."""
+        known = set(self.at(number).revision.folders if number else ())
+        return self._in_column_order(self._scan(set(self.revision.folders) - known))
+
     def last_id(self, column: str) -> int:
-        """The greatest value of an id column, or 0."""
-        if not (self.revision.folders or self.revision.adopted):
+        """The greatest value of an id column that rises from write to write, or 0."""
+        if not self.revision.folders:
             return 0
-        return self.read().agg(F.max(column)).first()[0] or 0
+        last_write = self.revision.folders[-1].partition("/")[0]
+        newest = [folder for folder in self.revision.folders if folder.startswith(last_write)]
+        return self._scan(newest).agg(F.max(column)).first()[0] or 0
 
     def create(self, rows: DataFrame | None = None) -> "Table":
         """Create the table, empty or with `rows`, unless it exists."""
@@ -135,41 +150,47 @@ class Table:
         """Put `rows` in place of these partitions, by default of those in which the rows lie."""
         self.publish(self._draft_replacing(values, rows))
 
-    def draft(self, rows: DataFrame) -> Revision:
+    def draft(self, rows: DataFrame, is_final: Column | None = None) -> Revision:
         """Write `rows` to new folders, and return the revision that holds nothing else.
 
-        Readers see nothing of a draft until it is published.
+        Readers see nothing of a draft until it is published. The rows for which `is_final` holds
+        get folders of their own, which later rewrites can spare.
         """
         partition_by, cluster_by = self.revision.partition_by, self.revision.cluster_by
-        rows = self._in_column_order(rows)
+        writes = [f"r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"]
+        rows, levels = self._in_column_order(rows), [partition_by] if partition_by else []
+        path = f"{self.path}/{WRITE_ID}={writes[0]}"
+        if is_final is not None:
+            writes.append(f"{writes[0]}-final")
+            rows = rows.withColumn(WRITE_ID, F.when(is_final, writes[1]).otherwise(writes[0]))
+            path, levels = self.path, [WRITE_ID, *levels]
         if cluster_by:
             # Each file gets its own sorted range of keys.
-            keys = [key for key in (partition_by, cluster_by) if key]
+            keys = [*levels, cluster_by]
             rows = rows.repartitionByRange(*keys, row_hash(rows)).sortWithinPartitions(*keys)
-        folder = f"{WRITE_ID}=r{self.revision.number + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        rows.write.save(path, self.revision.file_format, partitionBy=partition_by)
-        folders = [folder]
+        rows.write.save(path, self.revision.file_format, "append", levels or None)
+        folders = [f"{WRITE_ID}={write}" for write in writes]
         if partition_by:
-            folders = [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
-        return replace(self.revision, folders=folders, adopted=None)
+            folders = [
+                f"{folder}/{partition}"
+                for folder in folders
+                for partition in Folder(self.spark, f"{self.path}/{folder}").names()
+            ]
+        return replace(self.revision, folders=folders, adopted=None, facts={})
 
     def draft_rewrite(
         self, touched: Transform, change: Transform, is_final: Column | None = None
     ) -> Revision:
         """Draft `change(rows)` for the folders that hold `touched(rows)`; keep the others.
 
-        The rows for which `is_final` holds get their own folders, which later rewrites can spare.
+        The change is computed once, as clustering it takes a sample before it is written.
         """
         if not self.revision.folders:
-            return self.draft(change(self.read()))
+            return self.draft(materialize(change(self.read())))
         stale = self._folders_holding(touched) | self._scattered_folders()
-        rows = change(self._in_column_order(self._scan(stale)))
-        parts = [rows] if is_final is None else [rows.where(is_final), rows.where(~is_final)]
-        drafts = together(self.spark, *[partial(self.draft, part) for part in parts])
+        draft = self.draft(materialize(change(self._in_column_order(self._scan(stale)))), is_final)
         kept = [folder for folder in self.revision.folders if folder not in stale]
-        written = [folder for draft in drafts for folder in draft.folders]
-        return replace(self.revision, folders=kept + written)
+        return replace(draft, folders=kept + draft.folders)
 
     def publish(self, draft: Revision) -> None:
         """Make `draft` the table's next revision; fail if another writer has made one since."""
@@ -241,7 +262,7 @@ def _partition_of(folder: str) -> str:
 
 
 def _pointers(spark: SparkSession, path: str) -> Folder:
-    return Folder(spark, f"{path}/_revisions")
+    return Folder(spark, f"{path}/{POINTERS}")
 
 
 def _pointer_name(number: int) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playshelf.functions.columns import row_hash
-from playshelf.schemas import BIGINT, DATE, RECORD, TEXT, VERSION, schema_of
+from playshelf.schemas import BIGINT, DATE, NUMBERED_RECORD, RECORD, TEXT, VERSION, schema_of
 from playshelf.sources.scratch import materialize, store_folder
 from playshelf.sources.table import Table
 
@@ -26,21 +26,31 @@ class Warehouse:
     def find(self, name: str) -> Table | None:
         return Table.find(self.spark, f"{self.root}/{name}")
 
-    def save(self, name: str, rows: DataFrame, **layout: str) -> DataFrame:
-        """Make `rows` the content of a table, and return them as read back from it."""
+    def save(
+        self, name: str, rows: DataFrame, source: int | None = None, **layout: str
+    ) -> DataFrame:
+        """Make `rows` the content of a table, and return them as read back from it.
+
+        `source` is the fingerprint of what they were computed from, for `is_made_from`.
+        """
         table = self.table(name, rows.schema, **layout).with_schema(rows.schema)
-        table.overwrite(rows)
+        draft = table.draft(rows)
+        table.publish(draft if source is None else draft.noting(source=source))
         return table.read()
 
-    def save_versions(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `save`, in the layout of the versioned table."""
-        return self.save(name, rows, **VERSIONS_LAYOUT)
+    def is_made_from(self, name: str, source: int) -> bool:
+        table = self.find(name)
+        return table is not None and table.revision.facts.get("source") == source
 
     def staging(self, numbered: bool = True) -> Table:
         """The staging table. Merges need it `numbered` by `row_id`; loads take it as it is."""
         table = self.table("staging", RECORD, partition_by="load_date")
         return _numbered(table, "row_id") if numbered else table
 
+    def staged_rows(self) -> DataFrame:
+        """Staging as merges read it: numbered, and without the columns that loads have added."""
+        return self.staging().read().select(NUMBERED_RECORD.names)
+
     def versions(self, numbered: bool = True) -> Table:
         """The versioned table. Merges need it `numbered` by `version_id`."""
         table = self.table("versions", VERSION, **VERSIONS_LAYOUT)
@@ -51,7 +61,7 @@ class Warehouse:
         return self.table("raw", LANDED_LINE, partition_by="load_date", file_format="text")
 
     def processed(self) -> Table:
-        """JSON lines of cleaned records, filed by load date."""
+        """JSON lines of cleaned records, filed by the date of their run."""
         return self.table("processed", LANDED_LINE, partition_by="load_date", file_format="text")
 
 

@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from playshelf.sources.inputs import InputStream
 from playshelf.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
 
-def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler) -> None:
+def drain(warehouse: Warehouse, name: str, stream: InputStream, handle: BatchHandler) -> None:
     """Hand all input that is new since the last run of the stream `name` to `handle`.
 
     After a failure Spark offers the last batch again under the same number, so `handle` must be
@@ -17,10 +18,10 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandl
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(Warehouse(batch.sparkSession, warehouse.root), batch, number)
+        handle(Warehouse(batch.sparkSession, warehouse.root), stream.rows_of(batch), number)
 
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        stream.events.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
         .trigger(availableNow=True)
         .start()

@@ -1,19 +1,28 @@
 """Streams that feed the warehouse: lines into staging, and staged rows into the history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from playshelf.operators import lines, merge
 from playshelf.operators.relational import KeySet, use_all_cores
-from playshelf.plans.staging.loading import as_staging_rows, settle
-from playshelf.plans.versions.publishing import replace_rows, stored_versions
-from playshelf.schemas import NUMBERED_RECORD
+from playshelf.operators.selection import INITIAL
+from playshelf.plans.daily.feeds import LandedFeed
+from playshelf.plans.daily.run import DailyRun, RunSpec, with_staged_counts
+from playshelf.plans.dates import RUN_DATE
+from playshelf.plans.staging.loading import as_staging_rows, import_staged, settle
+from playshelf.plans.versions import publishing
+from playshelf.schemas import BIGINT, NUMBERED_RECORD, RECORD
 from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
+from playshelf.sources.table import Table
 from playshelf.sources.warehouse import Warehouse
 from playshelf.streaming.batches import drain
 
 INGEST = "staging_ingest"
 MERGE = "scd_merge"
+DAILY = "daily_run"
 
 
 def stream_staging_ingest(
@@ -21,24 +30,45 @@ def stream_staging_ingest(
 ) -> DataFrame:
     """Append cleaned lines to staging as they land, each exactly once, and return staging."""
     warehouse = Warehouse(spark, store)
-    landed = lines.cleaned_files(stream_input(spark, data_dir, "landed_lines"))
-    drain(warehouse, INGEST, landed, ingest_batch)
-    return warehouse.staging().read().withColumnRenamed("row_id", "line_id")
+    drain(warehouse, INGEST, stream_input(spark, data_dir, "landed_lines"), ingest_batch)
+    return _traced_staging(warehouse).read().select("line_id", *RECORD.names)
 
 
 def ingest_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    parsed = settle(lines.parse_records(use_all_cores(batch)))
-    rejects = lines.rejected(parsed)
-    warehouse.table(f"rejected/lines/{INGEST}", rejects.schema).append_once(rejects, INGEST, number)
-    staging = warehouse.staging()
-    records = as_staging_rows(lines.accepted(parsed), staging, first_id=0)
-    staging.append_once(records, INGEST, number)
+    _stage(warehouse, batch, INGEST, number)
+
+
+def stream_daily_run(
+    spark: SparkSession, data_dir: str, store: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Land a run's lines, and follow the landing folder into staging and the versioned table.
+
+    The run is extracted only once, so starting this again takes up just what has landed since.
+    """
+    warehouse = Warehouse(spark, store)
+    publishing.stored_versions(warehouse, data_dir)
+    import_staged(warehouse.staging(), data_dir)
+    spec = RunSpec(run_date, INITIAL, label="streamed")
+    DailyRun(warehouse, spec, LandedFeed(spark, data_dir)).run(last_task="extract")
+    drain(warehouse, DAILY, stream_input(spark, warehouse.root, "landed_lines"), stage_and_merge)
+    return with_staged_counts(warehouse)
+
+
+def stage_and_merge(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+    """Each table records the batch with its change, so a repeat does only what is missing."""
+    records, table = _stage(warehouse, batch, DAILY, number), warehouse.versions()
+    if table.revision.holds(DAILY, number):
+        return
+    snapshots = merge.daily_snapshots(records.selectExpr("line_id AS row_id", *RECORD.names))
+    changes = merge.changes_of_backlog(snapshots, table.read(), publishing.known_last_id(table))
+    draft = publishing.draft_merge(warehouse, table, changes, f"late_snapshots/{DAILY}_{number}")
+    table.publish(draft.holding(DAILY, number))
 
 
 def stream_scd_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep the versioned table up to date from staged rows that arrive in any order."""
     warehouse = Warehouse(spark, store)
-    stored_versions(warehouse, data_dir)
+    publishing.stored_versions(warehouse, data_dir)
     drain(warehouse, MERGE, stream_input(spark, data_dir, "staged_games"), merge_batch)
     return merge.without_version_id(warehouse.versions().read())
 
@@ -48,15 +78,37 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
 
     A row may belong before rows that are merged already, or replace one. Replaying makes the
     result independent of the order of arrival, and of how often a batch is handled. From its
-    first batch on, the stream must be the table's only writer.
+    first batch on, the stream must be the table's only writer. Both the snapshots and the table
+    are clustered by game, and the batch's games are read from each once.
     """
-    seen = warehouse.table(f"state/{MERGE}", NUMBERED_RECORD)
-    seen.append_once(merge.daily_snapshots(batch), MERGE, number)
-    table, games = warehouse.versions(), KeySet(batch, "appid")
-    snapshots = merge.daily_snapshots(games.matching(seen.read()))
-    start = games.matching(table.bookmarked(MERGE).read())
-    changes = merge.changes_of_backlog(snapshots, start, table.read())
+    seen = warehouse.table(f"state/{MERGE}", NUMBERED_RECORD, cluster_by="appid")
+    arriving = materialize(merge.daily_snapshots(batch))
+    seen.append_once(arriving, MERGE, number)
+    table, games = warehouse.versions(), KeySet(arriving, "appid")
+    snapshots = materialize(merge.daily_snapshots(games.matching(seen.read())))
+    start = materialize(games.matching(table.bookmarked(MERGE).read()))
+    last_id = publishing.known_last_id(table) or merge.greatest_id(table.read())
+    changes = merge.changes_of_backlog(snapshots, start, last_id)
     # What was closed before the stream began cannot change, so its files are left alone.
-    replayed = materialize(merge.apply_changes(start.where("is_active"), changes))
+    replayed = merge.apply_changes(start.where("is_active"), changes)
     outdated = games.matching(table.read()).join(start.where("not is_active"), "version_id", "anti")
-    replace_rows(table, KeySet(outdated, "version_id"), replayed)
+    publishing.replace_rows(table, KeySet(outdated, "version_id"), replayed, changes.last_id)
+
+
+def _stage(warehouse: Warehouse, batch: DataFrame, writer: str, number: int) -> DataFrame:
+    """Append a batch's cleaned lines to staging, under fresh row ids, and return their records."""
+    parsed = settle(lines.parse_records(use_all_cores(lines.cleaned_files(batch))))
+    rejects, records = lines.rejected(parsed), lines.accepted(parsed)
+    warehouse.table(f"rejected/lines/{writer}", rejects.schema).append_once(rejects, writer, number)
+    staging = _traced_staging(warehouse)
+    staging.append_once(as_staging_rows(records, staging), writer, number)
+    return records
+
+
+def _traced_staging(warehouse: Warehouse) -> Table:
+    """Staging with a `line_id` behind its `row_id`. Rows from before it was added have none."""
+    staging = warehouse.staging()
+    if "line_id" in staging.schema.names:
+        return staging
+    row_id, *columns = staging.schema
+    return staging.with_schema(StructType([row_id, StructField("line_id", BIGINT), *columns]))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playshelf.operators import recommend
 from playshelf.operators.names import match_names
-from playshelf.plans.features.model import games, saved_model
+from playshelf.plans.features.model import current_model, games_of
 from playshelf.plans.recommender.requests import ANSWER_NAMES
+from playshelf.plans.versions.publishing import live_versions
 from playshelf.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
 from playshelf.sources.inputs import stream_input
 from playshelf.sources.scratch import materialize
@@ -28,8 +29,8 @@ def stream_recommendations(
 ) -> DataFrame:
     """Answer each arriving request once, from a model that is fitted before the first of them."""
     warehouse = Warehouse(spark, store)
-    vectors = saved_model(warehouse, data_dir).vectors
-    names = materialize(games(spark, data_dir, "name"))
+    vectors = current_model(warehouse, data_dir).vectors
+    names = materialize(games_of(live_versions(warehouse, data_dir), "name"))
 
     def answer_batch(target: Warehouse, requests: DataFrame, number: int) -> None:
         answers = recommend.answer_requests(match_names(requests, names), vectors)

@@ -16,13 +16,13 @@ from playshelf.streaming.batches import drain
 CLEAN = "clean_responses"
 HEALTH = "api_health"
 
-# The newest records are kept in this many hash buckets, and an upsert rewrites those it touches.
-RECORD_BUCKETS = 16
+# Batches append their newest records, and are folded into one row per game after this many.
+BATCHES_PER_FOLD = 64
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 NEWEST_RECORD = schema_of(
-    response_id=BIGINT, appid=BIGINT, **ATTRIBUTES, load_date=DATE, fetched_at=TIMESTAMP, bucket=INT
+    response_id=BIGINT, appid=BIGINT, **ATTRIBUTES, load_date=DATE, fetched_at=TIMESTAMP
 )
 OUTCOME = schema_of(
     response_id=BIGINT, hour_start=TIMESTAMP, http_status=INT, is_valid=BOOLEAN, day=DATE
@@ -45,23 +45,24 @@ def stream_clean_responses(
     """Flatten responses as they arrive, and keep each game's newest good record."""
     warehouse = Warehouse(spark, store)
     drain(warehouse, CLEAN, stream_input(spark, data_dir, "detail_responses"), upsert_records)
-    return _newest_records(warehouse).read().drop("bucket")
+    return newest_records(warehouse)
+
+
+def newest_records(warehouse: Warehouse) -> DataFrame:
+    """The table that `stream_clean_responses` keeps, with the batches since its last fold."""
+    return _newest(_record_log(warehouse).read())
 
 
 def upsert_records(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-    """Keeping the newest of the stored and the arriving record is safe to repeat."""
+    """Write only the batch's own winners, so that its cost does not follow the table's size."""
     checked = materialize(payloads.without_clean_bodies(payloads.flatten(use_all_cores(batch))))
     rejects = payloads.distinct_responses(payloads.rejected_payloads(checked))
     warehouse.table(f"rejected/{CLEAN}", rejects.schema).append_once(rejects, CLEAN, number)
 
-    bucket = F.pmod(F.hash("appid"), RECORD_BUCKETS)
-    arriving = checked.where("is_clean").withColumn("bucket", bucket).select(NEWEST_RECORD.names)
-    table = _newest_records(warehouse)
-    draft = table.draft_rewrite(
-        touched=lambda stored: stored.join(arriving.select("appid").distinct(), "appid", "semi"),
-        change=lambda stored: latest(stored.unionByName(arriving), ["appid"], ARRIVAL_ORDER),
-    )
-    table.publish(draft)
+    log = _record_log(warehouse)
+    log.append_once(_newest(checked.where("is_clean").select(NEWEST_RECORD.names)), CLEAN, number)
+    if len(log.revision.folders) > BATCHES_PER_FOLD:
+        log.overwrite(materialize(_newest(log.read())))
 
 
 def stream_api_health(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -106,9 +107,12 @@ def update_health(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
     _hourly_health(warehouse).replace_partitions(hours)
 
 
-def _newest_records(warehouse: Warehouse) -> Table:
-    layout = {"partition_by": "bucket", "cluster_by": "appid"}
-    return warehouse.table("newest_records", NEWEST_RECORD, **layout)
+def _newest(records: DataFrame) -> DataFrame:
+    return latest(records, ["appid"], ARRIVAL_ORDER).select(NEWEST_RECORD.names)
+
+
+def _record_log(warehouse: Warehouse) -> Table:
+    return warehouse.table("newest_records", NEWEST_RECORD, cluster_by="appid")
 
 
 def _hourly_health(warehouse: Warehouse) -> Table:

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from playshelf import settings
+from playshelf.operators.tfidf import VOCABULARY_SIZE
 from playshelf.plans.features.jobs import tfidf_weights
 from playshelf.plans.recommender import jobs
 from playshelf.plans.similarity import jobs as similarity
 from playshelf.sources.warehouse import Warehouse
 from tests.rows import games, october, requests_for, staged, write_file, write_tables
-from tests.support import assert_same_rows, configured, tuples
+from tests.support import assert_same_rows, configured, sql_result, tuples
 from tests.vectors import unit_rows, weight_matrix
 
 
@@ -24,7 +25,8 @@ def test_the_legacy_recommender_can_return_the_requested_game_itself(spark, tmp_
 def test_one_name_is_answered_for_display_with_the_default_stop_words(spark, tmp_path, store):
     write_file(tmp_path, "game_versions", games(["the owl"], ["the elk"], ["owl"]))
     answers = jobs.games_like(spark, str(tmp_path), "GAME 1", store=store)
-    assert answers.select("name", "score").collect() == [("Game 3", "1.000"), ("Game 2", "0.000")]
+    shown = answers.select("name", "score_text").collect()
+    assert shown == [("Game 3", "1.000"), ("Game 2", "0.000")]
     unknown = jobs.games_like(spark, str(tmp_path), "Game 9", store=store)
     assert tuples(unknown, "status", "name") == [("not_found", None)]
 
@@ -48,11 +50,23 @@ def test_lists_of_an_older_model_are_not_refreshed_but_rebuilt(spark, tmp_path,
     assert tuples(lists, "similarity_score") == [(1.0,)] * 6
 
 
-def test_approximate_lists_of_a_small_catalog_are_the_exact_ones(spark, awkward_dir):
-    _, weighted_ids, _ = weight_matrix(awkward_dir)
-    exact = similarity.similar_games_all(spark, awkward_dir)
-    expected = exact.where(exact.appid.isin(weighted_ids)).toArrow()
-    assert_same_rows(similarity.similar_games_approx(spark, awkward_dir).toArrow(), expected)
+def test_approximate_lists_reach_their_recall_whatever_may_be_broadcast(spark, sample_dir):
+    _, weighted_ids, _ = weight_matrix(sample_dir)
+    exact = sql_result("similar_games_all", sample_dir).to_pylist()
+    fifth_best = {row["appid"]: row["similarity_score"] for row in exact if row["rank"] == 5}
+    lists = similarity.similar_games_approx(spark, sample_dir).toArrow()
+    hits = [row["similarity_score"] >= fifth_best[row["appid"]] - 1e-6 for row in lists.to_pylist()]
+    assert sum(hits) >= 0.9 * 5 * len(weighted_ids)
+    with configured(spark, {settings.BROADCAST_ENTRIES: 0}):
+        assert_same_rows(similarity.similar_games_approx(spark, sample_dir).toArrow(), lists)
+
+
+def test_words_beyond_the_vocabulary_count_for_word_vectors(spark, tmp_path):
+    (tmp_path / "vectors.txt").write_text("zebra 1 0\nzebu 1 0\nword0 0 1\n")
+    catalog = games(["zebra"], [f"word{n}" for n in range(VOCABULARY_SIZE)], ["zebu"])
+    data_dir = write_tables(tmp_path, game_versions=catalog, rec_requests=requests_for(1))
+    answers = jobs.recommend_by_word_vectors(spark, data_dir, str(tmp_path / "vectors.txt"))
+    assert tuples(answers, "rank", "appid", "similarity_score") == [(1, 3, 1.0), (2, 2, 0.0)]
 
 
 def test_word_vectors_bring_together_games_that_share_no_term(spark, tmp_path):
@@ -61,21 +75,21 @@ def test_word_vectors_bring_together_games_that_share_no_term(spark, tmp_path):
     catalog = games(["owl"], ["elk"], ["hawk"], ["cod"], ["unheard"])
     data_dir = write_tables(tmp_path, game_versions=catalog, rec_requests=requests_for(1))
     answers = jobs.recommend_by_word_vectors(spark, data_dir, str(vectors_file))
-    expected = [(1, 3, pytest.approx(0.8)), (2, 2, 0.0), (3, 5, 0.0)]
+    expected = [(1, 3, pytest.approx(0.8)), (2, 2, 0.0), (3, 5, 0.0), (4, 4, -1.0)]
     assert tuples(answers, "rank", "appid", "similarity_score") == expected
 
 
-def test_many_embedding_queries_are_answered_with_high_recall(spark, tmp_path):
+def test_many_embedding_queries_are_answered_exactly(spark, tmp_path):
     random, n_games = np.random.default_rng(0), 1500
     embedding = random.standard_normal((n_games, 8))
     lines = [" ".join([f"word{n}", *map(str, row)]) for n, row in enumerate(embedding)]
     (tmp_path / "vectors.txt").write_text("\n".join(lines))
     catalog, asked = games(*[[f"word{n}"] for n in range(n_games)]), range(1, n_games + 1)
     data_dir = write_tables(tmp_path, game_versions=catalog, rec_requests=requests_for(*asked))
-    with configured(spark, {settings.BROADCAST_ENTRIES: 10_000, settings.RUN_ROWS: 128}):
+    with configured(spark, {settings.BROADCAST_ENTRIES: 10_000, settings.TILE_ROWS: 500}):
         answers = jobs.recommend_by_word_vectors(spark, data_dir, str(tmp_path / "vectors.txt"))
     cosines = unit_rows(embedding) @ unit_rows(embedding).T
     fifth_best = np.sort(cosines, axis=1)[:, -6]
     found = tuples(answers, "request_id", "appid", "similarity_score")
     assert all(score == pytest.approx(cosines[a - 1, b - 1]) for a, b, score in found)
-    assert sum(score >= fifth_best[a - 1] - 1e-6 for a, _, score in found) >= 0.9 * 5 * n_games
+    assert sum(score >= fifth_best[a - 1] - 1e-6 for a, _, score in found) == 5 * n_games
