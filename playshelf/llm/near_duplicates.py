@@ -12,7 +12,7 @@ tiles of bounded size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -20,17 +20,19 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playshelf.functions.vector_kernels import smallest_connected
 from playshelf.llm.arrays import (
     Ragged,
     binary_to_matrix,
-    bytes_of,
     changes,
     matrix_to_binary,
     mix,
     offsets_of,
+    owners,
     ranges,
     slices,
     text_slices,
@@ -43,7 +45,9 @@ from playshelf.operators.relational import lookup_join, narrowed_to
 # A signature keeps one byte of each minimum, so unrelated minima agree this often.
 CHANCE_AGREEMENT = 1 / 256
 PAIRS_AT_ONCE = 2**16
-SURVIVORS = "a bigint, a_shingles bigint, b bigint, b_shingles bigint"
+SHINGLES_AT_ONCE = 2**18
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class MinHash:
     miss_probability: float = 1e-6
     band_rows: int = 5
     batch_hashes: int = 32
-    tile_rows: int = 1024
+    tile_rows: int = 512
     cell_shingles: int = 250_000
 
     @property
@@ -106,9 +110,8 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     )
     members = _bucket_members(sets, method)
-    links = _confirmed(_survivors_with_pivots(members, sets, method), corpus, method)
-    roots = settle(components(links))
-    more_links = _confirmed(_survivors_of_the_rest(members, roots, sets, method), corpus, method)
+    links = _links_with_pivots(_survivors_with_pivots(members, sets, method), corpus, method)
+    more_links = _links_of_the_rest(members, settle(components(links)), sets, corpus, method)
     roots = settle(components(links.union(more_links)))
 
     smallest = roots.groupBy("root").agg(F.least(F.min("id"), "root").alias("smallest"))
@@ -126,12 +129,12 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 
 def _bucket_members(sets: DataFrame, method: MinHash) -> DataFrame:
-    """`bucket`, `band`, `id` and the bucket's smallest id, `pivot`, where sets share a band."""
+    """`bucket`, `id` and the bucket's smallest id, `pivot`, where sets share a band."""
     buckets = [
         F.xxhash64(F.lit(n), F.substring("signature", n * method.band_rows + 1, method.band_rows))
         for n in range(method.n_bands)
     ]
-    banded = sets.select("id", F.posexplode(F.array(buckets)).alias("band", "bucket"))
+    banded = sets.select("id", F.explode(F.array(buckets)).alias("bucket"))
     extremes = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     shared = settle(extremes.where("pivot < last").drop("last"))
     likely = narrowed_to(banded, shared, "bucket")
@@ -146,71 +149,90 @@ def _survivors_with_pivots(members: DataFrame, sets: DataFrame, method: MinHash)
     pairs = settle(members.where("id <> pivot").select("pivot", "id").toDF("a", "b").distinct())
     with_pivots = lookup_join(pairs, sketched_as("a"), ["a"], "inner", spread_by="b")
     sketched = with_pivots.join(sketched_as("b"), "b")
-    return settle(map_batches(sketched, partial(_prune_pairs, method=method), SURVIVORS))
+    schema = "a bigint, a_shingles bigint, b bigint, b_shingles bigint"
+    return map_batches(sketched, partial(_prune_pairs, method=method), schema)
+
+
+def _links_with_pivots(survivors: DataFrame, corpus: DataFrame, method: MinHash) -> DataFrame:
+    """Confirm the pairs of a member `b` and a pivot `a`, of which each member has few.
+
+    Members with the same smallest pivot lie close together. They share one cell, or a grid of
+    cells, so a text is shuffled once per cell rather than once per pair.
+    """
+    anchor = F.min("a").over(Window.partitionBy("b"))
+    pairs = settle(survivors.withColumn("anchor", anchor))
+    ends = pairs.selectExpr("anchor", "stack(2, 'a', a, a_shingles, 'b', b, b_shingles)")
+    grids = (
+        ends.toDF("anchor", "end", "id", "n_shingles")
+        .distinct()
+        .groupBy("anchor")
+        .agg(*(_blocks_of(end, method.cell_shingles) for end in "ab"))
+    )
+    cell = F.xxhash64("anchor", _lot("a", F.col("a_blocks")), _lot("b", F.col("b_blocks")))
+    visits = (
+        lookup_join(pairs, grids, ["anchor"], "inner", spread_by="b")
+        .select(cell.alias("tile"), F.expr("stack(2, b, a, a, NULL) AS (id, partner)"))
+        .groupBy("tile", "id")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    return _confirmed(visits, corpus, partial(_confirm_partners, method=method))
 
 
-def _survivors_of_the_rest(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, method: MinHash
+def _links_of_the_rest(
+    members: DataFrame, roots: DataFrame, sets: DataFrame, corpus: DataFrame, method: MinHash
 ) -> DataFrame:
-    """The pairs that share a bucket, are not connected yet, and withstand pruning."""
-    rooted = settle(_with_root(members, roots))
-    n_main = F.max("count")
-    mixed = settle(
-        rooted.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
+    """The links between members of a bucket that are not connected yet.
+
+    Such pairs can be as many as the square of a group, so they never leave their task. Tiles of
+    signatures report only which sets survive together, and tiles of their texts confirm them.
+    """
+    buckets = settle(_with_root(members, roots).selectExpr("bucket AS group", "id", "root"))
+    tiles = _tiled(buckets, F.lit(1 / method.tile_rows)).join(sets.drop("set_key"), "id")
+    schema = "group bigint, id bigint, root bigint, n_shingles bigint"
+    suspects = map_groups(tiles, "tile", partial(_surviving_groups, method=method), schema)
+    share = F.greatest(F.col("n_shingles") / method.cell_shingles, F.lit(1 / method.tile_rows))
+    tiles = _tiled(settle(suspects.distinct()), share).join(sets.drop("set_key"), "id")
+    return _confirmed(tiles, corpus, partial(_confirm_tiles, method=method))
+
+
+def _tiled(members: DataFrame, share_of_block: Column) -> DataFrame:
+    """Tiles in which all members of a `group` meet, except those that share its main `root`.
+
+    In a tile, `side` -1 meets side 1, and side 0 itself.
+    """
+    blocks = (
+        members.groupBy("group", "root")
+        .agg(F.sum(share_of_block).alias("size"))
+        .groupBy("group")
         .agg(
-            F.max_by("root", "count").alias("main_root"),
-            F.ceil(n_main / method.tile_rows).alias("main_blocks"),
-            F.ceil((F.sum("count") - n_main) / method.tile_rows).alias("other_blocks"),
+            F.max_by("root", "size").alias("main_root"),
+            F.ceil(F.max("size")).alias("main_blocks"),
+            F.ceil(F.sum("size") - F.max("size")).alias("other_blocks"),
         )
         .where("other_blocks > 0")
     )
-    # A bucket's blocks of outsiders come first. They meet all blocks; the main ones meet only them.
+    # The blocks of the other roots come first. They meet all blocks; the main ones meet only them.
     is_main = F.col("root") == F.col("main_root")
     main, other = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, other + _lot("id", main)).otherwise(_lot("id", other))
     last_partner = F.when(is_main, other).otherwise(other + main) - 1
-    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    tiled = (
-        lookup_join(rooted, mixed, ["bucket"], "inner", spread_by="id")
-        .join(sets, "id")
+    tile = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
+    side = F.signum(F.col("block") - F.col("partner"))
+    return (
+        lookup_join(members, settle(blocks), ["group"], "inner", spread_by="id")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-        .withColumns({"tile": tile, "side": F.signum(F.col("block") - F.col("partner"))})
-        .select("tile", "side", "band", "id", "root", "n_shingles", "signature")
+        .select(tile.alias("tile"), side.alias("side"), "id", "root")
     )
-    return settle(map_groups(tiled, "tile", partial(_prune_tiles, method=method), SURVIVORS))
 
 
-def _confirmed(survivors: DataFrame, corpus: DataFrame, method: MinHash) -> DataFrame:
-    """Links (`a`, `b`) that connect all the survivors whose full sets are similar enough.
-
-    Pairs whose `b` has the same smallest partner lie close together. They are confirmed in one
-    cell, or a grid of cells, so a text is shuffled once per cell rather than once per pair.
-    """
-    if survivors.isEmpty():
-        return survivors.select("a", "b")
-    anchors = survivors.groupBy("b").agg(F.min("a").alias("anchor"))
-    pairs = settle(lookup_join(survivors, anchors, ["b"], "inner", spread_by="a"))
-    ends = pairs.selectExpr("anchor", "stack(2, 'a', a, a_shingles, 'b', b, b_shingles)")
-    grids = (
-        ends.toDF("anchor", "end", "id", "n_shingles")
-        .distinct()
-        .groupBy("anchor")
-        .agg(*(_blocks_of(end, method.cell_shingles) for end in "ab"))
-    )
-    cell = F.xxhash64("anchor", _lot("a", F.col("a_blocks")), _lot("b", F.col("b_blocks")))
-    visits = settle(
-        lookup_join(pairs, grids, ["anchor"], "inner", spread_by="b")
-        .select(cell.alias("cell"), F.expr("stack(2, b, a, a, NULL) AS (doc_id, partner)"))
-        .groupBy("cell", "doc_id")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
-    texts = narrowed_to(corpus, visits, "doc_id")
-    filled = lookup_join(visits, texts, ["doc_id"], "inner", spread_by="cell")
-    confirm = partial(_confirm_cells, method=method)
-    return settle(map_groups(filled, "cell", confirm, "a bigint, b bigint"))
+def _confirmed(tiles: DataFrame, corpus: DataFrame, confirm: Callable) -> DataFrame:
+    tiles = settle(tiles)
+    if tiles.isEmpty():
+        return tiles.selectExpr("id AS a", "id AS b")
+    texts = narrowed_to(corpus.withColumnRenamed("doc_id", "id"), tiles, "id")
+    filled = lookup_join(tiles, texts, ["id"], "inner", spread_by="tile")
+    return settle(map_groups(filled, "tile", confirm, "a bigint, b bigint"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -249,7 +271,7 @@ class _Pruner:
         self._steps = list(zip(map(np.ascontiguousarray, batches), method.least_matches()))
         self._sizes, self._threshold = sizes, method.threshold
 
-    def survivors(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def survivors(self, a: np.ndarray, b: np.ndarray) -> Pairs:
         ends = self._sizes[a], self._sizes[b]
         alive = np.minimum(*ends) >= np.floor(self._threshold * np.maximum(*ends))
         matches = np.zeros(len(a), np.int64)
@@ -269,49 +291,64 @@ def _prune_pairs(batches: Iterator[pa.RecordBatch], method: MinHash) -> Iterator
         yield ids[a], sizes[a], ids[b], sizes[b]
 
 
-def _prune_tiles(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
-    """In a tile, side -1 meets side 1, and side 0 itself. A pair counts in its first band only."""
-    tiles = tiles.sort_by([(name, "ascending") for name in ("tile", "side", "id")])
-    tile, side, band, ids, roots, sizes = map(np.asarray, tiles.drop_columns("signature").columns)
-    signatures = binary_to_matrix(tiles["signature"])
-    banded = signatures[:, : method.n_bands * method.band_rows]
-    banded = banded.reshape(len(ids), method.n_bands, method.band_rows)
-    pruner = _Pruner(signatures, sizes, method)
-
-    rows, sides = np.arange(len(ids)), np.cumsum(changes(tile, side))
-    first_partner = np.where(side == 0, rows + 1, np.searchsorted(sides, sides, "right"))
-    n_partners = np.searchsorted(tile, tile, "right") - first_partner
+def _tile_survivors(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Pairs]:
+    """The pairs of rows that meet in a tile, differ in their roots, and withstand pruning."""
+    roots, sizes = np.asarray(tiles["root"]), np.asarray(tiles["n_shingles"])
+    pruner = _Pruner(binary_to_matrix(tiles["signature"]), sizes, method)
+    rows = np.lexsort((tiles["side"], tiles["tile"]))
+    tile, side = np.asarray(tiles["tile"])[rows], np.asarray(tiles["side"])[rows]
+    sides = np.cumsum(changes(tile, side))
+    first = np.where(side == 0, np.arange(len(rows)) + 1, np.searchsorted(sides, sides, "right"))
+    n_partners = np.searchsorted(tile, tile, "right") - first
     for part in slices(offsets_of(n_partners), PAIRS_AT_ONCE):
-        a = np.repeat(rows[part], n_partners[part])
-        b = ranges(first_partner[part], n_partners[part])
+        a, b = np.repeat(rows[part], n_partners[part]), rows[ranges(first[part], n_partners[part])]
         apart = roots[a] != roots[b]
-        a, b = pruner.survivors(a[apart], b[apart])
-        is_first = (banded[a] == banded[b]).all(axis=2).argmax(axis=1) == band[a]
-        a, b = np.where(ids[a] < ids[b], [a, b], [b, a])[:, is_first]
-        yield ids[a], sizes[a], ids[b], sizes[b]
-
-
-def _confirm_cells(visits: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
-    """A spanning forest of the true links: pairs that are connected already are not compared."""
-    ids, sets = visits["doc_id"].to_pylist(), {}
-    for part in slices(bytes_of(visits["text"]).offsets):
-        shingles = as_sets(hash_shingles(visits["text"][part], method.shingle_words))
-        sets |= {doc_id: shingles.row(n) for n, doc_id in enumerate(ids[part])}
-    threshold, parents, links = Fraction(str(method.threshold)), dict(zip(ids, ids)), []
-
-    def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for b, partners in zip(ids, visits["partners"].to_pylist()):
-        for a in partners:
-            if root(a) == root(b):
-                continue
-            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            union = len(sets[a]) + len(sets[b]) - shared
-            if shared * threshold.denominator >= union * threshold.numerator:
-                parents[root(b)] = root(a)
-                links.append((a, b))
-    yield np.array(links, np.int64).reshape(-1, 2).T
+        yield pruner.survivors(a[apart], b[apart])
+
+
+def _surviving_groups(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
+    """The rows that are in a surviving pair, under the smallest id that such pairs reach."""
+    groups, survives = np.array(tiles["id"]), np.zeros(tiles.num_rows, bool)
+    for a, b in _tile_survivors(tiles, method):
+        survives[a] = survives[b] = True
+        _unite(groups, a, b)
+    yield groups[survives], *tiles.select(["id", "root", "n_shingles"]).filter(survives).columns
+
+
+def _confirm_tiles(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
+    return _links(tiles["text"], np.array(tiles["root"]), _tile_survivors(tiles, method), method)
+
+
+def _confirm_partners(visits: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
+    partners = visits["partners"]
+    rows = pc.index_in(partners.flatten(), visits["id"]), partners.value_parent_indices()
+    pairs = tuple(np.asarray(end, np.int64) for end in rows)
+    return _links(visits["text"], np.array(visits["id"]), [pairs], method)
+
+
+def _links(
+    texts: pa.Array, labels: np.ndarray, pairs: Iterable[Pairs], method: MinHash
+) -> Iterator[Columns]:
+    """A spanning forest, between `labels`, of the pairs of rows whose full sets are similar."""
+    sets = as_sets(hash_shingles(texts, method.shingle_words))
+    sizes, threshold = sets.lengths, Fraction(method.threshold).limit_denominator()
+    ranks = np.unique(sets.values, return_inverse=True)[1]
+    held = owners(sizes) << 32 | ranks
+    for all_a, all_b in pairs:
+        for part in slices(offsets_of(sizes[all_a]), SHINGLES_AT_ONCE):
+            apart = labels[all_a[part]] != labels[all_b[part]]
+            a, b = all_a[part][apart], all_b[part][apart]
+            sought = np.repeat(b, sizes[a]) << 32 | ranks[ranges(sets.offsets[a], sizes[a])]
+            is_found = held.take(np.searchsorted(held, sought), mode="clip") == sought
+            shared = Ragged(is_found.astype(np.int64), offsets_of(sizes[a])).sums()
+            union = sizes[a] + sizes[b] - shared
+            is_similar = shared * threshold.denominator >= union * threshold.numerator
+            yield _unite(labels, a[is_similar], b[is_similar])
+
+
+def _unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> Pairs:
+    """Give the rows that these pairs connect their smallest label, and return the renamings."""
+    old, new = smallest_connected(labels[a], labels[b])
+    renamed = np.isin(labels, old)
+    labels[renamed] = new[np.searchsorted(old, labels[renamed])]
+    return old, new
