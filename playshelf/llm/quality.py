@@ -212,7 +212,8 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
         chosen = random.integers(len(grades), size=training.batch_documents)
         batch, grade = features.rows(chosen), grades[chosen]
         columns, index = np.unique(batch.columns.values, return_inverse=True)
-        batch = Features(Ragged(index, batch.columns.offsets), batch.values * scales[columns][index])
+        scaled = batch.values * scales[batch.columns.values]
+        batch = Features(Ragged(index, batch.columns.offsets), scaled)
         scores = batch.times(weights_at(columns, step))
         by_score, by_threshold = _loss_gradients(scores, grade, thresholds())
         gradient = np.bincount(index, np.repeat(by_score, batch.columns.lengths) * batch.values)

@@ -1,12 +1,9 @@
-"""Each operator, with its production parameters, on the whole tables of a data folder.
-
-The folder holds `documents` (doc_id, text, ...), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text) and `embeddings` (vec_id, embedding), each as `<name>.parquet`.
-"""
+"""Each operator, with its production parameters, on the whole tables of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playshelf.llm.chat import format_conversations
 from playshelf.llm.decontamination import find_contamination
 from playshelf.llm.language_model import score_documents
 from playshelf.llm.near_duplicates import near_duplicate_groups
@@ -14,10 +11,10 @@ from playshelf.llm.packing import cut_into_pieces, place_pieces
 from playshelf.llm.personal_data import KINDS, with_personal_data
 from playshelf.llm.quality import OrdinalModel, fit_ordinal_model, grade_documents
 from playshelf.llm.repeated_passages import remove_repeated_passages
+from playshelf.llm.tables import read_table
 from playshelf.llm.token_counts import with_token_counts
 from playshelf.llm.tokenizer_files import tokenizer_path
 from playshelf.llm.vector_search import build_index, search
-from playshelf.sources.inputs import input_path
 
 TOXIC, JUNK, CLEAN = GRADES = range(3)
 QUERY_EVERY, N_NEIGHBORS = 50, 5
@@ -25,10 +22,6 @@ PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(data_dir, name))
-
-
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     """A model of the grades toxic < junk < clean.
 
@@ -125,6 +118,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the assistant's words under the loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of about four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1

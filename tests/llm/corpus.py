@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LETTERS = "abcdefghijklmnopqrstuvwé"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = ("id", "key", "kept", "salt", "hot_key", "bitmap_word", "n_tokens", "count", "a.b")
 
@@ -14,7 +15,7 @@ CLASHING_NAMES = ("id", "key", "kept", "salt", "hot_key", "bitmap_word", "n_toke
 def words(seed: int, n: int) -> list[str]:
     """Words that other seeds are very unlikely to give."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnopqrstuvwé", k=draw.randint(3, 9))) for _ in range(n)]
+    return ["".join(draw.choices(LETTERS, k=draw.randint(3, 9))) for _ in range(n)]
 
 
 def prose(seed: int, n: int) -> str:
@@ -38,7 +39,7 @@ def with_odd_rows(texts: dict[int, str | None]) -> tuple[list[tuple], dict[int,
         -(2**40): None,
         2**40: "",
         2**40 + 1: " \t\n\x0b\x0c\r",
-        2**40 + 2: "zero\x00byte non breaking ÉÀ 😀",
+        2**40 + 2: "zero\x00byte non\u00a0breaking ÉÀ 😀",
         2**40 + 3: prose(2**40, 30_000),
         2**40 + 4: "x" * 100_000,
         2**40 + 5: "the greater text",

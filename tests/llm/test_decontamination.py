@@ -5,10 +5,9 @@ import random
 import re
 from collections import defaultdict
 
-import pyarrow.parquet as pq
-
 from playshelf.llm.decontamination import drop_contaminated, find_contamination
 from playshelf.llm.queries import contamination_report
+from playshelf.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns, with_odd_rows
 
 
@@ -37,7 +36,7 @@ def looked_up(texts: dict[int, str], items: list[tuple]) -> dict[int, tuple]:
 
 
 def test_the_sample(spark, sample_dir, sample_texts):
-    items = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
+    items = read_table(spark, sample_dir, "benchmark").select("item_id", "text").collect()
     expected = {}
     for doc_id, (n_words, n_hit, item_ids) in looked_up(sample_texts, items).items():
         digest = hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()

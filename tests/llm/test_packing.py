@@ -19,7 +19,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_r
 
 def library_ids(texts: dict[int, str], name: str) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    return {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.values())
+    return {doc_id: [*encoding.ids, 2] for doc_id, encoding in zip(texts, encodings)}
 
 
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=24))
@@ -67,11 +68,11 @@ def test_the_sample(spark, sample_dir, sample_texts):
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
 def test_sequences_give_back_odd_documents(spark, name):
-    special = "^ x^2 a<|endoftext|>b <|ENDOFTEXT|> é ́ΟΔΟΣ it 's\x1c x"
+    special = "^ x^2 a<|endoftext|>b <|ENDOFTEXT|> e\u0301 \u0301ΟΔΟΣ it 's\x1c\u2003x"
     ties = {n: "same text" for n in range(10, 90)}
     rows, texts = with_odd_rows({1: special, 2: "a " * 999, 3: prose(1, 300)} | ties)
-    placed = place_pieces(cut_into_pieces(documents(spark, rows), tokenizer_path(name), 2, 1000), 1000)
-    parts = defaultdict(dict)
+    pieces = cut_into_pieces(documents(spark, rows), tokenizer_path(name), 2, 1000)
+    placed, parts = place_pieces(pieces, 1000), defaultdict(dict)
     for sequence in assemble_sequences(placed, 1000, 7).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert ids[sequence.n_tokens :] == [7] * (1000 - sequence.n_tokens)

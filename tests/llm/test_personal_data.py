@@ -25,7 +25,7 @@ DISGUISES = [
     ("email", "jo [at] example [dot] org"),
     ("email", "jo dot lee AT mail DOT example dot org"),
     ("email", "jo(@)example.org"),
-    ("email", "jо＠exаmple.​org"),
+    ("email", "jо＠exаmple.\u200borg"),
     ("ip", "one nine two dot zero dot two dot 17"),
     ("ip", "192[.]0[.]2[.]١٧"),
     ("card", "four triple one 1111 １１１１‑double one, one-one"),
@@ -57,7 +57,7 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
 
 
 def test_disguised_spans_cover_exactly_their_source(spark):
-    before = "😀​ nine­ lives; "
+    before = "😀\u200b nine\u00ad lives; "
     docs = documents(spark, [(n, f"{before}{text}; end") for n, (_, text) in enumerate(DISGUISES)])
     assert by_id(with_personal_data(docs), "personal_data") == {
         n: ([(kind, len(before), len(before + text), True)],)
@@ -67,7 +67,7 @@ def test_disguised_spans_cover_exactly_their_source(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.org", "at six on the dot we left", "one, two, three", "999 dot 1 dot 1 dot 1"],
+    ["look at example.org", "at six on the dot we go", "one, two, three", "999 dot 1 dot 1 dot 1"],
 )
 def test_prose_is_left_alone(text):
     assert find_spans(text) == []

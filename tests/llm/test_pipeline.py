@@ -7,7 +7,7 @@ from corpus_pipeline import STAGES, run
 from playshelf.llm.decontamination import find_contamination
 from playshelf.llm.near_duplicates import near_duplicate_groups
 from playshelf.llm.personal_data import find_spans
-from playshelf.llm.queries import read_table
+from playshelf.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, prose, with_odd_rows
 
 NAMES = [name for name, _ in STAGES]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playshelf.llm.quality import Training, fit_ordinal_model, grade_documents, select_documents
-from playshelf.llm.queries import CLEAN, fit_on_labels, read_table
+from playshelf.llm.queries import CLEAN, fit_on_labels
+from playshelf.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, with_odd_rows, words
 
 

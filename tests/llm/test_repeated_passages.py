@@ -5,13 +5,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playshelf.llm.arrays import Ragged, offsets_of
-from playshelf.llm.queries import read_table, texts_without_repeats
+from playshelf.llm.queries import texts_without_repeats
 from playshelf.llm.repeated_passages import (
     CompactWindows,
     compact_windows,
     find_repeated_passages,
     remove_repeated_passages,
 )
+from playshelf.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, folded_words, prose, with_odd_rows, words
 from tests.support import tuples
 
@@ -86,15 +87,28 @@ def test_the_shortest_passage_edits_and_odd_rows(spark):
 def test_earlier_fragments_do_not_hide_a_repeat(spark):
     passage = words(1, 60)
     fragments = passage[:40], passage[20:], passage, passage
-    rows = [(n, " ".join([*words(10 + n, 60), *own, *words(20 + n, 60)])) for n, own in enumerate(fragments)]
-    found = find_repeated_passages(documents(spark, rows))
-    covered = {(row.doc_id, row.source_id, n) for row in found.collect() for n in range(row.start, row.end)}
+    texts = [[*words(10 + n, 60), *own, *words(20 + n, 60)] for n, own in enumerate(fragments)]
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    covered = {(row.doc_id, row.source_id, n) for row in found for n in range(row.start, row.end)}
     assert covered == {(3, 2, n) for n in range(60, 120)}
 
 
+def test_edited_passages_are_found_though_no_fifty_words_are_left_intact(spark):
+    texts = {}
+    for n in range(200):
+        edited = [word if place % 45 != 30 else "edit" for place, word in enumerate(words(n, 100))]
+        texts[n] = f"{prose(1000 + n, 80)} {prose(n, 100)} {prose(2000 + n, 80)}"
+        texts[200 + n] = " ".join([*words(3000 + n, 70), *edited, *words(4000 + n, 70)])
+    found = find_repeated_passages(documents(spark, texts.items())).collect()
+    assert_whole_and_true(found, texts)
+    assert not exactly_repeated_words(texts)
+    assert len({row.doc_id for row in found}) >= 0.99 * 200
+
+
 def test_a_passage_that_most_documents_share(spark, large_scale_plans):
     texts = {n: f"{prose(100 + n, n)} {prose(1, 70)} {prose(200 + n, 9)}" for n in range(1, 40)}
-    found = find_repeated_passages(documents(spark, texts.items()), CompactWindows(task_shingles=300))
+    method = CompactWindows(task_shingles=300)
+    found = find_repeated_passages(documents(spark, texts.items()), method)
     expected = [(n, n, n + 70, 1, 1, 1.0) for n in range(2, 40)]
     assert tuples(found, *found.columns) == expected
 

@@ -14,7 +14,7 @@ from playshelf.llm.token_counts import TextCounter, compile_tokenizer, with_toke
 from playshelf.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import by_id, documents, with_odd_rows
 
-FRAGMENTS = [*"''  \n\tstrvelLd1.é \x1c\x85中😀", "<|endoftext|>", "<|", "the", "ing", "'ll"]
+FRAGMENTS = [*"''  \n\tstrvelLd1.é\u00a0\x1c\x85中😀", "<|endoftext|>", "<|", "the", "ing", "'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def test_any_texts(counter, library_count, texts):
 
 def test_pieces_of_many_chunks(counter, library_count):
     draw = random.Random(0)
-    texts = [start + run * 20_001 for start in ("", "b") for run in ("a", "abc", "=", " ", "0", "é")]
+    texts = [start + run * 20_001 for start in ("", "b") for run in (*"a= 0é", "abc")]
     texts += ["".join(draw.choices(letters, k=30_000)) for letters in ("ab", "-=*", "etaoinshr")]
     texts += ["".join(chr(draw.choice(range(0xE000, 0x32000))) for _ in range(20_000))]
     assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
@@ -53,7 +53,8 @@ def test_odd_rows_and_no_rows(spark, library_count):
     counted = with_token_counts(documents(spark, rows), path).collect()
     assert len(counted) == len(rows)
     for row in counted:
-        assert (row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), library_count(row.text))
+        assert row.n_bytes == len((row.text or "").encode())
+        assert row.n_tokens == library_count(row.text)
     assert with_token_counts(documents(spark, []), path).isEmpty()
 
 
