@@ -13,7 +13,8 @@ from playshelf.llm.decontamination import drop_contaminated
 from playshelf.llm.near_duplicates import drop_near_duplicates
 from playshelf.llm.personal_data import redacted
 from playshelf.llm.quality import select_documents
-from playshelf.llm.queries import CLEAN, fit_on_labels, packing_layout, read_table
+from playshelf.llm.queries import CLEAN, fit_on_labels, packing_layout
+from playshelf.llm.tables import read_table
 from playshelf.sources.scratch import store_folder
 
 
