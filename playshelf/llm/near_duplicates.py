@@ -8,7 +8,7 @@ their full shingle sets, so no link is false.
 No bucket is capped or expanded into all its pairs. Equal sets enter the search once. Then each
 bucket's members meet only its smallest id, which connects a large group of near copies in linear
 work. Members that this leaves outside their bucket's largest component meet all the others, in
-tiles of bounded size.
+tiles of bounded size that report only a spanning forest.
 """
 
 import math
@@ -166,7 +166,9 @@ def _links_with_pivots(survivors: DataFrame, corpus: DataFrame, method: MinHash)
         ends.toDF("anchor", "end", "id", "n_shingles")
         .distinct()
         .groupBy("anchor")
-        .agg(*(_blocks_of(end, method.cell_shingles) for end in "ab"))
+        .pivot("end", ["a", "b"])
+        .agg(F.ceil(F.sum(_share_of_cell(method))))
+        .toDF("anchor", "a_blocks", "b_blocks")
     )
     cell = F.xxhash64("anchor", _lot("a", F.col("a_blocks")), _lot("b", F.col("b_blocks")))
     visits = (
@@ -186,12 +188,12 @@ def _links_of_the_rest(
     Such pairs can be as many as the square of a group, so they never leave their task. Tiles of
     signatures report only which sets survive together, and tiles of their texts confirm them.
     """
+    signatures = sets.drop("set_key")
     buckets = settle(_with_root(members, roots).selectExpr("bucket AS group", "id", "root"))
-    tiles = _tiled(buckets, F.lit(1 / method.tile_rows)).join(sets.drop("set_key"), "id")
+    tiles = _tiled(buckets, F.lit(1 / method.tile_rows)).join(signatures, "id")
     schema = "group bigint, id bigint, root bigint, n_shingles bigint"
     suspects = map_groups(tiles, "tile", partial(_surviving_groups, method=method), schema)
-    share = F.greatest(F.col("n_shingles") / method.cell_shingles, F.lit(1 / method.tile_rows))
-    tiles = _tiled(settle(suspects.distinct()), share).join(sets.drop("set_key"), "id")
+    tiles = _tiled(settle(suspects.distinct()), _share_of_cell(method)).join(signatures, "id")
     return _confirmed(tiles, corpus, partial(_confirm_tiles, method=method))
 
 
@@ -239,9 +241,8 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _blocks_of(end: str, shingles_per_block: int) -> Column:
-    shingles = F.sum(F.when(F.col("end") == end, F.col("n_shingles")))
-    return F.ceil(shingles / shingles_per_block).alias(f"{end}_blocks")
+def _share_of_cell(method: MinHash) -> Column:
+    return F.greatest(F.col("n_shingles") / method.cell_shingles, F.lit(1 / method.tile_rows))
 
 
 def _lot(name: str, n_lots: Column) -> Column:
@@ -307,12 +308,17 @@ def _tile_survivors(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Pairs]:
 
 
 def _surviving_groups(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
-    """The rows that are in a surviving pair, under the smallest id that such pairs reach."""
-    groups, survives = np.array(tiles["id"]), np.zeros(tiles.num_rows, bool)
+    """The rows that are in a surviving pair, under the smallest id that their tile's pairs reach.
+
+    So a retried task names the same groups, however its rows are ordered or batched.
+    """
+    tiles = tiles.sort_by("id")
+    firsts, survives = np.arange(tiles.num_rows), np.zeros(tiles.num_rows, bool)
     for a, b in _tile_survivors(tiles, method):
         survives[a] = survives[b] = True
-        _unite(groups, a, b)
-    yield groups[survives], *tiles.select(["id", "root", "n_shingles"]).filter(survives).columns
+        _unite(firsts, a, b)
+    members = tiles.select(["id", "root", "n_shingles"]).filter(survives)
+    yield tiles["id"].take(firsts[survives]), *members.columns
 
 
 def _confirm_tiles(tiles: pa.RecordBatch, method: MinHash) -> Iterator[Columns]:
