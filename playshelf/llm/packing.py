@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playshelf.functions.columns import bind, quoted
+from playshelf.functions.columns import bind
 from playshelf.llm.arrays import SLICE_BYTES, Ragged, bytes_of, slices
 from playshelf.llm.frames import corpus_of, settle
 from playshelf.llm.packing_plan import plan_sequences
@@ -26,6 +26,7 @@ from playshelf.llm.tokenizer_files import read_tokenizer
 from playshelf.operators.relational import number_rows
 
 ID_BYTES = 4
+PIECE_KEY = ["doc_id", "start"]
 # A task forgets the words that it has encoded once they and their ids take this much memory.
 WORD_CACHE_BYTES = 32 * 2**20
 # Bytes of text per call of the library, whose results then stay in the cache of a core.
@@ -75,15 +76,11 @@ def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFra
 
     Each piece is named by `doc_id` and `start`, which also break ties, and has a `length` from 1
     to `window`. Lengths are rounded up to `max_bins` steps, which bounds the plan and pads by half
-    a step per piece.
+    a step per piece. Only lengths are sorted; the other columns are shuffled once.
     """
-    n_bins = min(max_bins, window)
-    own_columns = pieces.drop("sequence_id", "offset").columns
-    binned = settle(
-        pieces.select(
-            F.ceil(F.col("length") * n_bins / window).alias("bin"),
-            F.struct(*map(quoted, own_columns)).alias("piece"),
-        )
+    n_bins, pieces = min(max_bins, window), settle(pieces.drop("sequence_id", "offset"))
+    binned = pieces.select(*PIECE_KEY, "length").withColumn(
+        "bin", F.ceil(F.col("length") * n_bins / window)
     )
     histogram = np.zeros(n_bins + 1, np.int64)
     for length, n_pieces in binned.groupBy("bin").count().collect():
@@ -93,15 +90,15 @@ def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFra
     schema = "slot_bin bigint, first bigint, last bigint, first_sequence bigint, in_each bigint"
     slots = pieces.sparkSession.createDataFrame(_slots(histogram), schema)
 
-    numbered = number_rows(binned.orderBy("bin", "piece.doc_id", "piece.start"), "number").rows
+    numbered = number_rows(binned.orderBy("bin", *PIECE_KEY), "number").rows
     fits = F.expr("bin = slot_bin AND number BETWEEN first AND last")
-    sequence = F.expr("first_sequence + (number - first) DIV in_each")
-    up_to = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
-    return (
+    up_to = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
+    places = (
         numbered.join(F.broadcast(slots), fits)
-        .withColumn("sequence_id", sequence)
-        .select("piece.*", "sequence_id", (up_to - F.col("piece.length")).alias("offset"))
+        .withColumn("sequence_id", F.expr("first_sequence + (number - first) DIV in_each"))
+        .select(*PIECE_KEY, "sequence_id", (up_to - F.col("length")).alias("offset"))
     )
+    return pieces.join(places, PIECE_KEY)
 
 
 def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:

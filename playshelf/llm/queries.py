@@ -36,13 +36,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     return fit_ordinal_model(docs, labels.select("doc_id", grade.alias("grade")), len(GRADES))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` lies in the packed sequences, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`docs` as pieces that fit a training sequence, each with a checksum of its ids."""
     path = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, path, END_ID, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return cut_into_pieces(docs, path, END_ID, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens, one row per piece."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece lies once all documents are packed into sequences of 4,096 tokens."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
