@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from playshelf.llm.decontamination import drop_contaminated
 from playshelf.llm.near_duplicates import drop_near_duplicates
+from playshelf.llm.packing import place_pieces
 from playshelf.llm.personal_data import redacted
 from playshelf.llm.quality import select_documents
-from playshelf.llm.queries import CLEAN, fit_on_labels, packing_layout
+from playshelf.llm.queries import CLEAN, SEQUENCE_TOKENS, fit_on_labels, token_pieces
 from playshelf.llm.tables import read_table
 from playshelf.sources.scratch import store_folder
 
@@ -41,8 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in training sequences, one row per piece."""
-    return packing_layout(docs)
+    """One row per piece, with its token ids and its place; `assemble_sequences` joins them."""
+    return place_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
