@@ -102,9 +102,7 @@ def _hits(corpus: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
 
     def extended(words: Column) -> Column:
         def extend(hit: Column) -> Column:
-            places = F.sequence(hit.start, hit.start + hit.length - 1)
-            own_words = F.transform(places, lambda place: F.get(words, place))
-            return F.struct(hit.start, F.array_join(own_words, " "))
+            return F.struct(hit.start, F.array_join(_window(words, hit.start, hit.length), " "))
 
         return F.transform("candidates", extend)
 
@@ -135,14 +133,14 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> tuple[DataFra
     so texts are winnowed at few spans, and only at those that some item needs.
     """
     length = F.least(F.size("words"), F.lit(window_words))
-    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    starts = F.sequence(F.lit(0), F.size("words") - length)
     halvings = F.lit([window_words >> n for n in range(window_words.bit_length())])
     items = settle(benchmark.select("item_id", _words(text_or_empty()).alias("words")))
     windows = items.where("size(words) > 0").select(
         "item_id",
         length.alias("length"),
         F.array_max(F.filter(halvings, lambda span: span <= length)).alias("span"),
-        F.explode(F.transform(starts, lambda start: F.slice("words", start, length))).alias("own"),
+        F.explode(F.transform(starts, lambda at: _window("words", at, length))).alias("own"),
     )
     spans = sorted(row.span for row in windows.select("span").distinct().collect())
     spans = spans or [window_words]
@@ -160,6 +158,10 @@ def _run(items: Column, start: Column, length: int) -> list[Column]:
     return [items[start + place] for place in range(length)]
 
 
+def _window(words: Column | str, start: Column, length: Column) -> Column:
+    return F.transform(F.sequence(start, start + length - 1), lambda place: F.get(words, place))
+
+
 def _unpacked(rows: DataFrame) -> DataFrame:
     selected = F.col("selected")
     position = selected.bitwiseAND(POSITION_MASK).cast("int")

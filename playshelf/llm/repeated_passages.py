@@ -38,6 +38,7 @@ from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join
 
 # Equal hashes are ordered by position times this odd number, which keeps their tree balanced.
 TIE_BREAKER = 0x9E3779B1
+MATCHES_AT_ONCE = 2**16
 STRETCHES = "array<struct<start: bigint, length: bigint, shift: bigint>>"
 PASSAGES = (
     "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint,"
@@ -252,7 +253,7 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], method: CompactWindows) -
 
     The windows of one function share no subsequence, so matches that overlap differ in function.
     """
-    for batch in batches:
+    for batch in _match_slices(batches):
         pair = np.asarray(batch["matches"].value_parent_indices())
         places, source_places = map(np.asarray, batch["matches"].flatten().flatten())
         order = np.lexsort((places, source_places, _unpacked(places)[1], pair))
@@ -278,6 +279,12 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], method: CompactWindows) -
         yield batch["doc_id"].take(rows), batch["source_id"].take(rows), n_shingles.sums(), lists
 
 
+def _match_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(np.asarray(batch["matches"].offsets), MATCHES_AT_ONCE):
+            yield batch[part]
+
+
 def _merged(
     pair: np.ndarray, starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray
 ) -> tuple[np.ndarray, ...]:

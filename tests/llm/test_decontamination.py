@@ -48,7 +48,7 @@ def test_the_sample(spark, sample_dir, sample_texts):
 
 def test_boundaries_short_items_and_odd_rows(spark):
     items = [(1, prose(1, 30)), (1, prose(1, 30)), (2, "Lone"), (3, "a b c"), (4, None), (5, "?!")]
-    items += [(None, "without an id"), (6, prose(2, 9))]
+    items += [(None, "without an id"), (6, prose(2, 9)), (7, prose(7, 40_000))]
     rows, texts = with_odd_rows(
         {
             1: prose(1, 10),
