@@ -1,40 +1,30 @@
 """Documents as token ids, packed into sequences of a fixed window with little padding.
 
-A document is cut only where it is longer than the window. The driver sees just the histogram of
-piece lengths, and plans how many sequences get each combination of lengths (`packing_plan`).
+A document is cut only where it is longer than the window. Just the histogram of piece lengths is
+collected, to plan how many sequences get each combination of lengths (`packing_plan`).
 Pieces then find their slots by their number in a distributed sort, so no length is one task's job.
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, as trainers read them.
 """
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from playshelf.functions.columns import bind
-from playshelf.llm.arrays import SLICE_BYTES, Ragged, bytes_of, slices
+from playshelf.llm.arrays import SLICE_BYTES, bytes_of, slices
 from playshelf.llm.frames import corpus_of, settle
 from playshelf.llm.packing_plan import plan_sequences
 from playshelf.llm.tokenizer_files import read_tokenizer
+from playshelf.llm.word_encoder import WordEncoder
 from playshelf.operators.relational import number_rows
 
 ID_BYTES = 4
 PIECE_KEY = ["doc_id", "start"]
-# A task forgets the words that it has encoded once they and their ids take this much memory.
-WORD_CACHE_BYTES = 32 * 2**20
-# Bytes of text per call of the library, whose results then stay in the cache of a core.
-ENCODED_AT_ONCE = 2**12
-# A rare word of one token, which parts the words of such a call.
-SEPARATOR = " ^ "
-# Shows whether a tokenizer encodes a text as its words, whatever white space parts them.
-SPACING_PROBE = " It's  a\tprobe,\n\n12 é\r\x0b\x0cok. "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
@@ -48,7 +38,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition)
+        encoder = WordEncoder(definition)
         for texts in batches:
             parts = slices(bytes_of(texts).offsets, 4 * SLICE_BYTES)
             yield pa.concat_arrays([encoder.encode(texts[part]) for part in parts])
@@ -128,51 +118,3 @@ def _slots(histogram: np.ndarray) -> pa.Table:
             used += n_pieces
     columns = np.array(slots, np.int64).reshape(-1, 5).T
     return pa.table(list(columns), ["slot_bin", "first", "last", "first_sequence", "in_each"])
-
-
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it drops white space anyway."""
-
-    def __init__(self, definition: str):
-        # A task has one core, so the library's own threads would only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = map(self._ids, [SPACING_PROBE, *SPACING_PROBE.split()])
-        self._by_word = np.array_equal(whole, np.concatenate(words))
-        self._separator = self._ids(SEPARATOR)
-        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._one_by_one(texts.to_pylist())
-        if self._known.nbytes > WORD_CACHE_BYTES:
-            self._known = self._known.schema.empty_table()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        rows = np.array(pc.index_in(words.dictionary, self._known["word"]).fill_null(-1))
-        if len(new := words.dictionary.filter(rows < 0)):
-            rows[rows < 0] = len(self._known) + np.arange(len(new))
-            parts = slices(bytes_of(new).offsets, ENCODED_AT_ONCE)
-            new_ids = pa.concat_arrays([self._together(new[part]) for part in parts])
-            learned = pa.table([new, new_ids], schema=self._known.schema)
-            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
-        ids = self._known["ids"].chunk(0).take(rows).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
-    def _together(self, words: pa.Array) -> pa.Array:
-        """Encode many words in one call, unless the separator's id turns up inside one of them."""
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids(SEPARATOR.join([*listed, ""]))
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(ends) != len(listed):
-            return self._one_by_one(listed)
-        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_binary()
-
-    def _one_by_one(self, texts: list[str]) -> pa.Array:
-        return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,8 +15,17 @@ from playshelf.llm.packing import assemble_sequences, cut_into_pieces, place_pie
 from playshelf.llm.packing_plan import filling_combinations, plan_sequences, solve_repeats
 from playshelf.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from playshelf.llm.tokenizer_files import tokenizer_path
+from playshelf.llm.word_encoder import WordEncoder
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
 
+FRAGMENTS = [*"aSs'..,!?^ \n1éΣ\u0301\xa0\x1c", "'ll", "<|endoftext|>", "<|", "the"]
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    library = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    return WordEncoder(library.to_str()), library
+
 
 def library_ids(texts: dict[int, str], name: str) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
@@ -49,6 +59,15 @@ def test_the_solution_is_optimal():
     assert gains.max() < 1 and np.abs(gains[repeats > 0]).max() < 1
 
 
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@settings(database=None, deadline=None, max_examples=300)
+def test_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
+    by_word, library = encoders
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = by_word.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_the_sample(spark, sample_dir, sample_texts):
     expected = library_ids(sample_texts, PACKING_TOKENIZER)
     filled, covered = Counter(), Counter()
