@@ -10,6 +10,7 @@ import pyarrow as pa
 SLICE_BYTES = 2**20
 # 2^64 divided by the golden ratio: an odd multiplier that spreads small numbers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+VARINT_LIMITS = 0x80 ** np.arange(1, 9)
 
 
 class Ragged(NamedTuple):
@@ -62,6 +63,30 @@ def binary_to_matrix(values: pa.Array | pa.ChunkedArray, dtype: type = np.uint8)
     return bytes_of(values).values.view(dtype).reshape(len(values), -1)
 
 
+def to_varints(counts: Ragged) -> pa.Array:
+    """Each list of counts as one binary value: seven bits to a byte, the eighth if more follow."""
+    n_bytes = 1 + np.searchsorted(VARINT_LIMITS, counts.values, "right")
+    offsets = offsets_of(n_bytes)
+    data = np.empty(offsets[-1], np.uint8)
+    at, rest = offsets[:-1], counts.values
+    while len(at):
+        goes_on = rest >= 0x80
+        data[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        at, rest = at[goes_on] + 1, rest[goes_on] >> 7
+    return Ragged(data, offsets[counts.offsets]).to_binary()
+
+
+def from_varints(packed: pa.Array) -> np.ndarray:
+    """The counts of all these binary values, end to end."""
+    data = bytes_of(packed).values
+    at = np.flatnonzero(data < 0x80)
+    counts, rows = data[at].astype(np.int64), np.arange(len(at))
+    while (is_longer := data[at - 1] >= 0x80).any():
+        at, rows = at[is_longer] - 1, rows[is_longer]
+        counts[rows] = counts[rows] << 7 | data[at] & 0x7F
+    return counts
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64)

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 
 from playshelf.functions.columns import constant_array, total
 from playshelf.llm.arrays import (
-    GOLDEN,
     Ragged,
     bytes_of,
     changes,
+    from_varints,
     mix,
     offsets_of,
     owners,
     ranges,
     text_slices,
+    to_varints,
 )
 from playshelf.llm.frames import (
     Columns,
@@ -50,7 +51,7 @@ BEGIN, END = mix(np.array([1, 2]))
 FIELD_BITS = 6
 N_BUCKETS = 2**FIELD_BITS
 MAX_ORDER = 5
-EM_ROUNDS = 200
+EM_ITERATIONS = 200
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -130,7 +131,7 @@ def mixture_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray)
     """
     weights = np.full(N_BUCKETS, 0.5)
     in_bucket = np.bincount(buckets, tokens, N_BUCKETS)
-    for _ in range(EM_ROUNDS):
+    for _ in range(EM_ITERATIONS):
         own = weights[buckets] * ratios
         credited = np.bincount(buckets, tokens * own / (own + 1 - weights[buckets]), N_BUCKETS)
         weights = (credited + 0.5) / (in_bucket + 1)
@@ -148,7 +149,7 @@ def _exchange_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
 
 
 def _learn_weights(cells: DataFrame, order: int, totals: Totals) -> np.ndarray:
-    """Learn order by order. The driver sees only tallies by bucket and rounded logarithm."""
+    """Learn order by order. Only tallies by bucket and rounded logarithm are collected."""
     weights, lower = [], F.lit(1 / (totals.vocabulary + 1))
     for n in range(order):
         bucket, level = (
@@ -174,23 +175,22 @@ class _Block:
         self.first_tokens = offsets_of(self.n_tokens)[:-1]
         self.is_training = np.repeat(~np.asarray(self.documents["held_out"]), self.n_tokens)
 
-    def grams(self, n: int) -> np.ndarray:
-        """The hash of the `n`-gram that ends at each token."""
+    def distinct_grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the block's `n`-grams, and which of them ends at each token."""
         starts = offsets_of(self.n_tokens + n - 1)
         padded = np.full(starts[-1], BEGIN)
         padded[ranges(starts[:-1] + n - 1, self._words.lengths)] = self._words.values
         padded[starts[1:] - 1] = END
-        return hash_runs(padded, n)[ranges(starts[:-1], self.n_tokens)]
+        grams = hash_runs(padded, n)[ranges(starts[:-1], self.n_tokens)]
+        return np.unique(grams, return_inverse=True)
 
-    def corpus_counts(self, n: int, answers: pa.RecordBatch) -> np.ndarray:
-        own = answers.filter(np.asarray(answers["n"]) == n).sort_by("shard")
-        return _unpack_counts(own["counts"])[np.unique(self.grams(n), return_inverse=True)[1]]
-
-    def own_counts(self, n: int) -> np.ndarray:
-        """How often each token's `n`-gram occurs in its own document."""
-        keys = self.grams(n) + owners(self.n_tokens).astype(np.uint64) * GOLDEN
-        _, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[index]
+    def own_counts(self, index: np.ndarray) -> np.ndarray:
+        """How often each token's n-gram occurs in its own document."""
+        by_gram = np.sort(index << 32 | np.arange(len(index)))
+        tokens, counts = by_gram & 0xFFFFFFFF, np.empty_like(index)
+        run = np.cumsum(changes(by_gram >> 32, owners(self.n_tokens)[tokens]))
+        counts[tokens] = np.bincount(run)[run]
+        return counts
 
     def contexts(self, counts: np.ndarray, n_documents: int) -> np.ndarray:
         """The counts of the next order's contexts: the n-grams that end one token earlier."""
@@ -217,7 +217,7 @@ def _count_in_blocks(batches: Iterator[pa.RecordBatch], n: int, n_shards: int) -
     for batch in batches:
         for number, packed in zip(batch["block"].to_pylist(), batch["documents"]):
             block = _Block(packed)
-            hashes, index = np.unique(block.grams(n), return_inverse=True)
+            hashes, index = block.distinct_grams(n)
             counts = np.bincount(index[block.is_training], minlength=len(hashes))
             shards = (hashes >> 32) * n_shards >> 32
             heads = np.flatnonzero(changes(shards))
@@ -226,41 +226,30 @@ def _count_in_blocks(batches: Iterator[pa.RecordBatch], n: int, n_shards: int) -
                 shards[heads],
                 np.full(len(heads), number),
                 Ragged(hashes, offsets).to_binary(),
-                _pack_counts(Ragged(counts, offsets)),
+                to_varints(Ragged(counts, offsets)),
             )
 
 
 def _add_up_shards(requests: pa.RecordBatch) -> Iterator[Columns]:
     hashes = bytes_of(requests["hashes"])
     _, index = np.unique(hashes.values.view(np.uint64), return_inverse=True)
-    counts = np.bincount(index, _unpack_counts(requests["counts"])).astype(np.int64)
-    answers = _pack_counts(Ragged(counts[index], hashes.offsets // 8))
+    counts = np.bincount(index, from_varints(requests["counts"])).astype(np.int64)
+    answers = to_varints(Ragged(counts[index], hashes.offsets // 8))
     n_seen = [np.count_nonzero(counts)] + [0] * (requests.num_rows - 1)
     yield requests["shard"], requests["block"], answers, n_seen
 
 
-def _pack_counts(counts: Ragged) -> list[bytes]:
-    """Each list as its width in bytes, then one plane per byte, of which the high ones compress."""
-    width = max(1, math.ceil(int(counts.values.max()).bit_length() / 8))
-    planes = counts.values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    bounds = zip(counts.offsets[:-1], counts.offsets[1:])
-    return [bytes([width]) + planes[:, start:end].tobytes() for start, end in bounds]
-
-
-def _unpack_counts(packed: pa.Array) -> np.ndarray:
-    def unpack(value: bytes) -> np.ndarray:
-        planes = np.frombuffer(value, np.uint8, offset=1).reshape(value[0], -1)
-        return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
-
-    return np.concatenate([unpack(value) for value in packed.to_pylist()])
-
-
 def _blocks_with_answers(rows: pa.RecordBatch) -> Iterator[tuple[_Block, pa.RecordBatch]]:
     numbers, is_block = np.asarray(rows["block"]), np.asarray(rows["documents"].is_valid())
     for row in np.flatnonzero(is_block):
         yield _Block(rows["documents"][row]), rows.filter((numbers == numbers[row]) & ~is_block)
 
 
+def _corpus_counts(answers: pa.RecordBatch, n: int) -> np.ndarray:
+    """The training counts of a block's distinct `n`-grams. Shards ascend as their hashes do."""
+    return from_varints(answers.filter(np.asarray(answers["n"]) == n).sort_by("shard")["counts"])
+
+
 def _bucket(contexts: np.ndarray) -> np.ndarray:
     return np.frexp(contexts)[1].astype(np.int64)
 
@@ -271,7 +260,8 @@ def _tally_deleted(rows: pa.RecordBatch, order: int, totals: Totals) -> Iterator
         contexts = totals.tokens - np.repeat(block.n_tokens, block.n_tokens)
         cells = np.zeros(np.count_nonzero(chosen), np.int64)
         for n in range(1, order + 1):
-            counts = block.corpus_counts(n, answers) - block.own_counts(n)
+            _, index = block.distinct_grams(n)
+            counts = _corpus_counts(answers, n)[index] - block.own_counts(index)
             seen, context = counts[chosen], contexts[chosen]
             halvings = np.rint(np.log2(np.maximum(context, 1) / np.maximum(seen, 1)))
             level = (halvings.astype(np.int64) + 1) * (seen > 0)
@@ -282,7 +272,8 @@ def _tally_deleted(rows: pa.RecordBatch, order: int, totals: Totals) -> Iterator
 
 def _score_blocks(rows: pa.RecordBatch, weights: np.ndarray, totals: Totals) -> Iterator[Columns]:
     for block, answers in _blocks_with_answers(rows):
-        by_order = [block.corpus_counts(n + 1, answers) for n in range(len(weights))]
+        orders = range(1, len(weights) + 1)
+        by_order = [_corpus_counts(answers, n)[block.distinct_grams(n)[1]] for n in orders]
         probability, contexts = 1 / (totals.vocabulary + 1), np.array([totals.tokens])
         for counts, by_bucket in zip(by_order, weights):
             weight = by_bucket[_bucket(contexts)]

@@ -1,9 +1,11 @@
-"""Hashed words and shingles stand for exactly the words and shingles of their texts."""
+"""Hashes stand for exactly the words and shingles of their texts, and packed counts read back."""
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playshelf.llm.arrays import Ragged, from_varints, offsets_of, to_varints
 from playshelf.llm.words import as_sets, hash_shingles, hash_words
 from tests.llm.corpus import folded_words
 
@@ -33,3 +35,11 @@ def test_shingles_stay_within_their_text(texts):
     shingles = hash_shingles(pa.array(texts), 3)
     assert_one_to_one(expected, shingles)
     assert as_sets(shingles).lengths.tolist() == [len(set(own)) for own in expected]
+
+
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1)), min_size=1))
+@settings(database=None, deadline=None)
+def test_packed_counts_read_back_list_by_list(lists):
+    counts = Ragged(np.array(sum(lists, []), np.int64), offsets_of(list(map(len, lists))))
+    packed = to_varints(counts)
+    assert [from_varints(packed[n : n + 1]).tolist() for n in range(len(lists))] == lists
