@@ -5,17 +5,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playshelf.functions.columns import quoted
-from playshelf.llm.arrays import SLICE_BYTES, whole
+from playshelf.llm.arrays import SLICE_BYTES, bytes_of, slices, whole
 from playshelf.operators.relational import KeySet, sparse_join, spread
 from playshelf.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -55,13 +57,6 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return marked.where("unwanted IS NULL").select("document.*")
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a costly struct, computed once. They replace columns of their names."""
-    expanded = F.inline(F.array(fields))
-    added = {name.lower() for name in rows.select(expanded).columns}
-    return rows.select(*(quoted(n) for n in rows.columns if n.lower() not in added), expanded)
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a reliable checkpoint, and let Spark free the shuffles behind them.
 
@@ -82,17 +77,43 @@ def map_batches(
     """`mapInArrow` for a kernel that yields plain columns, in the order of `schema`."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def as_arrow(column: np.ndarray | pa.Array | list, field: pa.Field) -> pa.Array:
-        is_arrow = isinstance(column, pa.Array | pa.ChunkedArray)
-        return whole(column).cast(field.type) if is_arrow else pa.array(column, field.type)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(list(map(as_arrow, columns, arrow_schema)), schema=arrow_schema)
+            yield _as_batch(columns, arrow_schema)
+        release_memory()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
+def with_text_fields(
+    rows: DataFrame,
+    make_kernel: Callable[[], Callable[[pa.Array], Columns]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Add the columns of `schema`, which replace any of their names. Only `text` goes to Python.
+
+    Each task makes one kernel, and calls it with about `slice_bytes` of whole texts at a time.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    @F.arrow_udf(schema)
+    def fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kernel = make_kernel()
+        for texts in batches:
+            parts = slices(bytes_of(texts).offsets, slice_bytes)
+            results = [_as_batch(kernel(texts[part]), arrow_schema) for part in parts]
+            yield pa.concat_batches(results).to_struct_array()
+        del kernel
+        release_memory()
+
+    _limit_batches(rows.sparkSession)
+    kept = [quoted(name) for name in rows.columns if name.lower() not in arrow_schema.names]
+    # Behind a generator, the fields are computed once even if a filter reads them.
+    return rows.select(*kept, F.inline(F.array(fields(text_or_empty()))))
+
+
 def map_groups(
     rows: DataFrame, key: str, kernel: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -104,6 +125,26 @@ def map_groups(
     return map_batches(grouped, partial(_for_whole_groups, key=key, kernel=kernel), schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a process that waits for more work would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. Copies of each batch lie outside the JVM's heap."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
+
+
+def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    def as_arrow(column: np.ndarray | pa.Array | list, field: pa.Field) -> pa.Array:
+        is_arrow = isinstance(column, pa.Array | pa.ChunkedArray)
+        return whole(column).cast(field.type) if is_arrow else pa.array(column, field.type)
+
+    return pa.record_batch(list(map(as_arrow, columns, schema)), schema=schema)
+
+
 def _for_whole_groups(
     batches: Iterator[pa.RecordBatch], key: str, kernel: Callable[[pa.RecordBatch], Iterable]
 ) -> Iterator[Columns]:

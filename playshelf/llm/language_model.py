@@ -204,7 +204,7 @@ class _Block:
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Columns]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for batch in text_slices(batches, block_bytes):
+    for batch in _in_blocks(batches, block_bytes):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
@@ -213,6 +213,16 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         yield [sink.getvalue().to_pybytes()], [n_tokens.sum()], [len(trained)], [trained.sum()]
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Full blocks, whatever the size of the batches: the rest of one joins the next."""
+    rest = []
+    for batch in batches:
+        *full, last = text_slices([pa.concat_batches([*rest, batch])], block_bytes)
+        yield from full
+        rest = [last]
+    yield from rest
+
+
 def _count_in_blocks(batches: Iterator[pa.RecordBatch], n: int, n_shards: int) -> Iterator[Columns]:
     for batch in batches:
         for number, packed in zip(batch["block"].to_pylist(), batch["documents"]):

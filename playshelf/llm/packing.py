@@ -8,7 +8,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, as traine
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playshelf.functions.columns import bind
-from playshelf.llm.arrays import SLICE_BYTES, bytes_of, slices
-from playshelf.llm.frames import corpus_of, settle
+from playshelf.llm.arrays import SLICE_BYTES
+from playshelf.llm.frames import Columns, corpus_of, settle, with_text_fields
 from playshelf.llm.packing_plan import plan_sequences
 from playshelf.llm.tokenizer_files import read_tokenizer
 from playshelf.llm.word_encoder import WordEncoder
@@ -36,12 +36,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
     """
     definition = read_tokenizer(docs.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def make_kernel() -> Callable[[pa.Array], Columns]:
         encoder = WordEncoder(definition)
-        for texts in batches:
-            parts = slices(bytes_of(texts).offsets, 4 * SLICE_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in parts])
+        return lambda texts: [encoder.encode(texts)]
 
     def pieces(ids: Column) -> Column:
         n_ids = (F.length(ids) / ID_BYTES).cast("bigint")
@@ -57,8 +54,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
 
         return F.transform(F.sequence(F.lit(0), n_ids - 1, F.lit(window)), piece)
 
-    ids = F.concat(encode("text"), F.lit(end_id.to_bytes(ID_BYTES, "little")))
-    return corpus_of(docs).select("doc_id", F.inline(bind(ids, pieces)))
+    encoded = with_text_fields(corpus_of(docs), make_kernel, "ids binary", 8 * SLICE_BYTES)
+    ids = F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    return encoded.select("doc_id", F.inline(bind(ids, pieces)))
 
 
 def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFrame:

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.frames import text_or_empty
+from playshelf.functions.columns import unused_name
+from playshelf.llm.frames import Columns, with_text_fields
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
@@ -66,24 +67,24 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     rows give no rows. The new column replaces one of its name.
     """
 
-    @F.arrow_udf(SPANS)
-    def spans(texts: pa.Array) -> pa.Array:
-        types = pa.string(), pa.int64(), pa.int64(), pa.bool_()
-        found = [find_spans(text) if text else [] for text in _suspect_texts(texts)]
-        return pa.array(found, pa.list_(pa.struct(zip(Span._fields, types))))
+    def search(texts: pa.Array) -> Columns:
+        return [[find_spans(text) if text else [] for text in _suspect_texts(texts)]]
 
-    return docs.withColumn("personal_data", spans(text_or_empty()))
+    return with_text_fields(docs, lambda: search, f"personal_data {SPANS}")
 
 
-def redacted(text: Column) -> Column:
-    """The text with a marker such as `[EMAIL]` for each run of overlapping spans; null stays."""
+def redact(docs: DataFrame) -> DataFrame:
+    """Put a marker such as `[EMAIL]` into `text` for each run of overlapping spans.
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array) -> pa.Array:
-        changed = [text and _redact(text) for text in _suspect_texts(texts)]
-        return pc.coalesce(pa.array(changed, texts.type), texts)
+    Other texts, null ones too, and all other columns stay as they are.
+    """
+
+    def rewrite(texts: pa.Array) -> Columns:
+        return [[text and _redacted(text) for text in _suspect_texts(texts)]]
 
-    return redact(F.make_valid_utf8(text))
+    changed = unused_name("changed", docs.columns)
+    marked = with_text_fields(docs, lambda: rewrite, f"{changed} string")
+    return marked.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
 def find_spans(text: str) -> list[Span]:
@@ -195,7 +196,7 @@ def _suspect_texts(texts: pa.Array) -> Iterator[str | None]:
     return (text.as_py() if cued else None for text, cued in zip(texts, has_cue))
 
 
-def _redact(text: str) -> str:
+def _redacted(text: str) -> str:
     parts, copied = [], 0
     for span in sorted(find_spans(text), key=lambda span: (span.start, -span.end)):
         if span.start >= copied:

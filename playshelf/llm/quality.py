@@ -6,8 +6,9 @@ keeps these probabilities ordered, and lets every rating inform every cut-off.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.arrays import Ragged, bytes_of, mix, offsets_of, owners, ranges, slices
-from playshelf.llm.frames import corpus_of, text_or_empty, with_fields
+from playshelf.llm.arrays import Ragged, bytes_of, mix, offsets_of, owners, ranges, text_slices
+from playshelf.llm.frames import Columns, corpus_of, map_batches, release_memory, with_text_fields
 from playshelf.llm.words import as_sets, hash_shingles, hash_words, separated_by
 
 FEATURE_BITS = 22
@@ -39,7 +40,7 @@ REPETITION = 2**16
 class Training:
     """The bounds of the training sample, and the settings of the optimizer.
 
-    The driver fits on the rated documents that come first by the hash of their id: at most
+    The model is fitted on the rated documents that come first by the hash of their id: at most
     `max_documents`, with at most `max_bytes` of whole texts. `l1` is the penalty on weights, in
     units of the noise that a sample of its size puts on their gradient.
     """
@@ -91,16 +92,9 @@ def fit_ordinal_model(
     valid = ratings.where(F.col("grade").between(0, n_grades - 1))
     grades = valid.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     sample = _bounded_sample(corpus_of(docs), grades, training)
-    if not sample.num_rows:
-        return OrdinalModel(np.empty(0, np.int64), np.empty(0), np.full(n_grades - 1, -np.inf))
-    texts = sample["text"].combine_chunks()
-    parts = [text_features(texts[part]) for part in slices(bytes_of(texts).offsets)]
-    columns = Ragged(
-        np.concatenate([part.columns.values for part in parts]),
-        offsets_of(np.concatenate([part.columns.lengths for part in parts])),
-    )
-    features = Features(columns, np.concatenate([part.values for part in parts]))
-    return _fit(features, np.asarray(sample["grade"]), n_grades, training)
+    model = _fit(*_collect_examples(sample), n_grades, training)
+    release_memory()
+    return model
 
 
 def grade_documents(
@@ -115,21 +109,16 @@ def grade_documents(
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must be from 1 to {len(model.thresholds)}")
 
-    @F.arrow_udf("expected_grade double, tail_probability double, kept boolean")
-    def grade(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(N_FEATURES)
-        weights[model.features] = model.weights
-        for texts in batches:
-            parts = slices(bytes_of(texts).offsets)
-            scores = np.concatenate([text_features(texts[part]).times(weights) for part in parts])
-            tails = _sigmoid(scores[:, None] - model.thresholds)
-            tail = tails[:, min_grade - 1]
-            yield pa.StructArray.from_arrays(
-                [tails.sum(axis=1), tail, tail >= min_probability],
-                ["expected_grade", "tail_probability", "kept"],
-            )
+    def grade(texts: pa.Array, weights: np.ndarray) -> Columns:
+        tails = _sigmoid(text_features(texts).times(weights)[:, None] - model.thresholds)
+        tail = tails[:, min_grade - 1]
+        return tails.sum(axis=1), tail, tail >= min_probability
+
+    def make_kernel() -> Callable[[pa.Array], Columns]:
+        return partial(grade, weights=np.bincount(model.features, model.weights, N_FEATURES))
 
-    return with_fields(docs, grade(text_or_empty()))
+    schema = "expected_grade double, tail_probability double, kept boolean"
+    return with_text_fields(docs, make_kernel, schema)
 
 
 def select_documents(
@@ -153,7 +142,7 @@ def text_features(texts: pa.Array) -> Features:
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << FEATURE_BITS)
     columns = Ragged((keys & N_FEATURES - 1).astype(np.int32), offsets)
-    return Features(columns, (3 * counts / (counts + 2)).astype(np.float32))
+    return Features(columns, (3 * counts / (counts + 2)).astype(np.float16))
 
 
 def _style_keys(texts: pa.Array) -> np.ndarray:
@@ -178,16 +167,30 @@ def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return rows << FEATURE_BITS | hashes.view(np.int64) & N_FEATURES - 1
 
 
-def _bounded_sample(corpus: DataFrame, grades: DataFrame, training: Training) -> pa.Table:
+def _bounded_sample(corpus: DataFrame, grades: DataFrame, training: Training) -> DataFrame:
     """Choose by id and length alone, so that no text is shuffled, then fetch the chosen texts."""
     sized = corpus.select("doc_id", F.octet_length("text").alias("n_bytes"))
     rated = sized.where(F.col("n_bytes") <= training.max_bytes).join(grades, "doc_id")
     first = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents).toArrow()
-    chosen = first.filter(np.cumsum(first["n_bytes"]) <= training.max_bytes)
-    if not chosen.num_rows:
-        return chosen
-    wanted = F.broadcast(corpus.sparkSession.createDataFrame(chosen))
-    return corpus.join(wanted, "doc_id").toArrow().sort_by("doc_id")
+    chosen = first[: np.searchsorted(np.cumsum(first["n_bytes"]), training.max_bytes, "right")]
+    return corpus.join(F.broadcast(corpus.sparkSession.createDataFrame(chosen)), "doc_id")
+
+
+def _collect_examples(sample: DataFrame) -> tuple[Features, np.ndarray]:
+    """The features and grades of the sample, in the order of its ids."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            columns, values = text_features(batch["text"])
+            packed = columns.to_binary(), Ragged(values, columns.offsets).to_binary()
+            yield batch["doc_id"], batch["grade"], *packed
+
+    schema = "doc_id bigint, grade int, columns binary, values binary"
+    examples = map_batches(sample, describe, schema).toArrow().sort_by("doc_id")
+    release_memory()
+    columns, values = bytes_of(examples["columns"]), bytes_of(examples["values"]).values
+    columns = Ragged(columns.values.view(np.int32), columns.offsets // 4)
+    return Features(columns, values.view(np.float16)), np.asarray(examples["grade"])
 
 
 def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Training) -> OrdinalModel:
@@ -195,8 +198,10 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
 
     The thresholds are a first one and positive steps, so they stay in order.
     """
+    if not len(grades):
+        return OrdinalModel(np.empty(0, np.int64), np.empty(0), np.full(n_grades - 1, -np.inf))
     scales, penalty = _evidence(features, grades), training.l1 / np.sqrt(len(grades))
-    sums, squares = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
+    sums, squares = np.zeros((2, N_FEATURES), np.float32)
     levels, level_squares = np.zeros(n_grades - 1), np.zeros(n_grades - 1)
 
     def weights_at(columns: np.ndarray, step: int) -> np.ndarray:
@@ -233,12 +238,18 @@ def _evidence(features: Features, grades: np.ndarray) -> np.ndarray:
     Scaling by it lets a rare but telling word earn its weight from few examples, and keeps neutral
     words from fitting noise (Wang and Manning, ACL 2012).
     """
-    in_all = np.bincount(features.columns.values, minlength=N_FEATURES)
+
+    def uses(columns: np.ndarray) -> np.ndarray:
+        counts = np.zeros(N_FEATURES, np.int32)
+        np.add.at(counts, columns, np.int32(1))
+        return counts
+
+    in_all = uses(features.columns.values)
     seen, scales = np.flatnonzero(in_all), np.zeros(N_FEATURES, np.float32)
     for grade in np.unique(grades):
         own = features.columns.values[np.repeat(grades == grade, features.columns.lengths)]
         share = (len(own) + 1) / (len(features.values) + 2)
-        inside = np.bincount(own, minlength=N_FEATURES)[seen] + 2 * share
+        inside = uses(own)[seen] + 2 * share
         outside = in_all[seen] + 2 - inside
         ratio = np.abs(np.log(inside / share) - np.log(outside / (1 - share)))
         scales[seen] = np.maximum(scales[seen], ratio - np.sqrt(1 / inside + 1 / outside))

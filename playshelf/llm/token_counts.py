@@ -1,23 +1,21 @@
 """Exact token counts from a compiled tokenizer, without building a single token.
 
-The driver compiles the tokenizer's split pattern and merges into the tables of `transducers`.
+The tokenizer's split pattern and merges are compiled once, into the tables of `transducers`.
 Each task runs them over its own rows, so nothing is shuffled.
 """
 
 import json
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from playshelf.llm.arrays import SLICE_BYTES, Ragged, bytes_of, slices
-from playshelf.llm.frames import text_or_empty
+from playshelf.llm.frames import Columns, with_text_fields
 from playshelf.llm.tokenizer_files import read_tokenizer
 from playshelf.llm.transducers import N_BYTES, Char, Splitter, TokenCounter, Vocabulary
 
@@ -53,16 +51,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     so repeated rows stay and no rows give no rows.
     """
     compiled = compile_tokenizer(read_tokenizer(docs.sparkSession, tokenizer_path))
-
-    @F.arrow_udf("bigint")
-    def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TextCounter(compiled)
-        for texts in batches:
-            parts = slices(bytes_of(texts).offsets, COUNTED_TOGETHER_BYTES)
-            yield pa.array(np.concatenate([counter.count(texts[part]) for part in parts]))
-
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(text_or_empty())})
+    schema = "n_bytes bigint, n_tokens bigint"
+    return with_text_fields(docs, lambda: TextCounter(compiled), schema, COUNTED_TOGETHER_BYTES)
 
 
 def compile_tokenizer(definition: str) -> CompiledTokenizer:
@@ -97,6 +87,9 @@ class TextCounter:
         for characters, char in NAMED_CHARS.items():
             self._char_of[list(characters.encode())] = char
 
+    def __call__(self, texts: pa.Array) -> Columns:
+        return bytes_of(texts).lengths, self.count(texts)
+
     def count(self, texts: pa.Array) -> np.ndarray:
         if not self._compiled.special_strings:
             return self._count_plain(texts)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playshelf.llm.personal_data import KINDS, find_spans, redacted, with_personal_data
+from playshelf.llm.personal_data import KINDS, find_spans, redact, with_personal_data
 from playshelf.llm.queries import personal_data_report
 from tests.llm.corpus import by_id, documents, with_odd_rows
 
@@ -96,7 +96,7 @@ def test_redaction_merges_overlaps_and_leaves_odd_rows_as_they_are(spark):
     secret = "to jоhn@example.org, 192.0.2.1@example.org or +1 202 555 0142."
     rows, _ = with_odd_rows({1: secret})
     docs = documents(spark, rows)
-    pairs = docs.select("text", redacted(F.col("text"))).collect()
+    pairs = redact(docs.withColumn("changed", F.col("text"))).select("changed", "text").collect()
     assert len(pairs) == with_personal_data(docs).count() == len(rows)
     assert [(a, b) for a, b in pairs if a != b] == [(secret, "to [EMAIL], [EMAIL] or [PHONE].")]
     assert with_personal_data(docs).where(F.size("personal_data") > 0).count() == 1
