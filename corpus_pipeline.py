@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playshelf.llm.decontamination import drop_contaminated
 from playshelf.llm.near_duplicates import drop_near_duplicates
 from playshelf.llm.packing import place_pieces
-from playshelf.llm.personal_data import redacted
+from playshelf.llm.personal_data import redact
 from playshelf.llm.quality import select_documents
 from playshelf.llm.queries import CLEAN, SEQUENCE_TOKENS, fit_on_labels, token_pieces
 from playshelf.llm.tables import read_table
@@ -36,9 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers, and count `n_chars` anew. A null text stays null."""
-    return docs.withColumn("text", redacted(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
