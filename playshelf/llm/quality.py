@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playshelf.llm.arrays import Ragged, bytes_of, mix, offsets_of, owners, ranges, text_slices
+from playshelf.llm.arrays import (
+    Ragged,
+    bytes_of,
+    changes,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    text_slices,
+)
 from playshelf.llm.frames import Columns, corpus_of, map_batches, release_memory, with_text_fields
 from playshelf.llm.words import as_sets, hash_shingles, hash_words, separated_by
 
@@ -32,8 +41,8 @@ SHAPE_OF_BYTE = bytes.maketrans(
 # A word also counts by its first bytes, which its inflections share.
 STEM_BYTES = (4, 6)
 # A share of a text becomes one feature for each of these steps that it reaches.
-SHARE_STEPS = (0.01, 0.03, 0.1, 0.3)
-REPETITION = 2**16
+SHARE_STEPS = (0.01, 0.03, 0.1, 0.3, 0.5, 0.7)
+N_SHAPE_PAIRS = 2**16
 
 
 @dataclass(frozen=True)
@@ -146,23 +155,31 @@ def text_features(texts: pa.Array) -> Features:
 
 
 def _style_keys(texts: pa.Array) -> np.ndarray:
-    """The steps that the shares of pairs of character shapes, and of repeated phrases, reach."""
+    """The steps that the shares of pairs of character shapes, and of repetition, reach."""
     raw = bytes_of(texts)
     shapes = np.frombuffer(raw.values.tobytes().translate(SHAPE_OF_BYTE), np.uint8)
     following = np.append(shapes[1:], np.uint8(0))
     following[raw.offsets[1:] - 1] = 0
     keyed = owners(raw.lengths) << 16 | shapes.astype(np.int64) << 8 | following[: len(shapes)]
     pairs, counts = np.unique(keyed, return_counts=True)
-    phrases = hash_shingles(texts, 3)
-    repeated = (phrases.lengths - as_sets(phrases).lengths) / np.maximum(phrases.lengths, 1)
+    repeats = _repetition(texts)
 
-    rows = np.append(pairs >> 16, np.arange(len(texts)))
-    kinds = np.append(pairs & 0xFFFF, np.full(len(texts), REPETITION))
-    n_steps = np.searchsorted(SHARE_STEPS, np.append(counts / raw.lengths[pairs >> 16], repeated))
+    rows = np.append(pairs >> 16, np.tile(np.arange(len(texts)), len(repeats)))
+    kinds = np.append(pairs & 0xFFFF, N_SHAPE_PAIRS + np.arange(len(repeats)).repeat(len(texts)))
+    n_steps = np.searchsorted(SHARE_STEPS, np.append(counts / raw.lengths[pairs >> 16], repeats))
     reached = np.repeat(kinds, n_steps) * len(SHARE_STEPS) + ranges(0, n_steps)
     return _keys(np.repeat(rows, n_steps), mix(reached))
 
 
+def _repetition(texts: pa.Array) -> np.ndarray:
+    """Two shares per text: of phrases that it has used before, and of words said twice in a row."""
+    words, phrases = hash_words(texts), hash_shingles(texts, 3)
+    rows = owners(words.lengths)
+    doubled = np.bincount(rows[~changes(rows, words.values)], minlength=len(texts))
+    reused = phrases.lengths - as_sets(phrases).lengths
+    return np.array([reused, doubled]) / np.maximum(words.lengths, 1)
+
+
 def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return rows << FEATURE_BITS | hashes.view(np.int64) & N_FEATURES - 1
 
