@@ -189,14 +189,36 @@ def _links_of_the_rest(
     signatures report only which sets survive together, and tiles of their texts confirm them.
     """
     signatures = sets.drop("set_key")
-    buckets = settle(_with_root(members, roots).selectExpr("bucket AS group", "id", "root"))
+    buckets = settle(_with_root(_merged(members.withColumnRenamed("bucket", "group")), roots))
     tiles = _tiled(buckets, F.lit(1 / method.tile_rows)).join(signatures, "id")
     schema = "group bigint, id bigint, root bigint, n_shingles bigint"
     suspects = map_groups(tiles, "tile", partial(_surviving_groups, method=method), schema)
-    tiles = _tiled(settle(suspects.distinct()), _share_of_cell(method)).join(signatures, "id")
+    groups = settle(_merged(_with_nearby_pivot(suspects.distinct())))
+    tiles = _tiled(groups, _share_of_cell(method)).join(signatures, "id")
     return _confirmed(tiles, corpus, partial(_confirm_tiles, method=method))
 
 
+def _merged(members: DataFrame) -> DataFrame:
+    """Make one `group` of those with the same `pivot`, if it holds no more pairs than they do.
+
+    Near copies share dozens of bands, and would otherwise meet again in each of them.
+    """
+    sizes = members.groupBy("pivot", "group").count()
+    apart = sizes.groupBy("pivot").agg(F.sum(F.pow("count", 2)).alias("apart"))
+    together = members.groupBy("pivot").agg(F.pow(F.count_distinct("id"), 2).alias("together"))
+    merging = apart.join(together, "pivot").where("together <= apart")
+    group = F.when(F.isnull("together"), F.col("group")).otherwise(F.xxhash64("pivot"))
+    marked = lookup_join(members, merging, ["pivot"], "left", spread_by="id")
+    return marked.withColumn("group", group).drop(*merging.columns).distinct()
+
+
+def _with_nearby_pivot(members: DataFrame) -> DataFrame:
+    """Add as `pivot` the smallest group with which each `group` shares a member."""
+    marked = settle(members.withColumn("pivot", F.min("group").over(Window.partitionBy("id"))))
+    pivots = marked.groupBy("group").agg(F.min("pivot").alias("pivot"))
+    return lookup_join(marked.drop("pivot"), pivots, ["group"], "inner", spread_by="id")
+
+
 def _tiled(members: DataFrame, share_of_block: Column) -> DataFrame:
     """Tiles in which all members of a `group` meet, except those that share its main `root`.
 
