@@ -60,15 +60,16 @@ def similar_games_refresh(
 ) -> DataFrame:
     """Bring the stored lists up to date with the stored versions, without refitting.
 
-    The staged day `run_date` is merged first, unless it has been. The lists then follow whatever
-    has changed since they were made, by this merge or by any other.
+    If the input has a table of staged rows, its day `run_date` is merged first, unless it has been.
+    The lists then follow whatever has changed since they were made, by this merge or by any other.
     """
     warehouse = Warehouse(spark, store)
     model, old_lists = _saved_model_and_lists(warehouse, data_dir)
-    table = stored_versions(warehouse, data_dir)
-    if has_input(spark, data_dir, "staged_games") and not has_merged(table, run_date):
-        merge_day(warehouse, table, read_input(spark, data_dir, "staged_games"), run_date)
-    vectors = materialize(_vectors_under(model, current_games(table.read(), "genre", "tags")))
+    if has_input(spark, data_dir, "staged_games") and not has_merged(warehouse, run_date):
+        staged = read_input(spark, data_dir, "staged_games")
+        merge_day(warehouse, stored_versions(warehouse, data_dir), staged, run_date)
+    current = current_games(live_versions(warehouse, data_dir), "genre", "tags")
+    vectors = materialize(_vectors_under(model, current))
     moved = materialize(similar_lists.moved_games(model.vectors, vectors))
     lists = old_lists.withColumnsRenamed(SEARCH_NAMES)
     refreshed = similar_lists.refreshed_lists(lists, vectors, moved, LIST_LENGTH)

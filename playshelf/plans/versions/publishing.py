@@ -53,8 +53,8 @@ def merge_day(warehouse: Warehouse, table: Table, staged: DataFrame, day: date)
     table.publish(draft.holding(f"merge_{day}"))
 
 
-def has_merged(table: Table, day: date) -> bool:
-    return table.revision.holds(f"merge_{day}")
+def has_merged(warehouse: Warehouse, day: date) -> bool:
+    return warehouse.versions().revision.holds(f"merge_{day}")
 
 
 def draft_merge(warehouse: Warehouse, table: Table, changes: Changes, report: str) -> Revision:
