@@ -207,9 +207,9 @@ def _merged(members: DataFrame) -> DataFrame:
     apart = sizes.groupBy("pivot").agg(F.sum(F.pow("count", 2)).alias("apart"))
     together = members.groupBy("pivot").agg(F.pow(F.count_distinct("id"), 2).alias("together"))
     merging = apart.join(together, "pivot").where("together <= apart")
-    group = F.when(F.isnull("together"), F.col("group")).otherwise(F.xxhash64("pivot"))
-    marked = lookup_join(members, merging, ["pivot"], "left", spread_by="id")
-    return marked.withColumn("group", group).drop(*merging.columns).distinct()
+    merged = settle(sizes.join(merging, "pivot").selectExpr("group", "xxhash64(pivot) AS merged"))
+    marked = lookup_join(members.drop("pivot"), merged, ["group"], "left", spread_by="id")
+    return marked.withColumn("group", F.coalesce("merged", "group")).drop("merged").distinct()
 
 
 def _with_nearby_pivot(members: DataFrame) -> DataFrame:
