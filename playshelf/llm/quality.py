@@ -231,13 +231,16 @@ def _fit(features: Features, grades: np.ndarray, n_grades: int, training: Traini
 
     random = np.random.default_rng(0)
     for step in range(training.steps):
-        chosen = random.integers(len(grades), size=training.batch_documents)
-        batch, grade = features.rows(chosen), grades[chosen]
+        drawn = random.integers(len(grades), size=training.batch_documents)
+        # A document that is drawn several times is read once, as it may be very long.
+        chosen, draws = np.unique(drawn, return_inverse=True)
+        batch = features.rows(chosen)
         columns, index = np.unique(batch.columns.values, return_inverse=True)
         scaled = batch.values * scales[batch.columns.values]
         batch = Features(Ragged(index, batch.columns.offsets), scaled)
         scores = batch.times(weights_at(columns, step))
-        by_score, by_threshold = _loss_gradients(scores, grade, thresholds())
+        by_draw, by_threshold = _loss_gradients(scores[draws], grades[drawn], thresholds())
+        by_score = np.bincount(draws, by_draw)
         gradient = np.bincount(index, np.repeat(by_score, batch.columns.lengths) * batch.values)
         sums[columns] += gradient
         squares[columns] += gradient**2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playshelf.llm.quality import Training, fit_ordinal_model, grade_documents, select_documents
 from playshelf.llm.queries import CLEAN, fit_on_labels
 from playshelf.llm.tables import read_table
-from tests.llm.corpus import by_id, documents, with_odd_rows, words
+from tests.llm.corpus import by_id, documents, prose, with_odd_rows, words
 
 
 def ratings(spark, rows):
@@ -67,6 +67,12 @@ def test_odd_rows_are_graded_one_by_one(spark, model):
     assert grade_documents(documents(spark, []), model, 1).isEmpty()
 
 
+def test_a_few_very_long_rated_texts(spark):
+    docs = documents(spark, [(1, prose(1, 20_000)), (2, "spam " * 20_000)])
+    model = fit_ordinal_model(docs, ratings(spark, [(1, 1), (2, 0)]), 2)
+    assert by_id(grade_documents(docs, model, 1), "kept") == {1: (True,), 2: (False,)}
+
+
 def test_the_sample_is_bounded_and_without_one_everything_is_kept(spark):
     docs = documents(spark, [(1, "twelve bytes")])
     for rated, training in (([], Training()), ([(1, 0)], Training(max_bytes=11))):
