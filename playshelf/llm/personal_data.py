@@ -76,7 +76,8 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """Put a marker such as `[EMAIL]` into `text` for each run of overlapping spans.
 
-    Other texts, null ones too, and all other columns stay as they are.
+    A changed text is searched again until it holds no span. Other texts, null ones too, and all
+    other columns stay as they are.
     """
 
     def rewrite(texts: pa.Array) -> Columns:
@@ -197,8 +198,15 @@ def _suspect_texts(texts: pa.Array) -> Iterator[str | None]:
 
 
 def _redacted(text: str) -> str:
+    """A number that runs into its neighbor fails its check, and shows only once that is gone."""
+    while spans := find_spans(text):
+        text = _with_markers(text, spans)
+    return text
+
+
+def _with_markers(text: str, spans: list[Span]) -> str:
     parts, copied = [], 0
-    for span in sorted(find_spans(text), key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= copied:
             parts += text[copied : span.start], f"[{span.kind.upper()}]"
         copied = max(copied, span.end)

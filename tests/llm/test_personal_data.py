@@ -92,6 +92,16 @@ def test_the_sample(spark, sample_dir, sample_texts):
         assert found[doc_id] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_redaction_takes_what_a_neighbor_hid(spark):
+    expected = {
+        "from 192.0.2.7 4111 1111 1111 1111 paid": "from [IP] [CARD] paid",
+        "4111 1111 1111 1111 7jo@example.org": "[CARD] [EMAIL]",
+        "4111111111111111.192.0.2.7 4111111111111111": "[CARD].[IP] [CARD]",
+    }
+    found = by_id(redact(documents(spark, enumerate(expected))), "text")
+    assert found == {n: (text,) for n, text in enumerate(expected.values())}
+
+
 def test_redaction_merges_overlaps_and_leaves_odd_rows_as_they_are(spark):
     secret = "to jоhn@example.org, 192.0.2.1@example.org or +1 202 555 0142."
     rows, _ = with_odd_rows({1: secret})
