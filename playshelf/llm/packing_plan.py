@@ -64,24 +64,41 @@ def solve_repeats(lengths: np.ndarray, pieces: np.ndarray, histogram: np.ndarray
     target = histogram * np.arange(len(histogram), dtype=float)
     norms = np.linalg.norm(pieces * lengths, axis=1)
     entries = pieces * lengths / norms[:, None]
-    active, values = np.empty(0, np.int64), np.empty(0)
-    columns, gram = np.empty((0, len(target))), np.empty((0, 0))
+    active, values, inverse = np.empty(0, np.int64), np.empty(0), np.empty((0, 0))
+
+    def summed(rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        weighted = entries[rows] * amounts[:, None]
+        return np.bincount(lengths[rows].ravel(), weighted.ravel(), len(target))
+
+    def products(rows: np.ndarray | slice, vector: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", entries[rows], vector[lengths[rows]])
+
+    def fitted(vector: np.ndarray) -> np.ndarray:
+        """The amounts of the active combinations that come closest to `vector`."""
+        return np.einsum("ij,j->i", inverse, products(active, vector))
+
+    # The inverse of the active Gram matrix changes by rank one as a combination comes or goes.
+    # Each step fits the misfit that is left, so its rounding errors do not add up in the values.
     for _ in range(3 * len(target)):
-        gains = np.einsum("ij,ij->i", entries, (target - values @ columns)[lengths])
-        best = gains.argmax()
-        if gains[best] <= 1e-6 * target.max():
+        gains = products(slice(None), target - summed(active, values))
+        best = gains.argmax(keepdims=True)
+        column = summed(best, np.ones(1))
+        known = fitted(column)
+        novelty = np.sum((column - summed(active, known)) ** 2)
+        if gains.max() <= 1e-6 * target.max() or novelty < 1e-12:
             break
-        column = np.bincount(lengths[best], entries[best], len(target))
+        direction = np.append(-known, 1)
+        inverse = np.pad(inverse, (0, 1))
+        inverse += np.outer(direction, direction / novelty)
         active, values = np.append(active, best), np.append(values, 0.0)
-        columns, gram = np.vstack([columns, column]), np.pad(gram, (0, 1))
-        gram[-1] = gram[:, -1] = columns @ column
-        while (solved := np.linalg.solve(gram, columns @ target)).min() < 0:
+        while (solved := values + fitted(target - summed(active, values))).min() < 0:
             falling = np.flatnonzero(solved < 0)
             reach = values[falling] / (values[falling] - solved[falling])
             values += reach.min() * (solved - values)
-            stays = np.arange(len(active)) != falling[reach.argmin()]
-            active, values, columns = active[stays], values[stays].clip(0), columns[stays]
-            gram = gram[np.ix_(stays, stays)]
+            leaving = falling[reach.argmin()]
+            inverse -= np.outer(inverse[leaving], inverse[leaving] / inverse[leaving, leaving])
+            inverse = np.delete(np.delete(inverse, leaving, 0), leaving, 1)
+            active, values = np.delete(active, leaving), np.delete(values, leaving).clip(0)
         values = solved
     return np.bincount(active, values / norms[active], len(lengths))
 
