@@ -1,8 +1,9 @@
 """Documents as token ids, packed into sequences of a fixed window with little padding.
 
-A document is cut only where it is longer than the window. Just the histogram of piece lengths is
-collected, to plan how many sequences get each combination of lengths (`packing_plan`).
-Pieces then find their slots by their number in a distributed sort, so no length is one task's job.
+A document is cut where it is longer than the window, and once more only if it fits with no others.
+Just the histogram of piece lengths is collected, to plan how many sequences get each combination
+of lengths (`packing_plan`). Pieces then find their slots by their number in a distributed sort, so
+no length is one task's job.
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, as trainers read them.
 """
@@ -15,18 +16,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playshelf.functions.columns import bind
+from playshelf.functions.columns import bind, constant_array
 from playshelf.llm.arrays import SLICE_BYTES
 from playshelf.llm.frames import Columns, corpus_of, settle, with_text_fields
-from playshelf.llm.packing_plan import plan_sequences
+from playshelf.llm.packing_plan import Plan, misfit_shares, plan_sequences
 from playshelf.llm.tokenizer_files import read_tokenizer
 from playshelf.llm.word_encoder import WordEncoder
 from playshelf.operators.relational import number_rows
 
 ID_BYTES = 4
+MAX_BINS = 512
 PIECE_KEY = ["doc_id", "start"]
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int,
+    max_padding: float = 0.02,
+    keep_ids: bool = True,
+) -> DataFrame:
+    """The pieces of `cut_into_pieces`, with their `ids_crc32` and their places from `place_pieces`.
+
+    Lengths may not combine, as when all are over half the window. If the plan pads more than
+    `max_padding`, as many pieces as it places badly are cut in two, and the plan is made again.
+    That tokenizes the texts a second time; a `max_padding` of 1 rules it out. Without `keep_ids`,
+    ids are neither stored nor shuffled. Odd rows are treated as in `cut_into_pieces`.
+    """
+    n_bins = min(MAX_BINS, window)
+
+    def planned(pieces: DataFrame) -> tuple[DataFrame, Plan]:
+        checksum = F.crc32("ids").alias("ids_crc32")
+        described = pieces.select(*PIECE_KEY, "length", checksum, "doc_tokens", "ids")
+        stored = settle(described if keep_ids else described.drop("ids"))
+        return stored, _plan(stored, window, n_bins)
+
+    whole = cut_into_pieces(docs, tokenizer_path, end_id, window)
+    pieces, plan = planned(whole)
+    if (shares := misfit_shares(plan, n_bins, max_padding)).any():
+        pieces, plan = planned(_cut_in_two(whole, shares, window))
+    return _placed(pieces, plan, window, n_bins)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
     """Each document's ids and `end_id`, cut every `window` ids.
 
@@ -59,7 +91,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
     return encoded.select("doc_id", F.inline(bind(ids, pieces)))
 
 
-def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFrame:
+def place_pieces(pieces: DataFrame, window: int, max_bins: int = MAX_BINS) -> DataFrame:
     """Add `sequence_id` and `offset`, both gapless from 0, which replace columns of their names.
 
     Each piece is named by `doc_id` and `start`, which also break ties, and has a `length` from 1
@@ -67,17 +99,62 @@ def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFra
     a step per piece. Only lengths are sorted; the other columns are shuffled once.
     """
     n_bins, pieces = min(max_bins, window), settle(pieces.drop("sequence_id", "offset"))
-    binned = pieces.select(*PIECE_KEY, "length").withColumn(
-        "bin", F.ceil(F.col("length") * n_bins / window)
+    return _placed(pieces, _plan(pieces, window, n_bins), window, n_bins)
+
+
+def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
+    """Per sequence: its `ids`, padded to the window, `n_tokens`, and the `pieces` for masking."""
+    described = F.struct("offset", "length", "doc_id", "start")
+    ids = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    joined = F.aggregate(ids, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    return placed.groupBy("sequence_id").agg(
+        F.rpad(joined, window * ID_BYTES, padding).alias("ids"),
+        F.sum("length").alias("n_tokens"),
+        F.sort_array(F.collect_list(described)).alias("pieces"),
     )
+
+
+def _bin(window: int, n_bins: int) -> Column:
+    return F.ceil(F.col("length") * n_bins / window)
+
+
+def _plan(pieces: DataFrame, window: int, n_bins: int) -> Plan:
     histogram = np.zeros(n_bins + 1, np.int64)
-    for length, n_pieces in binned.groupBy("bin").count().collect():
+    for length, n_pieces in pieces.groupBy(_bin(window, n_bins)).count().collect():
         if length not in range(1, n_bins + 1):
             raise ValueError(f"the length of a piece must be from 1 to {window}")
         histogram[length] = n_pieces
-    schema = "slot_bin bigint, first bigint, last bigint, first_sequence bigint, in_each bigint"
-    slots = pieces.sparkSession.createDataFrame(_slots(histogram), schema)
+    return plan_sequences(histogram)
 
+
+def _cut_in_two(pieces: DataFrame, shares: np.ndarray, window: int) -> DataFrame:
+    """Cut these `shares` of the pieces of each bin, which makes lengths of all kinds out of few.
+
+    A hash of its key picks a piece and the bin at which it is cut, so nothing is shuffled.
+    """
+    n_bins, start, length = len(shares) - 1, F.col("start"), F.col("length")
+    own_bin, key_hash = _bin(window, n_bins), F.xxhash64(*PIECE_KEY)
+    share = constant_array(shares.tolist(), "double")[own_bin.cast("int")]
+    is_picked = F.shiftrightunsigned(key_hash, 32) / 2**32 < share
+    cut = F.when(is_picked, F.floor(F.pmod(key_hash, own_bin) * window / n_bins)).otherwise(0)
+
+    def part(skipped: Column, n_ids: Column) -> Column:
+        first_byte, n_bytes = (skipped * ID_BYTES + 1).cast("int"), (n_ids * ID_BYTES).cast("int")
+        return F.struct(
+            (start + skipped).alias("start"),
+            n_ids.alias("length"),
+            F.substring("ids", first_byte, n_bytes).alias("ids"),
+        )
+
+    parts = F.inline(F.array(part(F.lit(0), cut), part(cut, length - cut)))
+    return pieces.select("doc_id", parts, "doc_tokens").where(length > 0)
+
+
+def _placed(pieces: DataFrame, plan: Plan, window: int, n_bins: int) -> DataFrame:
+    schema = "slot_bin bigint, first bigint, last bigint, first_sequence bigint, in_each bigint"
+    slots = pieces.sparkSession.createDataFrame(_slots(plan), schema)
+    binned = pieces.select(*PIECE_KEY, "length", _bin(window, n_bins).alias("bin"))
     numbered = number_rows(binned.orderBy("bin", *PIECE_KEY), "number").rows
     fits = F.expr("bin = slot_bin AND number BETWEEN first AND last")
     up_to = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
@@ -89,23 +166,10 @@ def place_pieces(pieces: DataFrame, window: int, max_bins: int = 512) -> DataFra
     return pieces.join(places, PIECE_KEY)
 
 
-def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """Per sequence: its `ids`, padded to the window, `n_tokens`, and the `pieces` for masking."""
-    described = F.struct("offset", "length", "doc_id", "start")
-    ids = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
-    joined = F.aggregate(ids, F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
-    return placed.groupBy("sequence_id").agg(
-        F.rpad(joined, window * ID_BYTES, padding).alias("ids"),
-        F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(described)).alias("pieces"),
-    )
-
-
-def _slots(histogram: np.ndarray) -> pa.Table:
+def _slots(plan: Plan) -> pa.Table:
     """The runs of piece numbers, by ascending bin, that fill each planned run of sequences."""
     runs, n_sequences = defaultdict(list), 0
-    for combination, repeats in plan_sequences(histogram):
+    for combination, repeats in plan:
         for length, in_each in combination.items():
             runs[length].append((n_sequences, in_each, repeats * in_each))
         n_sequences += repeats

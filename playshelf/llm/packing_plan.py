@@ -11,8 +11,10 @@ import numpy as np
 # A combination holds at most this many different lengths.
 DEPTH = 3
 
+Plan = list[tuple[Counter, int]]
 
-def plan_sequences(histogram: np.ndarray) -> list[tuple[Counter, int]]:
+
+def plan_sequences(histogram: np.ndarray) -> Plan:
     """Combinations (length to pieces) and their repeats, which use each piece exactly once.
 
     `histogram[n]` counts the pieces of length n, up to the capacity. The repeats of the exactly
@@ -35,6 +37,23 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Counter, int]]:
     return plan
 
 
+def misfit_shares(plan: Plan, capacity: int, max_padding: float) -> np.ndarray:
+    """Per length, the share of its pieces that the plan leaves in sequences with too much padding.
+
+    All are 0 if the plan as a whole pads no more than `max_padding`, but for its last sequence.
+    """
+    placed, misfits = np.zeros((2, capacity + 1))
+    well_filled = (1 - max_padding) * capacity
+    for combination, repeats in plan:
+        lengths, in_each = np.array(list(combination.items())).T
+        placed[lengths] += repeats * in_each
+        if lengths @ in_each < well_filled:
+            misfits[lengths] += repeats * in_each
+    n_sequences = sum(repeats for _, repeats in plan)
+    is_wasteful = placed @ np.arange(capacity + 1) < (n_sequences - 1) * well_filled
+    return is_wasteful * misfits / np.maximum(placed, 1)
+
+
 def filling_combinations(occurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of lengths that occur, and of their numbers of pieces, that fill a sequence exactly.
 

@@ -11,8 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playshelf.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
-from playshelf.llm.packing_plan import filling_combinations, plan_sequences, solve_repeats
+from playshelf.llm.packing import assemble_sequences, cut_into_pieces, pack_documents, place_pieces
+from playshelf.llm.packing_plan import (
+    filling_combinations,
+    misfit_shares,
+    plan_sequences,
+    solve_repeats,
+)
 from playshelf.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from playshelf.llm.tokenizer_files import tokenizer_path
 from playshelf.llm.word_encoder import WordEncoder
@@ -101,6 +106,39 @@ def test_sequences_give_back_odd_documents(spark, name):
     assert joined == library_ids(texts, name)
 
 
+def test_only_badly_placed_pieces_of_a_wasteful_plan_are_misfits():
+    def shares(lengths: list[int]) -> dict[int, float]:
+        found = misfit_shares(plan_sequences(np.bincount(lengths, minlength=11)), 10, 0.02)
+        return {length: share for length, share in enumerate(found) if share}
+
+    assert shares([7] * 100 + [3] * 25 + [10] * 5) == {7: 0.75}
+    assert shares([7] * 100 + [3] * 95) == shares([7]) == shares([7, 7]) == {}
+
+
+@pytest.mark.parametrize("n_words", [22, 33, 48])
+def test_lengths_that_do_not_combine_are_cut_once(spark, n_words):
+    texts = {n: " ".join(f"{7**n:0{n_words}}"[:n_words]) for n in range(2000)} | {-1: ""}
+    docs, path = documents(spark, texts.items()), tokenizer_path(PACKING_TOKENIZER)
+    pieces = pack_documents(docs, path, 2, 64).collect()
+    joined, filled = defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda row: row.start):
+        assert (piece.start, piece.ids_crc32) == (len(joined[piece.doc_id]), zlib.crc32(piece.ids))
+        assert len(piece.ids) == 4 * piece.length > 0
+        joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    for piece in sorted(pieces, key=lambda row: row.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert joined == library_ids(texts, PACKING_TOKENIZER)
+    assert max(Counter(piece.doc_id for piece in pieces).values()) == 2
+    assert max(filled.values()) <= 64 and filled.total() / (64 * len(filled)) > 0.98
+
+
+def test_further_cuts_can_be_ruled_out(spark):
+    docs = documents(spark, [(n, "a " * 40) for n in range(50)])
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), 2, 64, max_padding=1)
+    assert [row.length for row in pieces.collect()] == [41] * 50
+
+
 def test_placing_carries_other_columns_and_refuses_oversized_pieces(spark):
     pieces = spark.range(9).selectExpr("id AS doc_id", "0 AS start", "3 AS length", "1 AS bin")
     pieces = with_clashing_columns(pieces).withColumn("offset", F.lit("old"))
