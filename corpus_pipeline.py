@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from playshelf.llm.decontamination import drop_contaminated
 from playshelf.llm.near_duplicates import drop_near_duplicates
-from playshelf.llm.packing import place_pieces
+from playshelf.llm.packing import pack_documents
 from playshelf.llm.personal_data import redact
 from playshelf.llm.quality import select_documents
-from playshelf.llm.queries import CLEAN, SEQUENCE_TOKENS, fit_on_labels, token_pieces
+from playshelf.llm.queries import CLEAN, END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, fit_on_labels
 from playshelf.llm.tables import read_table
+from playshelf.llm.tokenizer_files import tokenizer_path
 from playshelf.sources.scratch import store_folder
 
 
@@ -41,7 +42,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids and its place; `assemble_sequences` joins them."""
-    return place_pieces(token_pieces(docs), SEQUENCE_TOKENS)
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
 
 
 STAGES = [
