@@ -7,7 +7,7 @@ from playshelf.llm.chat import format_conversations
 from playshelf.llm.decontamination import find_contamination
 from playshelf.llm.language_model import score_documents
 from playshelf.llm.near_duplicates import near_duplicate_groups
-from playshelf.llm.packing import cut_into_pieces, place_pieces
+from playshelf.llm.packing import pack_documents
 from playshelf.llm.personal_data import KINDS, with_personal_data
 from playshelf.llm.quality import OrdinalModel, fit_ordinal_model, grade_documents
 from playshelf.llm.repeated_passages import remove_repeated_passages
@@ -36,14 +36,6 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     return fit_ordinal_model(docs, labels.select("doc_id", grade.alias("grade")), len(GRADES))
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`docs` as pieces that fit a training sequence, each with a checksum of its ids."""
-    path = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    return cut_into_pieces(docs, path, END_ID, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
-    )
-
-
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -92,8 +84,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece lies once all documents are packed into sequences of 4,096 tokens."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    docs = read_table(spark, data_dir, "documents")
+    path = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, path, END_ID, SEQUENCE_TOKENS, keep_ids=False)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
