@@ -22,6 +22,8 @@ from playshelf.llm.frames import Columns, with_text_fields
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
+# Passes of redaction that take just the identifiers, and nothing around them.
+EXACT_PASSES = 8
 
 # The forms of identifiers. An address is found from its @ sign, and an IP address only from the
 # start of a number, so that a search stays linear in very long words.
@@ -30,6 +32,7 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+NUMBER_RUN = re.compile(r"[+0-9][ ().+0-9-]*")
 
 # Cyrillic and Greek letters, and the ideographic full stop, with the ASCII that they look like.
 LOOK_ALIKES = {
@@ -76,8 +79,9 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """Put a marker such as `[EMAIL]` into `text` for each run of overlapping spans.
 
-    A changed text is searched again until it holds no span. Other texts, null ones too, and all
-    other columns stay as they are.
+    A changed text is searched again until it holds no span. If more than `EXACT_PASSES` numbers
+    in a row each hide the next, the rest of their run goes under one marker. Other texts, null
+    ones too, and all other columns stay as they are.
     """
 
     def rewrite(texts: pa.Array) -> Columns:
@@ -88,15 +92,17 @@ def redact(docs: DataFrame) -> DataFrame:
     return marked.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
-def find_spans(text: str) -> list[Span]:
-    plain, steps = set(_identifiers(text)), []
+def find_spans(text: str, whole_runs: bool = False) -> list[Span]:
+    """With `whole_runs`, a number's span takes in all digits and separators that adjoin it."""
+    detect = _runs_with_identifiers if whole_runs else _identifiers
+    plain, steps = set(detect(text)), []
     for pattern, replace in TRANSDUCERS:
         step = _Rewrite(text, pattern, replace)
         if step.text != text:
             steps.append(step)
             text = step.text
     found = set(plain)
-    for kind, start, end in _identifiers(text) if steps else ():
+    for kind, start, end in detect(text) if steps else ():
         for step in reversed(steps):
             start, end = step.source_of(start)[0], step.source_of(end - 1)[1]
         found.add((kind, start, end))
@@ -177,6 +183,14 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _runs_with_identifiers(text: str) -> Iterator[tuple[str, int, int]]:
+    runs = [match.span() for match in NUMBER_RUN.finditer(text)]
+    for kind, start, end in _identifiers(text):
+        if kind != "email":
+            start, end = runs[bisect_right(runs, (start, len(text))) - 1]
+        yield kind, start, end
+
+
 def _is_address(text: str) -> bool:
     parts = (part.lstrip("0") for part in text.split("."))
     return all((len(part), part) <= (3, "255") for part in parts)
@@ -199,8 +213,9 @@ def _suspect_texts(texts: pa.Array) -> Iterator[str | None]:
 
 def _redacted(text: str) -> str:
     """A number that runs into its neighbor fails its check, and shows only once that is gone."""
-    while spans := find_spans(text):
-        text = _with_markers(text, spans)
+    n_passes = 0
+    while spans := find_spans(text, whole_runs=n_passes >= EXACT_PASSES):
+        text, n_passes = _with_markers(text, spans), n_passes + 1
     return text
 
 

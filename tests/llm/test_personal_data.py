@@ -102,6 +102,14 @@ def test_redaction_takes_what_a_neighbor_hid(spark):
     assert found == {n: (text,) for n, text in enumerate(expected.values())}
 
 
+@pytest.mark.parametrize("link", ["4111111111111111.192.0.2.7 ", "4111111111111111.192.0.two.7 "])
+def test_a_long_chain_of_hidden_identifiers_goes_in_few_passes(spark, link):
+    chain = "paid by " + link * 5000
+    text = redact(documents(spark, [(1, chain)])).first().text
+    assert text.startswith("paid by [CARD].[IP] [CARD].[IP] ")
+    assert not any(map(str.isdigit, text)) and text.count("[") < 40
+
+
 def test_redaction_merges_overlaps_and_leaves_odd_rows_as_they_are(spark):
     secret = "to jоhn@example.org, 192.0.2.1@example.org or +1 202 555 0142."
     rows, _ = with_odd_rows({1: secret})
