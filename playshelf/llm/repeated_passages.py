@@ -7,9 +7,10 @@ length. Each window is matched with the first one of the corpus that has its min
 passage costs one match per occurrence. Where the matches of enough hash functions overlap in both
 documents, the shingles themselves are compared.
 
-A first occurrence may share only a fragment and so hide the true source. Windows that stay
-unexplained are therefore resolved by hashing each of their subsequences. No exact repeat of
-`min_words` is lost, while near repeats are found with a probability that grows with their length.
+That settles most repeats cheaply, but a first occurrence may hide the true source, and min-hashes
+may miss a passage or one side of an edit. Every passage and its source lie in regions of shingles
+that several documents hold. Regions whose words are not all accounted for are therefore aligned,
+at all shifts, with every earlier region that can be their source. No passage is left to chance.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playshelf.llm.alignment import aligned_passages
 from playshelf.llm.arrays import (
     Ragged,
     bytes_of,
@@ -33,12 +35,14 @@ from playshelf.llm.arrays import (
     text_slices,
 )
 from playshelf.llm.frames import Columns, corpus_of, map_batches, map_groups, settle
+from playshelf.llm.shared_regions import keys_of, numbers_of, shared_regions
 from playshelf.llm.words import hash_shingles, word_bounds
-from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join
+from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join, spread
 
 # Equal hashes are ordered by position times this odd number, which keeps their tree balanced.
 TIE_BREAKER = 0x9E3779B1
 MATCHES_AT_ONCE = 2**16
+ALIGNED_AT_ONCE = 2**14
 STRETCHES = "array<struct<start: bigint, length: bigint, shift: bigint>>"
 PASSAGES = (
     "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint,"
@@ -71,6 +75,11 @@ class CompactWindows:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_gap(self) -> int:
+        """The most shingles that one edit spoils."""
+        return self.max_edit_words + self.shingle_words - 1
+
 
 def find_repeated_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
     """One row per passage: its words `start` to `end` (exclusive), its source and `similarity`.
@@ -126,10 +135,12 @@ def compact_windows(hashes: Ragged, min_length: int) -> tuple[np.ndarray, np.nda
 
 
 def _passages(corpus: DataFrame, method: CompactWindows) -> DataFrame:
-    schema = "doc_id bigint, key bigint, place bigint, hash_number int"
+    min_shared = int(method.threshold * method.min_shingles)
+    regions = shared_regions(corpus, method.shingle_words, method.max_gap, min_shared)
+    schema = "doc_id bigint, key bigint, place bigint"
     windows = _with_first_occurrence(map_batches(corpus, partial(_windows, method=method), schema))
     verified = _verified(_candidates(windows, method), corpus, method)
-    return verified.union(_hidden_repeats(windows, verified, corpus, method))
+    return _outermost(_with_hidden_repeats(verified, regions, method), "doc_id", "source_id")
 
 
 def _with_first_occurrence(rows: DataFrame) -> DataFrame:
@@ -141,7 +152,7 @@ def _with_first_occurrence(rows: DataFrame) -> DataFrame:
     )
     shared = settle(firsts.where("source_id < last_id").drop("last_id"))
     likely = settle(narrowed_to(rows, shared, "key"))
-    return settle(lookup_join(likely, shared, ["key"], "inner", spread_by="doc_id"))
+    return lookup_join(likely, shared, ["key"], "inner", spread_by="doc_id")
 
 
 def _candidates(windows: DataFrame, method: CompactWindows) -> DataFrame:
@@ -176,51 +187,58 @@ def _verified(candidates: DataFrame, corpus: DataFrame, method: CompactWindows)
     return settle(map_groups(cuts, "doc_id", partial(_compare_cuts, method=method), PASSAGES))
 
 
-def _hidden_repeats(
-    windows: DataFrame, verified: DataFrame, corpus: DataFrame, method: CompactWindows
-) -> DataFrame:
-    """The exact repeats that no verified passage covers.
+def _with_hidden_repeats(found: DataFrame, regions: DataFrame, method: CompactWindows) -> DataFrame:
+    """Add passages to those `found`, until they cover every word that lies in any passage.
 
-    Equal subsequences lie in windows with equal keys, so one hash function's windows suffice.
+    The first of equal regions stands for all as a source. Each probe tries the first source that
+    holds it, which settles common passages, and what is still open then tries all of them.
     """
-    covered = settle(verified.groupBy("doc_id").agg(_spans()))
-
-    def uncovered(rows: DataFrame, first: str, last: str) -> DataFrame:
-        def covers(span: Column) -> Column:
-            return (span.start <= F.col(first)) & (F.col(last) + method.min_words <= span.end)
+    sources = regions.selectExpr(
+        "doc_id AS source_id", "start AS source_start", "shingles", "shards"
+    )
+    source = ["source_id", "source_start"]
+    first = F.min(F.struct(*source)).alias("first")
+    distinct = sources.groupBy(F.sha2(F.concat("shingles", "shards"), 256)).agg(first)
+    sources = settle(sources.join(distinct.select("first.*"), source, "semi"))
+
+    for tries_all in (False, True):
+        marked = regions.join(found.groupBy("doc_id").agg(_spans()), "doc_id", "left")
+        schema = "doc_id bigint, start bigint, key bigint"
+        probes = settle(map_batches(marked, partial(_probes, method=method), schema))
+        if probes.isEmpty():
+            break
+        regions = settle(regions.join(probes.drop("key").distinct(), ["doc_id", "start"], "semi"))
+        held = map_batches(sources, _held_keys, "source_id bigint, source_start bigint, key bigint")
+        held = settle(narrowed_to(held, probes, "key"))
+        if tries_all:
+            matches = lookup_join(held, probes, ["key"], "inner", spread_by="source_id")
+        else:
+            firsts = held.groupBy("key").agg(first).select("key", "first.*")
+            matches = lookup_join(probes, firsts, ["key"], "inner", spread_by="doc_id")
+        pairs = settle(matches.where("source_id < doc_id").drop("key").distinct())
+        found = found.union(_aligned(pairs, regions, sources, method))
+    return found
+
+
+def _aligned(
+    pairs: DataFrame, regions: DataFrame, sources: DataFrame, method: CompactWindows
+) -> DataFrame:
+    """The passages of these pairs of a region and a source, apart from those inside another."""
+    own = regions.selectExpr("doc_id", "start", "shingles AS own")
+    filled = lookup_join(pairs, own, ["doc_id", "start"], "inner", spread_by="source_id")
+    others = narrowed_to(sources.drop("shards"), pairs, "source_id")
+    filled = lookup_join(filled, others, ["source_id", "source_start"], "inner", spread_by="doc_id")
+    align = partial(_align_regions, method=method)
+    passages = map_batches(spread(filled, "doc_id", "source_id"), align, PASSAGES)
+    return settle(_outermost(passages, "doc_id"))
 
-        is_covered = F.coalesce(F.exists("spans", covers), F.lit(False))
-        return rows.where("doc_id > source_id").join(covered, "doc_id", "left").where(~is_covered)
 
-    windows = windows.where("hash_number = 0").selectExpr(
-        "*",
-        "shiftright(place, 32) - (shiftright(place, 16) & 65535) AS first",
-        "shiftright(place, 32) - (place & 65535) AS last",
-    )
-    open_keys = settle(uncovered(windows, "first", "last").select("key").distinct())
-    orders = settle(
-        lookup_join(windows, open_keys, ["key"], "semi", spread_by="doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    )
-    filled = narrowed_to(corpus, orders, "doc_id").join(orders, "doc_id")
-    schema = "doc_id bigint, key bigint, place bigint"
-    hashed = settle(map_batches(filled, partial(_hash_subsequences, method=method), schema))
-    repeats = uncovered(_with_first_occurrence(hashed), "place", "place")
-
-    aligned = ["doc_id", "source_id", F.col("source_place") - F.col("place")]
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*aligned).orderBy("place"))
-    return (
-        repeats.withColumn("run", run)
-        .groupBy(*aligned, "run")
-        .agg(
-            F.min("place").alias("start"),
-            (F.max("place") + method.min_words).alias("end"),
-            F.min("source_place").alias("source_start"),
-        )
-        .withColumn("similarity", F.lit(1.0))
-        .select(verified.columns)
-    )
+def _outermost(passages: DataFrame, *keys: str) -> DataFrame:
+    """The passages that lie inside no other with the same `keys`."""
+    order = "start", F.desc("end"), "source_id", F.desc("similarity"), "source_start"
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = passages.withColumn("reached", F.max("end").over(before))
+    return marked.where("reached IS NULL OR reached < end").drop("reached")
 
 
 def _spans() -> Column:
@@ -232,15 +250,14 @@ def _windows(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Itera
     span = method.min_shingles
     for batch in text_slices(batches):
         shingles = hash_shingles(batch["text"], method.shingle_words)
-        for number, seed in enumerate(mix(np.arange(1, method.n_hashes + 1)) | 1):
+        for seed in mix(np.arange(1, method.n_hashes + 1)) | 1:
             keys = shingles.values * seed
             hashes = Ragged((keys >> 32).astype(np.uint32), shingles.offsets)
             starts, roots, ends = compact_windows(hashes, span)
             first, last = np.maximum(starts, roots - span + 1), np.minimum(roots, ends - span)
             doc = np.searchsorted(shingles.offsets, roots, "right") - 1
             places = (roots - shingles.offsets[doc]) << 32 | (roots - first) << 16 | (roots - last)
-            numbers = np.full(len(doc), number)
-            yield batch["doc_id"].take(doc), keys[roots].view(np.int64), places, numbers
+            yield batch["doc_id"].take(doc), keys[roots].view(np.int64), places
 
 
 def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -369,18 +386,75 @@ def _equal_runs(pairs: pa.RecordBatch, other_side: pa.Array) -> tuple[np.ndarray
     return pair[order], run_starts[order], run_lengths[order], shifts[stretch][order]
 
 
-def _hash_subsequences(
-    batches: Iterator[pa.RecordBatch], method: CompactWindows
-) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        shingles = hash_shingles(batch["text"], method.shingle_words)
-        running = np.append(np.uint64(0), np.cumsum(shingles.values))
-        first, last = map(np.asarray, batch["starts"].flatten().flatten())
-        doc = np.repeat(np.asarray(batch["starts"].value_parent_indices()), last - first + 1)
-        places = ranges(first, last - first + 1)
-        at = shingles.offsets[doc] + places
-        keys = running[at + method.min_shingles] - running[at]
-        yield batch["doc_id"].take(doc), keys.view(np.int64), places
+def _probes(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[Columns]:
+    """Per region, keys of which the source of any passage with a word outside `spans` has one."""
+    for batch in batches:
+        keys, n_earlier = keys_of(batch), numbers_of(batch["n_earlier"])
+        starts, rows, probes = np.asarray(batch["start"]), [], []
+        counts = np.asarray(batch["spans"].value_lengths().fill_null(0))
+        bounds = np.column_stack(batch["spans"].flatten().flatten())
+        spans = Ragged((bounds - starts[owners(counts), None]).clip(0), offsets_of(counts))
+        for n in np.flatnonzero(keys.lengths >= method.min_shingles):
+            is_open = np.ones(len(keys.row(n)) + method.shingle_words - 1, bool)
+            for start, end in spans.row(n).tolist():
+                is_open[start:end] = False
+            if is_open.any() and n_earlier.row(n).any():
+                probes.append(np.unique(keys.row(n)[_is_probe(n_earlier.row(n), is_open, method)]))
+                rows += [n] * len(probes[-1])
+        if rows:
+            yield batch["doc_id"].take(rows), starts[rows], np.concatenate(probes)
+
+
+def _is_probe(n_earlier: np.ndarray, is_open: np.ndarray, method: CompactWindows) -> np.ndarray:
+    """Rare places of a region, of which every passage with an open word matches at least one.
+
+    A passage has a match in each block of `max_gap + 1` places that it touches. So one block is
+    enough for each subsequence of the least length that has an open word and can lie in a passage.
+    """
+    span, gap, is_known = method.min_shingles, method.max_gap, n_earlier > 0
+    surplus = offsets_of(is_known) - method.threshold * np.arange(len(is_known) + 1)
+    low, high = np.minimum.accumulate(surplus), np.maximum.accumulate(surplus[::-1])[::-1]
+    is_dense = (high[span:] - low[:-span]).round(6) >= 0
+    starts = np.flatnonzero(is_dense & (_moving_sums(is_open, method.min_words) > 0))
+    costs = _moving_sums(np.pad(n_earlier, gap), gap + 1)
+    is_probe = np.zeros(len(n_earlier), bool)
+    while len(starts):
+        last = starts[0] + span + gap - 1 - costs[starts[0] :][: span + gap][::-1].argmin()
+        is_probe[max(last - gap, 0) : last + 1] = True
+        starts = starts[np.searchsorted(starts, last, "right") :]
+    return is_probe & is_known
+
+
+def _moving_sums(values: np.ndarray, size: int) -> np.ndarray:
+    running = offsets_of(values)
+    return running[size:] - running[:-size]
+
+
+def _held_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        keys = keys_of(batch)
+        at = np.flatnonzero(keys.values)
+        row = owners(keys.lengths)[at]
+        yield batch["source_id"].take(row), batch["source_start"].take(row), keys.values[at]
+
+
+def _align_regions(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[Columns]:
+    rule = method.min_shingles, method.max_gap, method.threshold
+    for batch in batches:
+        sizes = numbers_of(batch["own"]).offsets + numbers_of(batch["shingles"]).offsets
+        for pairs in (batch[part] for part in slices(sizes, ALIGNED_AT_ONCE)):
+            own, other = numbers_of(pairs["own"]), numbers_of(pairs["shingles"])
+            if passages := list(aligned_passages(own, other, *rule)):
+                row, starts, ends, source_starts, similarity = map(np.array, zip(*passages))
+                origins = np.asarray(pairs["start"])[row]
+                yield (
+                    pairs["doc_id"].take(row),
+                    origins + starts,
+                    origins + ends + method.shingle_words - 1,
+                    pairs["source_id"].take(row),
+                    np.asarray(pairs["source_start"])[row] + source_starts,
+                    similarity,
+                )
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

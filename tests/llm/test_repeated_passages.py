@@ -1,9 +1,15 @@
-"""Every exact repeat is found, near repeats are, and whatever is reported is truly similar."""
+"""Every exact or near repeat is found, and whatever is reported is truly similar."""
+
+import random
+from collections import defaultdict
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playshelf.llm.alignment import aligned_passages
 from playshelf.llm.arrays import Ragged, offsets_of
 from playshelf.llm.queries import texts_without_repeats
 from playshelf.llm.repeated_passages import (
@@ -27,6 +33,58 @@ def exactly_repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
     return repeated
 
 
+def nearly_repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """By brute force: every chain of equal shingles, with every earlier document."""
+    seen, repeated = defaultdict(list), set()
+    for doc_id in sorted(texts):
+        own, matches = folded_words(texts[doc_id]), defaultdict(set)
+        shingles = [tuple(own[n : n + 5]) for n in range(len(own) - 4)]
+        for i, shingle in enumerate(shingles):
+            for source_id, j in seen[shingle]:
+                matches[source_id].add((i, j))
+        for equal in matches.values():
+            for i, j in (match for match in equal if (match[0] - 1, match[1] - 1) not in equal):
+                repeated.update((doc_id, n) for n in range(i, farthest_end(equal, i, j)))
+        for i, shingle in enumerate(shingles):
+            seen[shingle].append((doc_id, i))
+    return repeated
+
+
+def farthest_end(equal: set[tuple[int, int]], start: int, source_start: int) -> int:
+    shared, end = {(start, source_start): 1}, start
+    for i, j in sorted(equal):
+        if n := shared.get((i, j)):
+            if i - start >= 45 and n / (i - start + j - source_start + 2 - n) >= 0.75:
+                end = i + 5
+            reach = 2 if (i + 1, j + 1) in equal else 14
+            for step in equal.intersection(product(*(range(k + 1, k + reach) for k in (i, j)))):
+                shared[step] = max(shared.get(step, 0), n + 1)
+    return end
+
+
+def found_words(spark, texts: dict[int, str], **method: int) -> set[tuple[int, int]]:
+    docs = documents(spark, texts.items())
+    passages = find_repeated_passages(docs, CompactWindows(**method)).collect()
+    assert_whole_and_true(passages, texts)
+    return {(row.doc_id, n) for row in passages for n in range(row.start, row.end)}
+
+
+def embedded(passages: list[list[str]]) -> dict[int, str]:
+    """Each passage in a document of its own, from word 60 on."""
+    return {
+        n: " ".join([*words(10**6 + n, 60), *own, *words(2 * 10**6 + n, 60)])
+        for n, own in enumerate(passages)
+    }
+
+
+def behind_fragments(n_passages: int) -> dict[int, str]:
+    """Made-up passages: two fragments, the whole, and the whole with one word changed."""
+    passages = []
+    for whole in (words(n, 60) for n in range(n_passages)):
+        passages += whole[:40], whole[20:], whole, [*whole[:30], "changed", *whole[31:]]
+    return embedded(passages)
+
+
 def assert_whole_and_true(passages: list, texts: dict[int, str]) -> None:
     def shingles(own: list[bytes]) -> list[tuple]:
         return [tuple(own[n : n + 5]) for n in range(len(own) - 4)]
@@ -51,6 +109,28 @@ def test_each_long_subsequence_lies_in_one_window_whose_root_is_its_minimum(list
             assert hashes.values[root] == hashes.values[i:j].min()
 
 
+def test_texts_that_repeat_themselves_are_aligned_as_by_brute_force():
+    draw = random.Random(0)
+
+    def periodic(period: int) -> Ragged:
+        values = [1 + n % period for n in range(draw.randint(50, 110))]
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randrange(len(values))
+            values[at : at + draw.randint(0, 14)] = [0] * draw.randint(0, 14)
+        return Ragged(np.array(values, np.uint32), offsets_of([len(values)]))
+
+    for period in range(10, 60):
+        own, other = periodic(period), periodic(period)
+        is_equal = (own.values[:, None] == other.values) & (other.values > 0)
+        equal = set(map(tuple, np.argwhere(is_equal).tolist()))
+        heads = [(i, j) for i, j in equal if (i - 1, j - 1) not in equal]
+        expected = {n for i, j in heads for n in range(i, farthest_end(equal, i, j) - 4)}
+        for few_runs in (0, 10**6):
+            with patch("playshelf.llm.alignment.FEW_RUNS", few_runs):
+                found = list(aligned_passages(own, other, 46, 12, 0.75))
+            assert {n for _, start, end, *_ in found for n in range(start, end)} == expected
+
+
 def test_the_sample(spark, sample_dir, sample_texts):
     passages = find_repeated_passages(read_table(spark, sample_dir, "documents")).collect()
     assert_whole_and_true(passages, sample_texts)
@@ -93,6 +173,28 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark):
     assert covered == {(3, 2, n) for n in range(60, 120)}
 
 
+def test_earlier_fragments_do_not_hide_a_near_repeat(spark):
+    expected = set(product(range(3, 200, 4), range(60, 120)))
+    assert found_words(spark, behind_fragments(50)) == expected
+
+
+def test_variants_of_variants_match_brute_force(spark, large_scale_plans):
+    # Made-up families, in which each text is a deliberately corrupted copy of an earlier one.
+    draw, passages = random.Random(0), []
+    for n in range(25):
+        family = [words(n, draw.randint(45, 130))]
+        for _ in range(12):
+            variant = draw.choice(family)[draw.randint(0, 6) :]
+            for _ in range(draw.randint(0, 3)):
+                at = draw.randrange(len(variant) + 1)
+                new = draw.choice([variant[max(at - 6, 0) :], words(draw.getrandbits(40), 9)])
+                variant[at : at + draw.choice([0, 1, 2, 8, 9])] = new[: draw.choice([0, 1, 6, 9])]
+            family.append(variant)
+        passages += draw.sample(family, len(family))
+    texts = embedded(passages)
+    assert found_words(spark, texts) == nearly_repeated_words(texts)
+
+
 def test_edited_passages_are_found_though_no_fifty_words_are_left_intact(spark):
     texts = {}
     for n in range(200):
