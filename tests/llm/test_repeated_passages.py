@@ -85,6 +85,17 @@ def behind_fragments(n_passages: int) -> dict[int, str]:
     return embedded(passages)
 
 
+def with_shifted_parts(n_passages: int) -> dict[int, str]:
+    """Made-up passages of 50 to 70 words, each with a copy that gains or loses some words."""
+    draw, passages = random.Random(0), []
+    for n in range(n_passages):
+        whole = words(n, draw.randint(50, 70))
+        at, size = draw.randint(5, len(whole) - 8), draw.randint(1, 3)
+        rest = ["inserted"] * size + whole[at:] if n % 2 else whole[at + size :]
+        passages += whole, whole[:at] + rest
+    return embedded(passages)
+
+
 def assert_whole_and_true(passages: list, texts: dict[int, str]) -> None:
     def shingles(own: list[bytes]) -> list[tuple]:
         return [tuple(own[n : n + 5]) for n in range(len(own) - 4)]
@@ -207,6 +218,13 @@ def test_edited_passages_are_found_though_no_fifty_words_are_left_intact(spark):
     assert len({row.doc_id for row in found}) >= 0.99 * 200
 
 
+def test_short_passages_are_found_on_both_sides_of_an_insertion_or_deletion(spark):
+    texts = with_shifted_parts(300)
+    expected = nearly_repeated_words(texts)
+    assert len({doc_id for doc_id, _ in expected}) > 250
+    assert found_words(spark, texts) == found_words(spark, texts, n_hashes=1) == expected
+
+
 def test_a_passage_that_most_documents_share(spark, large_scale_plans):
     texts = {n: f"{prose(100 + n, n)} {prose(1, 70)} {prose(200 + n, 9)}" for n in range(1, 40)}
     method = CompactWindows(task_shingles=300)
