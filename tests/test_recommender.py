@@ -1,5 +1,7 @@
 """The recommender's quirks, its saved model, and recommendations from word vectors."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -61,6 +63,11 @@ def test_approximate_lists_reach_their_recall_whatever_may_be_broadcast(spark, s
         assert_same_rows(similarity.similar_games_approx(spark, sample_dir).toArrow(), lists)
 
 
+def test_no_job_needs_a_neural_network_runtime():
+    modules = Path(jobs.__file__).parents[2].rglob("*.py")
+    assert not [module.name for module in modules if b"onnxruntime" in module.read_bytes()]
+
+
 def test_words_beyond_the_vocabulary_count_for_word_vectors(spark, tmp_path):
     (tmp_path / "vectors.txt").write_text("zebra 1 0\nzebu 1 0\nword0 0 1\n")
     catalog = games(["zebra"], [f"word{n}" for n in range(VOCABULARY_SIZE)], ["zebu"])
