@@ -26,6 +26,10 @@ class Ragged(NamedTuple):
     def row(self, n: int) -> np.ndarray:
         return self.values[self.offsets[n] : self.offsets[n + 1]]
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
     def sums(self) -> np.ndarray:
         """The sum of each list of integers, which wraps around like its values."""
         running = np.zeros(len(self.values) + 1, self.values.dtype)

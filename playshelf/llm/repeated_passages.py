@@ -10,7 +10,8 @@ documents, the shingles themselves are compared.
 That settles most repeats cheaply, but a first occurrence may hide the true source, and min-hashes
 may miss a passage or one side of an edit. Every passage and its source lie in regions of shingles
 that several documents hold. Regions whose words are not all accounted for are therefore aligned,
-at all shifts, with every earlier region that can be their source. No passage is left to chance.
+at all shifts, with the earlier regions that could still cover one of those words. They meet in
+tiles, so no pair of them is shuffled or stored. No passage is left to chance.
 """
 
 from collections.abc import Iterator
@@ -35,14 +36,17 @@ from playshelf.llm.arrays import (
     text_slices,
 )
 from playshelf.llm.frames import Columns, corpus_of, map_batches, map_groups, settle
+from playshelf.llm.prospects import Rule, Sources, possible_passages
 from playshelf.llm.shared_regions import keys_of, numbers_of, shared_regions
-from playshelf.llm.words import hash_shingles, word_bounds
-from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join, spread
+from playshelf.llm.words import as_sets, hash_shingles, word_bounds
+from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join, stacked
 
 # Equal hashes are ordered by position times this odd number, which keeps their tree balanced.
 TIE_BREAKER = 0x9E3779B1
 MATCHES_AT_ONCE = 2**16
 ALIGNED_AT_ONCE = 2**14
+REGION = ["doc_id", "start"]
+SOURCE = ["source_id", "source_start"]
 STRETCHES = "array<struct<start: bigint, length: bigint, shift: bigint>>"
 PASSAGES = (
     "doc_id bigint, start bigint, end bigint, source_id bigint, source_start bigint,"
@@ -56,7 +60,9 @@ class CompactWindows:
 
     A passage has at least `min_words`, and its aligned shingles have a Jaccard similarity of at
     least `threshold` to its source's. It bridges edits of up to `max_edit_words`. A task cuts
-    about `task_shingles` out of one source text at a time, which never changes the result.
+    about `task_shingles` out of one source text at a time, which never changes the result. A tile
+    holds about `tile_shingles` of regions and as many of sources, which never changes the words
+    that are found.
     """
 
     min_words: int = 50
@@ -66,6 +72,7 @@ class CompactWindows:
     min_agreeing_hashes: int = 2
     max_edit_words: int = 8
     task_shingles: int = 250_000
+    tile_shingles: int = 2**20
 
     def __post_init__(self) -> None:
         if not 0 < self.min_shingles < 2**16:
@@ -80,6 +87,10 @@ class CompactWindows:
         """The most shingles that one edit spoils."""
         return self.max_edit_words + self.shingle_words - 1
 
+    @property
+    def rule(self) -> Rule:
+        return self.min_shingles, self.max_gap, self.threshold
+
 
 def find_repeated_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
     """One row per passage: its words `start` to `end` (exclusive), its source and `similarity`.
@@ -196,41 +207,72 @@ def _with_hidden_repeats(found: DataFrame, regions: DataFrame, method: CompactWi
     sources = regions.selectExpr(
         "doc_id AS source_id", "start AS source_start", "shingles", "shards"
     )
-    source = ["source_id", "source_start"]
-    first = F.min(F.struct(*source)).alias("first")
+    first = F.min(F.struct(*SOURCE)).alias("first")
     distinct = sources.groupBy(F.sha2(F.concat("shingles", "shards"), 256)).agg(first)
-    sources = settle(sources.join(distinct.select("first.*"), source, "semi"))
+    sources = settle(sources.join(distinct.select("first.*"), SOURCE, "semi"))
 
     for tries_all in (False, True):
         marked = regions.join(found.groupBy("doc_id").agg(_spans()), "doc_id", "left")
-        schema = "doc_id bigint, start bigint, key bigint"
-        probes = settle(map_batches(marked, partial(_probes, method=method), schema))
-        if probes.isEmpty():
+        schema = "doc_id bigint, start bigint, is_open binary, probes array<bigint>, key bigint"
+        probed = settle(map_batches(marked, partial(_probes, method=method), schema))
+        if probed.isEmpty():
             break
-        regions = settle(regions.join(probes.drop("key").distinct(), ["doc_id", "start"], "semi"))
-        held = map_batches(sources, _held_keys, "source_id bigint, source_start bigint, key bigint")
-        held = settle(narrowed_to(held, probes, "key"))
-        if tries_all:
-            matches = lookup_join(held, probes, ["key"], "inner", spread_by="source_id")
-        else:
-            firsts = held.groupBy("key").agg(first).select("key", "first.*")
-            matches = lookup_join(probes, firsts, ["key"], "inner", spread_by="doc_id")
-        pairs = settle(matches.where("source_id < doc_id").drop("key").distinct())
-        found = found.union(_aligned(pairs, regions, sources, method))
+        regions = narrowed_to(regions, probed, "doc_id")
+        schema = "source_id bigint, source_start bigint, size bigint, key bigint"
+        keys = probed.select(F.explode("probes").alias("key"))
+        held = narrowed_to(map_batches(sources, _held_keys, schema), keys, "key")
+        held = settle(held if tries_all else _first_holders(held))
+        tiles = _tiles(probed, held, regions, sources, method)
+        passages = map_groups(tiles, "tile", partial(_align_tiles, method=method), PASSAGES)
+        found = found.union(settle(_outermost(passages, "doc_id")))
     return found
 
 
-def _aligned(
-    pairs: DataFrame, regions: DataFrame, sources: DataFrame, method: CompactWindows
+def _first_holders(held: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*SOURCE, "size")).alias("first")
+    return held.groupBy("key").agg(first).select("key", "first.*")
+
+
+def _tiles(
+    probed: DataFrame,
+    held: DataFrame,
+    regions: DataFrame,
+    sources: DataFrame,
+    method: CompactWindows,
 ) -> DataFrame:
-    """The passages of these pairs of a region and a source, apart from those inside another."""
-    own = regions.selectExpr("doc_id", "start", "shingles AS own")
-    filled = lookup_join(pairs, own, ["doc_id", "start"], "inner", spread_by="source_id")
-    others = narrowed_to(sources.drop("shards"), pairs, "source_id")
-    filled = lookup_join(filled, others, ["source_id", "source_start"], "inner", spread_by="doc_id")
-    align = partial(_align_regions, method=method)
-    passages = map_batches(spread(filled, "doc_id", "source_id"), align, PASSAGES)
-    return settle(_outermost(passages, "doc_id"))
+    """Regions and sources by `tile`, so that each region meets every holder of its probes once.
+
+    Regions whose commonest probe has the same first holder form a family, which a source joins
+    once, however many members ask for it. A large family is dealt to a grid of tiles.
+    """
+    names = _first_holders(held).select("key", F.xxhash64(*SOURCE).alias("family"))
+    asking = settle(lookup_join(probed, names, ["key"], "inner", spread_by="doc_id").drop("key"))
+    wanted = (
+        asking.select("family", F.explode("probes").alias("key"))
+        .groupBy("key")
+        .agg(F.collect_set("family").alias("families"))
+    )
+    offering = settle(
+        lookup_join(held, wanted, ["key"], "inner", spread_by="source_id")
+        .groupBy(*SOURCE, "size")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("families")))).alias("family"))
+    )
+    members = stacked(asking, offering).withColumn("lot", F.xxhash64(*REGION, *SOURCE))
+    grids = members.groupBy("family").agg(
+        F.ceil(F.sum(F.length("is_open")) / method.tile_shingles).alias("height"),
+        F.ceil(F.sum("size") / method.tile_shingles).alias("width"),
+    )
+    row = F.expr("sequence(pmod(lot, height) * width, (pmod(lot, height) + 1) * width - 1)")
+    column = F.expr("sequence(pmod(lot, width), height * width - 1, width)")
+    placed = lookup_join(members, grids, ["family"], "inner", spread_by="lot")
+    placed = placed.withColumn("cells", F.when(F.isnull("size"), row).otherwise(column))
+    others = narrowed_to(sources.drop("shards"), offering, "source_id")
+    filled = stacked(
+        placed.join(regions.select(*REGION, "shingles"), REGION), placed.join(others, SOURCE)
+    )
+    tile = F.xxhash64("family", "cell").alias("tile")
+    dealt = filled.withColumn("cell", F.explode("cells"))
+    return dealt.select(tile, *REGION, *SOURCE, "shingles", "is_open", "probes")
 
 
 def _outermost(passages: DataFrame, *keys: str) -> DataFrame:
@@ -387,22 +429,40 @@ def _equal_runs(pairs: pa.RecordBatch, other_side: pa.Array) -> tuple[np.ndarray
 
 
 def _probes(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[Columns]:
-    """Per region, keys of which the source of any passage with a word outside `spans` has one."""
+    """Per region, the words outside `spans` that could lie in a passage, and its probes.
+
+    The source of any passage with such a word holds a probe. The commonest one comes again, alone.
+    """
+    extra = method.shingle_words - 1
     for batch in batches:
         keys, n_earlier = keys_of(batch), numbers_of(batch["n_earlier"])
-        starts, rows, probes = np.asarray(batch["start"]), [], []
+        starts, rows, probed = np.asarray(batch["start"]), [], []
         counts = np.asarray(batch["spans"].value_lengths().fill_null(0))
         bounds = np.column_stack(batch["spans"].flatten().flatten())
         spans = Ragged((bounds - starts[owners(counts), None]).clip(0), offsets_of(counts))
         for n in np.flatnonzero(keys.lengths >= method.min_shingles):
-            is_open = np.ones(len(keys.row(n)) + method.shingle_words - 1, bool)
-            for start, end in spans.row(n).tolist():
-                is_open[start:end] = False
-            if is_open.any() and n_earlier.row(n).any():
-                probes.append(np.unique(keys.row(n)[_is_probe(n_earlier.row(n), is_open, method)]))
-                rows += [n] * len(probes[-1])
+            own, n_holders = keys.row(n), n_earlier.row(n)
+            is_open = ~_is_inside(*spans.row(n).T, len(own) + extra)
+            if not (is_open.any() and n_holders.any()):
+                continue
+            _, lows, highs = possible_passages(-1 * (n_holders[None] > 0), *method.rule)
+            running = offsets_of(is_open)
+            useful = running[highs + extra] > running[lows]
+            if useful.any():
+                is_open &= _is_inside(lows, highs + extra, len(is_open))
+                n_holders = n_holders * _is_inside(lows[useful], highs[useful], len(own))
+                is_probe = _is_probe(n_holders, is_open, method)
+                commonest = own[(n_holders * is_probe).argmax()]
+                probed.append((is_open.tobytes(), np.unique(own[is_probe]), commonest))
+                rows.append(n)
         if rows:
-            yield batch["doc_id"].take(rows), starts[rows], np.concatenate(probes)
+            yield batch["doc_id"].take(rows), starts[rows], *map(list, zip(*probed))
+
+
+def _is_inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of the first `size` places lie in one of these intervals."""
+    opened, closed = (np.bincount(at[at < size], minlength=size) for at in (starts, ends))
+    return np.cumsum(opened - closed) > 0
 
 
 def _is_probe(n_earlier: np.ndarray, is_open: np.ndarray, method: CompactWindows) -> np.ndarray:
@@ -431,30 +491,69 @@ def _moving_sums(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _held_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each source's distinct keys, with its number of places."""
     for batch in batches:
         keys = keys_of(batch)
-        at = np.flatnonzero(keys.values)
-        row = owners(keys.lengths)[at]
-        yield batch["source_id"].take(row), batch["source_start"].take(row), keys.values[at]
-
-
-def _align_regions(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[Columns]:
-    rule = method.min_shingles, method.max_gap, method.threshold
-    for batch in batches:
-        sizes = numbers_of(batch["own"]).offsets + numbers_of(batch["shingles"]).offsets
-        for pairs in (batch[part] for part in slices(sizes, ALIGNED_AT_ONCE)):
-            own, other = numbers_of(pairs["own"]), numbers_of(pairs["shingles"])
-            if passages := list(aligned_passages(own, other, *rule)):
-                row, starts, ends, source_starts, similarity = map(np.array, zip(*passages))
-                origins = np.asarray(pairs["start"])[row]
-                yield (
-                    pairs["doc_id"].take(row),
-                    origins + starts,
-                    origins + ends + method.shingle_words - 1,
-                    pairs["source_id"].take(row),
-                    np.asarray(pairs["source_start"])[row] + source_starts,
-                    similarity,
-                )
+        distinct = as_sets(keys)
+        at = np.flatnonzero(distinct.values)
+        row = owners(distinct.lengths)[at]
+        names = batch["source_id"].take(row), batch["source_start"].take(row)
+        yield *names, keys.lengths[row], distinct.values[at]
+
+
+def _align_tiles(tiles: pa.RecordBatch, method: CompactWindows) -> Iterator[Columns]:
+    tiles = tiles.sort_by([(name, "ascending") for name in ("tile", *SOURCE)])
+    is_source = tiles["source_id"].is_valid()
+    regions, others = tiles.filter(~np.asarray(is_source)), tiles.filter(is_source)
+    own, is_open = numbers_of(regions["shingles"]), numbers_of(regions["is_open"], bool)
+    lists, source_tiles = numbers_of(others["shingles"]), np.asarray(others["tile"])
+    source_ids, source_starts = (np.asarray(others[name]) for name in SOURCE)
+    indexed, passages = None, []
+    names = zip(*(regions[name].to_pylist() for name in ("tile", *REGION)))
+    for n, (tile, doc_id, origin) in enumerate(names):
+        if tile != indexed:
+            low, high = (np.searchsorted(source_tiles, tile, side) for side in ("left", "right"))
+            indexed, sources = tile, Sources(lists.take(np.arange(low, high)))
+        probes = np.asarray(regions["probes"][n].values).astype(np.uint32)
+        earlier = np.flatnonzero(sources.holding(probes) & (source_ids[low:high] < doc_id))
+        for source, start, end, source_start, similarity in _covering_passages(
+            own.row(n), is_open.row(n).copy(), sources, earlier, method
+        ):
+            named = source_ids[low + source], source_starts[low + source] + source_start
+            passages.append((doc_id, origin + start, origin + end, *named, similarity))
+    if passages:
+        yield list(map(np.array, zip(*passages)))
+
+
+def _covering_passages(
+    own: np.ndarray,
+    is_open: np.ndarray,
+    sources: Sources,
+    earlier: np.ndarray,
+    method: CompactWindows,
+) -> Iterator[tuple]:
+    """Align a region with its most promising sources first, while any could cover an open word."""
+    extra, whole = method.shingle_words - 1, Ragged(own, offsets_of([len(own)]))
+    for prospects in sources.prospects(own, earlier, method.rule) if len(earlier) else ():
+        width = 1
+        while prospects.size:
+            source, starts, ends, n_shared = prospects
+            running = offsets_of(is_open)
+            gains = running[ends + extra] - running[starts]
+            if not gains.any():
+                break
+            best = np.lexsort((-n_shared, -gains))[: min(width, np.count_nonzero(gains))]
+            chosen = np.unique(source[best])
+            sizes = len(own) + sources.lists.offsets[chosen + 1] - sources.lists.offsets[chosen]
+            for part in (chosen[part] for part in slices(offsets_of(sizes), ALIGNED_AT_ONCE)):
+                sides = whole.take(np.zeros_like(part)), sources.lists.take(part)
+                for n, start, end, *rest in aligned_passages(*sides, *method.rule):
+                    if is_open[start : end + extra].any():
+                        is_open[start : end + extra] = False
+                        yield part[n], start, end + extra, *rest
+            prospects, width = prospects[:, (gains > 0) & ~np.isin(source, chosen)], width + 1
+        if not is_open.any():
+            return
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

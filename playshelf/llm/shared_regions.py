@@ -7,13 +7,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playshelf.llm.arrays import Ragged, bytes_of, changes, mix, offsets_of, ranges, text_slices
+from playshelf.llm.arrays import (
+    Ragged,
+    bytes_of,
+    changes,
+    from_varints,
+    mix,
+    offsets_of,
+    ranges,
+    text_slices,
+    to_varints,
+)
 from playshelf.llm.frames import Columns, map_batches, map_groups, settle
 from playshelf.llm.words import hash_shingles
 from playshelf.sources.scratch import input_bytes
 
 # Shingles travel packed, in shards that each stand for about this much input.
-SHARD_BYTES = 2**21
+SHARD_BYTES = 2**22
 # Spark takes an input of unknown size to be huge.
 MAX_SHARDS = 2**20
 
@@ -28,7 +38,7 @@ def shared_regions(
     """
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     n_shards = min(max(input_bytes(corpus) // SHARD_BYTES, 8 * cores), MAX_SHARDS)
-    schema = "shard bigint, doc_ids binary, places binary, shingles binary"
+    schema = "shard bigint, first_id bigint, id_steps binary, places binary, shingles binary"
     dealt = map_batches(corpus, partial(_deal, size=shingle_words, n_shards=n_shards), schema)
     counts = "shards binary, n_earlier binary"
     shared = map_groups(dealt, "shard", partial(_shared, n_shards=n_shards), f"{schema}, {counts}")
@@ -50,16 +60,19 @@ def keys_of(regions: pa.RecordBatch) -> Ragged:
 
 
 def _deal(batches: Iterator[pa.RecordBatch], size: int, n_shards: int) -> Iterator[Columns]:
-    for batch in text_slices(batches):
-        shingles = hash_shingles(batch["text"], size)
-        doc_ids = np.repeat(np.asarray(batch["doc_id"]), shingles.lengths)
-        places = ranges(0, shingles.lengths).astype(np.uint32)
-        values = shingles.values.astype(np.uint32) | 1
-        yield _packed(shingles.values >> 32, n_shards, doc_ids, places, values)
+    for batch in text_slices(batches, SHARD_BYTES):
+        parts = [hash_shingles(part["text"], size) for part in text_slices([batch])]
+        hashes = np.concatenate([part.values for part in parts])
+        lengths = np.concatenate([part.lengths for part in parts])
+        by_id = np.argsort(batch["doc_id"])
+        hashes, lengths = Ragged(hashes, offsets_of(lengths)).take(by_id).values, lengths[by_id]
+        doc_ids = np.repeat(np.asarray(batch["doc_id"])[by_id], lengths)
+        values = hashes.astype(np.uint32) | 1
+        yield _packed(hashes >> 32, n_shards, doc_ids, ranges(0, lengths), values)
 
 
 def _shared(batch: pa.RecordBatch, n_shards: int) -> Iterator[Columns]:
-    doc_ids, lists = numbers_of(batch["doc_ids"], np.int64).values, numbers_of(batch["shingles"])
+    doc_ids, lists = _doc_ids(batch), numbers_of(batch["shingles"])
     shards = np.repeat(np.asarray(batch["shard"]), lists.lengths)
     keys = shards << 32 | lists.values
     order = np.argsort(keys)
@@ -70,14 +83,14 @@ def _shared(batch: pa.RecordBatch, n_shards: int) -> Iterator[Columns]:
     group, rank = np.cumsum(is_new) - 1, np.cumsum(is_new_doc)
     is_shared = np.bincount(group[is_new_doc])[group] > 1
     n_earlier, at = (rank - rank[is_new][group])[is_shared], order[is_shared]
-    columns = numbers_of(batch["places"]).values[at], lists.values[at], shards[at], n_earlier
-    narrow = (column.astype(np.uint32) for column in columns)
-    yield _packed(mix(doc_ids[at]), n_shards, doc_ids[at], *narrow)
+    by_id = np.argsort(doc_ids[at])
+    n_earlier, at = n_earlier[by_id], at[by_id]
+    columns = from_varints(batch["places"])[at], lists.values[at], shards[at], n_earlier
+    yield _packed(mix(doc_ids[at]), n_shards, doc_ids[at], *columns)
 
 
 def _regions(batch: pa.RecordBatch, max_gap: int, min_shared: int) -> Iterator[Columns]:
-    doc_ids = numbers_of(batch["doc_ids"], np.int64).values
-    places = numbers_of(batch["places"]).values.astype(np.int64)
+    doc_ids, places = _doc_ids(batch), from_varints(batch["places"])
     order = np.lexsort((places, doc_ids))
     is_head = changes(doc_ids[order]) | (np.diff(places[order], prepend=0) > max_gap + 1)
     sizes = np.diff(np.flatnonzero(is_head), append=len(order))
@@ -87,19 +100,46 @@ def _regions(batch: pa.RecordBatch, max_gap: int, min_shared: int) -> Iterator[C
     offsets = offsets_of(places[tails] - places[heads] + 1)
     at = places[order] + np.repeat(offsets[:-1] - places[heads], sizes)
 
-    def laid_out(name: str) -> pa.Array:
+    def laid_out(column: np.ndarray) -> pa.Array:
         values = np.zeros(offsets[-1], np.uint32)
-        values[at] = numbers_of(batch[name]).values[order]
+        values[at] = column[order]
         return Ragged(values, offsets).to_binary()
 
-    yield doc_ids[heads], places[heads], *map(laid_out, ("shingles", "shards", "n_earlier"))
+    counts = (laid_out(from_varints(batch[name])) for name in ("shards", "n_earlier"))
+    yield doc_ids[heads], places[heads], laid_out(numbers_of(batch["shingles"]).values), *counts
 
 
-def _packed(hashes: np.ndarray, n_shards: int, *columns: np.ndarray) -> Columns:
-    """One row for each shard that the hashes pick, with its part of every column."""
+def _packed(
+    hashes: np.ndarray,
+    n_shards: int,
+    doc_ids: np.ndarray,
+    places: np.ndarray,
+    shingles: np.ndarray,
+    *counts: np.ndarray,
+) -> Columns:
+    """One row for each shard that the hashes pick, with its part of every column.
+
+    The ascending `doc_ids` become steps from the row's first, and all small numbers varints.
+    Negative ids get rows of their own, so that no step overflows.
+    """
     shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
-    heads = np.flatnonzero(changes(shards[order]))
+    shards, doc_ids = shards[order], doc_ids[order]
+    heads = np.flatnonzero(changes(shards, doc_ids < 0))
     offsets = np.append(heads, len(order))
-    parts = (Ragged(column[order], offsets).to_binary() for column in columns)
-    return shards[order[heads]].astype(np.int64), *parts
+    steps = np.diff(doc_ids, prepend=0)
+    steps[heads] = 0
+    return (
+        shards[heads].astype(np.int64),
+        doc_ids[heads],
+        to_varints(Ragged(steps, offsets)),
+        to_varints(Ragged(places[order], offsets)),
+        Ragged(shingles[order], offsets).to_binary(),
+        *(to_varints(Ragged(column[order], offsets)) for column in counts),
+    )
+
+
+def _doc_ids(packed: pa.RecordBatch) -> np.ndarray:
+    lists, running = numbers_of(packed["shingles"]), np.cumsum(from_varints(packed["id_steps"]))
+    origins = np.asarray(packed["first_id"]) - running[lists.offsets[:-1]]
+    return running + np.repeat(origins, lists.lengths)

@@ -6,11 +6,15 @@ from itertools import product
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playshelf.llm import repeated_passages, shared_regions
 from playshelf.llm.alignment import aligned_passages
 from playshelf.llm.arrays import Ragged, offsets_of
+from playshelf.llm.frames import settle
+from playshelf.llm.prospects import Sources
 from playshelf.llm.queries import texts_without_repeats
 from playshelf.llm.repeated_passages import (
     CompactWindows,
@@ -233,5 +237,57 @@ def test_a_passage_that_most_documents_share(spark, large_scale_plans):
     assert tuples(found, *found.columns) == expected
 
 
+def test_near_copies_are_not_stored_in_pairs(spark, monkeypatch):
+    # Made-up near copies with two corrupted words each. Only the last is close enough to another.
+    passages = []
+    for n, (early, late) in enumerate(product(range(9, 26), range(32, 49))):
+        passages.append(words(1, 58))
+        passages[n][early], passages[n][late] = f"early{n}", f"late{n}"
+    passages.append([word.replace("late150", "changed") for word in passages[150]])
+    n_rows = []
+
+    def counting_settle(rows):
+        settled = settle(rows)
+        n_rows.append(settled.count())
+        return settled
+
+    monkeypatch.setattr(repeated_passages, "settle", counting_settle)
+    found = found_words(spark, embedded(passages), tile_shingles=5000)
+    assert found == set(product([289], range(60, 118)))
+    assert max(n_rows) < 50 * len(passages)
+
+
+def test_prospects_hold_every_passage_of_every_source():
+    draw, rule, n_passages = random.Random(0), CompactWindows().rule, 0
+
+    def variant(period: int) -> np.ndarray:
+        values = [1 + n % period for n in range(130)]
+        for _ in range(draw.randint(0, 5)):
+            at, size = draw.randrange(len(values)), draw.randint(0, 14)
+            moved = values[draw.randrange(len(values)) :][:size]
+            values[at : at + draw.randint(0, 14)] = draw.choice([[0] * size, moved])
+        return np.array(values, np.uint32)
+
+    def ragged(lists: list[np.ndarray]) -> Ragged:
+        return Ragged(np.concatenate(lists), offsets_of(list(map(len, lists))))
+
+    for period in range(15, 200, 2):
+        own, others = variant(period), ragged([variant(period) for _ in range(20)])
+        bounds = np.hstack(list(Sources(others).prospects(own, np.arange(20), rule)))
+        for n, start, end, *_ in aligned_passages(ragged([own] * 20), others, *rule):
+            assert ((bounds[0] == n) & (bounds[1] <= start) & (end <= bounds[2])).any()
+            n_passages += 1
+    assert n_passages > 1000
+
+
+def test_shingles_travel_in_few_bytes_and_keep_any_id():
+    doc_ids = [2**63 - 1, -(2**63), 0, -1, *range(5, 50)]
+    batch = pa.record_batch({"doc_id": doc_ids, "text": [prose(1, 304)] * len(doc_ids)})
+    (columns,) = shared_regions._deal([batch], 5, 16)
+    packed = pa.record_batch(list(columns), ["shard", "first_id", "id_steps", "places", "shingles"])
+    assert sorted(shared_regions._doc_ids(packed).tolist()) == sorted(doc_ids * 300)
+    assert packed.nbytes < 8 * 300 * len(doc_ids)
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
