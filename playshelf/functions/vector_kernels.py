@@ -5,7 +5,7 @@ tasks that use it, so executors do not need this package installed.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,21 @@ class Vectors:
         entries = _spans(self._ends[rows], self._sizes[rows])
         return Vectors(self._sizes[rows], self.terms[entries], self.weights[entries])
 
+    def parts(self, entries: np.ndarray) -> "Vectors":
+        """For each of these entries, its vector up to and including it."""
+        sizes = entries + 1 - (self._ends[self.rows[entries]] - self._sizes[self.rows[entries]])
+        kept = _spans(entries + 1, sizes)
+        return Vectors(sizes, self.terms[kept], self.weights[kept])
+
+    def by_term(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Per term: its entries, and the lengths of their `parts`, rounded up."""
+        squares = np.append(0, np.cumsum(self.weights**2))
+        lengths = np.sqrt(squares[1:] - squares[self._ends - self._sizes][self.rows] + 1e-6)
+        order = np.argsort(self.terms, kind="stable")
+        heads = np.flatnonzero(np.diff(self.terms[order], prepend=-1))
+        columns = (np.split(column, heads[1:]) for column in (order, lengths[order]))
+        return dict(zip(self.terms[order[heads]].tolist(), zip(*columns)))
+
     def norms(self) -> np.ndarray:
         return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
 
@@ -93,6 +108,52 @@ class Scorer:
         return dense
 
 
+class BestLists:
+    """The best matches that each query has found so far. A full list raises its query's floor."""
+
+    def __init__(self, queries: pa.Table, limits: Limits):
+        self._queries, self._limits = queries, limits
+        self.keep, self.floors = np.asarray(queries["keep"]), np.asarray(queries["floor"]).copy()
+        self._starts, self._sizes = np.cumsum(self.keep) - self.keep, np.zeros_like(self.keep)
+        self._ids, self._scores = np.empty(self.keep.sum(), np.int64), np.empty(self.keep.sum())
+
+    def contenders(
+        self, rows: np.ndarray, candidates: pa.RecordBatch, scores: np.ndarray
+    ) -> Iterator[Matches]:
+        """The `scores` that can enter the lists of these `rows`. Candidates are in order of id."""
+        for name, passes in self._limits.items():
+            allowed = _within_limit(self._queries[name].take(rows), candidates[name], passes)
+            scores[~allowed] = -np.inf
+        ids = np.asarray(candidates["id"])
+        for picked, columns in _top_cells(scores, self.keep[rows], self.floors[rows] - SLACK):
+            yield rows[picked], ids[columns], scores[picked, columns]
+
+    def add(self, found: list[Matches]) -> None:
+        """Merge matches into their lists. Of one pair's scores, the greatest counts."""
+        if not any(len(owners) for owners, _, _ in found):
+            return
+        rows = np.unique(np.concatenate([owners for owners, _, _ in found]))
+        owners, ids, scores = map(np.concatenate, zip(self._listed(rows), *found))
+        order = np.lexsort((ids, owners))
+        is_new = np.append(True, (np.diff(owners[order]) != 0) | (np.diff(ids[order]) != 0))
+        greatest = np.maximum.reduceat(scores[order], np.flatnonzero(is_new))
+        distinct = owners[order[is_new]], ids[order[is_new]], greatest
+        owners, ids, scores = _merged([distinct], self.keep, self.floors)
+        self._sizes[rows] = np.diff(np.searchsorted(owners, rows), append=len(owners))
+        slots = self._slots(rows)
+        self._ids[slots], self._scores[slots] = ids, scores
+
+    def to_table(self, echo: list[str]) -> pa.Table:
+        return _as_table(self._queries.select(echo), self._listed(np.arange(len(self.keep))))
+
+    def _slots(self, rows: np.ndarray) -> np.ndarray:
+        return _spans(self._starts[rows] + self._sizes[rows], self._sizes[rows])
+
+    def _listed(self, rows: np.ndarray) -> Matches:
+        slots = self._slots(rows)
+        return np.repeat(rows, self._sizes[rows]), self._ids[slots], self._scores[slots]
+
+
 def ticks(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * TICKS_PER_UNIT)
 
@@ -132,9 +193,42 @@ def best_matches(
                 found.append((chunk[rows], block_ids[columns], scores[rows, columns]))
         if len(found) > 1:
             best = _merged(found, keep, floors)
-    owners, ids, values = best
-    matches = queries.select(echo).take(owners).append_column("id", pa.array(ids))
-    return matches.append_column("score", pa.array(np.minimum(values, 1.0)))
+    return _as_table(queries.select(echo), best)
+
+
+def best_matches_by_term(
+    queries: pa.Table, blocks: Iterable[pa.RecordBatch], limits: Limits, echo: list[str]
+) -> pa.Table:
+    """Like `best_matches`, for large blocks whose weights are not negative.
+
+    It prunes as `term_tiles` does. Rare terms come first, and raise the floors for the common ones.
+    """
+    vectors, lists = Vectors.of(queries), BestLists(queries, limits)
+    asking, deepest = vectors.by_term(), lists.keep.max()
+    for block in blocks:
+        block = _first_copies(block, ["terms", "weights", *limits], deepest)
+        others, labels = Vectors.of(block), block.select(["id", *limits])
+        offering = others.by_term()
+        for term in sorted(asking.keys() & offering.keys(), reverse=True):
+            (wanted, reach), (offered, lengths) = asking[term], offering[term]
+            for part in _chunks(np.argsort(-lengths), BLOCK_ROWS):
+                can_reach = reach * lengths[part[0]] >= lists.floors[vectors.rows[wanted]] - SLACK
+                wanted, reach, entries = wanted[can_reach], reach[can_reach], np.sort(offered[part])
+                if not wanted.size:
+                    break
+                scorer, found = Scorer(others.parts(entries)), []
+                candidates = labels.take(others.rows[entries])
+                for chunk in _chunks(wanted, MATRIX_CELLS // len(entries)):
+                    scores = scorer.scores(vectors.parts(chunk))
+                    found += lists.contenders(vectors.rows[chunk], candidates, scores)
+                lists.add(found)
+
+        unfilled = np.flatnonzero(lists.floors <= SLACK)
+        for fillers in in_blocks([_first_copies(labels, list(limits), deepest)]):
+            for rows in _chunks(unfilled, MATRIX_CELLS // fillers.num_rows):
+                zeros = np.zeros((len(rows), fillers.num_rows))
+                lists.add(list(lists.contenders(rows, fillers, zeros)))
+    return lists.to_table(echo)
 
 
 def spanning_links(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -169,6 +263,34 @@ def nearest_center(scores: np.ndarray) -> np.ndarray:
     return ticks(scores).argmax(axis=1)
 
 
+def _as_table(queries: pa.Table, found: Matches) -> pa.Table:
+    owners, ids, values = found
+    matches = queries.take(owners).append_column("id", pa.array(ids))
+    return matches.append_column("score", pa.array(np.minimum(values, 1.0)))
+
+
+def _first_copies(block: pa.RecordBatch, same: Sequence[str], n_copies: int) -> pa.RecordBatch:
+    """The block in order of id, with only the first `n_copies` of rows that agree in `same`."""
+
+    def codes(column: pa.Array) -> np.ndarray:
+        if pa.types.is_list(column.type):
+            values, offsets = np.asarray(column.flatten()), np.asarray(column.offsets, np.int64)
+            buffers = map(pa.py_buffer, ((offsets - offsets[0]) * values.itemsize, values))
+            column = pa.Array.from_buffers(pa.large_binary(), len(column), [None, *buffers])
+        return np.asarray(column.dictionary_encode(null_encoding="encode").indices)
+
+    block, group = block.sort_by("id"), np.zeros(block.num_rows, np.int64)
+    for name in same:
+        group = np.unique(group << 32 | codes(block[name]), return_inverse=True)[1]
+    order = np.argsort(group, kind="stable")
+    copy = np.arange(len(order)) - np.searchsorted(group[order], group[order])
+    return block.take(np.sort(order[copy < n_copies]))
+
+
+def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _reachable_scores(
     queries: Vectors, candidates: Vectors, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -6,5 +6,5 @@
 - keeping history: `merge`, `close_only_merge`, `maintenance`
 - reading history: `temporal`, `trends`, `summaries`
 - vectors: `tfidf`, `embeddings`, `segments`, `term_sums`
-- similarity: `neighbors`, `tiles`, `families`, `similar_lists`, `names`, `recommend`
+- similarity: `neighbors`, `tiles`, `blocks`, `families`, `similar_lists`, `names`, `recommend`
 """

@@ -22,13 +22,15 @@ from playshelf.functions.vector_kernels import (
     TICKS_PER_UNIT,
     Limits,
     best_matches,
+    best_matches_by_term,
     in_blocks,
     split_tile,
 )
+from playshelf.operators.blocks import for_each_block
 from playshelf.operators.relational import lookup_join, stacked, use_all_cores
 from playshelf.operators.tiles import block_tiles, for_each_tile, signature_tiles, term_tiles
 from playshelf.schemas import BIGINT, DOUBLE, schema_of
-from playshelf.settings import BROADCAST_ENTRIES
+from playshelf.settings import BROADCAST_ENTRIES, TILE_ROWS
 from playshelf.sources.scratch import materialize
 
 # Signature orderings spent on finding good floors before an exact join.
@@ -66,12 +68,16 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
     against the query's, such as `{"price": numpy.less_equal}`.
 
     Few queries are broadcast to one scan of the candidates. Many go through a pruned join, after
-    a cheap first pass has shown which score each of them can count on.
+    a cheap first pass has shown which score each of them can count on. With more candidates than
+    a tile holds, that join would shuffle ever more copies of both sides. Blocks of queries then
+    read the candidates in place instead, and prune inside their tasks.
     """
 
     def join(search: _Search) -> DataFrame:
+        if search.n_candidates > TILE_ROWS.get(queries.sparkSession):
+            return search.sweep(best_matches_by_term)
         likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
-        return search.exact_matches(likely)
+        return search.results(search.exact_matches(likely))
 
     return _scan_or_join(queries, candidates, dict(limits or {}), join)
 
@@ -80,7 +86,11 @@ def nearest_dense(
     queries: DataFrame, candidates: DataFrame, limits: Limits | None = None
 ) -> DataFrame:
     """Like `nearest`, for weights of any sign. Many queries meet all candidates, in blocks."""
-    return _scan_or_join(queries, candidates, dict(limits or {}), _Search.all_matches)
+
+    def join(search: _Search) -> DataFrame:
+        return search.results(search.all_matches())
+
+    return _scan_or_join(queries, candidates, dict(limits or {}), join)
 
 
 def approximate_nearest(
@@ -121,7 +131,7 @@ def _scan_or_join(
         asked = search.asked.drop(*{"floor"} - given)
         parts = asked.where(is_deep), asked.where(~is_deep)
         return stacked(*(_scan_or_join(part, candidates, limits, join) for part in parts))
-    return search.results(join(search))
+    return join(search)
 
 
 class _Search:
@@ -152,6 +162,23 @@ class _Search:
         candidates = use_all_cores(self._candidates)
         return _results(candidates.mapInArrow(search_partition, _match_schema(self.asked, echo)))
 
+    def sweep(self, kernel: Callable[..., pa.Table]) -> DataFrame:
+        """The results for all of `asked`, from the best matches in each stripe of candidates."""
+        keep = F.least("keep", F.lit(self.n_candidates))
+        asked = self.asked.withColumn("keep", keep).where("keep > 0")
+        (n_entries,) = asked.agg(total(F.size("terms") + F.col("keep"))).first()
+        limits, echo = self._limits, ["key", "own_id", "depth"]
+
+        def search_block(block: pa.Table, candidates: Iterator[pa.RecordBatch]) -> pa.Table:
+            return kernel(block, candidates, limits, echo)
+
+        schema = _match_schema(asked, echo)
+        return _results(for_each_block(asked, self._candidates, n_entries, search_block, schema))
+
+    @cached_property
+    def n_candidates(self) -> int:
+        return self._candidates.count()
+
     def likely_matches(self, orderings: Sequence[int], known: DataFrame | None = None) -> DataFrame:
         """The best among the `known` matches and those that these signature orderings find."""
         if known is None:

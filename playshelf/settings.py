@@ -34,6 +34,9 @@ BROADCAST_ENTRIES = Setting("spark.playshelf.broadcastEntries", 300_000)
 # Queries, and candidates, that one tile of a similarity join holds on average at most.
 TILE_ROWS = Setting("spark.playshelf.tileRows", 32_768)
 
+# Entries (12 B each) of queries, and of candidates, that a task searching a large catalog holds.
+BLOCK_ENTRIES = Setting("spark.playshelf.blockEntries", 2**22)
+
 # Vectors with neighboring signatures that the approximate similarity search compares as one run.
 RUN_ROWS = Setting("spark.playshelf.runRows", 1_024)
 
