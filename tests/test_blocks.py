@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from playshelf import settings
-from playshelf.operators import neighbors
+from playshelf.operators import neighbors, similar_lists
 from tests.support import configured
 from tests.test_neighbors import brute_force, checked_lists
 from tests.vectors import as_vectors, random_matrix
@@ -35,3 +35,13 @@ def test_a_block_of_several_packed_rows(spark, in_small_blocks):
     with configured(spark, {settings.BLOCK_ENTRIES: 10**6}):
         found = neighbors.nearest(neighbors.as_queries(vectors, 3), vectors)
     assert checked_lists(found, matrix) == brute_force(matrix, 3)
+
+
+def test_lists_of_a_large_catalog_are_refreshed_in_place(spark, in_small_blocks):
+    before = random_matrix(300, 60)
+    after = np.vstack([before[:270], before[100:130]])
+    stored, vectors = as_vectors(spark, before), as_vectors(spark, after)
+    lists = neighbors.nearest(neighbors.as_queries(stored, 5), stored)
+    moved = similar_lists.moved_games(stored, vectors)
+    refreshed = similar_lists.refreshed_lists(lists, vectors, moved, 5)
+    assert checked_lists(refreshed, after) == brute_force(after, 5)
