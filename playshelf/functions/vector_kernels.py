@@ -22,6 +22,9 @@ SLACK = 2 / TICKS_PER_UNIT
 # Vectors in a block, and cells in a score matrix, which should stay in a core's cache.
 BLOCK_ROWS = 1024
 MATRIX_CELLS = 100_000
+# Queries that are laid out as one dense matrix, and those of them that are screened in one step.
+DENSE_ROWS = 16_384
+SCREENED_ROWS = 192
 # A term that more than this share of a block has is cheaper to multiply as a dense column.
 DENSE_SHARE = 0.1
 
@@ -64,6 +67,11 @@ class Vectors:
         columns = (np.split(column, heads[1:]) for column in (order, lengths[order]))
         return dict(zip(self.terms[order[heads]].tolist(), zip(*columns)))
 
+    def dense(self, width: int) -> np.ndarray:
+        matrix = np.zeros((self.count, width))
+        matrix[self.rows, self.terms] = self.weights
+        return matrix
+
     def norms(self) -> np.ndarray:
         return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
 
@@ -231,6 +239,29 @@ def best_matches_by_term(
     return lists.to_table(echo)
 
 
+def best_dense_matches(
+    queries: pa.Table, blocks: Iterable[pa.RecordBatch], limits: Limits, echo: list[str]
+) -> pa.Table:
+    """Like `best_matches`, for large blocks of embeddings.
+
+    Single precision rules out nearly all pairs. Only scores in double precision enter a list.
+    """
+    vectors, lists = Vectors.of(queries), BestLists(queries, limits)
+    for block in blocks:
+        block = _first_copies(block, ["terms", "weights", *limits], lists.keep.max())
+        width = 1 + max(side.terms.max(initial=0) for side in (vectors, Vectors.of(block)))
+        for rows in _chunks(np.arange(vectors.count), DENSE_ROWS):
+            own = vectors.take(rows).dense(width)
+            rough = own.astype(np.float32)
+            for candidates in in_blocks([block]):
+                others, found = Vectors.of(candidates).dense(width), []
+                hopeful = np.flatnonzero(_score_bounds(rough, others) >= lists.floors[rows] - SLACK)
+                for chunk in _chunks(hopeful, MATRIX_CELLS // len(others)):
+                    found += lists.contenders(rows[chunk], candidates, own[chunk] @ others.T)
+                lists.add(found)
+    return lists.to_table(echo)
+
+
 def spanning_links(queries: pa.Table, blocks: Iterable[pa.RecordBatch]) -> pa.Table:
     """At most one edge per id. They connect each `key` with all ids that reach its `floor`."""
     vectors = Vectors.of(queries)
@@ -263,6 +294,14 @@ def nearest_center(scores: np.ndarray) -> np.ndarray:
     return ticks(scores).argmax(axis=1)
 
 
+def _score_bounds(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Per query, a score that no candidate exceeds. All are rows of at most unit length."""
+    rough = candidates.astype(queries.dtype)
+    greatest = [(rough @ chunk.T).max(axis=0) for chunk in _chunks(queries, SCREENED_ROWS)]
+    rounding = (queries.shape[1] + 2) * float(np.finfo(queries.dtype).eps)
+    return np.concatenate(greatest, dtype=np.float64) + rounding
+
+
 def _as_table(queries: pa.Table, found: Matches) -> pa.Table:
     owners, ids, values = found
     matches = queries.take(owners).append_column("id", pa.array(ids))

@@ -21,6 +21,7 @@ from playshelf.functions.vector_kernels import (
     SLACK,
     TICKS_PER_UNIT,
     Limits,
+    best_dense_matches,
     best_matches,
     best_matches_by_term,
     in_blocks,
@@ -28,7 +29,7 @@ from playshelf.functions.vector_kernels import (
 )
 from playshelf.operators.blocks import for_each_block
 from playshelf.operators.relational import lookup_join, stacked, use_all_cores
-from playshelf.operators.tiles import block_tiles, for_each_tile, signature_tiles, term_tiles
+from playshelf.operators.tiles import for_each_tile, signature_tiles, term_tiles
 from playshelf.schemas import BIGINT, DOUBLE, schema_of
 from playshelf.settings import BROADCAST_ENTRIES, TILE_ROWS
 from playshelf.sources.scratch import materialize
@@ -85,10 +86,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
 def nearest_dense(
     queries: DataFrame, candidates: DataFrame, limits: Limits | None = None
 ) -> DataFrame:
-    """Like `nearest`, for weights of any sign. Many queries meet all candidates, in blocks."""
+    """Like `nearest`, for embeddings of any sign. Many queries meet all candidates, in blocks."""
 
     def join(search: _Search) -> DataFrame:
-        return search.results(search.all_matches())
+        return search.sweep(best_dense_matches)
 
     return _scan_or_join(queries, candidates, dict(limits or {}), join)
 
@@ -200,9 +201,6 @@ class _Search:
         tiles = term_tiles(stacked(points, unfilled, fillers.drop("copy")))
         return _best(self._search_tiles(tiles))
 
-    def all_matches(self) -> DataFrame:
-        return _best(self._search_tiles(block_tiles(self._points)))
-
     def results(self, matches: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """Hand each point's matches back to its queries, or to those whose key is in `only`.
 

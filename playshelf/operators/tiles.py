@@ -63,13 +63,6 @@ def term_tiles(points: DataFrame) -> DataFrame:
     return _in_grids(parts).select("tile", *points.drop("lot").columns)
 
 
-def block_tiles(points: DataFrame) -> DataFrame:
-    """Tiles in which blocks of queries meet all candidates, for weights of any sign."""
-    needs = F.when(F.isnotnull("floor"), 0)
-    parts = points.withColumns({"term": F.lit(NO_TERM), "needs": needs, "offers": F.lit(0)})
-    return _in_grids(parts).select("tile", *points.drop("lot").columns)
-
-
 def signature_tiles(points: DataFrame, orderings: Sequence[int]) -> DataFrame:
     """Tiles in which a query is likely to meet its most similar candidates, at linear cost.
 

@@ -7,7 +7,7 @@ from playshelf import settings
 from playshelf.operators import neighbors, similar_lists
 from tests.support import configured
 from tests.test_neighbors import brute_force, checked_lists
-from tests.vectors import as_vectors, random_matrix
+from tests.vectors import as_vectors, random_matrix, unit_rows
 
 
 @pytest.fixture
@@ -45,3 +45,11 @@ def test_lists_of_a_large_catalog_are_refreshed_in_place(spark, in_small_blocks)
     moved = similar_lists.moved_games(stored, vectors)
     refreshed = similar_lists.refreshed_lists(lists, vectors, moved, 5)
     assert checked_lists(refreshed, after) == brute_force(after, 5)
+
+
+def test_embeddings_that_single_precision_cannot_tell_apart(spark, in_small_blocks):
+    random = np.random.default_rng(0)
+    matrix = unit_rows(random.standard_normal(8) + 3e-4 * random.standard_normal((1200, 8)))
+    vectors = as_vectors(spark, matrix).repartition(16)
+    found = neighbors.nearest_dense(neighbors.as_queries(vectors.where("id < 200"), 5), vectors)
+    assert checked_lists(found, matrix) == brute_force(matrix, 5)[:1000]
