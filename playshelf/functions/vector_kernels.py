@@ -166,10 +166,12 @@ def ticks(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * TICKS_PER_UNIT)
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_blocks(
+    batches: Iterable[pa.RecordBatch], size: int = BLOCK_ROWS
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            yield batch.slice(start, BLOCK_ROWS)
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
 
 
 def split_tile(tile: pa.Table) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:

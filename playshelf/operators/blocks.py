@@ -1,8 +1,9 @@
 """Let all queries meet all candidates, while each side is written only once.
 
-Both sides are packed into checkpoints. A task of their Cartesian product holds one block of queries
-and reads one stripe of the candidates past it, a bounded block at a time. The number of stripes is
-fixed, so what the tasks return grows with the queries alone.
+Both sides are packed into compressed rows: the queries for a shuffle, the candidates for a
+checkpoint. A task of their Cartesian product holds one block of queries and reads one stripe of the
+candidates past it, a bounded block at a time. The number of stripes is fixed, so what the tasks
+return grows with the queries alone.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,31 +15,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playshelf.functions.vector_kernels import in_blocks
+from playshelf.functions.vector_kernels import BLOCK_ROWS, in_blocks
 from playshelf.operators.relational import ROW_NUMBER_BITS, use_all_cores
 from playshelf.settings import BLOCK_ENTRIES
 from playshelf.sources.scratch import materialize
 
 N_STRIPES = 4
+# Queries are dealt out in at least this many packed rows per block, so that blocks come out even.
+PACKS_PER_BLOCK = 64
 
 
 def for_each_block(
     queries: DataFrame,
     candidates: DataFrame,
+    n_queries: int,
     n_entries: int,
     work: Callable[[pa.Table, Iterator[pa.RecordBatch]], pa.Table],
     schema: StructType,
 ) -> DataFrame:
     """Run `work` on each block of `queries` with each stripe of `candidates`.
 
-    The queries and their results hold `n_entries` in all.
+    The `n_queries` queries and their results hold `n_entries` in all. They must be materialized,
+    so that a retried task deals them to the same blocks.
     """
     spark = queries.sparkSession
     limit = BLOCK_ENTRIES.get(spark)
     at_once = ceil(spark.sparkContext.defaultParallelism / N_STRIPES)
     n_blocks = at_once * max(ceil(n_entries / limit / at_once), 1)
-    blocks = _with_first(_packed(queries.repartition(n_blocks)), "asked", "opens_block")
-    stripes = _packed(use_all_cores(candidates)).coalesce(N_STRIPES)
+    pack_rows = min(max(n_queries // (n_blocks * PACKS_PER_BLOCK), 1), BLOCK_ROWS)
+    blocks = _with_first(_packed(queries, pack_rows).repartition(n_blocks), "asked", "opens_block")
+    stripes = materialize(_packed(use_all_cores(candidates), BLOCK_ROWS)).coalesce(N_STRIPES)
     stripes = _with_first(stripes, "offered", "opens_stripe")
     # A stripe's first row brings all queries of a block, and a block's first row all candidates.
     product = stripes.join(
@@ -79,15 +85,16 @@ def for_each_block(
     return product.mapInArrow(run, schema)
 
 
-def _packed(rows: DataFrame) -> DataFrame:
+def _packed(rows: DataFrame, size: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for block in in_blocks(batches, size):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, block.schema) as writer:
+            with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
                 writer.write_batch(block)
             yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
 
-    return materialize(rows.mapInArrow(pack, "packed binary"))
+    return rows.mapInArrow(pack, "packed binary")
 
 
 def _with_first(packed: DataFrame, name: str, flag: str) -> DataFrame:

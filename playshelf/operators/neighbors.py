@@ -69,13 +69,13 @@ def nearest(queries: DataFrame, candidates: DataFrame, limits: Limits | None = N
     against the query's, such as `{"price": numpy.less_equal}`.
 
     Few queries are broadcast to one scan of the candidates. Many go through a pruned join, after
-    a cheap first pass has shown which score each of them can count on. With more candidates than
-    a tile holds, that join would shuffle ever more copies of both sides. Blocks of queries then
-    read the candidates in place instead, and prune inside their tasks.
+    a cheap first pass has shown which score each of them can count on. That join shuffles many
+    copies of both sides, so it is used only while each side fits one tile. Beyond that, blocks of
+    queries read the candidates in place, and prune inside their tasks.
     """
 
     def join(search: _Search) -> DataFrame:
-        if search.n_candidates > TILE_ROWS.get(queries.sparkSession):
+        if max(search.n_queries, search.n_candidates) > TILE_ROWS.get(queries.sparkSession):
             return search.sweep(best_matches_by_term)
         likely = None if "floor" in queries.columns else search.likely_matches(FLOOR_ORDERINGS)
         return search.results(search.exact_matches(likely))
@@ -148,8 +148,10 @@ class _Search:
         self._vector = ("terms", "weights", *limits)
         self._candidates = candidates.select("id", *self._vector)
         self.asked = materialize(self._with_defaults(queries))
-        sizes = self.asked.agg(total(F.size("terms") + 1), F.min("keep"), F.max("keep"))
-        n_entries, self.shallowest, self.deepest = (size or 0 for size in sizes.first())
+        sizes = self.asked.agg(
+            F.count("*"), total(F.size("terms") + 1), F.min("keep"), F.max("keep")
+        ).first()
+        self.n_queries, n_entries, self.shallowest, self.deepest = (size or 0 for size in sizes)
         self.fits_broadcast = n_entries <= BROADCAST_ENTRIES.get(queries.sparkSession)
 
     def scan(self, few: DataFrame) -> DataFrame:
@@ -167,14 +169,14 @@ class _Search:
         """The results for all of `asked`, from the best matches in each stripe of candidates."""
         keep = F.least("keep", F.lit(self.n_candidates))
         asked = self.asked.withColumn("keep", keep).where("keep > 0")
-        (n_entries,) = asked.agg(total(F.size("terms") + F.col("keep"))).first()
+        sizes = asked.agg(F.count("*"), total(F.size("terms") + F.col("keep"))).first()
         limits, echo = self._limits, ["key", "own_id", "depth"]
 
         def search_block(block: pa.Table, candidates: Iterator[pa.RecordBatch]) -> pa.Table:
             return kernel(block, candidates, limits, echo)
 
         schema = _match_schema(asked, echo)
-        return _results(for_each_block(asked, self._candidates, n_entries, search_block, schema))
+        return _results(for_each_block(asked, self._candidates, *sizes, search_block, schema))
 
     @cached_property
     def n_candidates(self) -> int:

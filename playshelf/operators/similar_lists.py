@@ -10,7 +10,7 @@ from playshelf.concurrency import together
 from playshelf.functions.columns import constant_array, digest, total
 from playshelf.functions.vector_kernels import TICKS_PER_UNIT
 from playshelf.operators.neighbors import as_queries, nearest, ranked, score_ticks
-from playshelf.operators.relational import lookup_join, stacked
+from playshelf.operators.relational import lookup_join, narrowed_to, stacked
 from playshelf.operators.tfidf import Model, restricted
 from playshelf.sources.scratch import materialize
 
@@ -31,16 +31,18 @@ def refreshed_lists(
     Only games that moved, or that list one that did, are searched afresh. For all others, just
     the moved games can enter the list, and only by reaching its last score.
     """
-    moved = materialize(vectors.join(moved_ids, "id", "semi"))
-    listing_moved = lookup_join(lists, moved_ids, ["id"], "semi", spread_by="key").select("key")
+    moved = materialize(narrowed_to(vectors, moved_ids, "id").join(moved_ids, "id", "semi"))
+    suspects = narrowed_to(lists, moved_ids.select(F.col("id").cast("bigint")), "id")
+    listing_moved = lookup_join(suspects, moved_ids, ["id"], "semi", spread_by="key").select("key")
     standing = materialize(lists.join(listing_moved.union(moved_ids), "key", "anti"))
     floors = standing.groupBy(F.col("key").alias("id")).agg(
         F.when(F.count("*") == depth, F.min("score")).otherwise(0.0).alias("floor")
     )
+    unlisted = narrowed_to(vectors, vectors.select("id").join(floors, "id", "anti"), "id")
     challengers, afresh = together(
         lists.sparkSession,
         lambda: nearest(as_queries(vectors.join(floors, "id"), depth), moved),
-        lambda: nearest(as_queries(vectors.join(floors, "id", "anti"), depth), vectors),
+        lambda: nearest(as_queries(unlisted.join(floors, "id", "anti"), depth), vectors),
     )
     return ranked(standing.unionByName(challengers), F.lit(depth)).unionByName(afresh)
 

@@ -183,10 +183,12 @@ class Table:
     ) -> Revision:
         """Draft `change(rows)` for the folders that hold `touched(rows)`; keep the others.
 
-        The change is computed once, as clustering it takes a sample before it is written.
+        The change is computed once, as clustering it takes a sample before it is written. A table
+        without folders is instead laid out as by `create`, and the sample reads its change again:
+        a checkpoint of a whole adopted history would take several times the bytes of its files.
         """
         if not self.revision.folders:
-            return self.draft(materialize(change(self.read())))
+            return self.draft(change(self.read()))
         stale = self._folders_holding(touched) | self._scattered_folders()
         draft = self.draft(materialize(change(self._in_column_order(self._scan(stale)))), is_final)
         kept = [folder for folder in self.revision.folders if folder not in stale]

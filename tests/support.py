@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playshelf import settings
 from playshelf.schemas import INPUTS
 from playshelf.sources.inputs import input_path
+from playshelf.sources.scratch import input_bytes
 from playshelf.sql_files import load_sql
 
 # Limits so low that a few hundred rows take the plans that are meant for huge and skewed data.
@@ -41,6 +43,21 @@ def configured(spark: SparkSession, values: Mapping[settings.Setting, int]) -> I
             spark.conf.unset(setting.key)
 
 
+@contextmanager
+def checkpoint_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """The bytes of every checkpoint that is made meanwhile."""
+    frame, sizes = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def measured(rows: DataFrame) -> DataFrame:
+        saved = checkpoint(rows)
+        sizes.append(input_bytes(saved))
+        return saved
+
+    with patch.object(frame, "checkpoint", measured):
+        yield sizes
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB computes for the relation `name` from the tables in `data_dir`."""
     with duckdb.connect() as connection:

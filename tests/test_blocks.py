@@ -5,7 +5,8 @@ import pytest
 
 from playshelf import settings
 from playshelf.operators import neighbors, similar_lists
-from tests.support import configured
+from playshelf.sources.scratch import input_bytes, materialize
+from tests.support import checkpoint_sizes, configured
 from tests.test_neighbors import brute_force, checked_lists
 from tests.vectors import as_vectors, random_matrix, unit_rows
 
@@ -47,6 +48,25 @@ def test_lists_of_a_large_catalog_are_refreshed_in_place(spark, in_small_blocks)
     assert checked_lists(refreshed, after) == brute_force(after, 5)
 
 
+def test_many_lists_meet_a_few_moved_games_in_place(spark, in_small_blocks):
+    before = random_matrix(300, 60)
+    after = np.vstack([before[:290], before[100:106]])
+    stored, vectors = as_vectors(spark, before), as_vectors(spark, after)
+    lists = materialize(neighbors.nearest(neighbors.as_queries(stored, 5), stored))
+    moved = similar_lists.moved_games(stored, vectors)
+    with configured(spark, {settings.SMALL_INPUT_BYTES: 0, settings.KEY_FILTER_BITS: 200}):
+        refreshed = similar_lists.refreshed_lists(lists, vectors, moved, 5)
+    assert checked_lists(refreshed, after) == brute_force(after, 5)
+
+
+def test_queries_are_checkpointed_only_once(spark, in_small_blocks):
+    vectors = as_vectors(spark, unit_rows(np.random.default_rng(0).random((2000, 40))))
+    with configured(spark, {settings.BLOCK_ENTRIES: 10**6}), checkpoint_sizes(spark) as sizes:
+        found = neighbors.nearest(neighbors.as_queries(vectors, 3), vectors.where("id < 30"))
+        assert found.count() == 2000 * 3
+    assert sum(sizes) < 1.25 * input_bytes(vectors)
+
+
 def test_embeddings_that_single_precision_cannot_tell_apart(spark, in_small_blocks):
     random = np.random.default_rng(0)
     matrix = unit_rows(random.standard_normal(8) + 3e-4 * random.standard_normal((1200, 8)))

@@ -10,7 +10,7 @@ from playshelf.plans.versions.jobs import expired_folders, scd_merge_day
 from playshelf.sources.inputs import input_path, read_input
 from playshelf.sources.warehouse import Warehouse
 from tests.rows import frame, october, staged, version, write_tables
-from tests.support import physical_plan, tuples
+from tests.support import checkpoint_sizes, physical_plan, tuples
 
 ROWS = [version(1, 30, october(1)), version(2, 10, october(1)), version(3, 20, october(2))]
 
@@ -58,6 +58,19 @@ def test_a_rewrite_is_invisible_until_published_and_spares_other_days(spark, sto
     assert table.at(1).read().count() == 3
 
 
+def test_the_first_change_makes_no_scratch_copy_of_an_adopted_history(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path, game_versions=ROWS)
+    table = Warehouse(spark, store).versions().adopt(input_path(data_dir, "game_versions"))
+
+    def renumbered(rows):
+        return rows.withColumn("version_id", F.col("version_id") + 10)
+
+    with checkpoint_sizes(spark) as sizes:
+        table.publish(table.draft_rewrite(touched=lambda rows: rows, change=renumbered))
+    assert stored_ids(spark, store) == [11, 12, 13]
+    assert sizes == []
+
+
 def test_merges_leave_the_files_of_closed_rows_alone(spark, tmp_path, store, table):
     days = (3, 4, 5)
     changes = [staged(day, appid, october(day), ccu=day) for day, appid in zip(days, (30, 10, 30))]
