@@ -1,15 +1,17 @@
 """The passages in which one list of shingles follows another, at whatever shifts."""
 
 from array import array
-from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
-from playshelf.llm.arrays import Ragged, offsets_of, owners, ranges
+from playshelf.llm.arrays import Ragged, offsets_of, owners, ranges, slices
 
 # Up to this many runs are chained all at once. The number changes the work, not the coverage.
 FEW_RUNS = 200
+# Pairs of nearby runs that are tested for a link in one step.
+PAIRS_AT_ONCE = 2**16
 
 Passage = tuple[int, int, int, float]
 
@@ -112,29 +114,31 @@ def _chains(runs: np.ndarray, min_length: int, max_gap: int, threshold: float) -
     A chain is carried on if it can still reach the threshold, unless another starts no later and
     falls no further short of it.
     """
-    links = _links(runs, max_gap)
-    before, after, added = links.T
+    before, after, added = _links(runs, max_gap)
     extents = 2 * runs[:, 0] + runs[:, 2]
     gains = added - threshold * (extents[after] - extents[before] - added)
     # The most that a run's successors can make up for, with room for rounding.
     prospects = array("d", [1e-6]) * len(runs)
     for last, n, gain in zip(*(memoryview(column[::-1]) for column in (before, after, gains))):
-        prospects[last] = max(prospects[last], gain + prospects[n])
-
-    carried, arriving = {}, Ragged(links, np.searchsorted(after, np.arange(len(runs) + 1)))
-    n_waiting = np.bincount(before, minlength=len(runs)).tolist()
-    for n, (end, start, shift) in enumerate(map(np.ndarray.tolist, runs)):
-        chains = [(start, start + shift, end - start)]
-        for last, _, more in arriving.row(n).tolist():
-            chains += [(i, j, shared + more) for i, j, shared in carried[last]]
+        if (prospect := gain + prospects[n]) > prospects[last]:
+            prospects[last] = prospect
+
+    n_waiting, n_arriving = (np.bincount(side, minlength=len(runs)) for side in (before, after))
+    used = np.flatnonzero((n_waiting + n_arriving > 0) | (runs[:, 0] - runs[:, 1] >= min_length))
+    carried, arriving = {}, zip(memoryview(before), memoryview(added))
+    n_waiting, columns = n_waiting.tolist(), (used, n_arriving[used], *runs[used].T)
+    for n, n_links, end, start, shift in zip(*map(memoryview, columns)):
+        length, extent = end - start, 2 * end + shift
+        rated = [(start, threshold * length - length, start + shift, length, length)]
+        for last, more in islice(arriving, n_links):
+            for i, j, shared in carried[last]:
+                shared += more
+                union = extent - i - j - shared
+                rated.append((i, threshold * union - shared, j, shared, union))
             n_waiting[last] -= 1
             if not n_waiting[last]:
                 del carried[last]
 
-        rated = []
-        for i, j, shared in chains:
-            union = 2 * end + shift - i - j - shared
-            rated.append((i, threshold * union - shared, j, shared, union))
         kept, least, longest = [], prospects[n], None
         for i, shortfall, j, shared, union in sorted(rated):
             if shortfall < least:
@@ -149,20 +153,25 @@ def _chains(runs: np.ndarray, min_length: int, max_gap: int, threshold: float) -
 
 
 def _links(runs: np.ndarray, max_gap: int) -> np.ndarray:
-    """Rows of a run, a later one that can follow it, and the shingles that the later one adds."""
-    bands, links = defaultdict(deque), array("i")
-    lows = np.minimum.accumulate(runs[::-1, 1])[::-1]
-    for n, (end, start, shift) in enumerate(map(np.ndarray.tolist, runs)):
-        band = shift // (max_gap + 1)
-        for near in (band - 1, band, band + 1):
-            for last_end, last_shift, last in reversed(bands[near]):
-                if start - last_end > max_gap:
-                    break
-                last_ends = last_end, last_end + last_shift - shift
-                resumed = max(start, *last_ends)
-                if resumed < end and resumed - min(last_ends) <= max_gap:
-                    links.extend((last, n, end - resumed))
-        bands[band].append((end, shift, n))
-        while lows[n] - bands[band][0][0] > max_gap:
-            bands[band].popleft()
-    return np.asarray(links).reshape(-1, 3)
+    """Columns of a run, a later one that can follow it, and the shingles that the later one adds.
+
+    They come in the order of the later runs, each of which meets only those that end near it, in
+    its own band of shifts and the two beside that.
+    """
+    ends, starts, shifts = runs.T.astype(np.int64, order="C")
+    bands = shifts // (max_gap + 1) << 32
+    order = np.argsort(bands + ends)
+    listed, near = (bands + ends)[order], bands[:, None] + (-(1 << 32), 0, 1 << 32)
+    lows = listed.searchsorted(near + (starts - max_gap)[:, None])
+    counts = listed.searchsorted(near + ends[:, None]) - lows
+    totals, links = counts.sum(axis=1), [np.empty((3, 0), np.int32)]
+    for part in slices(offsets_of(totals), PAIRS_AT_ONCE):
+        before = order[ranges(lows[part].ravel(), counts[part].ravel())]
+        after = np.arange(part.start, part.stop).repeat(totals[part])
+        own_ends = ends[before]
+        other_ends = own_ends + shifts[before] - shifts[after]
+        resumed = np.maximum(starts[after], np.maximum(own_ends, other_ends))
+        added = ends[after] - resumed
+        fits = (added > 0) & (resumed - np.minimum(own_ends, other_ends) <= max_gap)
+        links.append(np.array([before[fits], after[fits], added[fits]], np.int32))
+    return np.concatenate(links, axis=1)

@@ -125,6 +125,13 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of unsigned 32-bit numbers. Sorting them with their places is faster."""
+    numbered = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
+    numbered.sort()
+    return numbered.view(np.int64) & 0xFFFFFFFF
+
+
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of lists that hold at most `limit` items together; a longer list stands alone."""
     start = 0

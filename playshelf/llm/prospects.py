@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from playshelf.llm.arrays import Ragged, changes, offsets_of, owners, ranges
+from playshelf.llm.arrays import Ragged, changes, offsets_of, owners, ranges, stable_order
 
 # Places of a region, times the sources that it is compared with in one step.
 CELLS_AT_ONCE = 2**18
@@ -21,7 +21,7 @@ class Sources:
     def __init__(self, lists: Ragged):
         self.lists, self._count = lists, len(lists.lengths)
         at = np.flatnonzero(lists.values)
-        at = at[np.argsort(lists.values[at], kind="stable")]
+        at = at[stable_order(lists.values[at])]
         values, holders = lists.values[at], owners(lists.lengths)[at]
         heads = np.flatnonzero(changes(values, holders))
         counts, self._holders = np.diff(heads, append=len(at)), holders[heads]

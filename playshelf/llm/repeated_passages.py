@@ -35,6 +35,7 @@ from playshelf.llm.arrays import (
     slices,
     text_slices,
 )
+from playshelf.llm.first_occurrences import first_matches, matches_of
 from playshelf.llm.frames import Columns, corpus_of, map_batches, map_groups, settle
 from playshelf.llm.prospects import Rule, Sources, possible_passages
 from playshelf.llm.shared_regions import keys_of, numbers_of, shared_regions
@@ -45,6 +46,7 @@ from playshelf.operators.relational import lookup_join, narrowed_to, sparse_join
 TIE_BREAKER = 0x9E3779B1
 MATCHES_AT_ONCE = 2**16
 ALIGNED_AT_ONCE = 2**14
+PROBED_AT_ONCE = 2**17
 REGION = ["doc_id", "start"]
 SOURCE = ["source_id", "source_start"]
 STRETCHES = "array<struct<start: bigint, length: bigint, shift: bigint>>"
@@ -148,34 +150,17 @@ def compact_windows(hashes: Ragged, min_length: int) -> tuple[np.ndarray, np.nda
 def _passages(corpus: DataFrame, method: CompactWindows) -> DataFrame:
     min_shared = int(method.threshold * method.min_shingles)
     regions = shared_regions(corpus, method.shingle_words, method.max_gap, min_shared)
-    schema = "doc_id bigint, key bigint, place bigint"
-    windows = _with_first_occurrence(map_batches(corpus, partial(_windows, method=method), schema))
-    verified = _verified(_candidates(windows, method), corpus, method)
+    verified = _verified(_candidates(corpus, method), corpus, method)
     return _outermost(_with_hidden_repeats(verified, regions, method), "doc_id", "source_id")
 
 
-def _with_first_occurrence(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` several documents share, with its `source_id` and `source_place`."""
-    firsts = rows.groupBy("key").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("place", "doc_id").alias("source_place"),
-        F.max("doc_id").alias("last_id"),
-    )
-    shared = settle(firsts.where("source_id < last_id").drop("last_id"))
-    likely = settle(narrowed_to(rows, shared, "key"))
-    return lookup_join(likely, shared, ["key"], "inner", spread_by="doc_id")
-
-
-def _candidates(windows: DataFrame, method: CompactWindows) -> DataFrame:
+def _candidates(corpus: DataFrame, method: CompactWindows) -> DataFrame:
     """Per document and source, the `stretches` of shingles on which enough hashes agree."""
-    matches = (
-        windows.where("doc_id > source_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.collect_list(F.struct("place", "source_place")).alias("matches"))
-        .where(F.size("matches") >= method.min_agreeing_hashes)
-    )
+    matches = first_matches(corpus, partial(_windows, method=method))
     schema = f"doc_id bigint, source_id bigint, n_shingles bigint, stretches {STRETCHES}"
-    return settle(map_batches(matches, partial(_join_intervals, method=method), schema))
+    pairs = map_groups(matches, "block", partial(_join_intervals, method=method), schema)
+    # A retried task may get its texts in another order, and so put a pair into a second block.
+    return settle(pairs.dropDuplicates(["doc_id", "source_id"]))
 
 
 def _verified(candidates: DataFrame, corpus: DataFrame, method: CompactWindows) -> DataFrame:
@@ -299,7 +284,7 @@ def _windows(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Itera
             first, last = np.maximum(starts, roots - span + 1), np.minimum(roots, ends - span)
             doc = np.searchsorted(shingles.offsets, roots, "right") - 1
             places = (roots - shingles.offsets[doc]) << 32 | (roots - first) << 16 | (roots - last)
-            yield batch["doc_id"].take(doc), keys[roots].view(np.int64), places
+            yield keys[roots].view(np.int64), np.asarray(batch["doc_id"])[doc], places
 
 
 def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -307,14 +292,12 @@ def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return roots, roots - (places >> 16 & 0xFFFF), roots - (places & 0xFFFF)
 
 
-def _join_intervals(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[Columns]:
+def _join_intervals(blocks: pa.RecordBatch, method: CompactWindows) -> Iterator[Columns]:
     """Keep the matches that overlap, in both texts, with those of enough other hash functions.
 
     The windows of one function share no subsequence, so matches that overlap differ in function.
     """
-    for batch in _match_slices(batches):
-        pair = np.asarray(batch["matches"].value_parent_indices())
-        places, source_places = map(np.asarray, batch["matches"].flatten().flatten())
+    for ids, pair, places, source_places in _match_slices(blocks, method.min_agreeing_hashes):
         order = np.lexsort((places, source_places, _unpacked(places)[1], pair))
         roots, first, last = _unpacked(places[order])
         source_roots, source_first, source_last = _unpacked(source_places[order])
@@ -335,13 +318,20 @@ def _join_intervals(batches: Iterator[pa.RecordBatch], method: CompactWindows) -
         offsets = offsets_of(counts)
         fields = pa.StructArray.from_arrays(stretches, ["start", "length", "shift"])
         lists, n_shingles = pa.ListArray.from_arrays(offsets, fields), Ragged(stretches[1], offsets)
-        yield batch["doc_id"].take(rows), batch["source_id"].take(rows), n_shingles.sums(), lists
+        yield *ids[:, rows], n_shingles.sums(), lists
 
 
-def _match_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(np.asarray(batch["matches"].offsets), MATCHES_AT_ONCE):
-            yield batch[part]
+def _match_slices(blocks: pa.RecordBatch, min_matches: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The two ids of some pairs, and the pair, place and source place of each of their matches."""
+    doc_ids, places, source_ids, source_places = matches_of(blocks)
+    order = np.lexsort((source_ids, doc_ids))
+    heads = np.flatnonzero(changes(doc_ids[order], source_ids[order]))
+    sizes = np.diff(heads, append=len(order))
+    heads, sizes = heads[sizes >= min_matches], sizes[sizes >= min_matches]
+    ids = np.stack([doc_ids[order[heads]], source_ids[order[heads]]])
+    for part in slices(offsets_of(sizes), MATCHES_AT_ONCE):
+        at = order[ranges(heads[part], sizes[part])]
+        yield ids[:, part], owners(sizes[part]), places[at], source_places[at]
 
 
 def _merged(
@@ -434,29 +424,49 @@ def _probes(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterat
     The source of any passage with such a word holds a probe. The commonest one comes again, alone.
     """
     extra = method.shingle_words - 1
+    for batch in _region_slices(batches):
+        keys, probed = keys_of(batch), []
+        rows, open_words, n_earlier = _open_words(batch, method)
+        for n in rows:
+            own = keys.row(n)
+            is_open, n_holders = open_words.row(n)[: len(own) + extra], n_earlier.row(n)[: len(own)]
+            is_probe = _is_probe(n_holders, is_open, method)
+            commonest = own[(n_holders * is_probe).argmax()]
+            probed.append((is_open.tobytes(), np.unique(own[is_probe]), commonest))
+        if probed:
+            yield batch["doc_id"].take(rows), batch["start"].take(rows), *map(list, zip(*probed))
+
+
+def _region_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, n_earlier = keys_of(batch), numbers_of(batch["n_earlier"])
-        starts, rows, probed = np.asarray(batch["start"]), [], []
-        counts = np.asarray(batch["spans"].value_lengths().fill_null(0))
-        bounds = np.column_stack(batch["spans"].flatten().flatten())
-        spans = Ragged((bounds - starts[owners(counts), None]).clip(0), offsets_of(counts))
-        for n in np.flatnonzero(keys.lengths >= method.min_shingles):
-            own, n_holders = keys.row(n), n_earlier.row(n)
-            is_open = ~_is_inside(*spans.row(n).T, len(own) + extra)
-            if not (is_open.any() and n_holders.any()):
-                continue
-            _, lows, highs = possible_passages(-1 * (n_holders[None] > 0), *method.rule)
-            running = offsets_of(is_open)
-            useful = running[highs + extra] > running[lows]
-            if useful.any():
-                is_open &= _is_inside(lows, highs + extra, len(is_open))
-                n_holders = n_holders * _is_inside(lows[useful], highs[useful], len(own))
-                is_probe = _is_probe(n_holders, is_open, method)
-                commonest = own[(n_holders * is_probe).argmax()]
-                probed.append((is_open.tobytes(), np.unique(own[is_probe]), commonest))
-                rows.append(n)
-        if rows:
-            yield batch["doc_id"].take(rows), starts[rows], *map(list, zip(*probed))
+        for part in slices(numbers_of(batch["shingles"]).offsets, PROBED_AT_ONCE):
+            yield batch[part]
+
+
+def _open_words(
+    regions: pa.RecordBatch, method: CompactWindows
+) -> tuple[np.ndarray, Ragged, Ragged]:
+    """The regions with open words in possible passages, those words, and `n_earlier` there.
+
+    All regions are searched as one line, each followed by a gap that no passage bridges.
+    """
+    extra, counts = method.shingle_words - 1, numbers_of(regions["n_earlier"])
+    origins = offsets_of(counts.lengths + extra + method.max_gap + 1)
+    size = origins[-1]
+    n_earlier = np.zeros(size, np.uint32)
+    n_earlier[ranges(origins[:-1], counts.lengths)] = counts.values
+    _, lows, highs = possible_passages(-(n_earlier[None] > 0).astype(np.int8), *method.rule)
+
+    row = owners(np.asarray(regions["spans"].value_lengths().fill_null(0)))
+    spans = np.stack(regions["spans"].flatten().flatten()) - np.asarray(regions["start"])[row]
+    is_open = ~_is_inside(*(origins[row] + spans.clip(0, counts.lengths[row] + extra)), size)
+    running = offsets_of(is_open)
+    useful = running[highs + extra] > running[lows]
+    lows, highs = lows[useful], highs[useful]
+    is_open &= _is_inside(lows, highs + extra, size)
+    n_earlier *= _is_inside(lows, highs, size)
+    rows = np.unique(np.searchsorted(origins, lows, "right") - 1)
+    return rows, Ragged(is_open, origins), Ragged(n_earlier, origins)
 
 
 def _is_inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -15,6 +15,7 @@ from playshelf.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    stable_order,
     text_slices,
     to_varints,
 )
@@ -36,8 +37,7 @@ def shared_regions(
     From `start` on, it has three 32-bit numbers per place, all 0 in a gap: `shingles` and `shards`
     are the halves of the shingle's key, and `n_earlier` counts the smaller ids that hold it.
     """
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    n_shards = min(max(input_bytes(corpus) // SHARD_BYTES, 8 * cores), MAX_SHARDS)
+    n_shards = shard_count(corpus, SHARD_BYTES)
     schema = "shard bigint, first_id bigint, id_steps binary, places binary, shingles binary"
     dealt = map_batches(corpus, partial(_deal, size=shingle_words, n_shards=n_shards), schema)
     counts = "shards binary, n_earlier binary"
@@ -47,6 +47,12 @@ def shared_regions(
     return settle(map_groups(shared, "shard", gather, schema))
 
 
+def shard_count(corpus: DataFrame, shard_bytes: int) -> int:
+    """Enough shards to keep all cores busy, and for each to stand for about `shard_bytes`."""
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    return min(max(input_bytes(corpus) // shard_bytes, 8 * cores), MAX_SHARDS)
+
+
 def numbers_of(packed: pa.Array, dtype: type = np.uint32) -> Ragged:
     """The lists of numbers that these binary values hold."""
     data = bytes_of(packed)
@@ -74,24 +80,36 @@ def _deal(batches: Iterator[pa.RecordBatch], size: int, n_shards: int) -> Iterat
 def _shared(batch: pa.RecordBatch, n_shards: int) -> Iterator[Columns]:
     doc_ids, lists = _doc_ids(batch), numbers_of(batch["shingles"])
     shards = np.repeat(np.asarray(batch["shard"]), lists.lengths)
-    keys = shards << 32 | lists.values
-    order = np.argsort(keys)
-    is_new = changes(keys[order])
-    order = order[~(is_new & np.append(is_new[1:], True))]
-    order = order[np.lexsort((doc_ids[order], keys[order]))]
-    is_new, is_new_doc = changes(keys[order]), changes(keys[order], doc_ids[order])
+    at = _repeated(lists.values)
+    at = at[np.argsort(doc_ids[at], kind="stable")]
+    order = np.argsort(shards[at], kind="stable")
+    order = order[stable_order(lists.values[at[order]])]
+    by_key = at[order]
+    is_new = changes(lists.values[by_key], shards[by_key])
+    is_new_doc = is_new | changes(doc_ids[by_key])
     group, rank = np.cumsum(is_new) - 1, np.cumsum(is_new_doc)
     is_shared = np.bincount(group[is_new_doc])[group] > 1
-    n_earlier, at = (rank - rank[is_new][group])[is_shared], order[is_shared]
-    by_id = np.argsort(doc_ids[at])
-    n_earlier, at = n_earlier[by_id], at[by_id]
+    n_earlier = np.empty_like(at)
+    n_earlier[order] = np.where(is_shared, rank - rank[is_new][group], -1)
+    n_earlier, at = n_earlier[n_earlier >= 0], at[n_earlier >= 0]
     columns = from_varints(batch["places"])[at], lists.values[at], shards[at], n_earlier
     yield _packed(mix(doc_ids[at]), n_shards, doc_ids[at], *columns)
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the 32-bit numbers that come more than once."""
+    order = stable_order(values)
+    again = np.flatnonzero(~changes(values[order]))
+    is_repeated = np.zeros(len(values), bool)
+    is_repeated[order[again]] = is_repeated[order[again - 1]] = True
+    return np.flatnonzero(is_repeated)
+
+
 def _regions(batch: pa.RecordBatch, max_gap: int, min_shared: int) -> Iterator[Columns]:
     doc_ids, places = _doc_ids(batch), from_varints(batch["places"])
-    order = np.lexsort((places, doc_ids))
+    docs = np.searchsorted(np.unique(doc_ids[changes(doc_ids)]), doc_ids)
+    order = stable_order(places)
+    order = order[stable_order(docs[order])]
     is_head = changes(doc_ids[order]) | (np.diff(places[order], prepend=0) > max_gap + 1)
     sizes = np.diff(np.flatnonzero(is_head), append=len(order))
     order, sizes = order[np.repeat(sizes >= min_shared, sizes)], sizes[sizes >= min_shared]

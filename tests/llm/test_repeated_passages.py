@@ -10,7 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playshelf.llm import repeated_passages, shared_regions
+from playshelf.llm import alignment, repeated_passages, shared_regions
 from playshelf.llm.alignment import aligned_passages
 from playshelf.llm.arrays import Ragged, offsets_of
 from playshelf.llm.frames import settle
@@ -289,5 +289,55 @@ def test_shingles_travel_in_few_bytes_and_keep_any_id():
     assert packed.nbytes < 8 * 300 * len(doc_ids)
 
 
+def test_the_windows_of_each_text_are_computed_once(spark, monkeypatch):
+    n_texts, windows = spark.sparkContext.accumulator(0), repeated_passages._windows
+
+    def counting_windows(batches, method):
+        for batch in batches:
+            n_texts.add(batch.num_rows)
+            yield from windows([batch], method)
+
+    monkeypatch.setattr(repeated_passages, "_windows", counting_windows)
+    assert found_words(spark, embedded([words(1, 60)] * 3)) == set(product([1, 2], range(60, 120)))
+    assert n_texts.value == 3
+
+
+def test_regions_are_probed_together_as_they_would_be_alone():
+    draw, rows = random.Random(0), []
+    for doc_id in range(200):
+        n_earlier = np.array(draw.choices([0, 1, 7], [1, 2, 2], k=draw.randint(34, 150)), np.uint32)
+        keys = ((1 + np.arange(len(n_earlier), dtype=np.uint32)) * (n_earlier > 0)).tobytes()
+        spans = [{"start": n, "end": n + 90} for n in draw.sample(range(300), draw.randint(0, 3))]
+        numbers = {"shingles": keys, "shards": keys, "n_earlier": n_earlier.tobytes()}
+        rows.append({"doc_id": doc_id, "start": 100, "spans": spans or None, **numbers})
+
+    def probed(batches: list[pa.RecordBatch]) -> list[tuple]:
+        parts = repeated_passages._probes(batches, CompactWindows())
+        return [row for part in parts for row in zip(*(pa.array(c).to_pylist() for c in part))]
+
+    batch, bounds = pa.RecordBatch.from_pylist(rows), repeated_passages.possible_passages
+    with patch.object(repeated_passages, "possible_passages", wraps=bounds) as search:
+        together = probed([batch])
+    assert together == probed([batch[n : n + 1] for n in range(len(rows))])
+    assert 50 < len(together) < len(rows) and search.call_count == 1
+
+
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 20), st.integers(-30, 30))))
+@settings(database=None, deadline=None)
+def test_runs_are_linked_as_by_trying_every_pair(drawn):
+    runs, expected = sorted((start + size, start, shift) for start, size, shift in drawn), []
+    for (n, (end, start, shift)), (last, (last_end, _, last_shift)) in product(
+        enumerate(runs), repeat=2
+    ):
+        last_ends = last_end, last_end + last_shift - shift
+        resumed = max(start, *last_ends)
+        if resumed < end and resumed - min(last_ends) <= 12:
+            expected.append([last, n, end - resumed])
+    with patch.object(alignment, "PAIRS_AT_ONCE", 5):
+        links = alignment._links(np.array(runs, np.int32).reshape(-1, 3), 12)
+    assert sorted(links.T.tolist()) == sorted(expected)
+    assert links[1].tolist() == [n for _, n, _ in expected]
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
